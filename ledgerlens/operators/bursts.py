@@ -1,0 +1,42 @@
+"""Runs of events that follow each other closely."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.calendar import duration, epoch_seconds
+from ledgerlens.operators.joins import lookup
+from ledgerlens.sources.storage import materialize
+
+
+def bursts(events: DataFrame, key: str, time: str, item: str, gap_seconds: int, min_events: int = 1) -> DataFrame:
+    """One row per run of a key's events in which none comes over ``gap_seconds`` after the one before.
+
+    The columns are the key, ``started_at``, ``ended_at``, ``events`` and ``items``, the number of
+    distinct non-null values of ``item``. Events without a key or a time are left out.
+
+    Time is cut into slots as long as the gap, so all events of a slot share a burst. The window that
+    chains them sees one row per slot, however many events the busiest key has.
+    """
+    timed = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    slotted = timed.select(key, time, item, F.floor(epoch_seconds(time) / gap_seconds).alias("slot"))
+    per_item = materialize(
+        slotted.groupBy(key, "slot", item).agg(
+            F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("events")
+        )
+    )
+    extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    slots = per_item.groupBy(key, "slot").agg(*extent, F.sum("events").alias("events"))
+
+    in_order = Window.partitionBy(key).orderBy("slot")
+    continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + duration(gap_seconds)
+    opened = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
+    chained = opened.withColumn("burst", F.max("opens").over(in_order))
+    long_enough = chained.withColumn("size", F.sum("events").over(Window.partitionBy(key, "burst")))
+    members = long_enough.where(F.col("size") >= min_events).select(key, "slot", "burst")
+
+    return (
+        lookup(per_item, members, [key, "slot"], "inner")
+        .groupBy(key, "burst")
+        .agg(*extent, F.sum("events").alias("events"), F.count_distinct(item).alias("items"))
+        .drop("burst")
+    )

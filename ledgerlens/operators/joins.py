@@ -1,0 +1,55 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.layout import shuffle_width
+from ledgerlens.sources.storage import materialize
+
+SAMPLE_SHARE = 0.01
+MIN_SAMPLED_ROWS = 10
+# Keys beyond these hold under 0.4% of the rows each, which adaptive skew handling absorbs.
+MAX_SALTED_KEYS = 256
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A table that is probably far smaller than its input, in a form whose size Spark can check.
+
+    Spark estimates an aggregate to be as large as what it reads. Stored, it is broadcast if it turns
+    out small, and the other side of the join is never shuffled.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that has one row, or a few, per key. ``how`` is left, inner, semi or anti.
+
+    A small table is broadcast. Otherwise a sample finds the hot keys, null included; their rows are
+    dealt over all reducers and the table's row for them is copied to each. The sample only decides
+    where rows meet, never which ones do.
+    """
+    on = list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(name).cast(types[name]) for name in on])
+    sampled = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
+    hot = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+    if not hot:
+        return rows.join(table, on, how)
+
+    ways = F.when(key_hash.isin([row.key_hash for row in hot]), shuffle_width(rows.sparkSession)).otherwise(1)
+    # The salt is the input partition, so a task that is run again sends each row where it did before.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -1,0 +1,21 @@
+"""How rows are laid out over partitions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work.
+
+    A few Parquet files often hold one row group each and would keep most cores idle. An input with
+    files or splits enough for every core is returned as it is, so large tables pay no shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)

@@ -1,0 +1,84 @@
+"""Running totals, ranks and latest rows within groups of any size.
+
+A window partitioned by a model name or a user puts a whole group into one task. Here the rows are
+range-partitioned on group and order together, so a large group spans many ranges. Each range runs
+its own window and then adds what the ranges before it carry over.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.values import ColumnOrName, as_column
+from ledgerlens.sources.storage import checkpoint
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``<column>_so_far``, the sum up to and including each row, and the group's ``<column>_in_all``.
+
+    ``order`` should tell the rows of a group apart, and the columns must not be null.
+    """
+    return _accumulate(rows, keys, order, columns, F.sum, lambda carried, own: F.coalesce(carried + own, own))
+
+
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str) -> DataFrame:
+    """Add ``<column>_so_far``, the greatest non-null value up to and including each row."""
+    return _accumulate(rows, keys, order, [column], F.max, F.greatest).drop(f"{column}_in_all")
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each group's rows 1, 2, 3 and so on, in a column called ``name``."""
+    counted = running_sums(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    return counted.select(*rows.columns, F.col("_row_so_far").alias(name))
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order``, picked within every partition before the shuffle."""
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    winner = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
+
+
+def long_form(rows: DataFrame, values: Mapping[str, ColumnOrName], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``feature`` and ``value`` for each named expression, so that one scan serves them all."""
+    wide = rows.select(*keep, *[as_column(value).alias(name) for name, value in values.items()])
+    return wide.unpivot(list(keep), list(values), "feature", "value")
+
+
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Sequence[str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    # Range bounds come from a sample, so they are pinned before two branches rely on them. The keys
+    # travel as a struct, under which null is a value like any other in the join.
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_group", F.struct(*keys) if keys else F.col("_range").isNotNull())
+    piece = Window.partitionBy("_range", "_group")
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.withColumns({f"{name}_so_far": aggregate(name).over(so_far) for name in columns})
+
+    if ranged.rdd.getNumPartitions() <= 1:
+        totals = {f"{name}_in_all": aggregate(name).over(piece) for name in columns}
+        return within.withColumns(totals).drop("_range", "_group")
+
+    group = Window.partitionBy("_group")
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranged.groupBy("_range", "_group").agg(*[aggregate(name).alias(name) for name in columns])
+    carried = pieces.select(
+        "_range",
+        "_group",
+        *[aggregate(name).over(earlier).alias(f"_{name}_carried") for name in columns],
+        *[aggregate(name).over(group).alias(f"{name}_in_all") for name in columns],
+    )
+    return within.join(carried, ["_range", "_group"]).select(
+        *rows.columns,
+        *[combine(F.col(f"_{name}_carried"), F.col(f"{name}_so_far")).alias(f"{name}_so_far") for name in columns],
+        *[f"{name}_in_all" for name in columns],
+    )

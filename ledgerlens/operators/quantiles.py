@@ -1,0 +1,68 @@
+"""Exact quantiles of whole columns, without sorting or shuffling the columns."""
+
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.ordered import long_form, running_sums
+
+SKETCH_ACCURACY = 10_000
+# Three times the sketch's rank error on either side of a quantile is certain to enclose it.
+MARGIN = 3 / SKETCH_ACCURACY
+
+MEDIAN = Fraction(1, 2)
+DECILES = tuple(Fraction(tenths, 10) for tenths in range(1, 10))
+
+
+def exact_quantiles(
+    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction]
+) -> dict[str, list[float]]:
+    """For each named expression and share, the value at sorted position ``ceil(share * n)``.
+
+    ``n`` counts the non-null values; an expression without any gets an empty list. One scan sketches
+    a narrow bracket around each quantile. A second counts the values inside the brackets one by one
+    and lumps all others together, so only about 0.06% of the rows per quantile are ever ranked.
+    """
+    numbers = rows.select(*[value.cast("double").alias(name) for name, value in values.items()])
+    edges = [min(1.0, max(0.0, float(share) + side * MARGIN)) for share in shares for side in (-1, 1)]
+    sketches = numbers.agg(
+        *[
+            F.struct(F.count(name), F.percentile_approx(name, edges, SKETCH_ACCURACY)).alias(name)
+            for name in values
+        ]
+    ).first()
+    sizes = {name: sketches[name][0] for name in values if sketches[name][0]}
+    if not sizes:
+        return {name: [] for name in values}
+
+    positions = {name: [max(1, math.ceil(share * size)) for share in shares] for name, size in sizes.items()}
+    coarse = long_form(numbers, {name: _coarsened(F.col(name), sketches[name][1]) for name in sizes})
+    counts = coarse.where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    wanted = F.create_map(*[F.lit(item) for name in sizes for item in (name, positions[name])])[F.col("feature")]
+    ranked = running_sums(counts, ["feature"], ["value"], ["count"])
+    reached = F.filter(wanted, lambda at: at.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far")))
+    found = {
+        (row.feature, row.position): row.value
+        for row in ranked.select("feature", "value", F.explode(reached).alias("position")).collect()
+    }
+    return {name: [found[name, position] for position in positions.get(name, [])] for name in values}
+
+
+def bin_number(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the cuts lie strictly below the value; null for null."""
+    return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
+
+
+def _coarsened(value: Column, edges: Sequence[float]) -> Column:
+    """The value itself inside a bracket, else the nearest bracket edge above it, or the last edge.
+
+    This keeps the order of the values and changes none inside a bracket, so no quantile moves.
+    """
+    brackets = sorted(zip(edges[::2], edges[1::2], strict=True))
+    result = F.when(value.isNull(), None)
+    for low, high in brackets:
+        result = result.when(value <= high, F.greatest(value, F.lit(low)))
+    return result.otherwise(brackets[-1][1])

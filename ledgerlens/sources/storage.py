@@ -1,0 +1,89 @@
+"""Paths, small files and intermediate results, through the session's Hadoop file systems."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def join(path: str, *parts: str) -> str:
+    return "/".join([path.rstrip("/"), *parts])
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into the folder ran to its end."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    files, location = locate(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    files, location = locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing an earlier one."""
+    files, location = locate(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that every executor can reach and that outlives them."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if configured is None and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerlens-"))
+    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and pin them, partitions included, in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet in the shared folder.
+
+    Unlike a checkpoint, the result is read column by column and Spark knows its real size.
+    """
+    path = scratch_path(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

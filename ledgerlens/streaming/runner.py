@@ -1,0 +1,42 @@
+"""Starting streams.
+
+A stream keeps its checkpoint inside its output folder, so the two cannot be moved or lost apart.
+Without an ``interval`` it works off what has arrived and ends; with one, it keeps running.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from ledgerlens.sources.storage import join
+from ledgerlens.sources.stored import StoredTable
+
+
+def append_to_table(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Append to a Parquet table. Spark's file sink shows readers each batch exactly once."""
+    return _writer(stream, path, interval).format("parquet").start(path)
+
+
+def for_each_batch(
+    stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None = None
+) -> StreamingQuery:
+    """Pass each batch and its number to ``handle``, which must bear seeing the last batch twice."""
+    return _writer(stream, path, interval).foreachBatch(handle).start()
+
+
+def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
+    """Write the rows of a streaming aggregation that each batch changes to a table that folds them by key."""
+
+    def handle(changed: DataFrame, number: int) -> None:
+        if number <= table.last_commit():
+            # The rows are stored already, but Spark advances its state only as they are read.
+            changed.write.format("noop").mode("overwrite").save()
+        table.commit(number, changed)
+
+    return _writer(aggregates, table.path, interval).outputMode("update").foreachBatch(handle).start()
+
+
+def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", join(path, "_checkpoint"))
