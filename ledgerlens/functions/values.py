@@ -1,5 +1,8 @@
 """Missing values and strict number parsing."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +53,11 @@ def parse_as(text: ColumnOrName, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
+def array_of(values: Sequence, element_type: str) -> Column:
+    """A constant array, handed to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

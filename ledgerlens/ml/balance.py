@@ -21,8 +21,9 @@ def class_sizes(labelled: DataFrame) -> tuple[int, int]:
 
 def with_class_weights(labelled: DataFrame, normal: int, fraud: int) -> DataFrame:
     """Add ``weight``, under which each class that occurs carries an equal share of the row count."""
-    share = (normal + fraud) / max(1, (normal > 0) + (fraud > 0))
-    return labelled.withColumn("weight", share / F.when(F.col("label") == 1, fraud).otherwise(normal))
+    classes = (normal > 0) + (fraud > 0)
+    class_size = F.when(F.col("label") == 1, fraud).otherwise(normal)
+    return labelled.withColumn("weight", F.try_divide(F.lit(normal + fraud), class_size.cast("bigint") * classes))
 
 
 def synthetic_frauds(prepared: DataFrame, frauds: int, wanted: int, k: int = 5, seed: int = SEED) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import CATEGORICAL_FEATURES
+from ledgerlens.functions.values import array_of
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import long_form, running_sums
 from ledgerlens.operators.profile import side_by_side_counts
@@ -70,7 +71,7 @@ class CategoryIndex:
         indexes = {}
         for name, size in self.sizes.items():
             if name in self.inline:
-                place = F.array_position(F.lit(self.inline[name]).cast("array<string>"), F.col(name))
+                place = F.array_position(array_of(self.inline[name], "string"), F.col(name))
                 found = F.nullif(place, F.lit(0)) - 1
             else:
                 numbers = self.table.where(F.col("feature") == name)

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES, add_features
-from ledgerlens.ml.balance import balanced_set, synthetic_frauds, with_class_weights
+from ledgerlens.ml.balance import balanced_set, class_sizes, synthetic_frauds, with_class_weights
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import SEED
 from ledgerlens.operators.layout import spread
 from ledgerlens.operators.metrics import is_alert
+from ledgerlens.session import in_parallel
 from ledgerlens.sources import storage
 
 Classifier = RandomForestClassifier | GBTClassifier
@@ -32,9 +33,8 @@ MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel,
 MODEL_FILE = "model.json"
 
 # Growing trees takes a job per level, in which every partition ships statistics for every open
-# node. Partitions are therefore kept few and large, but not so few that cores stay idle.
-MIN_PARTITION_ROWS = 20_000
-MAX_PARTITION_ROWS = 2_000_000
+# node. Partitions are therefore kept few and large, though never fewer than there are cores.
+PARTITION_ROWS = 2_000_000
 
 # Tells MLlib that there are two classes even if the training rows hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -117,12 +117,15 @@ class TrainingSet:
         """Fit the preparation on labelled rows with features, and apply it to them."""
         inputs = spread(train.select("label", *FEATURES)).persist()
         try:
-            rows, fraud = inputs.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            preparation = Preparation.fit(inputs, exact_medians)
-            prepared = _pinned(preparation.apply(inputs).select("label", "features"), rows)
+            fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs, exact_medians)]
+            (normal, fraud), preparation = in_parallel(train.sparkSession, fits)
+            prepared = preparation.apply(inputs).select("label", "features")
+            partitions = _partitions_for(train.sparkSession, normal + fraud)
+            if preparation.categories.table is not None or inputs.rdd.getNumPartitions() != partitions:
+                prepared = prepared.repartition(partitions)
+            return cls(preparation, _pinned(prepared), normal, fraud)
         finally:
             inputs.unpersist()
-        return cls(preparation, prepared, rows - fraud, fraud)
 
     @property
     def rows(self) -> int:
@@ -138,7 +141,8 @@ class TrainingSet:
             return self
         synthetic = synthetic_frauds(self.prepared, self.fraud, self.normal - self.fraud, neighbours, seed)
         balanced = balanced_set(self.prepared, synthetic).select("label", "features")
-        return replace(self, prepared=_pinned(balanced, 2 * self.normal), fraud=self.normal)
+        partitions = _partitions_for(balanced.sparkSession, 2 * self.normal)
+        return replace(self, prepared=_pinned(balanced.repartition(partitions)), fraud=self.normal)
 
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
         if not self.rows:
@@ -169,8 +173,10 @@ def as_predictions(scored: DataFrame, ids: Sequence[str] = ("transaction_id", "c
     return scored.select(*ids, "label", "prediction", F.array(1 - fraud, fraud).alias("probability"))
 
 
-def _pinned(prepared: DataFrame, rows: int) -> DataFrame:
-    cores = prepared.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
-    # Sorting undoes the order in which shuffle blocks happened to arrive, which makes training repeatable.
-    return storage.checkpoint(prepared.repartition(partitions).sortWithinPartitions(F.xxhash64("features", "label")))
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / PARTITION_ROWS))
+
+
+def _pinned(prepared: DataFrame) -> DataFrame:
+    """Sorting undoes the order in which shuffle blocks happened to arrive, which makes training repeatable."""
+    return storage.checkpoint(prepared.sortWithinPartitions(F.xxhash64("features", "label")))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ledgerlens.functions.values import finite, names_where, present
 from ledgerlens.ml.categories import INDEX_COLUMNS, CategoryIndex
-from ledgerlens.operators.quantiles import MEDIAN, SKETCH_ACCURACY, exact_quantiles
+from ledgerlens.operators.quantiles import MEDIAN, exact_quantiles
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import storage
 from ledgerlens.sources.tables import publish, read_table
 
 STATISTICS_FILE = "statistics.json"
+MEDIAN_ACCURACY = 2_000
 
 
 class Scale(NamedTuple):
@@ -38,11 +39,11 @@ def present_numbers(columns: Sequence[str]) -> dict[str, Column]:
 def fit_medians(rows: DataFrame, values: Mapping[str, Column], exact: bool = False) -> dict[str, float]:
     """Each expression's lower median, or 0 if it has no values. It is always one of the values.
 
-    The approximate median takes one scan and is off by at most 0.01% of the rows; the exact one takes two.
+    The approximate median takes one scan and is off by at most 0.05% of the rows; the exact one takes two.
     """
     if exact:
         return {name: found[0] if found else 0.0 for name, found in exact_quantiles(rows, values, [MEDIAN]).items()}
-    medians = [F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias(name) for name, value in values.items()]
+    medians = [F.percentile_approx(value, 0.5, MEDIAN_ACCURACY).alias(name) for name, value in values.items()]
     return {name: 0.0 if found is None else found for name, found in rows.agg(*medians).first().asDict().items()}
 
 

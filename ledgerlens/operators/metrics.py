@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.values import sum_or_zero
+from ledgerlens.functions.values import array_of, sum_or_zero
 from ledgerlens.operators.ordered import running_sums
 from ledgerlens.operators.quantiles import SKETCH_ACCURACY
 
@@ -91,7 +91,7 @@ def binned_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = 10
     Each class is reduced to the midpoints of equally full bins, so the bound holds however the
     scores crowd together.
     """
-    midpoints = F.expr(f"array({', '.join(f'{(index + 0.5) / bins}D' for index in range(bins))})")
+    midpoints = array_of([(index + 0.5) / bins for index in range(bins)], "double")
     classes = scores.groupBy(*keys, "is_fraud").agg(
         F.count("*").alias("rows"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("points")
     )

@@ -82,7 +82,7 @@ named AS (
 SELECT count(*) - count(amount) AS missing_amounts,
        count(*) - count(DISTINCT id) FILTER (WHERE id NOT IN ('NA', 'N/A', 'null', 'NaN')) AS repeated_ids,
        {count_where("abs(amount) > 10000000")} AS amounts_out_of_range,
-       count(*) AS total, CAST(trunc(coalesce(sum(is_fraud), 0)) AS BIGINT) AS fraud,
+       count(*) AS total, try_cast(trunc(coalesce(sum(is_fraud), 0)) AS BIGINT) AS fraud,
        100 * avg(is_fraud) AS fraud_rate_pct
 FROM named
 """

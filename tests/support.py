@@ -1,10 +1,13 @@
 """Helpers that the tests share: small tables, and comparing results with SQL."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens import schema
+from ledgerlens.sources.tables import small_table
 
 
 def arrow_table(rows: Iterable[Mapping], columns: schema.Columns) -> pa.Table:
@@ -83,3 +87,42 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def column_of(spark, data_type: str, values: Iterable, expression) -> list:
+    """What an expression over the column ``v`` gives for each value."""
+    table = small_table(spark, [(value,) for value in values], {"v": data_type})
+    return [row[0] for row in rows_of(table.select(expression))]
+
+
+def pairwise_auc(scores: Iterable[float], labels: Iterable[float]) -> float:
+    """The AUC by its definition, over every pair of a fraud and a normal row."""
+    scores, labels = np.array(list(scores)), np.array(list(labels))
+    difference = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    return float((difference > 0).mean() + (difference == 0).mean() / 2)
+
+
+def is_held_out(transaction_id: str | None) -> bool:
+    if transaction_id is None:
+        return False
+    return int(hashlib.md5(f"42:{transaction_id}".encode()).hexdigest()[:8], 16) % 10_000 >= 8_000
+
+
+def files_under(folder) -> dict[str, int]:
+    """Every file below a folder with its time of last change."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def write_csv_files(lines: Iterable[Mapping], folder: Path, line_break: str = "\n") -> str:
+    """The files that a line archive holds."""
+    folder.mkdir(parents=True, exist_ok=True)
+    in_order = sorted(lines, key=lambda row: (row["file_name"], row["line_no"]))
+    for name, rows in groupby(in_order, key=lambda row: row["file_name"]):
+        (folder / name).write_bytes("".join(row["line"] + line_break for row in rows).encode())
+    return str(folder)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The final physical plan, after running it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
