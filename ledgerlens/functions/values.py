@@ -29,10 +29,10 @@ def present(value: ColumnOrName, data_type: str = "double") -> Column:
     return F.when(~F.isnan(value), value) if data_type in FLOATING_TYPES else value
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value as a double, null where it is NaN or infinite."""
+def finite(value: ColumnOrName, otherwise: float | None = None) -> Column:
+    """The value as a double, or ``otherwise`` where it is null, NaN or infinite."""
     number = as_column(value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < float("inf"), number).otherwise(otherwise)
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

@@ -72,11 +72,12 @@ class CategoryIndex:
         for name, size in self.sizes.items():
             if name in self.inline:
                 place = F.array_position(array_of(self.inline[name], "string"), F.col(name))
-                found = F.nullif(place, F.lit(0)) - 1
+                # Places count from 1, and the 0 for "absent" wraps to the number after the last.
+                index = F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(size + 1))
             else:
                 numbers = self.table.where(F.col("feature") == name)
                 numbers = numbers.select(F.col("value").alias(name), F.col("category_index").alias(f"{name}_idx"))
                 rows = lookup(rows, numbers, [name]).select(*rows.columns, f"{name}_idx")
-                found = F.col(f"{name}_idx")
-            indexes[f"{name}_idx"] = F.coalesce(found, F.lit(size)).cast("int")
+                index = F.coalesce(f"{name}_idx", F.lit(size))
+            indexes[f"{name}_idx"] = index.cast("int")
         return rows.withColumns(indexes)

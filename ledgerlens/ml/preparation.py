@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ledgerlens.functions.values import finite, names_where, present
 from ledgerlens.ml.categories import INDEX_COLUMNS, CategoryIndex
-from ledgerlens.operators.quantiles import MEDIAN, exact_quantiles
+from ledgerlens.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import storage
 from ledgerlens.sources.tables import publish, read_table
 
 STATISTICS_FILE = "statistics.json"
-MEDIAN_ACCURACY = 2_000
 
 
 class Scale(NamedTuple):
@@ -41,10 +40,8 @@ def fit_medians(rows: DataFrame, values: Mapping[str, Column], exact: bool = Fal
 
     The approximate median takes one scan and is off by at most 0.05% of the rows; the exact one takes two.
     """
-    if exact:
-        return {name: found[0] if found else 0.0 for name, found in exact_quantiles(rows, values, [MEDIAN]).items()}
-    medians = [F.percentile_approx(value, 0.5, MEDIAN_ACCURACY).alias(name) for name, value in values.items()]
-    return {name: 0.0 if found is None else found for name, found in rows.agg(*medians).first().asDict().items()}
+    quantiles = exact_quantiles if exact else approximate_quantiles
+    return {name: found[0] if found else 0.0 for name, found in quantiles(rows, values, [MEDIAN]).items()}
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -123,5 +120,5 @@ class Preparation:
 
 
 def _filled_slots(fills: Mapping[str, float]) -> dict[str, Column]:
-    numbers = {name: F.coalesce(finite(name), F.lit(fills[name])) for name in NUMERIC_FEATURES}
+    numbers = {name: finite(name, fills[name]) for name in NUMERIC_FEATURES}
     return numbers | {name: F.col(f"{name}_idx").cast("double") for name in CATEGORICAL_FEATURES}

@@ -7,7 +7,8 @@ from ledgerlens.functions.calendar import SECONDS_PER_DAY, at_second, parse_date
 from ledgerlens.functions.features import is_off_peak
 from ledgerlens.functions.values import present, sum_or_zero
 from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.layout import spread
+from ledgerlens.operators.layout import gathered
+from ledgerlens.sources.storage import materialize
 
 # 2^15 registers estimate a distinct count with a standard error of about 0.6%.
 SKETCH_REGISTERS_LOG2 = 15
@@ -45,17 +46,17 @@ def velocity(transactions: DataFrame) -> DataFrame:
 
     Rows without a customer or a valid date and time are left out.
     """
-    timed = (
-        spread(transactions.select("transaction_id", "customer_id", "transaction_date", "transaction_time", "transaction_amount"))
-        .select(
+    # Three branches read these columns. Stored, they are parsed once rather than in each branch's filter too.
+    parsed = materialize(
+        transactions.where(F.col("customer_id").isNotNull()).select(
             "transaction_id",
             "customer_id",
             parse_date().alias("day"),
             second_of_day().alias("second"),
             present("transaction_amount").alias("amount"),
         )
-        .dropna(subset=["customer_id", "day", "second"])
     )
+    timed = parsed.where(F.col("day").isNotNull() & F.col("second").isNotNull())
     instant = ["customer_id", "day", "second"]
     per_second = timed.groupBy(*instant).agg(F.count("*").alias("count"), F.max("amount").alias("amount"))
     activity = _last_24_hours(per_second).join(_previous_active_day(per_second), ["customer_id", "day"])
@@ -77,7 +78,8 @@ def active_customers(transactions: DataFrame) -> DataFrame:
     """
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     counted = {"customers": customer, "defrauded_customers": F.when(F.col("is_fraud") == 1, customer)}
-    sketches = transactions.groupBy(F.trunc(parse_date(), "month").alias("month_start"), "channel").agg(
+    month_start = F.trunc(parse_date(), "month").alias("month_start")
+    sketches = gathered(transactions).groupBy(month_start, "channel").agg(
         F.count("*").alias("total"),
         *[F.hll_sketch_agg(value, SKETCH_REGISTERS_LOG2).alias(name) for name, value in counted.items()],
     )

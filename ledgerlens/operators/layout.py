@@ -9,6 +9,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Fewer, longer tasks ahead of a sketch, since a group's reducer has to merge one sketch from each."""
+    return rows.coalesce(max(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import array_of, sum_or_zero
+from ledgerlens.operators.layout import gathered
 from ledgerlens.operators.ordered import running_sums
-from ledgerlens.operators.quantiles import SKETCH_ACCURACY
 
 BY_MODEL = ("model_name",)
 ALERT_THRESHOLD = 0.5
 NORMAL_QUANTILE_95 = 1.96
+SKETCH_ACCURACY = 10_000
 
 
 def is_usable_score() -> Column:
@@ -92,7 +93,7 @@ def binned_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = 10
     scores crowd together.
     """
     midpoints = array_of([(index + 0.5) / bins for index in range(bins)], "double")
-    classes = scores.groupBy(*keys, "is_fraud").agg(
+    classes = gathered(scores).groupBy(*keys, "is_fraud").agg(
         F.count("*").alias("rows"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("points")
     )
     points = classes.select(*keys, "is_fraud", "rows", F.explode("points").alias("score"))

@@ -1,54 +1,61 @@
-"""Exact quantiles of whole columns, without sorting or shuffling the columns."""
+"""Quantiles of whole columns, without sorting or shuffling the columns."""
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.values import array_of
 from ledgerlens.operators.ordered import long_form, running_sums
 
-SKETCH_ACCURACY = 10_000
-# Three times the sketch's rank error on either side of a quantile is certain to enclose it.
-MARGIN = 3 / SKETCH_ACCURACY
+# How far a sketched quantile may lie from the true one, as a share of the rows.
+RANK_ERROR = 0.0005
+# Three times that on either side of a quantile is certain to enclose it, rounding of ranks included.
+MARGIN = 3 * RANK_ERROR
 
 MEDIAN = Fraction(1, 2)
 DECILES = tuple(Fraction(tenths, 10) for tenths in range(1, 10))
 
 
+def approximate_quantiles(
+    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction | float]
+) -> dict[str, list[float]]:
+    """For each named expression and share, one of its values within ``RANK_ERROR`` of that share.
+
+    An expression without values gets an empty list. The partitions' sketches are merged in a tree,
+    where a global aggregate would send them all to one task.
+    """
+    numbers = rows.select(*[value.cast("double").alias(name) for name, value in values.items()])
+    return dict(zip(values, numbers.approxQuantile(list(values), list(map(float, shares)), RANK_ERROR), strict=True))
+
+
 def exact_quantiles(
     rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction]
 ) -> dict[str, list[float]]:
     """For each named expression and share, the value at sorted position ``ceil(share * n)``.
 
-    ``n`` counts the non-null values; an expression without any gets an empty list. One scan sketches
-    a narrow bracket around each quantile. A second counts the values inside the brackets one by one
-    and lumps all others together, so only about 0.06% of the rows per quantile are ever ranked.
+    The expressions must give null for NaN, and ``n`` counts the rest. One scan sketches a narrow
+    bracket around each quantile. A second counts the values inside the brackets one by one and lumps
+    all others together, so only about 0.3% of the rows per quantile are ever ranked.
     """
-    numbers = rows.select(*[value.cast("double").alias(name) for name, value in values.items()])
-    edges = [min(1.0, max(0.0, float(share) + side * MARGIN)) for share in shares for side in (-1, 1)]
-    sketches = numbers.agg(
-        *[
-            F.struct(F.count(name), F.percentile_approx(name, edges, SKETCH_ACCURACY)).alias(name)
-            for name in values
-        ]
-    ).first()
-    sizes = {name: sketches[name][0] for name in values if sketches[name][0]}
-    if not sizes:
+    edges = [min(1, max(0, share + side * MARGIN)) for share in shares for side in (-1, 1)]
+    brackets = {name: found for name, found in approximate_quantiles(rows, values, edges).items() if found}
+    if not brackets:
         return {name: [] for name in values}
 
-    positions = {name: [max(1, math.ceil(share * size)) for share in shares] for name, size in sizes.items()}
-    coarse = long_form(numbers, {name: _coarsened(F.col(name), sketches[name][1]) for name in sizes})
-    counts = coarse.where(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    wanted = F.create_map(*[F.lit(item) for name in sizes for item in (name, positions[name])])[F.col("feature")]
+    numbers = rows.select(*[values[name].cast("double").alias(name) for name in brackets])
+    coarse = long_form(numbers, {name: _coarsened(F.col(name), found) for name, found in brackets.items()})
+    counts = coarse.groupBy("feature", "value").agg(F.count("value").alias("count"))
     ranked = running_sums(counts, ["feature"], ["value"], ["count"])
-    reached = F.filter(wanted, lambda at: at.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far")))
-    found = {
-        (row.feature, row.position): row.value
-        for row in ranked.select("feature", "value", F.explode(reached).alias("position")).collect()
-    }
-    return {name: [found[name, position] for position in positions.get(name, [])] for name in values}
+
+    fractions = array_of([share.as_integer_ratio() for share in shares], "array<bigint>")
+    position = F.greatest(F.lit(1), F.expr("(count_in_all * share[0] + share[1] - 1) div share[1]"))
+    holders = ranked.select("*", F.posexplode(fractions).alias("index", "share")).where(
+        position.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far"))
+    )
+    found = {(row.feature, row["index"]): row.value for row in holders.collect()}
+    return {name: [found[name, index] for index in range(len(shares))] if name in brackets else [] for name in values}
 
 
 def bin_number(value: Column, cuts: Sequence[float]) -> Column:

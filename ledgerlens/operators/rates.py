@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import parse_date
 from ledgerlens.functions.features import hour_band
 from ledgerlens.functions.values import ColumnOrName, names_where, present, sum_or_zero
+from ledgerlens.operators.layout import gathered
 from ledgerlens.operators.ordered import long_form, numbered
-from ledgerlens.operators.quantiles import DECILES, SKETCH_ACCURACY, bin_number, exact_quantiles
+from ledgerlens.operators.quantiles import DECILES, RANK_ERROR, bin_number, exact_quantiles
 from ledgerlens.sources.tables import small_table
 
 COUNTS = ("total", "fraud", "labelled")
@@ -118,9 +119,9 @@ def rates_by_decile(transactions: DataFrame, features: Sequence[str]) -> DataFra
 def amount_quantiles(transactions: DataFrame, keys: Sequence[str] = ("channel", "is_fraud")) -> DataFrame:
     """The median, 90th and 99th percentile of each group's amounts, from sketches merged across partitions."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sketch = F.percentile_approx("transaction_amount", list(shares.values()), SKETCH_ACCURACY)
+    sketch = F.percentile_approx("transaction_amount", list(shares.values()), round(1 / RANK_ERROR))
     groups = (
-        transactions.where(F.col("transaction_amount").isNotNull() & ~F.isnan("transaction_amount"))
+        gathered(transactions.where(F.col("transaction_amount").isNotNull() & ~F.isnan("transaction_amount")))
         .groupBy(*keys)
         .agg(F.count("*").alias("amounts"), sketch.alias("found"))
     )

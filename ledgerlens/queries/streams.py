@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import SENSITIVE, TABLES
 from ledgerlens.sources.storage import scratch_path
-from ledgerlens.sources.tables import load, stream_table, table_path
+from ledgerlens.sources.tables import load, read_table, stream_table, table_path
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
-from ledgerlens.streaming.ingest import CurrentVersions, encrypt_feed
+from ledgerlens.streaming.ingest import PROTECTED_DELIVERY, CurrentVersions, encrypt_feed
 from ledgerlens.streaming.monitors import ChannelRates, DetectionRates, QualityMonitor
 
 
@@ -55,7 +55,7 @@ def stream_encrypt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as stored with its sensitive columns encrypted on arrival."""
     path = scratch_path(spark, "protected-feed")
     encrypt_feed(_arrivals(spark, data_dir, "transaction_feed"), path, 2, sample_key(2)).awaitTermination()
-    return spark.read.parquet(path).select(
+    return read_table(spark, path, PROTECTED_DELIVERY).select(
         "delivery_id", "received_at", "transaction_id", "customer_id", "key_version", *SENSITIVE
     )
 

@@ -35,6 +35,8 @@ ENCRYPTED_CELL = "struct<ciphertext:string,iv:string>"
 
 DELIVERY: Columns = {"delivery_id": "bigint", "received_at": "timestamp_ntz", **TRANSACTION}
 
+LANDED_RECORD: Columns = {"file_name": "string", **TRANSACTION}
+
 CSV_LINE: Columns = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 LOGGED_SCORE: Columns = {

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.values import present, sum_or_zero
 from ledgerlens.operators.protection import encrypt_columns
 from ledgerlens.plans.upkeep import VERSION
-from ledgerlens.schema import DELIVERY
+from ledgerlens.schema import DELIVERY, ENCRYPTED_CELL, SENSITIVE
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
 from ledgerlens.sources.storage import join
 from ledgerlens.sources.stored import StoredTable, appending
 from ledgerlens.streaming.runner import append_to_table, for_each_batch
 
+PROTECTED_DELIVERY = {**DELIVERY, **dict.fromkeys(SENSITIVE, ENCRYPTED_CELL), "key_version": "int"}
 CURRENT_VERSION = {**DELIVERY, "deliveries": "bigint", "first_received_at": "timestamp_ntz"}
 
 
