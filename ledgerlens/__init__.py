@@ -1,8 +1,9 @@
 """Fraud analytics for bank transactions on Apache Spark.
 
-``functions`` holds column expressions, ``operators`` DataFrame transformations, ``ml`` feature
-preparation and models, and ``sources`` readers and stored tables. ``plans`` and ``streaming`` put
-them together into batch and streaming jobs, and ``queries`` runs them on a folder of tables.
+Each package builds only on those before it: ``functions`` (column expressions), ``primitives``
+(skew-proof joins and running totals), ``sources`` (readers and stored tables), ``operators`` (the
+analyses), ``ml`` (preparation and models), ``plans`` and ``streaming`` (batch and streaming jobs),
+and ``queries`` (ready-made runs on a folder of tables).
 """
 
 __version__ = "0.1.0"

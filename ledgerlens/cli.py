@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens import schema
 from ledgerlens.plans import auditing, encryption, landing, modelling, monitoring, upkeep
 from ledgerlens.plans.end_to_end import run_end_to_end
+from ledgerlens.primitives.storage import read_text
 from ledgerlens.queries import access, analytics, deliveries, features, models, protection, quality, scores, streams
 from ledgerlens.session import build_session
-from ledgerlens.sources.storage import read_text
-from ledgerlens.sources.tables import publish, read_table, stream_table
+from ledgerlens.sources.streams import stream_table
+from ledgerlens.sources.tables import publish, read_table
 from ledgerlens.streaming import alerts, audit, ingest, monitors
 
 JOBS: dict[str, Callable] = {}

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml.neighbours import nearest_neighbours
 from ledgerlens.ml.split import SEED
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.layout import shuffle_width
-from ledgerlens.operators.ordered import running_sums
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.layout import shuffle_width
+from ledgerlens.primitives.ordered import running_sums
+from ledgerlens.primitives.storage import materialize
 
 # Synthetic rows are made in runs of at most this many, so that a much-copied fraud is shared out.
 RUN_LENGTH = 100_000

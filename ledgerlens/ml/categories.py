@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import CATEGORICAL_FEATURES
 from ledgerlens.functions.values import array_of
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.ordered import long_form, running_sums
 from ledgerlens.operators.profile import side_by_side_counts
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.ordered import long_form, running_sums
+from ledgerlens.primitives.storage import materialize
 
 # A feature with at most this many values is numbered by an expression; one with more, by a join.
 MAX_INLINE_VALUES = 256

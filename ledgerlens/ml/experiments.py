@@ -16,8 +16,8 @@ from ledgerlens.functions.features import FEATURES
 from ledgerlens.ml.models import Classifier, FraudModel, TrainingSet, boosted_trees, random_forest, with_vector
 from ledgerlens.ml.split import fold_number
 from ledgerlens.operators.metrics import evaluate
+from ledgerlens.primitives.small import small_table
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.tables import small_table
 
 COMPARISON = {
     "model_name": "string",

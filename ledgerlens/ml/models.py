@@ -21,10 +21,10 @@ from ledgerlens.functions.features import FEATURES, add_features
 from ledgerlens.ml.balance import balanced_set, class_sizes, synthetic_frauds, with_class_weights
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import SEED
-from ledgerlens.operators.layout import spread
 from ledgerlens.operators.metrics import is_alert
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.layout import cores, spread
 from ledgerlens.session import in_parallel
-from ledgerlens.sources import storage
 
 Classifier = RandomForestClassifier | GBTClassifier
 FittedClassifier = RandomForestClassificationModel | GBTClassificationModel
@@ -113,17 +113,13 @@ class TrainingSet:
     fraud: int
 
     @classmethod
-    def of(cls, train: DataFrame, exact_medians: bool = False) -> Self:
+    def of(cls, train: DataFrame) -> Self:
         """Fit the preparation on labelled rows with features, and apply it to them."""
         inputs = spread(train.select("label", *FEATURES)).persist()
         try:
-            fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs, exact_medians)]
+            fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs)]
             (normal, fraud), preparation = in_parallel(train.sparkSession, fits)
-            prepared = preparation.apply(inputs).select("label", "features")
-            partitions = _partitions_for(train.sparkSession, normal + fraud)
-            if preparation.categories.table is not None or inputs.rdd.getNumPartitions() != partitions:
-                prepared = prepared.repartition(partitions)
-            return cls(preparation, _pinned(prepared), normal, fraud)
+            return cls(preparation, _pinned(preparation.apply(inputs), FEATURES, normal + fraud), normal, fraud)
         finally:
             inputs.unpersist()
 
@@ -140,9 +136,8 @@ class TrainingSet:
         if not 2 <= self.fraud < self.normal:
             return self
         synthetic = synthetic_frauds(self.prepared, self.fraud, self.normal - self.fraud, neighbours, seed)
-        balanced = balanced_set(self.prepared, synthetic).select("label", "features")
-        partitions = _partitions_for(balanced.sparkSession, 2 * self.normal)
-        return replace(self, prepared=_pinned(balanced.repartition(partitions)), fraud=self.normal)
+        balanced = _pinned(balanced_set(self.prepared, synthetic), ["features"], 2 * self.normal)
+        return replace(self, prepared=balanced, fraud=self.normal)
 
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
         if not self.rows:
@@ -173,10 +168,10 @@ def as_predictions(scored: DataFrame, ids: Sequence[str] = ("transaction_id", "c
     return scored.select(*ids, "label", "prediction", F.array(1 - fraud, fraud).alias("probability"))
 
 
-def _partitions_for(spark: SparkSession, rows: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / PARTITION_ROWS))
-
-
-def _pinned(prepared: DataFrame) -> DataFrame:
-    """Sorting undoes the order in which shuffle blocks happened to arrive, which makes training repeatable."""
-    return storage.checkpoint(prepared.sortWithinPartitions(F.xxhash64("features", "label")))
+def _pinned(prepared: DataFrame, content: Sequence[str], rows: int) -> DataFrame:
+    """Checkpoint the rows in even partitions, in an order that their content decides and timing does not."""
+    partitions = max(cores(prepared.sparkSession), math.ceil(rows / PARTITION_ROWS))
+    keyed = prepared.select("label", "features", F.xxhash64("label", *content).alias("order"))
+    # Adding the input partition keeps a crowd of identical rows from landing in one task.
+    dealt = keyed.repartition(partitions, "order", F.spark_partition_id())
+    return storage.checkpoint(dealt.sortWithinPartitions("order").drop("order"))

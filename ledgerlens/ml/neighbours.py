@@ -17,10 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF_POINTS = 2_048
+MAX_TREES = 12
+LEAF_POINTS = 512
 CELL_POINTS = 32_768
 SAMPLE_POINTS_PER_CELL = 32
-# Bounds the sample at half a million vectors and each tree's upper levels at 2.4 MB.
+# Bounds the sample at about half a million vectors and each tree's upper levels at 2.4 MB.
 MAX_SHUFFLED_LEVELS = 14
 
 # The tasks below then run on executors that do not have this package installed.
@@ -37,12 +38,12 @@ def nearest_neighbours(
     """
     spark = points.sparkSession
     levels = _levels(count, leaf_points)
-    trees = 1 if levels == 0 else min(4 + levels, 16)
+    trees = 1 if levels == 0 else min(2 + levels, MAX_TREES)
     shuffled_levels = min(_levels(count, cell_points), MAX_SHUFFLED_LEVELS)
 
     if shuffled_levels:
-        sampled = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLE_POINTS_PER_CELL << shuffled_levels)
-        sample = _matrix(sampled.select("features").toArrow()["features"].combine_chunks())
+        share = min(1.0, (SAMPLE_POINTS_PER_CELL << shuffled_levels) / count)
+        sample = _matrix(points.sample(share, seed).toArrow().sort_by("id")["features"].combine_chunks())
         fitted = [_fit_splits(sample, shuffled_levels, np.random.default_rng([seed, tree])) for tree in range(trees)]
         forest = spark.sparkContext.broadcast(fitted)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ledgerlens.functions.values import finite, names_where, present
 from ledgerlens.ml.categories import INDEX_COLUMNS, CategoryIndex
-from ledgerlens.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.ordered import long_form
+from ledgerlens.primitives.quantiles import MEDIAN, approximate_quantiles, exact_quantiles
 from ledgerlens.session import in_parallel
-from ledgerlens.sources import storage
 from ledgerlens.sources.tables import publish, read_table
 
 STATISTICS_FILE = "statistics.json"
@@ -54,9 +55,11 @@ def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
 
 def fit_scales(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, Scale]:
     """Each expression's mean and sample standard deviation over its non-null values."""
-    numbers = rows.select(*[value.alias(name) for name, value in values.items()])
-    found = numbers.agg(*[F.array(F.avg(name), F.stddev_samp(name)).alias(name) for name in values]).first()
-    return {name: Scale(*(number or 0.0 for number in found[name])) for name in values}
+    # Merging partial variances can leave a constant with a deviation of 1e-17, so it is told by its range.
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))
+    found = long_form(rows, values).groupBy("feature").agg(F.avg("value"), deviation).collect()
+    scales = {name: Scale(mean or 0.0, spread or 0.0) for name, mean, spread in found}
+    return {name: scales.get(name, Scale(0.0, 0.0)) for name in values}
 
 
 def standardise(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
@@ -84,11 +87,14 @@ class Preparation:
     scales: dict[str, Scale]
 
     @classmethod
-    def fit(cls, train: DataFrame, exact_medians: bool = False) -> Self:
-        """Scans ``train`` several times, so it should be cheap to read."""
+    def fit(cls, train: DataFrame) -> Self:
+        """Scans ``train`` several times, so it should be cheap to read.
+
+        The medians are exact. A sketch's depend on the order in which tasks finish, and so would the model.
+        """
         numbers = {name: finite(name) for name in NUMERIC_FEATURES}
         categories, fills = in_parallel(
-            train.sparkSession, [lambda: CategoryIndex.fit(train), lambda: fit_medians(train, numbers, exact_medians)]
+            train.sparkSession, [lambda: CategoryIndex.fit(train), lambda: fit_medians(train, numbers, exact=True)]
         )
         return cls(categories, fills, fit_scales(categories.apply(train), _filled_slots(fills)))
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None depends on a key being rare."""
+"""The analyses, as transformations from DataFrames to DataFrames."""

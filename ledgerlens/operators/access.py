@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import day_of
-from ledgerlens.operators.bursts import bursts
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.ordered import latest, running_max
+from ledgerlens.primitives.bursts import bursts
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.ordered import latest, running_max
+from ledgerlens.primitives.small import small_table
 from ledgerlens.schema import ROLE_GRANT
-from ledgerlens.sources.tables import small_table
 
 # The standard roles and the operations that each may perform.
 STANDARD_GRANTS = {

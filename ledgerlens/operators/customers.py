@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import SECONDS_PER_DAY, at_second, parse_date, second_of_day
 from ledgerlens.functions.features import is_off_peak
 from ledgerlens.functions.values import present, sum_or_zero
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.layout import gathered
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.layout import gathered
+from ledgerlens.primitives.storage import materialize
 
 # 2^15 registers estimate a distinct count with a standard error of about 0.6%.
 SKETCH_REGISTERS_LOG2 = 15

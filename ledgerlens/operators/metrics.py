@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import array_of, sum_or_zero
-from ledgerlens.operators.layout import gathered
-from ledgerlens.operators.ordered import running_sums
+from ledgerlens.primitives.layout import gathered
+from ledgerlens.primitives.ordered import running_sums
 
 BY_MODEL = ("model_name",)
 ALERT_THRESHOLD = 0.5

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import FLOATING_TYPES, is_numeric, present, sum_or_zero
-from ledgerlens.operators.layout import spread
-from ledgerlens.operators.ordered import long_form
-from ledgerlens.operators.quantiles import DECILES, bin_number, exact_quantiles
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.ordered import long_form
+from ledgerlens.primitives.quantiles import DECILES, bin_number, exact_quantiles
+from ledgerlens.primitives.small import small_table
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.tables import small_table
 
 # Stands in for the share of an empty bin, whose logarithm would be infinite.
 SMALLEST_SHARE = 0.0001

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import is_numeric, names_where, present
-from ledgerlens.operators.joins import lookup, sized
-from ledgerlens.sources.tables import collect_small, small_table
+from ledgerlens.primitives.joins import lookup, sized
+from ledgerlens.primitives.small import collect_small, small_table
 
 MAX_CATALOG_RULES = 10_000
 # Aggregates per scan; more would outgrow what Spark compiles well.

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import parse_date
 from ledgerlens.functions.features import hour_band
 from ledgerlens.functions.values import ColumnOrName, names_where, present, sum_or_zero
-from ledgerlens.operators.layout import gathered
-from ledgerlens.operators.ordered import long_form, numbered
-from ledgerlens.operators.quantiles import DECILES, RANK_ERROR, bin_number, exact_quantiles
-from ledgerlens.sources.tables import small_table
+from ledgerlens.primitives.layout import gathered
+from ledgerlens.primitives.ordered import long_form, numbered
+from ledgerlens.primitives.quantiles import DECILES, RANK_ERROR, bin_number, exact_quantiles
+from ledgerlens.primitives.small import small_table
 
 COUNTS = ("total", "fraud", "labelled")
 RATE = "fraud_rate_pct"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import day_of, parse_date
 from ledgerlens.functions.features import label
-from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.metrics import evaluate, is_alert, is_usable_score, judged
-from ledgerlens.operators.ordered import latest
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.ordered import latest
+from ledgerlens.primitives.storage import materialize
 
 
 def attributable(scores: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import access
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.layout import spread
 from ledgerlens.operators.protection import Keys, decrypt_columns
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.storage import materialize
 from ledgerlens.schema import SENSITIVE
-from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.stored import StoredTable
 
 DECISION = {

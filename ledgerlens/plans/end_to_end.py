@@ -15,12 +15,13 @@ from ledgerlens.operators import quality
 from ledgerlens.operators.protection import encrypt_columns
 from ledgerlens.plans.landing import land_csv
 from ledgerlens.plans.modelling import log_comparison
+from ledgerlens.primitives.small import small_table
+from ledgerlens.primitives.storage import join
 from ledgerlens.schema import SENSITIVE, TRANSACTION
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
-from ledgerlens.sources.storage import join
 from ledgerlens.sources.stored import StoredTable
-from ledgerlens.sources.tables import publish, read_table, small_table
+from ledgerlens.sources.tables import publish, read_table
 
 log = logging.getLogger(__name__)
 

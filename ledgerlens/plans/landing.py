@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import sized
+from ledgerlens.primitives.joins import sized
+from ledgerlens.primitives.storage import materialize
 from ledgerlens.schema import TRANSACTION
 from ledgerlens.sources import csv
-from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.tables import publish
 
 log = logging.getLogger(__name__)

@@ -19,11 +19,12 @@ from ledgerlens.ml.models import (
 )
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import labelled, train_and_test, with_split
-from ledgerlens.operators.layout import spread
 from ledgerlens.operators.rates import ranked_fraud_rates
 from ledgerlens.operators.score_log import current_predictions
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.layout import spread
 from ledgerlens.session import in_parallel
-from ledgerlens.sources import csv, storage
+from ledgerlens.sources import csv
 from ledgerlens.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -105,11 +106,11 @@ def publish_predictions(scores: DataFrame, path: str, max_files: int | None = No
 
 
 def prepare_features(transactions: DataFrame, preparation_path: str) -> DataFrame:
-    """Fit the preparation on the training side with exact medians, save it, and apply it to both sides."""
+    """Fit the preparation on the training side, save it, and apply it to both sides."""
     rows = with_split(labelled(spread(transactions))).select("transaction_id", "split", "label", *FEATURES)
     train = rows.where(rows.split == "train").select(*FEATURES).persist()
     try:
-        preparation = Preparation.fit(train, exact_medians=True)
+        preparation = Preparation.fit(train)
     finally:
         train.unpersist()
     preparation.save(transactions.sparkSession, preparation_path)
@@ -119,6 +120,6 @@ def prepare_features(transactions: DataFrame, preparation_path: str) -> DataFram
 def write_balanced_set(transactions: DataFrame, path: str) -> DataFrame:
     """Replace the table with the prepared training rows plus the synthetic frauds that even the classes."""
     train, _ = train_and_test(labelled(transactions))
-    training = TrainingSet.of(train, exact_medians=True)
+    training = TrainingSet.of(train)
     synthetic = synthetic_frauds(training.prepared, training.fraud, training.normal - training.fraud)
     return publish(balanced_set(training.prepared, synthetic), path)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.values import parse_as, sum_or_zero
 from ledgerlens.operators import quality, rates
 from ledgerlens.operators.access import grants_table
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.small import collect_small, small_table
 from ledgerlens.session import in_parallel
-from ledgerlens.sources import csv, storage
-from ledgerlens.sources.tables import collect_small, publish, small_table
+from ledgerlens.sources import csv
+from ledgerlens.sources.tables import publish
 
 log = logging.getLogger(__name__)
 

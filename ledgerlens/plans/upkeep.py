@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import lookup, sized
-from ledgerlens.operators.ordered import latest
 from ledgerlens.operators.rates import COUNTS, RATE, daily_counts, rate_pct
+from ledgerlens.primitives.joins import lookup, sized
+from ledgerlens.primitives.ordered import latest
+from ledgerlens.primitives.storage import join
 from ledgerlens.schema import DELIVERY
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.storage import join
 from ledgerlens.sources.stored import StoredTable, adding
 
 # Of two deliveries of a transaction, the one that is greater in these columns is the newer.
@@ -20,9 +20,9 @@ DAILY_COUNTS = {"transaction_date": "date", "channel": "string", **dict.fromkeys
 class TransactionStore:
     """The transaction history with the feed's deliveries merged in by transaction id.
 
-    A merge writes only the deliveries that change something, so its cost follows the feed and not
-    the history. ``history`` is read in place until the first :meth:`compact` writes the whole table
-    under ``path``. Rows that stem from the history have no ``delivery_id``.
+    A merge writes only the deliveries that change something, and rewrites none of the history.
+    ``history`` is read in place until the first :meth:`compact` writes the whole table under
+    ``path``. Rows that stem from the history have no ``delivery_id``.
     """
 
     def __init__(self, history: DataFrame, path: str):

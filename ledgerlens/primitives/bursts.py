@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import duration, epoch_seconds
-from ledgerlens.operators.joins import lookup
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.storage import materialize
 
 
 def bursts(events: DataFrame, key: str, time: str, item: str, gap_seconds: int, min_events: int = 1) -> DataFrame:

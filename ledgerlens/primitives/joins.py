@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.layout import shuffle_width
-from ledgerlens.sources.storage import materialize
+from ledgerlens.primitives.layout import estimated_bytes, shuffle_width
+from ledgerlens.primitives.storage import materialize
 
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -17,8 +17,7 @@ MAX_SALTED_KEYS = 256
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def sized(table: DataFrame) -> DataFrame:

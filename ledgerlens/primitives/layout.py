@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+SPLIT_BYTES = 128 * 2**20
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
@@ -9,18 +15,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself chooses a join. Finding it runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Fewer, longer tasks ahead of a sketch, since a group's reducer has to merge one sketch from each."""
-    return rows.coalesce(max(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_width(rows.sparkSession), cores(rows.sparkSession)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     A few Parquet files often hold one row group each and would keep most cores idle. An input with
-    files or splits enough for every core is returned as it is, so large tables pay no shuffle.
+    files or bytes enough for every core is returned as it is, so large tables pay no shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores or rows.rdd.getNumPartitions() > cores:
+    count = cores(rows.sparkSession)
+    if rows.isStreaming or estimated_bytes(rows) > count * SPLIT_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(count) if 0 < len(rows._jdf.inputFiles()) < count else rows

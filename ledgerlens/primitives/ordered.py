@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import ColumnOrName, as_column
-from ledgerlens.sources.storage import checkpoint
+from ledgerlens.primitives.storage import checkpoint
 
 
 def running_sums(

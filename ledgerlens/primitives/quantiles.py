@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import array_of
-from ledgerlens.operators.ordered import long_form, running_sums
+from ledgerlens.primitives.ordered import long_form, running_sums
 
 # How far a sketched quantile may lie from the true one, as a share of the rows.
 RANK_ERROR = 0.0005

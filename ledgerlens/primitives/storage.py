@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
+    """The names in a folder, or up to ``limit`` of them; none if it does not exist."""
     files, location = locate(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    entries = files.listStatus(location) if files.exists(location) else []
+    return [entry.getPath().getName() for entry in islice(entries, limit)]
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import access
 from ledgerlens.plans import auditing
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.queries.protection import sample_archive_keys
-from ledgerlens.sources.storage import scratch_path
 from ledgerlens.sources.tables import load
 
 

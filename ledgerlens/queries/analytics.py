@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.features import hour_band
 from ledgerlens.operators import customers, rates
 from ledgerlens.plans import monitoring, upkeep
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.schema import TRANSACTION
-from ledgerlens.sources.storage import scratch_path
 from ledgerlens.sources.tables import load
 
 

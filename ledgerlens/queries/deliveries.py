@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import landing, monitoring
+from ledgerlens.primitives.storage import join, scratch_path
 from ledgerlens.sources import csv
-from ledgerlens.sources.storage import join, scratch_path
 from ledgerlens.sources.tables import load, table_path
 
 

@@ -10,7 +10,7 @@ from ledgerlens.ml import balance, preparation, split
 from ledgerlens.ml.categories import CategoryIndex, index_report
 from ledgerlens.operators import profile
 from ledgerlens.plans import modelling
-from ledgerlens.sources.storage import scratch_path
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import load
 
 log = logging.getLogger(__name__)

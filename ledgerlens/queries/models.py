@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.ml import experiments
 from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, random_forest, standard_classifiers
 from ledgerlens.ml.split import labelled, train_and_test
-from ledgerlens.operators.layout import spread
 from ledgerlens.plans import modelling
 from ledgerlens.plans.end_to_end import run_end_to_end
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.queries.protection import sample_key
-from ledgerlens.sources.storage import scratch_path
 from ledgerlens.sources.tables import load, table_path
 
 

@@ -5,10 +5,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import protection
-from ledgerlens.operators.layout import spread
 from ledgerlens.plans import encryption
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.schema import SENSITIVE
-from ledgerlens.sources.storage import scratch_path
 from ledgerlens.sources.tables import load, table_path
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.calendar import parse_date
 from ledgerlens.operators import profile, quality
 from ledgerlens.plans import monitoring
-from ledgerlens.sources.storage import join, scratch_path
+from ledgerlens.primitives.storage import join, scratch_path
 from ledgerlens.sources.tables import load
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import metrics, score_log
 from ledgerlens.plans import modelling
-from ledgerlens.sources.storage import scratch_path
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import load
 
 

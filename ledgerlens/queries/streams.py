@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import SENSITIVE, TABLES
-from ledgerlens.sources.storage import scratch_path
-from ledgerlens.sources.tables import load, read_table, stream_table, table_path
+from ledgerlens.sources.streams import stream_table
+from ledgerlens.sources.tables import load, read_table, table_path
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
 from ledgerlens.streaming.ingest import PROTECTED_DELIVERY, CurrentVersions, encrypt_feed

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import cell_at, is_blank, non_empty, split_cells
 from ledgerlens.functions.values import DECIMAL_TEXT, INTEGER_TEXT, matches, parse_as
-from ledgerlens.operators.joins import lookup, sized
-from ledgerlens.operators.layout import spread
+from ledgerlens.primitives.joins import lookup, sized
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.small import collect_small
+from ledgerlens.primitives.storage import materialize
 from ledgerlens.schema import CSV_LINE, TRANSACTION
-from ledgerlens.sources.storage import materialize
-from ledgerlens.sources.tables import batch_limit, collect_small, read_table
+from ledgerlens.sources.streams import arrival_options
+from ledgerlens.sources.tables import read_table
 
 # What spreadsheets and data-frame libraries write for a missing value.
 MISSING_TEXTS = ("NA", "N/A", "null", "NaN")
@@ -43,7 +45,7 @@ def read_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """What :func:`read_transactions` gives, for each CSV file as it arrives in the folder."""
-    reader = spark.readStream.options(**batch_limit(files_per_batch))
+    reader = spark.readStream.options(**arrival_options(files_per_batch))
     return as_transactions(_read_records(reader, folder, len(TRANSACTION)))
 
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.layout import shuffle_width
-from ledgerlens.operators.ordered import latest
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.layout import shuffle_width
+from ledgerlens.primitives.ordered import latest
+from ledgerlens.primitives.small import small_table
 from ledgerlens.schema import Columns, ddl
-from ledgerlens.sources import storage
-from ledgerlens.sources.tables import replacing, small_table
+from ledgerlens.sources.tables import replacing
 
 # Folds later changes, which carry their ``commit`` number, into the rows stored before them.
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
@@ -88,11 +89,13 @@ class StoredTable:
             self.compact()
 
     def append(self, changes: DataFrame) -> bool:
-        """Write the changes as the next step. Without changes nothing is written, and the answer is False."""
-        changes = storage.checkpoint(changes.select(*self.columns))
-        if changes.isEmpty():
-            return False
-        self.commit(self.last_commit() + 1, changes)
+        """Write the changes as the next step. An existing table gets no empty step; the answer is then False."""
+        last = self.last_commit()
+        if last >= 0:
+            changes = storage.checkpoint(changes.select(*self.columns))
+            if changes.isEmpty():
+                return False
+        self.commit(last + 1, changes)
         return True
 
     def append_new(self, rows: DataFrame, key: str) -> bool:

@@ -1,4 +1,4 @@
-"""Starting streams.
+"""Reading and writing streams.
 
 A stream keeps its checkpoint inside its output folder, so the two cannot be moved or lost apart.
 Without an ``interval`` it works off what has arrived and ends; with one, it keeps running.
@@ -6,12 +6,32 @@ Without an ``interval`` it works off what has arrived and ends; with one, it kee
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlens.sources.storage import join
+from ledgerlens.primitives.storage import join, locate
+from ledgerlens.schema import Columns, ddl
 from ledgerlens.sources.stored import StoredTable
 
+# The most that a stream takes into one micro-batch, so that a backlog is worked off in steps.
+BATCH_BYTES = 256 * 2**30
+# By default Spark silently skips a file that arrives with a time of change over a week old.
+OLDEST_FILE = "36500d"
+
+
+def arrival_options(files_per_batch: int | None) -> dict[str, int | str]:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return {**limit, "maxFileAge": OLDEST_FILE}
+
+
+def stream_table(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet folder as a stream of the files that arrive in it. A single file is one arrival."""
+    files, location = locate(spark, path)
+    if files.isFile(location):
+        # The file source insists on a folder or a pattern; braces make the name a pattern.
+        path = join(location.getParent().toString(), f"{{{location.getName()}}}")
+    return spark.readStream.schema(ddl(columns)).options(**arrival_options(files_per_batch)).parquet(path)
+
 
 def append_to_table(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append to a Parquet table. Spark's file sink shows readers each batch exactly once."""

@@ -1,22 +1,17 @@
 """Reading and writing Parquet tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from ledgerlens.primitives import storage
+from ledgerlens.schema import TABLES, Columns, ddl
 
-from ledgerlens import schema
-from ledgerlens.schema import Columns, ddl
-from ledgerlens.sources.storage import join, locate
-
-# The most that a stream takes into one micro-batch, so that a backlog is worked off in steps.
-BATCH_BYTES = 256 * 2**30
+# How the names begin that a Spark write leaves in a folder: data files, markers and checksums.
+OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".")
+NAMES_CHECKED = 100
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return join(data_dir, f"{name}.parquet")
+    return storage.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -26,22 +21,7 @@ def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables from a folder that holds it as ``<name>.parquet``."""
-    return read_table(spark, table_path(data_dir, name), schema.TABLES[name])
-
-
-def stream_table(
-    spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet folder as a stream of the files that arrive in it. A single file is one arrival."""
-    files, location = locate(spark, path)
-    if files.isFile(location):
-        # The file source insists on a folder or a pattern; braces make the name a pattern.
-        path = join(location.getParent().toString(), f"{{{location.getName()}}}")
-    return spark.readStream.schema(ddl(columns)).options(**batch_limit(files_per_batch)).parquet(path)
-
-
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return read_table(spark, table_path(data_dir, name), TABLES[name])
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -51,24 +31,14 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 
 
 def publish(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
-    """Replace the Parquet folder with the rows, and return them as read back from it.
+    """Replace an earlier publication with the rows, and return them as read back from the Parquet folder.
 
+    A path that holds anything else is refused, so that a mistyped argument destroys nothing.
     ``max_files`` is reached by a shuffle, as coalescing would also narrow the work before the write.
     """
+    spark = rows.sparkSession
+    for name in storage.list_names(spark, path, limit=NAMES_CHECKED):
+        if not name.startswith(OUTPUT_PREFIXES):
+            raise FileExistsError(f"will not replace {path}, which holds {name}")
     replacing(rows.repartition(max_files) if max_files else rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], columns: Columns) -> DataFrame:
-    """A few local rows as a DataFrame whose size Spark knows and whose values no plan shows."""
-    layout = StructType.fromDDL(ddl(columns))
-    records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
-
-
-def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that is meant to be configuration; an error if it has outgrown that."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return found
+    return spark.read.schema(rows.schema).parquet(path)

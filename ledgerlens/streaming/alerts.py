@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.calendar import day_of, duration, moment
 from ledgerlens.ml.models import FraudModel, random_forest
-from ledgerlens.operators.bursts import bursts
-from ledgerlens.operators.joins import lookup
 from ledgerlens.plans.modelling import train_model
-from ledgerlens.sources.storage import join, materialize
+from ledgerlens.primitives.bursts import bursts
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.storage import join, materialize
 from ledgerlens.sources.stored import StoredTable, adding
+from ledgerlens.sources.streams import for_each_batch
 from ledgerlens.streaming.monitors import is_late
-from ledgerlens.streaming.runner import for_each_batch
 
 PREDICTION = {
     "delivery_id": "bigint",

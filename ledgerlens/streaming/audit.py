@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import access
 from ledgerlens.plans.auditing import decision_log
-from ledgerlens.sources.storage import join
+from ledgerlens.primitives.storage import join
 from ledgerlens.sources.stored import StoredTable, adding
-from ledgerlens.streaming.runner import for_each_batch
+from ledgerlens.sources.streams import for_each_batch
 
 TALLY = {"user_id": "bigint", "request_date": "date", **dict.fromkeys(access.TALLY_COUNTS, "bigint")}
 

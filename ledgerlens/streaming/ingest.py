@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.values import present, sum_or_zero
 from ledgerlens.operators.protection import encrypt_columns
 from ledgerlens.plans.upkeep import VERSION
+from ledgerlens.primitives.joins import fits_broadcast
+from ledgerlens.primitives.storage import join
 from ledgerlens.schema import DELIVERY, ENCRYPTED_CELL, SENSITIVE
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
-from ledgerlens.sources.storage import join
 from ledgerlens.sources.stored import StoredTable, appending
-from ledgerlens.streaming.runner import append_to_table, for_each_batch
+from ledgerlens.sources.streams import append_to_table, for_each_batch
 
 PROTECTED_DELIVERY = {**DELIVERY, **dict.fromkeys(SENSITIVE, ENCRYPTED_CELL), "key_version": "int"}
 CURRENT_VERSION = {**DELIVERY, "deliveries": "bigint", "first_received_at": "timestamp_ntz"}
@@ -57,9 +58,7 @@ class CurrentVersions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.table = StoredTable(
-            spark, join(path, "current"), CURRENT_VERSION, lambda stored, changes: _newest(appending(stored, changes))
-        )
+        self.table = StoredTable(spark, join(path, "current"), CURRENT_VERSION, _fold_versions)
         self.unidentified = StoredTable(spark, join(path, "unidentified"), DELIVERY)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -80,6 +79,15 @@ class CurrentVersions:
         return self.table.read()
 
 
+def _fold_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """While the changes are few, the stored rows that they do not touch pass by without a shuffle."""
+    touched = changes.select("transaction_id")
+    if not fits_broadcast(touched):
+        return _newest(appending(stored, changes))
+    changed, unchanged = (stored.join(F.broadcast(touched), "transaction_id", how) for how in ("semi", "anti"))
+    return unchanged.unionByName(_newest(appending(changed, changes)))
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     content = [name for name in DELIVERY if name != "transaction_id"]
     merged = versions.groupBy("transaction_id").agg(

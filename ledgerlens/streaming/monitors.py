@@ -17,9 +17,9 @@ from ledgerlens.functions.values import sum_or_zero
 from ledgerlens.operators import quality
 from ledgerlens.operators.metrics import is_alert, judged
 from ledgerlens.operators.rates import rate_pct
-from ledgerlens.sources.storage import join, materialize
+from ledgerlens.primitives.storage import join, materialize
 from ledgerlens.sources.stored import StoredTable, on_days_of, upserting
-from ledgerlens.streaming.runner import for_each_batch, upsert_aggregates
+from ledgerlens.sources.streams import for_each_batch, upsert_aggregates
 
 HOURLY_RATE = {
     "hour_start": "timestamp_ntz",

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens import schema
-from ledgerlens.sources.tables import small_table
+from ledgerlens.primitives.small import small_table
 
 
 def arrow_table(rows: Iterable[Mapping], columns: schema.Columns) -> pa.Table:

@@ -9,15 +9,7 @@ from ledgerlens.plans import landing, monitoring
 from ledgerlens.queries import deliveries, deliveries_sql
 from ledgerlens.sources import csv
 from ledgerlens.sources.tables import table_path
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    records_of,
-    rows_of,
-    run_sql,
-    sql_rows,
-    write_csv_files,
-)
+from tests.support import assert_matches_sql, assert_same_rows, records_of, rows_of, run_sql, sql_rows, write_csv_files
 
 
 @pytest.fixture

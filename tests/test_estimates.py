@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.features import NUMERIC_FEATURES
 from ledgerlens.operators import metrics
 from ledgerlens.operators.customers import active_customers
+from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import analytics, features, scores, scores_sql
 from ledgerlens.queries.common_sql import ROW_DATE, with_features
-from ledgerlens.sources.tables import small_table
 from tests.support import assert_same_rows, is_held_out, pairwise_auc, records_of, rows_of, sql_rows
 
 SCORE = {"score": "double", "is_fraud": "int"}

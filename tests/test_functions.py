@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import calendar, features
 from ledgerlens.functions.cells import is_blank, split_cells
 from ledgerlens.functions.values import finite, parse_as
+from ledgerlens.primitives.small import small_table
 from ledgerlens.schema import TRANSACTION
-from ledgerlens.sources.tables import small_table
 from tests.support import assert_same_rows, column_of, records_of
 
 

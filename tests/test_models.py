@@ -14,11 +14,12 @@ from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, random_
 from ledgerlens.ml.split import is_test_row, labelled, train_and_test
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.plans import end_to_end, modelling
+from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import deliveries_sql, models, streams
 from ledgerlens.queries.common_sql import IS_TEST_ROW, ROW_DATE, rule_verdicts
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import SENSITIVE, TRANSACTION
-from ledgerlens.sources.tables import load, small_table, table_path
+from ledgerlens.sources.tables import load, table_path
 from tests.support import (
     assert_same_rows,
     files_under,

@@ -9,13 +9,14 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.bursts import bursts
-from ledgerlens.operators.joins import fits_broadcast, lookup, sized
-from ledgerlens.operators.layout import spread
-from ledgerlens.operators.ordered import latest, numbered, running_max, running_sums
-from ledgerlens.operators.quantiles import DECILES, exact_quantiles
-from ledgerlens.sources.storage import materialize
-from ledgerlens.sources.tables import load, small_table
+from ledgerlens.primitives.bursts import bursts
+from ledgerlens.primitives.joins import fits_broadcast, lookup, sized
+from ledgerlens.primitives.layout import spread
+from ledgerlens.primitives.ordered import latest, numbered, running_max, running_sums
+from ledgerlens.primitives.quantiles import DECILES, exact_quantiles
+from ledgerlens.primitives.small import small_table
+from ledgerlens.primitives.storage import materialize
+from ledgerlens.sources.tables import load
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cipher import decrypt
 from ledgerlens.operators.protection import decrypt_columns, encrypt_columns
 from ledgerlens.plans import auditing, encryption
+from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access, access_sql, protection
 from ledgerlens.queries.common_sql import ROW_DATE
 from ledgerlens.queries.protection import sample_archive_keys, sample_key
 from ledgerlens.schema import ARCHIVED_RECORD, ENCRYPTED_CELL, SENSITIVE, TRANSACTION
-from ledgerlens.sources.tables import load, small_table
+from ledgerlens.sources.tables import load
 from tests.aes import as_number, seal, unseal
 from tests.support import arrow_table, assert_same_rows, column_of, executed_plan, records_of, rows_of, sql_rows
 

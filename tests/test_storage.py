@@ -5,9 +5,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.sources import storage, stored
+from ledgerlens.primitives import storage
+from ledgerlens.primitives.small import collect_small, small_table
+from ledgerlens.sources import stored
 from ledgerlens.sources.stored import StoredTable, adding, upserting
-from ledgerlens.sources.tables import collect_small, publish, small_table
+from ledgerlens.sources.tables import publish
 from tests.support import assert_same_rows, executed_plan, files_under, rows_of
 
 COUNTER = {"name": "string", "count": "bigint"}
@@ -44,6 +46,14 @@ def test_publishing_replaces_everything_and_limits_files(spark, tmp_path):
     assert len(table.inputFiles()) == 2
 
 
+def test_publishing_refuses_a_folder_that_holds_something_else(spark, tmp_path):
+    (tmp_path / "delivery.csv").write_text("id")
+    for path in (tmp_path, tmp_path / "delivery.csv"):
+        with pytest.raises(FileExistsError, match="delivery.csv"):
+            publish(spark.range(1), str(path))
+    assert (tmp_path / "delivery.csv").read_text() == "id"
+
+
 def test_configuration_that_has_outgrown_its_bound_is_refused(spark):
     assert len(collect_small(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 2 things"):

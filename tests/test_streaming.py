@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is cut, ordered and interrupted."""
 
+import os
 import random
+import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from itertools import batched
@@ -12,10 +14,12 @@ import pytest
 from ledgerlens.ml.models import random_forest
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.plans.modelling import train_model
+from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access_sql, deliveries_sql, streams, streams_sql
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import DELIVERY, SENSITIVE, TABLES
-from ledgerlens.sources.tables import load, small_table, stream_table
+from ledgerlens.sources.streams import stream_table
+from ledgerlens.sources.tables import load
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
 from ledgerlens.streaming.ingest import CurrentVersions, encrypt_feed, ingest_csv
@@ -83,7 +87,12 @@ def test_figures_survive_disorder_and_a_crash(spark, replay, rough_dir, job, tab
 
 
 def test_an_older_version_never_overwrites_a_newer_one(spark, replay, rough_dir):
-    output = replay("transaction_feed", lambda stream, path: CurrentVersions(spark, path).start(stream), "unidentified")
+    def start(stream, path):
+        job = CurrentVersions(spark, path)
+        job.table.compact()
+        return job.start(stream)
+
+    output = replay("transaction_feed", start, "unidentified")
     job = CurrentVersions(spark, output)
     assert_stores(job.read(), streams_sql.CURRENT_VERSIONS, rough_dir)
     assert_stores(job.unidentified.read(), "SELECT * FROM transaction_feed WHERE transaction_id IS NULL", rough_dir)
@@ -143,6 +152,8 @@ def test_each_arriving_csv_file_is_loaded_once(spark, rough_tables, rough_dir, t
     ingest_csv(spark, str(landing), str(table), files_per_batch=3).awaitTermination()
     forget_last_batch(table)
     write_csv_files([line for line in lines if line["file_name"] >= "m"], landing)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(landing / "reordered.csv", (a_year_ago, a_year_ago))
     for _ in range(2):
         ingest_csv(spark, str(landing), str(table), files_per_batch=3).awaitTermination()
     assert_matches_sql(spark.read.parquet(str(table)), deliveries_sql.TYPED_RECORDS, rough_dir)

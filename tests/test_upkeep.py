@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality
 from ledgerlens.plans import auditing, monitoring, upkeep
+from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access_sql, analytics_sql
 from ledgerlens.schema import TRANSACTION
-from ledgerlens.sources.tables import load, small_table
+from ledgerlens.sources.tables import load
 from tests.support import assert_matches_sql, assert_same_rows, files_under, rows_of, run_sql
 
 
