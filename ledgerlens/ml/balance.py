@@ -8,11 +8,21 @@ from ledgerlens.ml.split import SEED
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.layout import shuffle_width
 from ledgerlens.primitives.ordered import running_sums
+from ledgerlens.primitives.small import small_table
 from ledgerlens.primitives.storage import materialize
 
 # Synthetic rows are made in runs of at most this many, so that a much-copied fraud is shared out.
 RUN_LENGTH = 100_000
 
+SYNTHETIC_ROW = {
+    "sample_no": "bigint",
+    "label": "double",
+    "base": "array<double>",
+    "neighbour": "array<double>",
+    "gap": "double",
+    "features": "array<double>",
+}
+
 
 def class_sizes(labelled: DataFrame) -> tuple[int, int]:
     """The numbers of normal and of fraud rows."""
@@ -34,9 +44,7 @@ def synthetic_frauds(prepared: DataFrame, frauds: int, wanted: int, k: int = 5,
     and ``sample_no``, so a task that is run again makes the same rows.
     """
     if frauds < 2 or wanted <= 0:
-        return _interpolated(prepared.limit(0).select(
-            F.lit(0).cast("bigint").alias("sample_no"), F.col("features").alias("base"), F.array("features").alias("pool")
-        ), seed)
+        return small_table(prepared.sparkSession, [], SYNTHETIC_ROW)
 
     # Identical frauds become one point; its id is the number of fraud rows that come before it.
     distinct = prepared.where(F.col("label") == 1).groupBy("features").agg(F.count("*").alias("copies"))
@@ -47,12 +55,10 @@ def synthetic_frauds(prepared: DataFrame, frauds: int, wanted: int, k: int = 5,
         return row * (wanted // frauds) + F.least(row, F.lit(wanted % frauds))
 
     first, last = samples_before(F.col("id")) + 1, samples_before(F.col("id") + F.col("copies"))
-    runs = (
-        _with_pools(points, k, seed)
-        .where(first <= last)
-        .select("base", "pool", last.alias("last"), F.explode(F.sequence(first, last, F.lit(RUN_LENGTH))).alias("first"))
-        .repartition(shuffle_width(prepared.sparkSession), "first")
-    )
+    bases = _with_pools(points, k, seed).where(first <= last)
+    run_starts = F.explode(F.sequence(first, last, F.lit(RUN_LENGTH)))
+    runs = bases.select("base", "pool", last.alias("last"), run_starts.alias("first"))
+    runs = runs.repartition(shuffle_width(prepared.sparkSession), "first")
     numbers = F.sequence("first", F.least(F.col("first") + RUN_LENGTH - 1, "last"))
     return _interpolated(runs.select(F.explode(numbers).alias("sample_no"), "base", "pool"), seed)
 

@@ -99,7 +99,8 @@ def tune_forest(
         *models, held_out = in_parallel(spark, [*fits, partial(training.prepare, train.where(in_fold))])
         return [result.auc for result in measure(models, held_out)]
 
-    *by_fold, training = in_parallel(spark, [*[partial(validate, f) for f in range(folds)], partial(TrainingSet.of, train)])
+    validations = [partial(validate, fold) for fold in range(folds)]
+    *by_fold, training = in_parallel(spark, [*validations, partial(TrainingSet.of, train)])
     aucs = dict(zip(settings, map(list, zip(*by_fold, strict=True)), strict=True))
     known = {setting: [auc for auc in aucs[setting] if auc is not None] for setting in settings}
     means = {setting: fmean(known[setting]) if known[setting] else None for setting in settings}
@@ -122,7 +123,7 @@ def tune_forest(
 def boosting_curve(train: DataFrame, test: DataFrame, rounds: int = 30) -> DataFrame:
     """The log loss on both sides after each boosting round, from a single fit."""
     spark, training = train.sparkSession, TrainingSet.of(train)
-    model, held_out = in_parallel(spark, [partial(training.fit, boosted_trees(rounds)), partial(training.prepare, test)])
+    model, held_out = _fit_and_prepare(training, boosted_trees(rounds), test)
     test_rows = held_out.count()
 
     def losses(prepared: DataFrame, rows: int) -> list[float | None]:
@@ -188,7 +189,10 @@ def eliminate_features(train: DataFrame, test: DataFrame, steps: int = 5, droppe
     return small_table(train.sparkSession, rows, columns)
 
 
+def _fit_and_prepare(training: TrainingSet, classifier: Classifier, test: DataFrame) -> tuple[FraudModel, DataFrame]:
+    return tuple(in_parallel(test.sparkSession, [partial(training.fit, classifier), partial(training.prepare, test)]))
+
+
 def _fit_and_measure(training: TrainingSet, classifier: Classifier, test: DataFrame) -> Result:
-    actions = [partial(training.fit, classifier), partial(training.prepare, test)]
-    model, held_out = in_parallel(test.sparkSession, actions)
+    model, held_out = _fit_and_prepare(training, classifier, test)
     return measure([model], held_out)[0]

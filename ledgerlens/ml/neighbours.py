@@ -61,7 +61,8 @@ def nearest_neighbours(
     def search(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = pa.Table.from_batches(list(batches)).sort_by("id")
         ids, vectors = members["id"].to_numpy(), _matrix(members["features"].combine_chunks())
-        for leaf in _leaves(vectors, np.arange(len(ids)), leaf_points, np.random.default_rng([seed, cell[0].as_py(), 1])):
+        random = np.random.default_rng([seed, trees + cell[0].as_py()])
+        for leaf in _leaves(vectors, np.arange(len(ids)), leaf_points, random):
             yield _nearest_in_leaf(ids[leaf], vectors[leaf], k)
 
     # An explicit partition count keeps adaptive execution from merging cells that are small but costly.

@@ -120,7 +120,8 @@ class Preparation:
     def load(cls, spark: SparkSession, path: str) -> Self:
         statistics = json.loads(storage.read_text(spark, storage.join(path, STATISTICS_FILE)))
         sizes, inline = statistics["category_sizes"], statistics["categories"]
-        table = None if len(inline) == len(sizes) else read_table(spark, storage.join(path, "categories"), INDEX_COLUMNS)
+        has_table = len(inline) < len(sizes)
+        table = read_table(spark, storage.join(path, "categories"), INDEX_COLUMNS) if has_table else None
         scales = {name: Scale(*numbers) for name, numbers in statistics["scales"].items()}
         return cls(CategoryIndex(sizes, inline, table), statistics["fills"], scales)
 

@@ -72,12 +72,10 @@ def check_held_roles(requests: DataFrame, assignments: DataFrame, grants: DataFr
     Assignments and requests are merged into one timeline per user, along which the newest
     assignment is carried forward. No request is ever paired with all of its user's assignments.
     """
-    asked = requests.select(
-        "request_id", "user_id", F.col("requested_at").alias("at"), F.col("role_name").alias("presented_role"), "operation"
-    ).distinct()
-    given = assignments.select(
-        "user_id", F.col("valid_from").alias("at"), F.struct("valid_from", "assignment_id", "role_name").alias("assignment")
-    )
+    asked = requests.select("request_id", "user_id", "requested_at", "role_name", "operation").distinct()
+    asked = asked.withColumnsRenamed({"requested_at": "at", "role_name": "presented_role"})
+    assignment = F.struct("valid_from", "assignment_id", "role_name").alias("assignment")
+    given = assignments.select("user_id", F.col("valid_from").alias("at"), assignment)
     # An assignment has no request id, so it sorts ahead of the requests of the same instant.
     order = ["at", "request_id", F.col("assignment.assignment_id")]
     timeline = running_max(asked.unionByName(given, allowMissingColumns=True), ["user_id"], order, "assignment")

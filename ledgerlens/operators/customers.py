@@ -26,7 +26,8 @@ def fraud_profiles(transactions: DataFrame) -> DataFrame:
         F.when(is_fraud, F.abs(present("transaction_amount"))).alias("fraud_amount"),
     )
     sums = ("fraud", "off_peak", "fraud_amount")
-    partial = rows.groupingSets([["customer_id", "day"], ["customer_id", "channel"]], "customer_id", "day", "channel").agg(
+    by_day_and_by_channel = [["customer_id", "day"], ["customer_id", "channel"]]
+    partial = rows.groupingSets(by_day_and_by_channel, "customer_id", "day", "channel").agg(
         (F.grouping("day") == 1).alias("by_channel"),
         F.count("*").alias("total"),
         *[F.sum(name).alias(name) for name in sums],
@@ -101,7 +102,8 @@ def _last_24_hours(per_second: DataFrame) -> DataFrame:
     So each active second also joins the next day's partition, which then holds at most two days'
     worth of seconds, and two running totals replace a sliding frame that would be quadratic.
     """
-    placed = per_second.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumn("day", F.date_add("day", "days_ago"))
+    doubled = per_second.withColumn("days_ago", F.explode(F.lit([0, 1])))
+    placed = doubled.withColumn("day", F.date_add("day", "days_ago"))
     one_day = Window.partitionBy("customer_id", "day")
     earlier = one_day.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     later = one_day.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -143,7 +143,9 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFr
     nearest = F.rint(F.col("score") * 100)
     highest_passed = F.when(F.col("score") > nearest / 100, nearest).otherwise(nearest - 1).cast("int")
     steps = _class_counts(scores.withColumn("step", highest_passed), [*keys, "step"])
-    curves = steps.groupBy(*keys).agg(*_class_sizes(), F.collect_list(F.struct("step", "fraud", "normal")).alias("steps"))
+    curves = steps.groupBy(*keys).agg(
+        *_class_sizes(), F.collect_list(F.struct("step", "fraud", "normal")).alias("steps")
+    )
 
     def flagged(outcome: str) -> Column:
         above = F.filter("steps", lambda step: step["step"] >= F.col("threshold_pct"))

@@ -1,4 +1,4 @@
-"""Describing columns: their contents, their link to fraud, and their drift over time."""
+"""Describing a table and its columns: their contents, their link to fraud, and their drift over time."""
 
 from collections.abc import Iterable, Sequence
 
@@ -16,6 +16,14 @@ from ledgerlens.session import in_parallel
 SMALLEST_SHARE = 0.0001
 
 
+def table_size(rows: DataFrame) -> DataFrame:
+    """One row: ``rows``, the ``partitions`` that hold any, and the rows in the ``largest`` of them."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(
+        sum_or_zero("count").alias("rows"), F.count("*").alias("partitions"), F.max("count").alias("largest")
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, missing and exactly counted distinct values, numeric range and mean, longest text."""
 

@@ -77,7 +77,9 @@ class InRange(Rule):
 
     @property
     def description(self) -> str:
-        bounds = [f"at {side} {bound:,}" for side, bound in (("least", self.low), ("most", self.high)) if bound is not None]
+        bounds = [
+            f"at {side} {bound:,}" for side, bound in (("least", self.low), ("most", self.high)) if bound is not None
+        ]
         return f"{self.column} is {' and '.join(bounds) or 'a number'}"
 
     def applies_to(self, data_type: str) -> bool:
@@ -223,7 +225,9 @@ def explain_duplicates(rows: DataFrame, key: str = "transaction_id") -> DataFram
         name: (F.min(name) != F.max(name)) | ((F.count(name) > 0) & (F.count(name) < F.count("*"))) for name in others
     }
     return versions.groupBy(key).agg(
-        F.sum("_copies").alias("copies"), F.count("*").alias("versions"), names_where(differs).alias("differing_columns")
+        F.sum("_copies").alias("copies"),
+        F.count("*").alias("versions"),
+        names_where(differs).alias("differing_columns"),
     )
 
 

@@ -19,6 +19,7 @@ from ledgerlens.ml.models import (
 )
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import labelled, train_and_test, with_split
+from ledgerlens.operators.profile import table_size
 from ledgerlens.operators.rates import ranked_fraud_rates
 from ledgerlens.operators.score_log import current_predictions
 from ledgerlens.primitives import storage
@@ -51,11 +52,11 @@ def run_fraud_model(spark: SparkSession, source: str, output_dir: str) -> ModelR
     """
     records = storage.materialize(csv.read_transactions(spark, source).drop(*UNUSED_BY_MODELS))
     train, test = train_and_test(labelled(records))
-    (models, comparison), input_rows, channel_rates = in_parallel(
+    (models, comparison), size, channel_rates = in_parallel(
         spark,
         [
             lambda: compare_models(train, test, standard_classifiers()),
-            records.count,
+            table_size(records).first,
             lambda: publish(ranked_fraud_rates(records), storage.join(output_dir, "channel_rates")),
         ],
     )
@@ -67,11 +68,11 @@ def run_fraud_model(spark: SparkSession, source: str, output_dir: str) -> ModelR
         ],
     )
 
-    log.info("read %d records", input_rows)
+    log.info("read %d records in %d partitions", size.rows, size.partitions)
     for channel in channel_rates.orderBy("risk_rank").take(LOGGED_CHANNELS):
         log.info("channel %r: %d rows, fraud rate %s%%", channel.channel, channel.total, channel.fraud_rate_pct)
     log_comparison(comparison)
-    return ModelRun(input_rows, channel_rates, comparison, predictions)
+    return ModelRun(size.rows, channel_rates, comparison, predictions)
 
 
 def log_comparison(comparison: DataFrame) -> None:

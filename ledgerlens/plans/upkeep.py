@@ -45,7 +45,10 @@ class TransactionStore:
         )
         in_parallel(
             feed.sparkSession,
-            [lambda: self.table.append(newer), lambda: self.unidentified.append_new(feed.where(~has_id), "delivery_id")],
+            [
+                lambda: self.table.append(newer),
+                lambda: self.unidentified.append_new(feed.where(~has_id), "delivery_id"),
+            ],
         )
 
     def compact(self) -> None:
@@ -77,7 +80,9 @@ def update_channel_rates(history: DataFrame, feed: DataFrame, store_path: str, r
     in_parallel(spark, [lambda: rates.commit(0, daily_counts(history)), lambda: store.merge(feed)])
     for step in range(rates.last_commit(), store.table.last_commit() + 1):
         delivered = store.table.changes(step)
-        replaced = lookup(store.table.read(until=step - 1), delivered.select("transaction_id"), ["transaction_id"], "semi")
+        replaced = lookup(
+            store.table.read(until=step - 1), delivered.select("transaction_id"), ["transaction_id"], "semi"
+        )
         taken_back = daily_counts(replaced).withColumns({name: -F.col(name) for name in COUNTS})
         rates.commit(step + 1, daily_counts(delivered).unionByName(taken_back))
     return rates.read().withColumn(RATE, rate_pct()).drop("labelled")

@@ -34,7 +34,9 @@ LEFT JOIN role_grants g ON g.role_name = held_role
 """
 
 DENIAL_BURSTS = f"""
-WITH refused AS (SELECT * FROM {DECIDED_REQUESTS} WHERE NOT allowed AND user_id IS NOT NULL AND requested_at IS NOT NULL)
+WITH refused AS (
+    SELECT * FROM {DECIDED_REQUESTS} WHERE NOT allowed AND user_id IS NOT NULL AND requested_at IS NOT NULL
+)
 SELECT user_id, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS denied,
        count(DISTINCT record_id) AS records
 FROM {runs("refused", "user_id", "requested_at", 600)} GROUP BY user_id, run HAVING count(*) >= 5
@@ -45,9 +47,13 @@ WITH current_roles AS (
     SELECT * FROM role_assignments
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY valid_from DESC, assignment_id DESC) = 1
 ),
-held AS (SELECT DISTINCT user_id, role_name, unnest(permissions) AS permission FROM current_roles JOIN role_grants USING (role_name))
+held AS (
+    SELECT DISTINCT user_id, role_name, unnest(permissions) AS permission
+    FROM current_roles JOIN role_grants USING (role_name)
+)
 SELECT h.user_id, permission, h.role_name, count(DISTINCT request_id) AS uses, max(requested_at) AS last_used_at
-FROM held h LEFT JOIN access_requests r ON r.user_id = h.user_id AND r.role_name = h.role_name AND r.operation = permission
+FROM held h
+LEFT JOIN access_requests r ON r.user_id = h.user_id AND r.role_name = h.role_name AND r.operation = permission
 WHERE permission IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -55,7 +61,8 @@ CUSTOMER_ACCESS = f"""
 SELECT customer_id, {count_where("allowed AND operation = 'read'")} AS reads,
        {count_where("allowed AND operation = 'decrypt'")} AS decrypts,
        {count_where("allowed AND operation = 'export'")} AS exports, {count_where("NOT allowed")} AS denied,
-       count(DISTINCT user_id) FILTER (WHERE allowed) AS users, max(requested_at) FILTER (WHERE allowed) AS last_allowed_at
+       count(DISTINCT user_id) FILTER (WHERE allowed) AS users,
+       max(requested_at) FILTER (WHERE allowed) AS last_allowed_at
 FROM {DECIDED_REQUESTS} r JOIN encrypted_archive a ON a.record_id = r.record_id
 WHERE customer_id IS NOT NULL GROUP BY 1
 """

@@ -68,7 +68,9 @@ GROUP BY n
 """
 
 DAILY_FRAUD_TREND = f"""
-WITH days AS (SELECT channel, day, {_FIGURES}, count(is_fraud) AS labelled FROM {_DATED} WHERE day IS NOT NULL GROUP BY 1, 2)
+WITH days AS (
+    SELECT channel, day, {_FIGURES}, count(is_fraud) AS labelled FROM {_DATED} WHERE day IS NOT NULL GROUP BY 1, 2
+)
 SELECT d.channel, d.day AS transaction_date, d.total, d.fraud, d.fraud_rate_pct,
        100.0 * sum(b.fraud) / nullif(sum(b.labelled), 0) AS baseline_rate_pct
 FROM days d LEFT JOIN days b ON b.channel IS NOT DISTINCT FROM d.channel AND d.day - b.day BETWEEN 1 AND 28

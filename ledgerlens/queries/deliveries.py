@@ -33,4 +33,6 @@ def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON report of quality verdicts, fraud totals and role permissions, and return it as a row."""
     report = join(scratch_path(spark, "monitoring"), "report.json")
-    return monitoring.monitor_csv(spark, table_path(data_dir, "export_lines"), report, load(spark, data_dir, "role_grants"))
+    return monitoring.monitor_csv(
+        spark, table_path(data_dir, "export_lines"), report, load(spark, data_dir, "role_grants")
+    )

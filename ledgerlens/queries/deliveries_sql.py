@@ -50,7 +50,9 @@ FROM (SELECT f.file_name, header IS NOT DISTINCT FROM {list(TRANSACTION)} AS hea
 
 INFERRED_SCHEMAS = f"""
 WITH {_LINES},
-columns AS (SELECT file_name, unnest(range(1, len(header) + 1)) AS position, unnest(header) AS column_name FROM headers),
+columns AS (
+    SELECT file_name, unnest(range(1, len(header) + 1)) AS position, unnest(header) AS column_name FROM headers
+),
 cell_values AS (
     SELECT c.*, line_no, CASE WHEN cells[position] NOT IN ('NA', 'N/A', 'null', 'NaN') THEN cells[position] END AS v
     FROM columns c LEFT JOIN records r ON r.file_name = c.file_name

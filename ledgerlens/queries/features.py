@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, add_features
 from ledgerlens.ml import balance, preparation, split
 from ledgerlens.ml.categories import CategoryIndex, index_report
-from ledgerlens.operators import profile
+from ledgerlens.operators import profile, rates
 from ledgerlens.plans import modelling
 from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import load
@@ -50,6 +50,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("transaction_id", "customer_id", "is_fraud", "split")
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and fraud on each side of the split, to see that leaving it unstratified has not tilted it."""
+    return rates.fraud_rates(split.with_split(load(spark, data_dir, "bank_transactions")), "split")
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that the history gives each categorical value, also those that only the feed has."""
     history, feed = load(spark, data_dir, "bank_transactions"), load(spark, data_dir, "transaction_feed")

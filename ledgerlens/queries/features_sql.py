@@ -2,6 +2,8 @@
 
 from ledgerlens.functions.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ledgerlens.queries.common_sql import (
+    FRAUD_RATE,
+    FRAUD_SUM,
     IS_TEST_ROW,
     count_where,
     present,
@@ -48,13 +50,20 @@ FROM (SELECT CASE WHEN p < 0.0001 THEN 0.0001 ELSE p END AS p, CASE WHEN q < 0.0
             GROUP BY {bin_of}))"""
 
 
-POPULATION_STABILITY = union_all(map(_psi, (*CATEGORICAL_FEATURES, "transaction_amount", "account_balance", "credit_score")))
+POPULATION_STABILITY = union_all(
+    map(_psi, (*CATEGORICAL_FEATURES, "transaction_amount", "account_balance", "credit_score"))
+)
 
 SPLIT_SIDES = f"""
 SELECT transaction_id, customer_id, is_fraud, CASE WHEN {IS_TEST_ROW} THEN 'test' ELSE 'train' END AS split
 FROM bank_transactions
 """
 
+SPLIT_SIZES = f"""
+SELECT split, count(*) AS total, {FRAUD_SUM} AS fraud, count(is_fraud) AS labelled, {FRAUD_RATE} AS fraud_rate_pct
+FROM ({SPLIT_SIDES}) GROUP BY 1
+"""
+
 CATEGORY_INDEXES = f"""
 WITH both_tables AS (
     SELECT {", ".join(CATEGORICAL_FEATURES)}, false AS recent FROM bank_transactions

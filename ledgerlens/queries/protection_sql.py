@@ -22,6 +22,7 @@ SELECT key_version, column_name, count(*) AS records, {count_where("is_null")} A
        {count_where("sound")} AS well_formed, {count_where("NOT sound AND NOT is_null")} AS malformed,
        {count_where("sound AND sharing > 1")} AS reused_iv
 FROM (SELECT *, count(*) OVER (PARTITION BY key_version, iv, sound) AS sharing
-      FROM (SELECT *, coalesce(iv_bytes = 16 AND text_bytes > 0 AND text_bytes % 16 = 0, false) AS sound FROM ({_CELLS})))
+      FROM (SELECT *, coalesce(iv_bytes = 16 AND text_bytes > 0 AND text_bytes % 16 = 0, false) AS sound
+            FROM ({_CELLS})))
 GROUP BY 1, 2
 """

@@ -28,9 +28,9 @@ def quality_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid from invalid rows, and show the invalid ones with the rules that they break."""
     folder, transactions = scratch_path(spark, "quarantine"), load(spark, data_dir, "bank_transactions")
-    return monitoring.quarantine(transactions, join(folder, "clean"), join(folder, "invalid")).select(
-        "transaction_id", "customer_id", "transaction_amount", "credit_score", "channel", "transaction_hour", "failed_rules"
-    )
+    invalid = monitoring.quarantine(transactions, join(folder, "clean"), join(folder, "invalid"))
+    checked = ("transaction_amount", "credit_score", "channel", "transaction_hour")
+    return invalid.select("transaction_id", "customer_id", *checked, "failed_rules")
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

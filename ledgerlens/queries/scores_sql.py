@@ -19,7 +19,8 @@ def _placed(scores: str, keys: str) -> str:
 
     return f"""(
     SELECT *, ({others_below(keys)} - {others_below(f"{keys}, is_fraud")})
-              / nullif(count(*) OVER (PARTITION BY {keys}) - count(*) OVER (PARTITION BY {keys}, is_fraud), 0) AS placement
+              / nullif(count(*) OVER (PARTITION BY {keys}) - count(*) OVER (PARTITION BY {keys}, is_fraud), 0)
+           AS placement
     FROM {scores}
 )"""
 
@@ -78,7 +79,8 @@ FROM (SELECT model_name, CAST(pct AS INT) AS threshold_pct, {_FRAUD} AS fraud, {
 
 CALIBRATION = f"""
 SELECT model_name, CAST(least(floor(10 * score), 9) AS INT) AS score_band, count(*) AS total, {_FRAUD} AS fraud,
-       avg(score) AS mean_score, avg(is_fraud) AS fraud_share, avg((score - is_fraud) * (score - is_fraud)) AS brier_score
+       avg(score) AS mean_score, avg(is_fraud) AS fraud_share,
+       avg((score - is_fraud) * (score - is_fraud)) AS brier_score
 FROM {JUDGED_SCORES} GROUP BY 1, 2
 """
 
@@ -88,16 +90,18 @@ WITH with_channel AS (
     LEFT JOIN (SELECT transaction_id, min(channel) AS channel FROM bank_transactions GROUP BY 1) t
     ON t.transaction_id = s.transaction_id
 )
-SELECT model_name, channel, {_AUC}, {count_where("is_fraud = 1 AND score > 0.5")} / nullif({_FRAUD}, 0) AS detection_rate
+SELECT model_name, channel, {_AUC},
+       {count_where("is_fraud = 1 AND score > 0.5")} / nullif({_FRAUD}, 0) AS detection_rate
 FROM {_placed("with_channel", "model_name, channel")} GROUP BY 1, 2
 """
 
 REVIEW_QUEUE = f"""
 SELECT model_name, score_date,
-       CAST(row_number() OVER (PARTITION BY model_name, score_date ORDER BY score DESC, transaction_id) AS INT) AS queue_rank,
-       transaction_id, customer_id, score_id, score
+       CAST(row_number() OVER (PARTITION BY model_name, score_date ORDER BY score DESC, transaction_id) AS INT)
+       AS queue_rank, transaction_id, customer_id, score_id, score
 FROM (SELECT *, CAST(scored_at AS DATE) AS score_date FROM {_ATTRIBUTABLE}
-      QUALIFY row_number() OVER (PARTITION BY model_name, score_date, transaction_id ORDER BY score DESC, score_id DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY model_name, score_date, transaction_id
+                                 ORDER BY score DESC, score_id DESC) = 1)
 QUALIFY queue_rank <= 20
 """
 
@@ -114,7 +118,8 @@ GROUP BY 1, 2
 COVERAGE = f"""
 WITH expected AS (
     SELECT transaction_id, day, unnest((SELECT list(DISTINCT model_name) FROM score_log)) AS model_name
-    FROM (SELECT transaction_id, min({ROW_DATE}) AS day FROM bank_transactions WHERE transaction_id IS NOT NULL GROUP BY 1)
+    FROM (SELECT transaction_id, min({ROW_DATE}) AS day
+          FROM bank_transactions WHERE transaction_id IS NOT NULL GROUP BY 1)
 )
 SELECT e.model_name, day AS transaction_date, count(*) AS transactions, count(s.transaction_id) AS scored,
        count(*) - count(s.transaction_id) AS unscored, 100 * count(s.transaction_id) / count(*) AS coverage_pct

@@ -64,7 +64,8 @@ def stream_encrypt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery as scored on arrival by a forest trained on the history."""
     job = LiveScoring(spark, scratch_path(spark, "scoring"))
-    job.start(_arrivals(spark, data_dir, "transaction_feed"), load(spark, data_dir, "bank_transactions")).awaitTermination()
+    history = load(spark, data_dir, "bank_transactions")
+    job.start(_arrivals(spark, data_dir, "transaction_feed"), history).awaitTermination()
     return job.read()
 
 

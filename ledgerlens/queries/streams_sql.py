@@ -39,8 +39,8 @@ CURRENT_VERSIONS = f"""
 SELECT transaction_id, delivery_id, received_at, customer_id, transaction_amount, transaction_status, channel, is_fraud,
        deliveries, first_received_at
 FROM {NEWEST_DELIVERIES} newest
-JOIN (SELECT transaction_id, count(*) AS deliveries, min(received_at) AS first_received_at FROM transaction_feed GROUP BY 1) seen
-USING (transaction_id)
+JOIN (SELECT transaction_id, count(*) AS deliveries, min(received_at) AS first_received_at
+      FROM transaction_feed GROUP BY 1) seen USING (transaction_id)
 """
 
 CUSTOMER_BURSTS = f"""
@@ -50,7 +50,8 @@ FROM {runs("usable", "customer_id", "moment", 300)} GROUP BY customer_id, run HA
 """
 
 DAILY_TALLY = f"""
-SELECT user_id, CAST(requested_at AS DATE) AS request_date, count(*) AS requests, {count_where("NOT allowed")} AS denied,
+SELECT user_id, CAST(requested_at AS DATE) AS request_date, count(*) AS requests,
+       {count_where("NOT allowed")} AS denied,
        {count_where("allowed AND operation = 'decrypt'")} AS decrypts,
        {count_where("allowed AND operation = 'export'")} AS exports
 FROM {DECIDED_REQUESTS} GROUP BY 1, 2

@@ -86,9 +86,11 @@ class CustomerBursts:
         if number == 0:
             return self._runs_of(arrived)
 
-        reach = materialize(arrived.groupBy("customer_id").agg((F.min("moment") - duration(self.gap_seconds)).alias("since")))
+        since = (F.min("moment") - duration(self.gap_seconds)).alias("since")
+        reach = materialize(arrived.groupBy("customer_id").agg(since))
         recent = self.runs.read(until=number - 1).where(F.col("ended_at") >= _first_day(reach).cast("timestamp_ntz"))
-        reopened = materialize(lookup(recent, reach, ["customer_id"], "inner").where(F.col("ended_at") >= F.col("since")))
+        reopened = lookup(recent, reach, ["customer_id"], "inner").where(F.col("ended_at") >= F.col("since"))
+        reopened = materialize(reopened)
 
         starts = reopened.select("customer_id", F.col("started_at").alias("since"))
         horizons = materialize(reach.unionByName(starts).groupBy("customer_id").agg(F.min("since").alias("since")))

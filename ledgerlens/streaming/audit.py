@@ -22,7 +22,9 @@ class LiveAudit:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.log = decision_log(spark, join(path, "log"))
-        self.tally = StoredTable(spark, join(path, "tally"), TALLY, adding(["user_id", "request_date"], access.TALLY_COUNTS))
+        self.tally = StoredTable(
+            spark, join(path, "tally"), TALLY, adding(["user_id", "request_date"], access.TALLY_COUNTS)
+        )
 
     def start(self, requests: DataFrame, grants: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(requests.drop("reason"), self.path, lambda batch, _: self.update(batch, grants), interval)

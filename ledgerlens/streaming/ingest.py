@@ -20,7 +20,11 @@ CURRENT_VERSION = {**DELIVERY, "deliveries": "bigint", "first_received_at": "tim
 
 
 def ingest_csv(
-    spark: SparkSession, landing_dir: str, table_path: str, files_per_batch: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the typed records of each CSV file that appears in the landing folder, once.
 

@@ -6,7 +6,6 @@ counters per hour or week.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from ledgerlens.functions.values import sum_or_zero
 from ledgerlens.operators import quality
 from ledgerlens.operators.metrics import is_alert, judged
 from ledgerlens.operators.rates import rate_pct
+from ledgerlens.primitives.ordered import long_form
 from ledgerlens.primitives.storage import join, materialize
 from ledgerlens.sources.stored import StoredTable, on_days_of, upserting
 from ledgerlens.sources.streams import for_each_batch, upsert_aggregates
@@ -108,38 +108,50 @@ class QualityMonitor:
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[quality.Rule] = quality.STANDARD_RULES):
         self.path, self.rules = path, rules
+        self.unique_rules = [rule for rule in rules if isinstance(rule, quality.Unique)]
         self.verdicts = StoredTable(spark, join(path, "verdicts"), HOURLY_VERDICT, upserting("hour_start", "rule_id"))
         self.seen = StoredTable(spark, join(path, "seen"), SEEN_VALUE, day="day")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        checked = feed.select(hour_start("received_at").alias("hour_start"), *{rule.column for rule in self.rules})
+        columns = sorted({rule.column for rule in self.rules})
+        checked = feed.select(hour_start("received_at").alias("hour_start"), *columns)
         return for_each_batch(checked, self.path, self.update, interval)
 
     def update(self, batch: DataFrame, number: int) -> None:
+        """Add the batch's counts to the stored ones of its hours, and judge those hours anew."""
         if number <= self.verdicts.last_commit():
             return
         batch = materialize(batch)
-        unique = [rule for rule in self.rules if isinstance(rule, quality.Unique)]
-        # Under a uniqueness rule every row fails at first, and each value's first sighting is taken back.
-        by_value = [quality.NotNull(r.rule_id, r.column) if r in unique else r for r in self.rules]
-        failed = F.when(F.col("rule_id").isin([rule.rule_id for rule in unique]), F.col("total")).otherwise(F.col("failed"))
-        parts = [quality.check(batch, by_value, ["hour_start"]).withColumn("failed", failed)]
-        if unique:
-            self.seen.commit(number, self._first_sightings(batch, unique, number))
-            parts.append(self.seen.changes(number).groupBy("hour_start", "rule_id").agg((-F.count("*")).alias("failed")))
-        parts.append(self.verdicts.read(until=number - 1).join(batch.select("hour_start").distinct(), "hour_start", "semi"))
-
-        counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        hours = batch.select("hour_start").distinct()
+        before = self.verdicts.read(until=number - 1).join(hours, "hour_start", "semi")
+        counts = before.drop("passed").unionByName(self._counts(batch, number), allowMissingColumns=True)
         totals = counts.groupBy("hour_start", "rule_id").agg(*[F.sum(name).alias(name) for name in VERDICT_COUNTS])
         self.verdicts.commit(number, totals.withColumn("passed", quality.passed(F.col("failed"), F.col("missing"))))
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _first_sightings(self, batch: DataFrame, rules: Sequence[quality.Rule], number: int) -> DataFrame:
-        values = [F.struct(F.lit(r.rule_id).alias("rule_id"), r.value_in(batch).cast("string").alias("value")) for r in rules]
+    def _counts(self, batch: DataFrame, number: int) -> DataFrame:
+        """Under a uniqueness rule every row fails at first, and each value's first sighting is taken back."""
+        rules = [_EveryRow(rule.rule_id, rule.column) if rule in self.unique_rules else rule for rule in self.rules]
+        counts = quality.check(batch, rules, ["hour_start"]).drop("passed")
+        if not self.unique_rules:
+            return counts
+        self.seen.commit(number, self._first_sightings(batch, number))
+        taken_back = self.seen.changes(number).groupBy("hour_start", "rule_id").agg((-F.count("*")).alias("failed"))
+        return counts.unionByName(taken_back, allowMissingColumns=True)
+
+    def _first_sightings(self, batch: DataFrame, number: int) -> DataFrame:
         dated = batch.withColumn("day", day_of("hour_start"))
-        sighted = dated.select("hour_start", "day", F.inline(F.array(*values))).where(F.col("value").isNotNull()).distinct()
+        values = {rule.rule_id: rule.value_in(batch).cast("string") for rule in self.unique_rules}
+        sightings = long_form(dated, values, keep=["hour_start", "day"]).withColumnRenamed("feature", "rule_id")
+        distinct = sightings.where(F.col("value").isNotNull()).distinct()
         if number == 0:
-            return sighted
-        return sighted.join(self.seen.read(until=number - 1).where(on_days_of(dated, "day")), list(SEEN_VALUE), "anti")
+            return distinct
+        known = self.seen.read(until=number - 1).where(on_days_of(dated, "day"))
+        return distinct.join(known, list(SEEN_VALUE), "anti")
+
+
+class _EveryRow(quality.Rule):
+    def rejects(self, value: Column) -> Column:
+        return F.lit(True)

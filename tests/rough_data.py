@@ -120,7 +120,9 @@ def csv_lines(draw: Draw) -> list[dict]:
         cells = ["" if row[name] is None else str(row[name]).replace("nan", "NaN") for name in order]
         cells = [f'"{cell}"' if "," in cell else cell for cell in cells]
         cells = [draw.mostly(cell, ODD_CELLS, share) for cell in cells]
-        return ",".join(draw.mostly(cells, [cells[:3], [*cells, "extra", '"a,b"'], order, ["END"], [" \t"], [""]], share))
+        return ",".join(
+            draw.mostly(cells, [cells[:3], [*cells, "extra", '"a,b"'], order, ["END"], [" \t"], [""]], share)
+        )
 
     def file(order, records, share=0.0, header=None):
         return [header or ",".join(order), *[record(order, share) for _ in range(records)]]
@@ -202,7 +204,9 @@ def requests(draw: Draw) -> list[dict]:
     rows = [
         {
             "request_id": request_id,
-            "requested_at": draw.mostly(draw.time(step=300) + timedelta(microseconds=draw.choice([0, 0, 1])), [None], 0.03),
+            "requested_at": draw.mostly(
+                draw.time(step=300) + timedelta(microseconds=draw.choice([0, 0, 1])), [None], 0.03
+            ),
             "user_id": draw.mostly(draw.hot(7, draw.randrange(12)), [None], 0.03),
             "role_name": draw.choice(ROLES),
             "operation": draw.choice(OPERATIONS),

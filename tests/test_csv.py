@@ -80,7 +80,11 @@ def assert_report_has_figures(report, data_dir):
     (figures,) = sql_rows(deliveries_sql.MONITORING_FIGURES, data_dir)
     failed = [figures["missing_amounts"], figures["repeated_ids"], figures["amounts_out_of_range"]]
     assert [check["failed"] for check in report["quality_checks"]] == failed
-    assert [check["passed"] for check in report["quality_checks"]] == [not failed[0], not failed[1], not (failed[0] or failed[2])]
+    assert [check["passed"] for check in report["quality_checks"]] == [
+        not failed[0],
+        not failed[1],
+        not (failed[0] or failed[2]),
+    ]
     assert (report["total"], report["fraud"]) == (figures["total"], figures["fraud"])
     # The rough deliveries hold outcomes so absurd that their sum has no 64-bit value.
     assert report["normal"] == (None if figures["fraud"] is None else figures["total"] - figures["fraud"])

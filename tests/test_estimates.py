@@ -38,7 +38,9 @@ def test_amount_quantiles(spark, data_dir):
            WHERE NOT isnan(transaction_amount) GROUP BY 1, 2""",
         data_dir,
     )
-    found = {(row["channel"], row["is_fraud"]): row for row in records_of(analytics.approx_amount_quantiles(spark, data_dir))}
+    found = {
+        (row["channel"], row["is_fraud"]): row for row in records_of(analytics.approx_amount_quantiles(spark, data_dir))
+    }
     assert len(found) == len(groups)
     for group in groups:
         row, amounts = found[group["channel"], group["is_fraud"]], sorted(group["amounts"])
@@ -51,7 +53,8 @@ def test_distinct_customers(spark, data_dir):
                 count(DISTINCT customer_id) FILTER (WHERE is_fraud = 1) AS defrauded_customers"""
     exact = sql_rows(
         f"""WITH t AS (SELECT *, CAST(date_trunc('month', {ROW_DATE}) AS DATE) AS month_start FROM bank_transactions)
-            SELECT month_start, false AS all_channels, channel, {counts} FROM t WHERE month_start IS NOT NULL GROUP BY 1, 3
+            SELECT month_start, false AS all_channels, channel, {counts}
+            FROM t WHERE month_start IS NOT NULL GROUP BY 1, 3
             UNION ALL SELECT month_start, true, NULL, {counts} FROM t WHERE month_start IS NOT NULL GROUP BY 1""",
         data_dir,
     )
@@ -106,7 +109,9 @@ def test_median_imputation(spark, data_dir):
     for name in NUMERIC_FEATURES:
         used = {row[name] for row in found if name in row["filled_columns"]}
         assert len(used) <= 1
-        training = sorted(row[name] for row in rows if not is_held_out(row["transaction_id"]) and not is_missing(row[name]))
+        training = sorted(
+            row[name] for row in rows if not is_held_out(row["transaction_id"]) and not is_missing(row[name])
+        )
         for fill in used:
             closest = min(training, key=lambda value: abs(value - fill), default=0)
             assert fill == pytest.approx(closest) and (not training or holds_quantile(closest, training, 0.5))

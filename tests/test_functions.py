@@ -28,8 +28,10 @@ def test_dates_are_year_first_and_possible(spark):
 def test_moments_ignore_the_sessions_daylight_saving(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 15)
     times = ["02:30:15", "2:30:15", "24:00:00", "02:30:15\n", None]
-    assert column_of(spark, "string", times, calendar.moment(F.lit("2024-03-10"), "v")) == [skipped_in_new_york] + [None] * 4
-    assert column_of(spark, "timestamp_ntz", [skipped_in_new_york], calendar.hour_start("v")) == [datetime(2024, 3, 10, 2)]
+    moments = column_of(spark, "string", times, calendar.moment(F.lit("2024-03-10"), "v"))
+    assert moments == [skipped_in_new_york, None, None, None, None]
+    hours = column_of(spark, "timestamp_ntz", [skipped_in_new_york], calendar.hour_start("v"))
+    assert hours == [datetime(2024, 3, 10, 2)]
 
 
 def test_epoch_seconds_round_down_before_1970_too(spark):
@@ -81,4 +83,5 @@ def test_cells_keep_spaces_and_protected_commas(spark):
 
 
 def test_only_ascii_white_space_is_blank(spark):
-    assert column_of(spark, "string", ["", " \t\r", ",", "\N{NO-BREAK SPACE}"], is_blank("v")) == [True, True, False, False]
+    lines = ["", " \t\r", ",", "\N{NO-BREAK SPACE}"]
+    assert column_of(spark, "string", lines, is_blank("v")) == [True, True, False, False]

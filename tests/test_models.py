@@ -57,7 +57,9 @@ def rough_sides(spark, rough_dir):
 def small_classifiers(monkeypatch):
     """Jobs whose flow is under test, and not their accuracy, train a few trees only."""
     for module in (modelling, end_to_end):
-        monkeypatch.setattr(module, "standard_classifiers", lambda: {"random_forest": random_forest(5, 4), "gbt": boosted_trees(3, 3)})
+        monkeypatch.setattr(
+            module, "standard_classifiers", lambda: {"random_forest": random_forest(5, 4), "gbt": boosted_trees(3, 3)}
+        )
 
 
 @pytest.mark.parametrize(
@@ -79,7 +81,9 @@ def test_held_out_scores(spark, sample_dir, query, least_detected):
     assert np.mean([row["prediction"] for row in rows if row["label"] == 0]) <= 0.25
 
 
-@pytest.mark.parametrize("query", [models.saved_model_batch_scoring, streams.stream_fraud_scoring], ids=["batch", "stream"])
+@pytest.mark.parametrize(
+    "query", [models.saved_model_batch_scoring, streams.stream_fraud_scoring], ids=["batch", "stream"]
+)
 def test_the_whole_feed_is_scored(spark, sample_dir, query):
     outcomes = dict(run_sql("SELECT delivery_id, is_fraud FROM transaction_feed", sample_dir)[1])
     rows = [row | {"label": outcomes[row["delivery_id"]]} for row in records_of(query(spark, sample_dir))]
@@ -90,16 +94,22 @@ def test_the_whole_feed_is_scored(spark, sample_dir, query):
 
 def test_test_labels_never_influence_the_scores(spark, rough_dir):
     transactions = load(spark, rough_dir, "bank_transactions")
-    flipped = transactions.withColumn("is_fraud", F.when(is_test_row(), 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    flipped = transactions.withColumn(
+        "is_fraud", F.when(is_test_row(), 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
+    )
 
     def probabilities(rows):
         train, test = train_and_test(labelled(rows))
-        return rows_of(TrainingSet.of(train).fit(random_forest(5, 4)).score(test).select("transaction_id", "fraud_probability"))
+        return rows_of(
+            TrainingSet.of(train).fit(random_forest(5, 4)).score(test).select("transaction_id", "fraud_probability")
+        )
 
     assert_same_rows(probabilities(flipped), probabilities(transactions))
 
 
-@pytest.mark.parametrize("classifier", [lambda: random_forest(4, 3), lambda: boosted_trees(2, 2)], ids=["forest", "boosted"])
+@pytest.mark.parametrize(
+    "classifier", [lambda: random_forest(4, 3), lambda: boosted_trees(2, 2)], ids=["forest", "boosted"]
+)
 def test_a_reloaded_model_scores_as_the_original(spark, rough_dir, tmp_path, classifier):
     path, feed = str(tmp_path / "model"), load(spark, rough_dir, "transaction_feed").drop("is_fraud")
     assert not FraudModel.is_saved(spark, path)
@@ -111,7 +121,9 @@ def test_a_reloaded_model_scores_as_the_original(spark, rough_dir, tmp_path, cla
 @pytest.mark.parametrize("outcome", [0, 1])
 def test_one_class_is_enough_to_train_but_gives_no_auc(spark, outcome):
     rows = labelled(small_table(spark, [{"is_fraud": outcome, "credit_score": n} for n in range(9)], TRANSACTION))
-    _, comparison = experiments.compare_models(rows, rows, {"forest": random_forest(3, 2), "boosted": boosted_trees(2, 2)})
+    _, comparison = experiments.compare_models(
+        rows, rows, {"forest": random_forest(3, 2), "boosted": boosted_trees(2, 2)}
+    )
     assert rows_of(comparison.select("test_fraud", "auc", "detected")) == [(9 * outcome, None, 9 * outcome)] * 2
 
 
@@ -122,13 +134,22 @@ def test_nothing_to_train_on_is_an_error(spark, empty_dir):
 
 def test_a_comparison_reports_what_its_models_score(rough_sides):
     train, test = rough_sides
-    fitted, comparison = experiments.compare_models(train, test, {"forest": random_forest(5, 4), "boosted": boosted_trees(3, 3)})
+    fitted, comparison = experiments.compare_models(
+        train, test, {"forest": random_forest(5, 4), "boosted": boosted_trees(3, 3)}
+    )
     for result in records_of(comparison):
         rows = records_of(fitted[result["model_name"]].score(test).select("label", "prediction", "fraud_probability"))
         alerts = [row["label"] for row in rows if row["prediction"]]
         assert result.pop("train_ms") > 0
         assert list(result.values())[1:] == pytest.approx(
-            [train.count(), len(rows), sum(row["label"] for row in rows), auc_of(rows), sum(alerts), len(alerts) - sum(alerts)]
+            [
+                train.count(),
+                len(rows),
+                sum(row["label"] for row in rows),
+                auc_of(rows),
+                sum(alerts),
+                len(alerts) - sum(alerts),
+            ]
         )
 
 
@@ -146,7 +167,9 @@ def test_the_feature_behind_the_label_ranks_first(spark, rough_dir):
 def test_tuning_refits_the_setting_with_the_best_mean(spark, sample_dir):
     rows = records_of(models.cross_validated_tuning(spark, sample_dir))
     assert [(row["trees"], row["depth"]) for row in rows] == [(20, 4), (20, 8), (50, 4), (50, 8)]
-    assert all(len(row["fold_aucs"]) == 3 and row["mean_auc"] == pytest.approx(np.mean(row["fold_aucs"])) for row in rows)
+    assert all(
+        len(row["fold_aucs"]) == 3 and row["mean_auc"] == pytest.approx(np.mean(row["fold_aucs"])) for row in rows
+    )
     (best,) = [row for row in rows if row["is_best"]]
     assert best["mean_auc"] == max(row["mean_auc"] for row in rows) and best["test_auc"] >= LEAST_AUC
     assert all(row["test_auc"] is None for row in rows if not row["is_best"])
@@ -172,7 +195,8 @@ def test_the_boosting_curve_ends_at_the_full_models_log_loss(rough_sides):
 def test_boosting_lowers_both_losses(spark, sample_dir):
     curve = records_of(models.boosting_round_curve(spark, sample_dir))
     assert [row["round_no"] for row in curve] == list(range(1, 31))
-    assert curve[-1]["train_loss"] < curve[0]["train_loss"] and curve[-1]["test_loss"] < min(0.15, curve[0]["test_loss"])
+    assert curve[-1]["train_loss"] < curve[0]["train_loss"]
+    assert curve[-1]["test_loss"] < min(0.15, curve[0]["test_loss"])
 
 
 def test_each_quarter_is_tested_on_a_model_of_the_ones_before(spark, rough_dir):
@@ -182,7 +206,9 @@ def test_each_quarter_is_tested_on_a_model_of_the_ones_before(spark, rough_dir):
             WHERE day IS NOT NULL AND is_fraud IN (0, 1) GROUP BY 1 ORDER BY 1""",
         rough_dir,
     )
-    expected = [(q["start"], sum(e["size"] for e in quarters[:n]), q["size"], q["fraud"]) for n, q in enumerate(quarters)][1:]
+    expected = [
+        (q["start"], sum(e["size"] for e in quarters[:n]), q["size"], q["fraud"]) for n, q in enumerate(quarters)
+    ][1:]
     found = rows_of(models.quarterly_backtest(spark, rough_dir))
     assert [row[:4] for row in found] == expected
     assert all(row[4] >= LEAST_AUC for row in found if row[0] > date(2024, 1, 1))
@@ -199,7 +225,9 @@ def test_elimination_drops_the_three_least_important_features(spark, rough_dir):
 
 def test_the_model_job_on_the_sample_deliveries(spark, sample_dir):
     rows = records_of(models.fraud_model_job(spark, sample_dir))
-    assert_same_rows([tuple(row.values())[:3] for row in rows], held_out_rows(f"({deliveries_sql.TYPED_RECORDS})", sample_dir))
+    assert_same_rows(
+        [tuple(row.values())[:3] for row in rows], held_out_rows(f"({deliveries_sql.TYPED_RECORDS})", sample_dir)
+    )
     assert all(sum(row["probability"]) == pytest.approx(1) for row in rows)
     scored = [row | {"fraud_probability": row["probability"][1]} for row in rows]
     assert_are_probabilities(scored)

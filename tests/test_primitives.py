@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.profile import table_size
 from ledgerlens.primitives.bursts import bursts
 from ledgerlens.primitives.joins import fits_broadcast, lookup, sized
 from ledgerlens.primitives.layout import spread
@@ -21,8 +22,8 @@ from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 def largest_partition_share(frame) -> float:
-    sizes = Counter(row[0] for row in rows_of(frame.select(F.spark_partition_id())))
-    return max(sizes.values()) / sum(sizes.values())
+    size = table_size(frame).first()
+    return size.largest / size.rows
 
 
 @pytest.fixture
@@ -32,6 +33,11 @@ def skewed(spark):
     return spark.range(0, 30_000, numPartitions=16).withColumn("key", key)
 
 
+def test_table_size_counts_only_partitions_with_rows(spark):
+    assert table_size(spark.range(12, numPartitions=4).where("id < 5")).first() == (5, 2, 3)
+    assert table_size(spark.range(0)).first() == (0, 0, None)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 20_000).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("value"))
@@ -68,7 +74,10 @@ def test_spread_leaves_an_input_with_enough_files_alone(spark, sample_dir, skewe
 def events():
     draw = random.Random(1)
     groups = ["hot", "hot", "hot", None, None, "a", "b", "c"]
-    return [(draw.choice(groups), place, draw.randrange(9), draw.choice([None, None, draw.randrange(place + 1)])) for place in range(2000)]
+    return [
+        (draw.choice(groups), place, draw.randrange(9), draw.choice([None, None, draw.randrange(place + 1)]))
+        for place in range(2000)
+    ]
 
 
 EVENT = {"group": "string", "place": "int", "amount": "bigint", "mark": "int"}
@@ -131,6 +140,8 @@ def test_a_burst_ends_one_microsecond_after_the_gap(spark):
     start = datetime(2024, 12, 31, 23, 50, 0, 500_000)
     offsets = [0, 0, 600, 1200, 1800.000001, 1801, 9000]
     rows = [(1, start + timedelta(seconds=s), item) for s, item in zip(offsets, [5, 5, None, 6, 5, 5, 5], strict=True)]
-    table = small_table(spark, [*rows, (None, start, 1), (1, None, 1)], {"user": "int", "at": "timestamp_ntz", "item": "int"})
+    table = small_table(
+        spark, [*rows, (None, start, 1), (1, None, 1)], {"user": "int", "at": "timestamp_ntz", "item": "int"}
+    )
     expected = [(1, rows[0][1], rows[3][1], 4, 2), (1, rows[4][1], rows[5][1], 2, 1)]
     assert_same_rows(rows_of(bursts(table, "user", "at", "item", gap_seconds=600, min_events=2)), expected)

@@ -55,7 +55,9 @@ def test_cells_are_standard_base64_that_another_cipher_opens(spark):
 def test_round_trip_is_exact(spark, configure, mode, shares_subexpressions):
     configure({"spark.sql.subexpressionElimination.enabled": shares_subexpressions})
     amounts = [0.1 + 0.2, 1e7, -5e-324, 1.7976931348623157e308, math.nan, math.inf, -math.inf, None]
-    rows = [(amount, score, amount) for amount, score in zip(amounts, [0, -(2**31), 2**31 - 1, *[None] * 5], strict=True)]
+    rows = [
+        (amount, score, amount) for amount, score in zip(amounts, [0, -(2**31), 2**31 - 1, *[None] * 5], strict=True)
+    ]
     restored = decrypt_columns(encrypt_columns(small_table(spark, rows, SENSITIVE), KEY, mode=mode), KEY, mode=mode)
     assert repr(rows_of(restored)) == repr([(*row, 0) for row in rows])
 
@@ -97,15 +99,21 @@ def test_the_published_table_changes_only_the_sensitive_columns(spark, rough_dir
     assert_same_rows(rows_of(decrypt_columns(published, KEY)), [(*row, 0) for row in rows_of(transactions)])
 
     again = protection.encrypt_sensitive_columns(spark, rough_dir)
-    ivs = [row[name]["iv"] for table in (published, again) for row in records_of(table) for name in SENSITIVE if row[name]]
+    ivs = [
+        row[name]["iv"] for table in (published, again) for row in records_of(table) for name in SENSITIVE if row[name]
+    ]
     assert len(set(ivs)) == len(ivs)
 
 
 def test_decrypting_survives_every_kind_of_damage(spark, rough_dir, archive):
     def unreadable(record):
-        return sum(record[name] is not None and value is None for name, value in zip(SENSITIVE, record["values"], strict=True))
+        return sum(
+            record[name] is not None and value is None for name, value in zip(SENSITIVE, record["values"], strict=True)
+        )
 
-    expected = [(r["record_id"], r["transaction_id"], r["customer_id"], *r["values"], unreadable(r)) for r in archive.values()]
+    expected = [
+        (r["record_id"], r["transaction_id"], r["customer_id"], *r["values"], unreadable(r)) for r in archive.values()
+    ]
     assert {row[-1] for row in expected} == {0, 1, 2, 3}
     assert_same_rows(rows_of(protection.decrypt_archive(spark, rough_dir)), expected)
 
@@ -146,7 +154,9 @@ def test_rotation_resumes_without_writing_a_record_twice(spark, archive, tmp_pat
     source.mkdir()
 
     def rotate():
-        return records_of(encryption.rotate_archive(spark, str(source), str(target), sample_archive_keys(), 3, sample_key(3), 1))
+        return records_of(
+            encryption.rotate_archive(spark, str(source), str(target), sample_archive_keys(), 3, sample_key(3), 1)
+        )
 
     pq.write_table(arrow_table(records[:100], ARCHIVED_RECORD), source / "first.parquet")
     before = rotate()

@@ -49,6 +49,7 @@ STATEMENTS = {
     features.feature_label_correlation: features_sql.LABEL_CORRELATIONS,
     features.feature_drift: features_sql.POPULATION_STABILITY,
     features.train_test_split: features_sql.SPLIT_SIDES,
+    features.split_sizes: features_sql.SPLIT_SIZES,
     features.category_index: features_sql.CATEGORY_INDEXES,
     features.feature_vectors: features_sql.RAW_FEATURE_VECTORS,
     features.standard_scale: features_sql.STANDARDISED_FEED,

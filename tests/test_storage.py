@@ -79,9 +79,8 @@ def test_folds_and_earlier_states(spark, tmp_path):
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTER)
     table.commit(0, small_table(spark, [("kept", 1)], COUNTER))
-    failing = spark.range(4, numPartitions=4).select(
-        F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise("lost").alias("name"), F.col("id").alias("count")
-    )
+    name = F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise("lost")
+    failing = spark.range(4, numPartitions=4).select(name.alias("name"), F.col("id").alias("count"))
     with pytest.raises(Exception, match="disk full"):
         table.commit(1, failing)
     assert (table.last_commit(), rows_of(table.read())) == (0, [("kept", 1)])

@@ -57,7 +57,9 @@ def replay(spark, rough_tables, tmp_path):
         for number, piece in enumerate(batched(rows, len(rows) // 4 + 1)):
             pq.write_table(arrow_table(piece, TABLES[table]), source / f"{number}.parquet")
             if number % 2:
-                start(stream_table(spark, str(source), TABLES[table], files_per_batch=1), str(output)).awaitTermination()
+                start(
+                    stream_table(spark, str(source), TABLES[table], files_per_batch=1), str(output)
+                ).awaitTermination()
             if number == 1:
                 forget_last_batch(output, half_written)
         return str(output)
@@ -100,7 +102,9 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, replay, rough_dir)
 
 def test_requests_are_logged_and_tallied_once(spark, replay, rough_dir):
     grants = load(spark, rough_dir, "role_grants")
-    job = LiveAudit(spark, replay("access_requests", lambda stream, path: LiveAudit(spark, path).start(stream, grants), "tally"))
+    job = LiveAudit(
+        spark, replay("access_requests", lambda stream, path: LiveAudit(spark, path).start(stream, grants), "tally")
+    )
     assert_stores(job.read(), streams_sql.DAILY_TALLY, rough_dir)
     assert_stores(job.log.read(), access_sql.AUTHORIZED_REQUESTS, rough_dir)
 
@@ -121,7 +125,9 @@ def test_a_late_delivery_joins_two_bursts(spark, tmp_path):
 def test_the_feed_is_stored_encrypted_once(spark, replay, rough_dir):
     output = replay("transaction_feed", lambda stream, path: encrypt_feed(stream, path, 2, sample_key(2)))
     table = spark.read.parquet(output)
-    assert_stores(decrypt_columns(table, {2: sample_key(2)}), f"SELECT {', '.join(DELIVERY)} FROM transaction_feed", rough_dir)
+    assert_stores(
+        decrypt_columns(table, {2: sample_key(2)}), f"SELECT {', '.join(DELIVERY)} FROM transaction_feed", rough_dir
+    )
     ivs = [row[name]["iv"] for row in records_of(table) for name in SENSITIVE if row[name]]
     assert len(set(ivs)) == len(ivs)
     for file in files_under(output):
