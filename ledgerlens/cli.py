@@ -20,7 +20,7 @@ from ledgerlens.primitives.storage import read_text
 from ledgerlens.queries import access, analytics, deliveries, features, models, protection, quality, scores, streams
 from ledgerlens.session import build_session
 from ledgerlens.sources.streams import stream_table
-from ledgerlens.sources.tables import publish, read_table
+from ledgerlens.sources.tables import publish, read_checked
 from ledgerlens.streaming import alerts, audit, ingest, monitors
 
 JOBS: dict[str, Callable] = {}
@@ -89,25 +89,26 @@ def train(spark: SparkSession, transactions: str, model: str) -> None:
 @job
 def score(spark: SparkSession, transactions: str, model: str, predictions: str) -> None:
     """Score transactions with a saved model."""
-    modelling.score_transactions(_transactions(spark, transactions), model, predictions)
+    inputs = {name: data_type for name, data_type in schema.TRANSACTION.items() if name != "is_fraud"}
+    modelling.score_transactions(read_checked(spark, transactions, inputs), model, predictions)
 
 
 @job
 def publish_predictions(spark: SparkSession, score_log: str, table: str, max_files: int | None = None) -> None:
     """Publish each model's latest logged prediction per transaction."""
-    modelling.publish_predictions(read_table(spark, score_log, schema.LOGGED_SCORE), table, max_files)
+    modelling.publish_predictions(read_checked(spark, score_log, schema.LOGGED_SCORE), table, max_files)
 
 
 @job
 def merge_feed(spark: SparkSession, history: str, feed: str, store: str) -> None:
     """Merge new and corrected transactions into the stored table."""
-    upkeep.merge_feed(_transactions(spark, history), read_table(spark, feed, schema.DELIVERY), store)
+    upkeep.merge_feed(_transactions(spark, history), read_checked(spark, feed, schema.DELIVERY), store)
 
 
 @job
 def update_rates(spark: SparkSession, history: str, feed: str, store: str, rates: str) -> None:
     """Merge the feed and update the stored daily fraud rates per channel."""
-    upkeep.update_channel_rates(_transactions(spark, history), read_table(spark, feed, schema.DELIVERY), store, rates)
+    upkeep.update_channel_rates(_transactions(spark, history), read_checked(spark, feed, schema.DELIVERY), store, rates)
 
 
 @job
@@ -127,7 +128,7 @@ def rotate_keys(spark: SparkSession, archive: str, rotated: str, key_file: str,
 @job
 def audit_requests(spark: SparkSession, requests: str, grants: str, log: str) -> DataFrame:
     """Decide access requests, append them to the audit log and summarise it."""
-    return auditing.audit_requests(read_table(spark, requests, schema.ACCESS_REQUEST), _grants(spark, grants), log)
+    return auditing.audit_requests(read_checked(spark, requests, schema.ACCESS_REQUEST), _grants(spark, grants), log)
 
 
 @job
@@ -230,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _transactions(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schema.TRANSACTION)
+    return read_checked(spark, path, schema.TRANSACTION)
 
 
 def _feed(spark: SparkSession, path: str) -> DataFrame:
@@ -238,7 +239,7 @@ def _feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _grants(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schema.ROLE_GRANT)
+    return read_checked(spark, path, schema.ROLE_GRANT)
 
 
 def _keys(spark: SparkSession, path: str) -> dict[int, bytes]:

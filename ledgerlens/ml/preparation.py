@@ -90,7 +90,7 @@ class Preparation:
     def fit(cls, train: DataFrame) -> Self:
         """Scans ``train`` several times, so it should be cheap to read.
 
-        The medians are exact. A sketch's depend on the order in which tasks finish, and so would the model.
+        The medians are exact. Sketched ones vary with the order of merging, and so would the model.
         """
         numbers = {name: finite(name) for name in NUMERIC_FEATURES}
         categories, fills = in_parallel(

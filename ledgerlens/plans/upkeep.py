@@ -7,7 +7,7 @@ from ledgerlens.operators.rates import COUNTS, RATE, daily_counts, rate_pct
 from ledgerlens.primitives.joins import lookup, sized
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.storage import join
-from ledgerlens.schema import DELIVERY
+from ledgerlens.schema import DELIVERY, TRANSACTION
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.stored import StoredTable, adding
 
@@ -27,7 +27,7 @@ class TransactionStore:
 
     def __init__(self, history: DataFrame, path: str):
         spark = history.sparkSession
-        undelivered = history.withColumns({name: F.lit(None).cast(DELIVERY[name]) for name in VERSION})
+        undelivered = history.select(*[F.lit(None).cast(DELIVERY[name]).alias(name) for name in VERSION], *TRANSACTION)
         self.table = StoredTable(spark, join(path, "transactions"), DELIVERY, _replacing_ids, initial=undelivered)
         self.unidentified = StoredTable(spark, join(path, "unidentified"), DELIVERY)
 
@@ -36,7 +36,7 @@ class TransactionStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the deliveries, in any order and any number of times. Those without an id are set aside."""
-        has_id = F.col("transaction_id").isNotNull()
+        feed, has_id = feed.select(*DELIVERY), F.col("transaction_id").isNotNull()
         offered = latest(feed.where(has_id), ["transaction_id"], VERSION)
         held = self.read().where(F.col("delivery_id").isNotNull())
         versions = held.select("transaction_id", F.struct(*VERSION).alias("held"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import array_of
+from ledgerlens.primitives.layout import gathered
 from ledgerlens.primitives.ordered import long_form, running_sums
 
 # How far a sketched quantile may lie from the true one, as a share of the rows.
@@ -23,10 +24,9 @@ def approximate_quantiles(
 ) -> dict[str, list[float]]:
     """For each named expression and share, one of its values within ``RANK_ERROR`` of that share.
 
-    An expression without values gets an empty list. The partitions' sketches are merged in a tree,
-    where a global aggregate would send them all to one task.
+    An expression without values gets an empty list.
     """
-    numbers = rows.select(*[value.cast("double").alias(name) for name, value in values.items()])
+    numbers = gathered(rows).select(*[value.cast("double").alias(name) for name, value in values.items()])
     return dict(zip(values, numbers.approxQuantile(list(values), list(map(float, shares)), RANK_ERROR), strict=True))
 
 

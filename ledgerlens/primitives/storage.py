@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +28,14 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
-    """The names in a folder, or up to ``limit`` of them; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist. They leave the JVM in one call, however many."""
     files, location = locate(spark, folder)
-    entries = files.listStatus(location) if files.exists(location) else []
-    return [entry.getPath().getName() for entry in islice(entries, limit)]
+    if not files.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rsplit("/", 1)[-1] for path in listing.split("\n") if path]
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -32,6 +32,7 @@ TRANSACTION: Columns = {
 SENSITIVE: Columns = {"transaction_amount": "double", "credit_score": "int", "account_balance": "double"}
 
 ENCRYPTED_CELL = "struct<ciphertext:string,iv:string>"
+SENSITIVE_CELLS: Columns = dict.fromkeys(SENSITIVE, ENCRYPTED_CELL)
 
 DELIVERY: Columns = {"delivery_id": "bigint", "received_at": "timestamp_ntz", **TRANSACTION}
 
@@ -57,7 +58,7 @@ ARCHIVED_RECORD: Columns = {
     "channel": "string",
     "is_fraud": "int",
     "key_version": "int",
-    **dict.fromkeys(SENSITIVE, ENCRYPTED_CELL),
+    **SENSITIVE_CELLS,
 }
 
 ACCESS_REQUEST: Columns = {

@@ -7,7 +7,6 @@ from ledgerlens.schema import TABLES, Columns, ddl
 
 # How the names begin that a Spark write leaves in a folder: data files, markers and checksums.
 OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".")
-NAMES_CHECKED = 100
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +18,18 @@ def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """A table with all its own columns, after making sure that the required ones are among them.
+
+    Under a declared schema, the wrong table would read as rows of nulls.
+    """
+    table = spark.read.parquet(path)
+    lacking = [f"{name} {data_type}" for name, data_type in columns.items() if (name, data_type) not in table.dtypes]
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    return table
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables from a folder that holds it as ``<name>.parquet``."""
     return read_table(spark, table_path(data_dir, name), TABLES[name])
@@ -37,7 +48,7 @@ def publish(rows: DataFrame, path: str, max_files: int | None = None) -> DataFra
     ``max_files`` is reached by a shuffle, as coalescing would also narrow the work before the write.
     """
     spark = rows.sparkSession
-    for name in storage.list_names(spark, path, limit=NAMES_CHECKED):
+    for name in storage.list_names(spark, path):
         if not name.startswith(OUTPUT_PREFIXES):
             raise FileExistsError(f"will not replace {path}, which holds {name}")
     replacing(rows.repartition(max_files) if max_files else rows).parquet(path)

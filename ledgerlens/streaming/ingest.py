@@ -9,13 +9,13 @@ from ledgerlens.operators.protection import encrypt_columns
 from ledgerlens.plans.upkeep import VERSION
 from ledgerlens.primitives.joins import fits_broadcast
 from ledgerlens.primitives.storage import join
-from ledgerlens.schema import DELIVERY, ENCRYPTED_CELL, SENSITIVE
+from ledgerlens.schema import DELIVERY, SENSITIVE_CELLS
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
 from ledgerlens.sources.stored import StoredTable, appending
 from ledgerlens.sources.streams import append_to_table, for_each_batch
 
-PROTECTED_DELIVERY = {**DELIVERY, **dict.fromkeys(SENSITIVE, ENCRYPTED_CELL), "key_version": "int"}
+PROTECTED_DELIVERY = {**DELIVERY, **SENSITIVE_CELLS, "key_version": "int"}
 CURRENT_VERSION = {**DELIVERY, "deliveries": "bigint", "first_received_at": "timestamp_ntz"}
 
 

@@ -1,10 +1,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import cli
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.queries import analytics_sql, streams_sql
+from ledgerlens.queries.protection import sample_key
+from ledgerlens.schema import TABLES
 from ledgerlens.sources.tables import load, table_path
 from ledgerlens.streaming.monitors import DetectionRates
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -31,6 +34,51 @@ def test_keys_come_from_a_file(spark, rough_dir, tmp_path):
     assert_same_rows(rows_of(restored), rows_of(load(spark, rough_dir, "bank_transactions")))
 
 
+def test_the_wrong_table_is_refused(spark, rough_dir, tmp_path):
+    with pytest.raises(ValueError, match="lacks the columns transaction_date string"):
+        cli.main(["analyse", table_path(rough_dir, "score_log"), str(tmp_path)])
+
+
+def test_keys_can_be_rotated_twice(spark, rough_dir, tmp_path):
+    keys = {version: sample_key(version) for version in (1, 2, 5, 6)}
+    (tmp_path / "keys.json").write_text(json.dumps({version: key.hex() for version, key in keys.items()}))
+    archive = load(spark, rough_dir, "encrypted_archive").withColumn("note", F.lit("kept"))
+    archive.write.parquet(str(tmp_path / "4"))
+    for version in (5, 6):
+        paths = [str(tmp_path / name) for name in (str(version - 1), str(version), "keys.json")]
+        cli.main(["rotate-keys", *paths, str(version)])
+    rotated = spark.read.parquet(str(tmp_path / "6"))
+    assert rows_of(rotated.where("rotated").select("key_version").distinct()) == [(6,)]
+    opened = [decrypt_columns(table.select(*archive.columns), keys).drop("key_version") for table in (rotated, archive)]
+    assert_same_rows(*map(rows_of, opened))
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "land export_lines out",
+        "strict-load export_lines out other",
+        "monitor export_lines out --grants role_grants",
+        "analyse bank_transactions out",
+        "quarantine bank_transactions out other",
+        "publish-predictions score_log out --max-files 1",
+        "merge-feed bank_transactions transaction_feed out",
+        "update-rates bank_transactions transaction_feed other out",
+        "audit-requests access_requests role_grants out",
+        "watch-versions transaction_feed out",
+        "watch-rates transaction_feed out",
+        "watch-quality transaction_feed out",
+        "watch-bursts transaction_feed out",
+        "watch-requests access_requests role_grants out",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_a_job_runs_from_its_arguments(spark, rough_dir, tmp_path, command):
+    paths = {name: table_path(rough_dir, name) for name in TABLES} | {n: str(tmp_path / n) for n in ("out", "other")}
+    cli.main([paths.get(word, word) for word in command.split()])
+    assert (tmp_path / "out").is_file() or any((tmp_path / "out").rglob("part-*.parquet"))
+
+
 def test_a_stream_without_an_interval_catches_up_and_ends(spark, rough_dir, tmp_path):
     cli.main(["watch-detection", table_path(rough_dir, "score_log"), str(tmp_path)])
     assert_matches_sql(DetectionRates(spark, str(tmp_path)).read(), streams_sql.WEEKLY_DETECTION_RATES, rough_dir)

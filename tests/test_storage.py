@@ -39,7 +39,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_publishing_replaces_everything_and_limits_files(spark, tmp_path):
-    path = str(tmp_path / "table")
+    path = str(tmp_path / "a table, with an odd name")
     publish(spark.range(100, numPartitions=7), path)
     table = publish(spark.range(10, numPartitions=7), path, max_files=2)
     assert sorted(rows_of(table)) == [(number,) for number in range(10)]
