@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import CATEGORICAL_FEATURES
@@ -68,16 +69,20 @@ class CategoryIndex:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_idx`` for each feature. No row is dropped for a null or unseen value."""
-        indexes = {}
-        for name, size in self.sizes.items():
-            if name in self.inline:
-                place = F.array_position(array_of(self.inline[name], "string"), F.col(name))
-                # Places count from 1, and the 0 for "absent" wraps to the number after the last.
-                index = F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(size + 1))
-            else:
+        for name in self.sizes:
+            if name not in self.inline:
                 numbers = self.table.where(F.col("feature") == name)
                 numbers = numbers.select(F.col("value").alias(name), F.col("category_index").alias(f"{name}_idx"))
                 rows = lookup(rows, numbers, [name]).select(*rows.columns, f"{name}_idx")
-                index = F.coalesce(f"{name}_idx", F.lit(size))
-            indexes[f"{name}_idx"] = index.cast("int")
-        return rows.withColumns(indexes)
+        return rows.withColumns(self._indexes)
+
+    @cached_property
+    def _indexes(self) -> dict[str, Column]:
+        def index(name: str, size: int) -> Column:
+            if name not in self.inline:
+                return F.coalesce(f"{name}_idx", F.lit(size))
+            place = F.array_position(array_of(self.inline[name], "string"), F.col(name))
+            # Places count from 1, and the 0 for "absent" wraps to the number after the last.
+            return F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(size + 1))
+
+        return {f"{name}_idx": index(name, size).cast("int") for name, size in self.sizes.items()}

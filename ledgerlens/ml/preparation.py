@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,9 +101,12 @@ class Preparation:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the filled and scaled slots as an array. The rows' own columns stay as they are."""
+        return self.categories.apply(rows).select(*rows.columns, self._features)
+
+    @cached_property
+    def _features(self) -> Column:
         slots = _filled_slots(self.fills)
-        features = F.array(*[self.scales[name].apply(slots[name]) for name in FEATURES])
-        return self.categories.apply(rows).select(*rows.columns, features.alias("features"))
+        return F.array(*[self.scales[name].apply(slots[name]) for name in FEATURES]).alias("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The statistics file is written last, so its presence shows that the preparation is whole."""

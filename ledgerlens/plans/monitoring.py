@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +40,26 @@ MONITORING_REPORT = {
 
 
 def monitor_csv(spark: SparkSession, source: str, report_path: str, grants: DataFrame | None = None) -> DataFrame:
-    """Check the deliveries, total their fraud, list the roles, and replace the JSON report with the findings.
-
-    Columns are found by each file's header, and rules and totals share one scan. Returns the report
-    as one row. Without ``grants`` it lists the standard roles.
-    """
+    """:func:`monitor` for CSV deliveries without a declared schema: columns are found by each file's header."""
     text = csv.read_by_name(spark, source, ["transaction_id", "transaction_amount", "is_fraud"])
     records = text.withColumns({name: parse_as(name, "double") for name in ("transaction_amount", "is_fraud")})
+    return monitor(records, report_path, grants)
+
+
+def monitor(
+    records: DataFrame,
+    report_path: str,
+    grants: DataFrame | None = None,
+    rules: Sequence[quality.Rule] = MONITORED_RULES,
+) -> DataFrame:
+    """Check the records, total their fraud, list the roles, and replace the JSON report with the findings.
+
+    Rules and totals share one scan. Returns the report as one row. Without ``grants`` it lists the
+    standard roles.
+    """
+    spark = records.sparkSession
     totals = records.agg(
-        quality.verdicts(records, MONITORED_RULES).alias("verdicts"),
+        quality.verdicts(records, rules).alias("verdicts"),
         F.count("*").alias("total"),
         sum_or_zero("is_fraud").try_cast("bigint").alias("fraud"),
         (F.avg("is_fraud") * 100).alias("fraud_rate_pct"),

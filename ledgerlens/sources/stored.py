@@ -81,9 +81,12 @@ class StoredTable:
         return max((number for number in newest if number is not None), default=-1)
 
     def commit(self, number: int, changes: DataFrame) -> None:
-        """Write a step, unless an earlier attempt finished it. Steps must come in ascending order."""
-        if number <= self.last_commit():
+        """Write a step, unless an earlier attempt finished it. Steps count up from 0 without gaps."""
+        last = self.last_commit()
+        if number <= last:
             return
+        if number > last + 1:
+            raise ValueError(f"{self.path} stands at commit {last} and cannot take commit {number}")
         self._write(self.path, number, changes)
         if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1 and self._worth_compacting():
             self.compact()
@@ -132,10 +135,13 @@ class StoredTable:
         return storage.join(self.path, "_snapshots")
 
     def _parts(self, until: int | None) -> tuple[int | None, list[int]]:
-        """The newest snapshot and the finished commits after it. Only the last commit can be unfinished."""
-        snapshot, last = self._newest(self._snapshots, until), self._newest(self.path, until)
-        first = -1 if snapshot is None else snapshot
-        return snapshot, [] if last is None else [n for n in self._numbers(self.path) if first < n <= last]
+        """The newest snapshot up to that commit, and the commits that follow it."""
+        last = self.last_commit() if until is None else until
+        snapshot = self._newest(self._snapshots, last)
+        pending = list(range(0 if snapshot is None else snapshot + 1, last + 1))
+        if absent := set(pending) - set(self._numbers(self.path)):
+            raise FileNotFoundError(f"{self.path} no longer has commit {min(absent)}")
+        return snapshot, pending
 
     def _newest(self, root: str, until: int | None = None) -> int | None:
         candidates = [number for number in reversed(self._numbers(root)) if until is None or number <= until]

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -93,6 +94,19 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [("kept", 1), ("first", 2)])
 
 
+def test_a_gap_in_the_steps_is_an_error_and_not_a_smaller_table(spark, tmp_path):
+    table, row = StoredTable(spark, str(tmp_path), COUNTER), small_table(spark, [("a", 1)], COUNTER)
+    with pytest.raises(ValueError, match="cannot take commit 1"):
+        table.commit(1, row)
+    for number in range(2):
+        table.commit(number, row)
+    table.compact()
+    shutil.rmtree(tmp_path / "commit=0")
+    assert table.read().count() == 2
+    with pytest.raises(FileNotFoundError, match="no longer has commit 0"):
+        table.read(until=0)
+
+
 def test_only_new_rows_are_appended_and_only_their_days_are_searched(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ENTRY, day="day")
     first = [(1, date(2024, 1, 1)), (2, date(2024, 1, 2)), (3, None)]

@@ -11,9 +11,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.ml.models import random_forest
+from ledgerlens.ml.models import TrainingSet, random_forest
+from ledgerlens.ml.split import labelled
 from ledgerlens.operators.protection import decrypt_columns
-from ledgerlens.plans.modelling import train_model
 from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access_sql, deliveries_sql, streams, streams_sql
 from ledgerlens.queries.protection import sample_key
@@ -140,12 +140,15 @@ def test_the_encrypting_query_covers_the_whole_feed(spark, sample_dir):
     assert_stores(opened, f"SELECT delivery_id, received_at, {', '.join(SENSITIVE)} FROM transaction_feed", sample_dir)
 
 
-def test_one_model_scores_the_stream_across_restarts(spark, replay, rough_dir, tmp_path):
+def test_one_model_scores_the_stream_across_restarts(spark, replay, rough_dir):
     history = load(spark, rough_dir, "bank_transactions")
-    model = train_model(history, str(tmp_path / "output" / "model"), random_forest(trees=5, depth=4))
-    output = replay("transaction_feed", lambda stream, path: LiveScoring(spark, path).start(stream, history), "alerts")
+    # A restart that trained again would learn the opposite from the second history.
+    histories = iter([history, history.withColumn("is_fraud", 1 - history.is_fraud)])
+    output = replay(
+        "transaction_feed", lambda stream, path: LiveScoring(spark, path).start(stream, next(histories)), "alerts"
+    )
 
-    job = LiveScoring(spark, output)
+    job, model = LiveScoring(spark, output), TrainingSet.of(labelled(history)).fit(random_forest())
     expected = model.score(load(spark, rough_dir, "transaction_feed")).select(*job.predictions.columns)
     assert_same_rows(rows_of(job.read()), rows_of(expected))
     assert job.alerts.read().count() > 0
