@@ -25,7 +25,7 @@ def is_usable_score() -> Column:
     return F.col("score").between(0, 1)
 
 
-def judged(scores: DataFrame) -> DataFrame:
+def evaluable(scores: DataFrame) -> DataFrame:
     """The rows of a raw score log that can be evaluated: a usable score and a known outcome."""
     return scores.where(is_usable_score() & F.col("is_fraud").isin(0, 1))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import day_of, parse_date
 from ledgerlens.functions.features import label
-from ledgerlens.operators.metrics import evaluate, is_alert, is_usable_score, judged
+from ledgerlens.operators.metrics import evaluable, evaluate, is_alert, is_usable_score
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.storage import materialize
@@ -83,7 +83,7 @@ def quality_by(scores: DataFrame, transactions: DataFrame, attribute: str = "cha
     Where rows of one id disagree, the attribute is their first in sort order.
     """
     attributes = _per_transaction(transactions, F.col(attribute), attribute)
-    scored = judged(scores).select("model_name", "transaction_id", "score", "is_fraud")
+    scored = evaluable(scores).select("model_name", "transaction_id", "score", "is_fraud")
     groups = evaluate(lookup(scored, attributes, ["transaction_id"]), ["model_name", attribute])
     detection_rate = F.try_divide("detected", "fraud").alias("detection_rate")
     return groups.select("model_name", attribute, "fraud", "normal", "auc", detection_rate)

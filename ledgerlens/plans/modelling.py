@@ -70,7 +70,8 @@ def run_fraud_model(spark: SparkSession, source: str, output_dir: str) -> ModelR
 
     log.info("read %d records in %d partitions", size.rows, size.partitions)
     for channel in channel_rates.orderBy("risk_rank").take(LOGGED_CHANNELS):
-        log.info("channel %r: %d rows, fraud rate %s%%", channel.channel, channel.total, channel.fraud_rate_pct)
+        rate = "unknown" if channel.fraud_rate_pct is None else f"{channel.fraud_rate_pct:.3f}%"
+        log.info("channel %r: %d rows, fraud rate %s", channel.channel, channel.total, rate)
     log_comparison(comparison)
     return ModelRun(size.rows, channel_rates, comparison, predictions)
 

@@ -26,7 +26,7 @@ FRAUD_RATE = "100 * avg(is_fraud)"
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-JUDGED_SCORES = "(SELECT * FROM score_log WHERE score BETWEEN 0 AND 1 AND is_fraud IN (0, 1))"
+EVALUABLE_SCORES = "(SELECT * FROM score_log WHERE score BETWEEN 0 AND 1 AND is_fraud IN (0, 1))"
 
 DECIDED_REQUESTS = """(
     SELECT r.*, g.role_name IS NOT NULL AS known_role,

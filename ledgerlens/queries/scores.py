@@ -10,42 +10,42 @@ from ledgerlens.sources.tables import load
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
-    return metrics.evaluate(_judged(spark, data_dir)).select("model_name", "fraud", "normal", "auc")
+    return metrics.evaluate(_evaluable(spark, data_dir)).select("model_name", "fraud", "normal", "auc")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's area under the ROC curve from a thousand bins, for routine use."""
-    return metrics.binned_auc(_judged(spark, data_dir))
+    return metrics.binned_auc(_evaluable(spark, data_dir))
 
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC with a 95% interval, to tell whether a difference between models is real."""
-    return metrics.auc_interval(_judged(spark, data_dir))
+    return metrics.auc_interval(_evaluable(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's area under the precision-recall curve, which says more than the AUC when fraud is rare."""
-    return metrics.average_precision(_judged(spark, data_dir))
+    return metrics.average_precision(_evaluable(spark, data_dir))
 
 
 def detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fraud that each model catches, with its precision and confusion counts."""
-    return metrics.confusion(_judged(spark, data_dir))
+    return metrics.confusion(_evaluable(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC and precision curves over alert thresholds from 0 to 1."""
-    return metrics.threshold_sweep(_judged(spark, data_dir))
+    return metrics.threshold_sweep(_evaluable(spark, data_dir))
 
 
 def threshold_for_target_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest threshold at which each model catches 94% of fraud, and the alerts that this costs."""
-    return metrics.threshold_for_recall(_judged(spark, data_dir))
+    return metrics.threshold_for_recall(_evaluable(spark, data_dir))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's claimed chances of fraud against the observed shares."""
-    return metrics.calibration(_judged(spark, data_dir))
+    return metrics.calibration(_evaluable(spark, data_dir))
 
 
 def model_quality_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +73,5 @@ def prediction_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.publish_predictions(load(spark, data_dir, "score_log"), scratch_path(spark, "predictions"))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.judged(load(spark, data_dir, "score_log"))
+def _evaluable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.evaluable(load(spark, data_dir, "score_log"))

@@ -1,6 +1,6 @@
 """What the queries in ``scores`` return, in DuckDB's SQL."""
 
-from ledgerlens.queries.common_sql import JUDGED_SCORES, ROW_DATE, count_where
+from ledgerlens.queries.common_sql import EVALUABLE_SCORES, ROW_DATE, count_where
 
 _FRAUD, _NORMAL = count_where("is_fraud = 1"), count_where("is_fraud = 0")
 _ATTRIBUTABLE = "(SELECT * FROM score_log WHERE score BETWEEN 0 AND 1 AND transaction_id IS NOT NULL)"
@@ -27,7 +27,7 @@ def _placed(scores: str, keys: str) -> str:
 
 _AUC = f"{_FRAUD} AS fraud, {_NORMAL} AS normal, avg(placement) FILTER (WHERE is_fraud = 1) AS auc"
 
-EXACT_AUC = f"SELECT model_name, {_AUC} FROM {_placed(JUDGED_SCORES, 'model_name')} GROUP BY 1"
+EXACT_AUC = f"SELECT model_name, {_AUC} FROM {_placed(EVALUABLE_SCORES, 'model_name')} GROUP BY 1"
 
 AUC_INTERVAL = f"""
 SELECT model_name, fraud, normal, auc, CASE WHEN auc - margin < 0 THEN 0 ELSE auc - margin END AS low,
@@ -35,13 +35,13 @@ SELECT model_name, fraud, normal, auc, CASE WHEN auc - margin < 0 THEN 0 ELSE au
 FROM (SELECT model_name, {_AUC},
              1.96 * sqrt(var_samp(placement) FILTER (WHERE is_fraud = 1) / {_FRAUD}
                          + var_samp(placement) FILTER (WHERE is_fraud = 0) / {_NORMAL}) AS margin
-      FROM {_placed(JUDGED_SCORES, "model_name")} GROUP BY 1)
+      FROM {_placed(EVALUABLE_SCORES, "model_name")} GROUP BY 1)
 """
 
 _FROM_THE_TOP = f"""(
     SELECT *, count(*) OVER at_or_above AS flagged, CAST(sum(is_fraud) OVER at_or_above AS BIGINT) AS detected,
            CAST(sum(is_fraud) OVER (PARTITION BY model_name) AS BIGINT) AS frauds
-    FROM {JUDGED_SCORES} WINDOW at_or_above AS (PARTITION BY model_name ORDER BY score DESC)
+    FROM {EVALUABLE_SCORES} WINDOW at_or_above AS (PARTITION BY model_name ORDER BY score DESC)
 )"""
 
 AVERAGE_PRECISION = f"""
@@ -64,7 +64,7 @@ FROM (SELECT model_name, {count_where("is_fraud = 1 AND score > 0.5")} AS true_p
              {count_where("is_fraud = 0 AND score > 0.5")} AS false_positives,
              {count_where("is_fraud = 1 AND score <= 0.5")} AS false_negatives,
              {count_where("is_fraud = 0 AND score <= 0.5")} AS true_negatives
-      FROM {JUDGED_SCORES} GROUP BY 1)
+      FROM {EVALUABLE_SCORES} GROUP BY 1)
 """
 
 THRESHOLD_SWEEP = f"""
@@ -74,19 +74,19 @@ SELECT model_name, threshold_pct, true_positives, false_positives, true_positive
 FROM (SELECT model_name, CAST(pct AS INT) AS threshold_pct, {_FRAUD} AS fraud, {_NORMAL} AS normal,
              {count_where("is_fraud = 1 AND score > CAST(pct AS DOUBLE) / 100")} AS true_positives,
              {count_where("is_fraud = 0 AND score > CAST(pct AS DOUBLE) / 100")} AS false_positives
-      FROM (SELECT *, unnest(range(101)) AS pct FROM {JUDGED_SCORES}) GROUP BY 1, 2)
+      FROM (SELECT *, unnest(range(101)) AS pct FROM {EVALUABLE_SCORES}) GROUP BY 1, 2)
 """
 
 CALIBRATION = f"""
 SELECT model_name, CAST(least(floor(10 * score), 9) AS INT) AS score_band, count(*) AS total, {_FRAUD} AS fraud,
        avg(score) AS mean_score, avg(is_fraud) AS fraud_share,
        avg((score - is_fraud) * (score - is_fraud)) AS brier_score
-FROM {JUDGED_SCORES} GROUP BY 1, 2
+FROM {EVALUABLE_SCORES} GROUP BY 1, 2
 """
 
 QUALITY_BY_CHANNEL = f"""
 WITH with_channel AS (
-    SELECT s.*, channel FROM {JUDGED_SCORES} s
+    SELECT s.*, channel FROM {EVALUABLE_SCORES} s
     LEFT JOIN (SELECT transaction_id, min(channel) AS channel FROM bank_transactions GROUP BY 1) t
     ON t.transaction_id = s.transaction_id
 )

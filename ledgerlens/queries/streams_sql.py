@@ -2,7 +2,7 @@
 
 from ledgerlens.queries.common_sql import (
     DECIDED_REQUESTS,
-    JUDGED_SCORES,
+    EVALUABLE_SCORES,
     NEWEST_DELIVERIES,
     ROW_MOMENT,
     count_where,
@@ -32,7 +32,7 @@ SELECT *, detected / nullif(fraud, 0) AS detection_rate, detected / nullif(flagg
 FROM (SELECT model_name, CAST(scored_at AS DATE) - CAST(days_back AS INT) AS window_start, count(*) AS total,
              {count_where("is_fraud = 1")} AS fraud, {count_where("score > 0.5")} AS flagged,
              {count_where("is_fraud = 1 AND score > 0.5")} AS detected
-      FROM (SELECT *, unnest(range(7)) AS days_back FROM {JUDGED_SCORES}) GROUP BY 1, 2)
+      FROM (SELECT *, unnest(range(7)) AS days_back FROM {EVALUABLE_SCORES}) GROUP BY 1, 2)
 """
 
 CURRENT_VERSIONS = f"""

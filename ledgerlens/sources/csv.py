@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions.cells import cell_at, is_blank, non_empty, split_cells
 from ledgerlens.functions.values import DECIMAL_TEXT, INTEGER_TEXT, matches, parse_as
@@ -40,13 +41,13 @@ def read_transactions(spark: SparkSession, source: str) -> DataFrame:
     if is_line_archive(source):
         lines = read_lines(spark, source)
         return as_transactions(records_of(lines, headers_of(lines).select("file_name", "header_line")))
-    return as_transactions(_read_records(spark.read, source, len(TRANSACTION)))
+    return as_transactions(_read_records(spark.read, source, list(TRANSACTION)))
 
 
 def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """What :func:`read_transactions` gives, for each CSV file as it arrives in the folder."""
     reader = spark.readStream.options(**arrival_options(files_per_batch))
-    return as_transactions(_read_records(reader, folder, len(TRANSACTION)))
+    return as_transactions(_read_records(reader, folder, list(TRANSACTION)))
 
 
 def read_by_name(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
@@ -179,14 +180,18 @@ def _headers_and_records(spark: SparkSession, source: str) -> tuple[DataFrame, D
         F.col("value").alias("line"),
     )
     headers = materialize(headers_of(in_order))
-    width = headers.agg(F.max(F.array_size("header"))).first()[0] or 1
-    return headers, _read_records(spark.read, source, width)
+    # Cells are bound by position, but Spark warns of each file whose header differs from these names.
+    widest = headers.groupBy("header").count().orderBy(F.desc(F.array_size("header")), F.desc("count")).first()
+    names = widest.header if widest and widest.header else ["_c0"]
+    if len({name.lower() for name in names if name.isidentifier() and not name.startswith("_")}) < len(names):
+        names = [f"_c{index}" for index in range(len(names))]
+    return headers, _read_records(spark.read, source, names)
 
 
-def _read_records(reader, source: str, width: int) -> DataFrame:
+def _read_records(reader, source: str, names: Sequence[str]) -> DataFrame:
     """Cells are read as text, because the CSV reader's own number parsing accepts too much."""
-    names = [f"_c{index}" for index in range(width)]
-    text = reader.schema(", ".join(f"{name} string" for name in names)).csv(source, header=True, escape='"')
+    layout = StructType([StructField(name, StringType()) for name in names])
+    text = reader.schema(layout).csv(source, header=True, escape='"')
     return text.select(_source_path().alias("file_name"), F.array(*names).alias("cells"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.primitives import storage
-from ledgerlens.primitives.layout import shuffle_width
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.small import small_table
 from ledgerlens.schema import Columns, ddl
@@ -162,9 +161,8 @@ class StoredTable:
     def _write(self, root: str, number: int, rows: DataFrame) -> None:
         rows = rows.select(*self.columns)
         if self.day:
-            # Ranges give each task few days, hence few files, and still cut a busy day into pieces.
-            pieces = rows.repartitionByRange(shuffle_width(self.spark), self.day, F.xxhash64(*self.columns))
-            replacing(pieces).partitionBy(self.day).parquet(self._folder(root, number))
+            # Rebalancing gives a quiet day one file, and cuts a busy one into several for as many tasks.
+            replacing(rows.hint("rebalance", self.day)).partitionBy(self.day).parquet(self._folder(root, number))
         else:
             replacing(rows).parquet(self._folder(root, number))
 

@@ -18,6 +18,9 @@ BATCH_BYTES = 256 * 2**30
 # By default Spark silently skips a file that arrives with a time of change over a week old.
 OLDEST_FILE = "36500d"
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+STATE_STORES = 8
+
 
 def arrival_options(files_per_batch: int | None) -> dict[str, int | str]:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
@@ -46,7 +49,7 @@ def for_each_batch(
 
 
 def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
-    """Write the rows of a streaming aggregation that each batch changes to a table that folds them by key."""
+    """Write the rows that each batch changes in an aggregation of few groups to a table that folds them by key."""
 
     def handle(changed: DataFrame, number: int) -> None:
         if number <= table.last_commit():
@@ -54,7 +57,14 @@ def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str |
             changed.write.format("noop").mode("overwrite").save()
         table.commit(number, changed)
 
-    return _writer(aggregates, table.path, interval).outputMode("update").foreachBatch(handle).start()
+    # A stream takes its number of state stores from this setting as it starts, and each costs time in every batch.
+    settings = aggregates.sparkSession.conf
+    width = settings.get(SHUFFLE_SETTING)
+    settings.set(SHUFFLE_SETTING, min(int(width), STATE_STORES))
+    try:
+        return _writer(aggregates, table.path, interval).outputMode("update").foreachBatch(handle).start()
+    finally:
+        settings.set(SHUFFLE_SETTING, width)
 
 
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:

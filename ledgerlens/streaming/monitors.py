@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.calendar import SECONDS_PER_DAY, day_of, duration, hour_start, moment
 from ledgerlens.functions.values import sum_or_zero
 from ledgerlens.operators import quality
-from ledgerlens.operators.metrics import is_alert, judged
+from ledgerlens.operators.metrics import evaluable, is_alert
 from ledgerlens.operators.rates import rate_pct
 from ledgerlens.primitives.ordered import long_form
 from ledgerlens.primitives.storage import join, materialize
@@ -82,7 +82,7 @@ class DetectionRates:
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         fraud = F.col("is_fraud") == 1
-        weekly = judged(scores).groupBy("model_name", F.window("scored_at", "7 days", "1 day")).agg(
+        weekly = evaluable(scores).groupBy("model_name", F.window("scored_at", "7 days", "1 day")).agg(
             F.count("*").alias("total"),
             F.count_if(fraud).alias("fraud"),
             F.count_if(is_alert()).alias("flagged"),
@@ -118,7 +118,7 @@ class QualityMonitor:
         return for_each_batch(checked, self.path, self.update, interval)
 
     def update(self, batch: DataFrame, number: int) -> None:
-        """Add the batch's counts to the stored ones of its hours, and judge those hours anew."""
+        """Add the batch's counts to the stored ones of its hours, and renew the verdicts of those hours."""
         if number <= self.verdicts.last_commit():
             return
         batch = materialize(batch)

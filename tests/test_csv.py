@@ -67,6 +67,11 @@ def test_inferred_table_merges_files_by_column_name(spark, tmp_path):
     )
 
 
+def test_repeated_and_empty_header_names_do_no_harm(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,,ID,_metadata,id\n1,2,3,4,5\n")
+    assert rows_of(csv.read_by_name(spark, str(tmp_path), ["id", "_metadata", "absent"])) == [("1", "4", None)]
+
+
 def test_inferred_load_keeps_every_record_and_value(spark, sample_dir):
     columns = sql_rows(deliveries_sql.INFERRED_SCHEMAS, sample_dir)
     rows = records_of(deliveries.csv_inferred_load(spark, sample_dir))

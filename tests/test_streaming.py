@@ -19,7 +19,7 @@ from ledgerlens.queries import access_sql, deliveries_sql, streams, streams_sql
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import DELIVERY, SENSITIVE, TABLES
 from ledgerlens.sources.streams import stream_table
-from ledgerlens.sources.tables import load
+from ledgerlens.sources.tables import load, table_path
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
 from ledgerlens.streaming.ingest import CurrentVersions, encrypt_feed, ingest_csv
@@ -88,6 +88,15 @@ def test_figures_survive_disorder_and_a_crash(spark, replay, rough_dir, job, tab
     assert_stores(job(spark, output).read(), statement, rough_dir)
 
 
+def test_a_wide_shuffle_does_not_multiply_the_state_stores(spark, rough_dir, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    feed = stream_table(spark, table_path(rough_dir, "transaction_feed"), DELIVERY)
+    query = ChannelRates(spark, str(tmp_path)).start(feed)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_an_older_version_never_overwrites_a_newer_one(spark, replay, rough_dir):
     def start(stream, path):
         job = CurrentVersions(spark, path)
