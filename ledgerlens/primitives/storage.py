@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def join(path: str, *parts: str) -> str:
     return "/".join([path.rstrip("/"), *parts])
@@ -90,5 +95,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is read column by column and Spark knows its real size.
     """
     path = scratch_path(rows.sparkSession, "intermediate")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that :func:`materialize` made for this thread within it.
+
+    Only for work whose results are stored by then: a DataFrame that outlives the block may read them.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files, location = locate(spark, path)
+            files.delete(location, True)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlens.primitives.storage import join, locate
+from ledgerlens.primitives.storage import join, locate, short_lived_intermediates
 from ledgerlens.schema import Columns, ddl
 from ledgerlens.sources.stored import StoredTable
 
@@ -45,7 +45,12 @@ def for_each_batch(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``, which must bear seeing the last batch twice."""
-    return _writer(stream, path, interval).foreachBatch(handle).start()
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_intermediates(batch.sparkSession):
+            handle(batch, number)
+
+    return _writer(stream, path, interval).foreachBatch(handle_and_tidy).start()
 
 
 def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:

@@ -22,6 +22,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_the_intermediates_of_a_block_end_with_it(spark):
+    def folder_of(table):
+        return table.inputFiles()[0].rsplit("/", 1)[0]
+
+    earlier = folder_of(storage.materialize(spark.range(1)))
+    with storage.short_lived_intermediates(spark):
+        inside = folder_of(storage.materialize(spark.range(1)))
+    later = folder_of(storage.materialize(spark.range(1)))
+    assert [storage.exists(spark, folder) for folder in (earlier, inside, later)] == [True, False, True]
+
+
 def session_on(master, configured):
     session = Mock()
     session.conf.get.return_value = configured
