@@ -34,13 +34,16 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist. They leave the JVM in one call, however many."""
+    """The names in a folder; none if it does not exist."""
     files, location = locate(spark, folder)
     if not files.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return [path.rsplit("/", 1)[-1] for path in listing.split("\n") if path]
+    return _last_parts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location)))
+
+
+def input_names(rows: DataFrame) -> list[str]:
+    """The names, without folders, of the files that the rows are read from."""
+    return _last_parts(rows.sparkSession, rows._jdf.inputFiles())
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
@@ -116,3 +119,9 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
         for path in made:
             files, location = locate(spark, path)
             files.delete(location, True)
+
+
+def _last_parts(spark: SparkSession, paths) -> list[str]:
+    """The array leaves the JVM as one text, since fetching its elements takes a call each."""
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rsplit("/", 1)[-1] for path in listing.split("\n") if path]

@@ -6,7 +6,7 @@ from ledgerlens.primitives import storage
 from ledgerlens.schema import TABLES, Columns, ddl
 
 # How the names begin that a Spark write leaves in a folder: data files, markers and checksums.
-OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".")
+OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,12 +44,15 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 def publish(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
     """Replace an earlier publication with the rows, and return them as read back from the Parquet folder.
 
-    A path that holds anything else is refused, so that a mistyped argument destroys nothing.
-    ``max_files`` is reached by a shuffle, as coalescing would also narrow the work before the write.
+    A path that holds anything else, or the rows' own input, is refused, so that a mistyped argument
+    destroys nothing. ``max_files`` is reached by a shuffle, as coalescing would also narrow the work
+    before the write.
     """
     spark = rows.sparkSession
-    for name in storage.list_names(spark, path):
-        if not name.startswith(OUTPUT_PREFIXES):
-            raise FileExistsError(f"will not replace {path}, which holds {name}")
+    if held := storage.list_names(spark, path):
+        inputs = set(storage.input_names(rows))
+        for name in held:
+            if name in inputs or not name.startswith(OUTPUT_PREFIXES):
+                raise FileExistsError(f"will not replace {path}, which holds {name}")
     replacing(rows.repartition(max_files) if max_files else rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -66,6 +66,13 @@ def test_publishing_refuses_a_folder_that_holds_something_else(spark, tmp_path):
     assert (tmp_path / "delivery.csv").read_text() == "id"
 
 
+def test_publishing_refuses_to_replace_its_own_input(spark, tmp_path):
+    table = publish(spark.range(5), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        publish(table.where("id > 2"), str(tmp_path))
+    assert table.count() == 5
+
+
 def test_configuration_that_has_outgrown_its_bound_is_refused(spark):
     assert len(collect_small(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 2 things"):
