@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -51,16 +52,20 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = locate(spark, path)
     stream = files.open(location)
@@ -92,18 +97,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which an enclosing :func:`short_lived_intermediates` will remove."""
+    path = scratch_path(spark, "intermediate")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into Parquet in the shared folder.
 
     Unlike a checkpoint, the result is read column by column and Spark knows its real size.
     """
-    path = scratch_path(rows.sparkSession, "intermediate")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
-    rows.write.parquet(path)
+    path = intermediate_path(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int, compression: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but in buckets, so that joins and groupings on ``key`` leave the rows in place."""
+    spark, name = rows.sparkSession, f"intermediate_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(buckets, int(spark.conf.get(MAX_BUCKETS_SETTING))), key)
+    writer.saveAsTable(name, "parquet", path=intermediate_path(spark), compression=compression or "snappy")
+    try:
+        return spark.table(name)
+    finally:
+        # The DataFrame keeps the layout, and the files of an external table outlive its name.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the folders that :func:`materialize` made for this thread within it.
