@@ -29,5 +29,16 @@ def records(rows: DataFrame) -> DataFrame:
     return rows.select("record.*")
 
 
+def record_without_text(rows: DataFrame) -> Column:
+    """The record for rows whose :func:`text` travels beside it. Only whether that was null is kept."""
+    return record(rows).withField("text", F.col("text").isNull()).alias("record")
+
+
+def records_with_text(rows: DataFrame) -> DataFrame:
+    """The original columns from :func:`record_without_text` and a column ``text``."""
+    restored = F.col("record").withField("text", F.when(~F.col("record.text"), F.col("text")))
+    return records(rows.select(restored.alias("record")))
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

@@ -76,11 +76,11 @@ def drop_exact_duplicates(
     """
     nameless = columns.doc_id().isNull()
     preference = F.struct((nameless if keep == "smallest" else ~nameless).alias("nameless"), columns.doc_id())
-    # The text is the grouping key, so the rest of the row travels without a second copy of it.
-    rest = columns.record(docs).withField("text", F.col("text").isNull()).alias("record")
     keyed = docs.select(
-        content_hash(columns.text()).alias("digest"), columns.text().alias("text"), preference.alias("order"), rest
+        content_hash(columns.text()).alias("digest"),
+        columns.text().alias("text"),
+        preference.alias("order"),
+        columns.record_without_text(docs),
     )
     kept = keyed.groupBy("digest", "text").agg(_ROW_CHOICE[keep]("record", "order").alias("record"))
-    restored = F.col("record").withField("text", F.when(~F.col("record.text"), F.col("text")))
-    return columns.records(kept.select(restored.alias("record")))
+    return columns.records_with_text(kept)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.exact_dedup import mark_exact_duplicates
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.mixing import Recipe, plan_mix
+from ledgerlens.llm.substring_dedup import remove_repeated_passages
+from ledgerlens.llm.suffix_dedup import remove_repeated_bytes
 from ledgerlens.sources.tables import table_path
 
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -31,6 +33,13 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier document holds."""
+    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"), window=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, with sources weighing 5, 2, 1 in turn."""
     plan = plan_mix(read(spark, data_dir, "documents"), MIX)
@@ -42,5 +51,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(read(spark, data_dir, "documents"), keep="largest")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    cleaned = remove_repeated_bytes(read(spark, data_dir, "documents"), length=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
