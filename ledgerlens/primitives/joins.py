@@ -29,12 +29,14 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a table that has one row, or a few, per key. ``how`` is left, inner, semi or anti.
 
     A small table is broadcast. Otherwise a sample finds the hot keys, null included; their rows are
     dealt over all reducers and the table's row for them is copied to each. The sample only decides
-    where rows meet, never which ones do.
+    where rows meet, never which ones do. ``sample_from`` has the same keys as rows that are costly to compute.
     """
     on = list(on)
     if fits_broadcast(table):
@@ -42,7 +44,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(name).cast(types[name]) for name in on])
-    sampled = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
+    keys = (rows if sample_from is None else sample_from).select(key_hash.alias("key_hash"))
+    sampled = keys.sample(SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
     hot = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
     if not hot:
         return rows.join(table, on, how)
