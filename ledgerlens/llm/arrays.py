@@ -58,10 +58,6 @@ class Ragged:
         totals[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled], dtype=totals.dtype)
         return totals
 
-    def slices(self, starts: np.ndarray, ends: np.ndarray) -> Self:
-        """Any ranges of the flat values as new rows."""
-        return self.from_lengths(self.values[ranges(starts, ends - starts)], ends - starts)
-
     def take(self, rows: np.ndarray) -> Self:
         return self.from_binary(self.to_binary().take(rows), self.values.dtype)
 

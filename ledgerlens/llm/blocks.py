@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,7 @@ class Blocks:
     """``table`` has ``block``, ``row``, ``doc_id``, ``text``, ``n_words`` and, if asked for, the whole ``record``."""
 
     table: DataFrame
+    n_rows: int
     n_words: int
     n_bytes: int
 
@@ -73,8 +74,8 @@ class Blocks:
         added = StructType.fromDDL("block bigint, row int, n_words bigint, n_bytes bigint")
         numbered = tasks.map_partitions(rows, cut, StructType([*added, *rows.schema]))
         table = materialize_by(numbered, "block", tasks.task_count(docs), "zstd")
-        n_words, n_bytes = table.agg(F.sum("n_words"), F.sum("n_bytes")).first()
-        return cls(table, n_words or 0, n_bytes or 0)
+        n_rows, n_words, n_bytes = table.agg(F.count("*"), F.sum("n_words"), F.sum("n_bytes")).first()
+        return cls(table, n_rows, n_words or 0, n_bytes or 0)
 
     def map(self, function: Callable[[Block], tasks.Columns], schema: str, notes: DataFrame | None = None) -> DataFrame:
         """Apply ``function`` to every block, together with the rows of ``notes`` that name it in ``block``."""
@@ -95,11 +96,6 @@ class Blocks:
         return columns.records_with_text(self.table.join(by_block, "block", "left").where(~listed))
 
 
-def address() -> Column:
-    """The address of a row of :attr:`Blocks.table`."""
-    return F.shiftleft("block", ROW_BITS) + F.col("row")
-
-
 def _numbered(rows: pa.RecordBatch, block: int) -> tasks.Columns:
     texts = Ragged.from_binary(rows["text"])
     _, starts, _ = word_bounds(texts)

@@ -3,20 +3,49 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.embedding_dedup import near_duplicate_groups
 from ledgerlens.llm.exact_dedup import mark_exact_duplicates
+from ledgerlens.llm.jaccard_join import similarity_groups
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.mixing import Recipe, plan_mix
+from ledgerlens.llm.packing import pack
+from ledgerlens.llm.quality_classifier import QualityClassifier
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.llm.suffix_dedup import remove_repeated_bytes
+from ledgerlens.llm.token_matrices import read_segments, write_matrices
+from ledgerlens.llm.tokenizing import TextEncoder
+from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import table_path
 
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_LENGTH = 1024
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """A fifth of the documents, whose labels no classifier may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+    labels = read(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    return QualityClassifier.fit(docs, labels)
+
+
+def encoder(spark: SparkSession) -> TextEncoder:
+    return TextEncoder.load(spark, TOKENIZER_FILE, end_id=0)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+    return pieces.select(*[F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns])
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, and where the three base phrases stand in it."""
     scanned = scan_licenses(read(spark, data_dir, "documents"))
@@ -40,6 +69,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors with its label, at a cosine of 0.93 or more."""
+    return near_duplicate_groups(read(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share at least 80% of their five-word shingles."""
+    return similarity_groups(read(spark, data_dir, "documents"), shingle_words=5, percent=80)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are concatenated and cut into 1,024 tokens."""
+    return with_checksums(pack(read(spark, data_dir, "documents"), encoder(spark), SEQUENCE_LENGTH))
+
+
+def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as best-fit matrices of 1,024 tokens a row, and list every segment from the written files."""
+    path = scratch_path(spark, "token-matrices")
+    written = write_matrices(read(spark, data_dir, "documents"), encoder(spark), path, SEQUENCE_LENGTH)
+    return with_checksums(read_segments(written))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, by a classifier that never saw the held-out labels."""
+    docs = read(spark, data_dir, "documents")
+    scored = fit_quality(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, with sources weighing 5, 2, 1 in turn."""
     plan = plan_mix(read(spark, data_dir, "documents"), MIX)
