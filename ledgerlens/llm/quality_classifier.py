@@ -24,6 +24,8 @@ from ledgerlens.primitives.shipping import ship_package
 from ledgerlens.primitives.small import small_table
 
 _SLICE_BYTES = 2 << 20
+# A repeated word counts about as much as a word's character n-grams together.
+_STUTTER_WEIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class Features:
         first, second = hashes[words.codes[starts]], hashes[words.codes[starts + 1]]
         # All pairs of a word with itself share a bucket, so that stuttering is recognised in unseen words too.
         pairs = np.where(first == second, np.uint64(0), combine(first, second))
-        return Ragged.from_lengths(self._bucket(pairs, 1), np.maximum(words.starts.lengths - 1, 0))
+        times = Ragged.from_lengths(np.where(first == second, _STUTTER_WEIGHT, 1), np.maximum(words.starts.lengths - 1, 0))
+        return Ragged.from_lengths(np.repeat(self._bucket(pairs, 1), times.values), times.sums())
 
     def _bucket(self, hashes: np.ndarray, kind: int) -> np.ndarray:
         return (combine(hashes, np.uint64(kind)) % np.uint64(self.buckets)).astype(np.int32)
@@ -68,13 +71,16 @@ class Features:
 
 @dataclass(frozen=True)
 class Training:
-    """``max_documents`` and ``max_bytes`` bound the sample, which is drawn by a seeded hash of the ids."""
+    """``max_documents`` and ``max_bytes`` bound the sample, which is drawn by a seeded hash of the ids.
+
+    Training takes ``steps`` documents from it in shuffled epochs, so a small sample is learned as thoroughly.
+    """
 
     max_documents: int = 5000
     max_bytes: int = 24 << 20
     dimensions: int = 8
-    epochs: int = 6
-    learning_rate: float = 0.5
+    steps: int = 16_000
+    learning_rate: float = 1.0
     seed: int = 0
 
 
@@ -187,7 +193,8 @@ def _descend(
     # A document's shares are small, and so is the effect of a step on its average. This evens that out.
     boost = 1 / float(np.median([shares @ shares for _, shares in examples if len(shares)] or [1]))
 
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
+    epochs = -(-training.steps // max(len(examples), 1))
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])[: training.steps]
     for step, chosen in enumerate(order):
         (found, shares), rate = examples[chosen], training.learning_rate * (1 - step / len(order))
         vectors = embeddings.take(found, axis=0)
