@@ -38,7 +38,9 @@ _CELLS_PER_WORD = 32
 _POSTINGS_PER_TASK = 1024
 _SUFFIX_PARTS = 16
 
-_SETS = "address bigint, doc_id bigint, original bigint, size bigint, shared bigint, tokens binary, prefix array<bigint>"
+_SETS = (
+    "address bigint, doc_id bigint, original bigint, size bigint, shared bigint, tokens binary, prefix array<bigint>"
+)
 
 
 def similarity_groups(

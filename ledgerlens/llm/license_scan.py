@@ -22,7 +22,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 # Control characters are separators, so these marks occur in no word.
 _OPENS, _CLOSES = "\x01", "\x02"
-_RULE_TYPE = "array<struct<rule:int,label:string,kind:string,priority:int,confidence:double,keyword:string,regex:string>>"
+_RULE_TYPE = (
+    "array<struct<rule:int,label:string,kind:string,priority:int,confidence:double,keyword:string,regex:string>>"
+)
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

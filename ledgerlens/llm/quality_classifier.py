@@ -40,10 +40,11 @@ class Features:
         """Each text's words, as rows of the second result, which has their buckets; and each text's word pairs."""
         words = Words.of(texts)
         hashes = row_hashes(words.vocabulary)
-        return Ragged(words.codes, words.starts.offsets), self._subwords(words.vocabulary, hashes), self._pairs(words, hashes)
+        by_text = Ragged(words.codes, words.starts.offsets)
+        return by_text, self._subwords(words.vocabulary, hashes), self._pairs(words, hashes)
 
     def _subwords(self, vocabulary: Ragged, hashes: np.ndarray) -> Ragged:
-        """For each byte of a marked word, the n-grams that start there. One that would run past it is the word itself."""
+        """The buckets of each word's character n-grams, followed by that of the word itself."""
         marks = np.tile(np.frombuffer(b"<>", np.uint8), len(vocabulary))
         places = np.column_stack([vocabulary.offsets[:-1], vocabulary.offsets[1:]]).ravel()
         marked = Ragged.from_lengths(np.insert(vocabulary.values, places, marks), vocabulary.lengths + 2)
@@ -62,7 +63,8 @@ class Features:
         first, second = hashes[words.codes[starts]], hashes[words.codes[starts + 1]]
         # All pairs of a word with itself share a bucket, so that stuttering is recognised in unseen words too.
         pairs = np.where(first == second, np.uint64(0), combine(first, second))
-        times = Ragged.from_lengths(np.where(first == second, _STUTTER_WEIGHT, 1), np.maximum(words.starts.lengths - 1, 0))
+        per_text = np.maximum(words.starts.lengths - 1, 0)
+        times = Ragged.from_lengths(np.where(first == second, _STUTTER_WEIGHT, 1), per_text)
         return Ragged.from_lengths(np.repeat(self._bucket(pairs, 1), times.values), times.sums())
 
     def _bucket(self, hashes: np.ndarray, kind: int) -> np.ndarray:
@@ -130,7 +132,7 @@ class QualityClassifier:
         return cls(features, saved["embeddings"], saved["output"], saved["bias"])
 
     def _scored(self, spark: SparkSession) -> Column:
-        """Averaging and the output layer are both linear, so tasks need only each bucket's margin between the classes."""
+        """Averaging and the output layer are linear, so tasks need only each bucket's margin between the classes."""
         ship_package(spark)
         features, bias = self.features, float(self.bias[1] - self.bias[0])
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
@@ -159,7 +161,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     texts = docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
     candidates = sizes.where(F.col("size") <= training.max_bytes).join(marked, "doc_id")
-    drawn = candidates.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id").limit(training.max_documents).collect()
+    shuffled = candidates.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
+    drawn = shuffled.limit(training.max_documents).collect()
     totals = accumulate(row.size for row in drawn)
     chosen = [(row.doc_id, row.label) for row, total in zip(drawn, totals, strict=True) if total <= training.max_bytes]
     wanted = small_table(docs.sparkSession, chosen, {"doc_id": "bigint", "label": "int"})

@@ -132,12 +132,13 @@ class _Router:
         count, hot_regions = self.hot.totals(block, keys)
         singly, hot_regions = singly.where(count > 1), hot_regions[count > 1]
         # Hot stretches also end with their anchor, so that near copies of a text yield the same few.
-        parts = _merge(runs, regions, changes(regions)), _merge(singly, hot_regions, changes(hot_regions, singly.anchor))
-        starts, ends, regions = (np.concatenate(column) for column in zip(*parts, strict=True))
+        hot = _merge(singly, hot_regions, changes(hot_regions, singly.anchor))
+        parts = zip(_merge(runs, regions, changes(regions)), hot, strict=True)
+        starts, ends, regions = (np.concatenate(part).tolist() for part in parts)
 
         data, found = block.texts.values.tobytes(), {}
-        for start, end, region in zip(starts.tolist(), (ends + self.length - 1).tolist(), regions.tolist(), strict=True):
-            found.setdefault((region, data[start:end]), []).append(start)
+        for start, end, region in zip(starts, ends, regions, strict=True):
+            found.setdefault((region, data[start : end + self.length - 1]), []).append(start)
         return {
             "region": [region for region, _ in found],
             "text": [text for _, text in found],

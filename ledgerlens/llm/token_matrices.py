@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.llm import columns, tasks
 from ledgerlens.llm.arrays import Ragged, ranges
@@ -54,7 +53,8 @@ def write_matrices(
     """
     if min(sequence_length, pool_tokens, matrix_rows) < 1:
         raise ValueError("rows, pools and matrices must hold at least one token")
-    shape = _Shape(sequence_length, matrix_rows, pad_id, "<u2" if max(encoder.id_limit - 1, pad_id) < 1 << 16 else "<u4")
+    id_type = "<u2" if max(encoder.id_limit - 1, pad_id) < 1 << 16 else "<u4"
+    shape = _Shape(sequence_length, matrix_rows, pad_id, id_type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         matrix_id = TaskContext.get().partitionId() << _MATRICES_PER_PARTITION_BITS
@@ -90,7 +90,7 @@ def read_segments(matrices: DataFrame) -> DataFrame:
         "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
         "matrix_id bigint, row bigint, offset bigint"
     )
-    return tasks.map_partitions(matrices.select("matrix_id", "input_ids", F.col("segments")), unpack, schema)
+    return tasks.map_partitions(matrices.select("matrix_id", "input_ids", "segments"), unpack, schema)
 
 
 def load_array(content: bytes) -> np.ndarray:
@@ -178,7 +178,8 @@ def _matrices(doc_ids: pa.Array, ids: Ragged, shape: _Shape) -> Iterator[tasks.C
         rows = row[chosen] % shape.max_rows
         size, first = (rows[-1] + 1) * shape.width, rows * shape.width + offset[chosen]
         matrix = np.full(size, shape.pad_id, shape.id_type)
-        matrix[ranges(first, length[chosen])] = ids.values[ranges(ids.offsets[doc[chosen]] + start[chosen], length[chosen])]
+        sources = ranges(ids.offsets[doc[chosen]] + start[chosen], length[chosen])
+        matrix[ranges(first, length[chosen])] = ids.values[sources]
         bounds = np.unique(np.concatenate([first, first + length[chosen], [size]]))
         positions = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
         segments = pa.StructArray.from_arrays(

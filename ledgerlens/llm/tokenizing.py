@@ -32,7 +32,7 @@ class TextEncoder:
     """A tokenizer's JSON definition, and the id that ends each document.
 
     The definition travels with the tasks, so executors need no copy of the file. No special tokens are
-    added, and any truncation or padding that the definition asks for is turned off.
+    added, though one that a text spells out gets its id. Truncation and padding are turned off.
     """
 
     definition: str

@@ -65,7 +65,7 @@ def components(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
 
     def root(node: int) -> int:
         while parents[node] != node:
-            node = parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
     for link in links:
