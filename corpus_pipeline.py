@@ -5,6 +5,8 @@ stage but the last returns the columns it was given, extra ones included and unc
 empty, rows with null or repeated ids are documents like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import queries
@@ -13,6 +15,8 @@ from ledgerlens.llm.jaccard_join import drop_near_duplicates
 from ledgerlens.llm.mixing import mix
 from ledgerlens.llm.packing import pack
 from ledgerlens.primitives.storage import scratch_path, short_lived_intermediates
+from ledgerlens.session import build_session
+from ledgerlens.sources.tables import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +53,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    The results go to the shared folder, but for the last if ``output`` names a place for it.
+    """
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = output if output and name == STAGES[-1][0] else scratch_path(spark, name)
         with short_lived_intermediates(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            docs = publish(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the packed pieces go")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
