@@ -14,7 +14,7 @@ Three things keep the work in proportion to the corpus, and none of them loses a
   expanded into its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,7 +111,7 @@ def _pairs_with_leaders(prefixes: DataFrame, percent: int) -> DataFrame:
     postings = _postings(prefixes).withColumn("own", F.struct("node", "size", "rest"))
     leader = F.min_by("own", F.struct(-F.col("rest") / F.col("size"), "node")).alias("leader")
     leaders = postings.where(_is_indexed(percent)).groupBy("token").agg(leader)
-    led = _salted(postings).join(_copied(leaders), ["token", "salt"])
+    led = _meet(postings, leaders, _most_documents())
     return _candidates(led, F.col("own"), F.col("leader"), percent)
 
 
@@ -121,34 +121,33 @@ def _pairs_across(prefixes: DataFrame, percent: int) -> DataFrame:
     parts = postings.groupBy("token", "root").agg(F.count("*").alias("members"), F.max("indexed").alias("indexed"))
     tokens = parts.groupBy("token").agg(
         F.max(F.struct("members", "root"))["root"].alias("largest"),
+        F.sum("members").alias("postings"),
         ((F.count("*") > 1) & F.max("indexed")).alias("contested"),
     )
-    contested = _salted(postings).join(_copied(tokens.where("contested")), ["token", "salt"])
-    inside = (F.col("root") == F.col("largest")).alias("inside")
-    sided = materialize(contested.select("token", "node", "size", "rest", "root", "indexed", inside))
-
+    contested = _meet(postings, tokens.where("contested"), _most_documents())
     posting = F.struct("node", "size", "rest", "root")
-    index = sided.where("indexed").select("token", "inside", "node", posting.alias("smaller"))
-    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    probes = sided.select("token", posting.alias("larger"), F.explode(meets).alias("inside"))
-    smaller, larger = F.col("smaller"), F.col("larger")
-    met = _salted(index).join(_copied(probes), ["token", "inside", "salt"])
-    apart = met.where((smaller["root"] != larger["root"]) & (smaller["size"] <= larger["size"]))
-    return _candidates(apart, smaller, larger, percent)
-
+    outside = (F.col("root") != F.col("largest")).alias("outside")
+    contested = materialize(contested.select("token", "postings", "indexed", "node", posting.alias("one"), outside))
 
-def _ways() -> Column:
-    """Over how many tasks a token's postings are dealt. The token itself says how many there are at most."""
-    documents = F.pow(F.lit(2.0), F.shiftright("token", _HASH_BITS) / 2)
-    return F.ceil(documents / _POSTINGS_PER_TASK)
+    # Each outsider meets all indexed postings of its token, and the others too if it is indexed itself.
+    meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))).alias("indexed")
+    outsiders = contested.where("outside").select("token", "postings", F.col("one").alias("other"), meets)
+    met = _meet(contested, outsiders, F.col("postings"), ["token", "indexed"])
+    one, other = F.col("one"), F.col("other")
+    return _candidates(met.where(one["root"] != other["root"]), one, other, percent)
 
 
-def _salted(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("salt", F.pmod(F.xxhash64("node"), _ways()))
+def _most_documents() -> Column:
+    """A bound on the number of a token's postings, read from the token itself."""
+    return F.pow(F.lit(2.0), F.shiftright("token", _HASH_BITS) / 2)
 
 
-def _copied(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), _ways() - 1)))
+def _meet(postings: DataFrame, few: DataFrame, load: Column, on: Sequence[str] = ("token",)) -> DataFrame:
+    """Join on the token. One with a ``load`` of many postings is dealt over many tasks, and ``few`` copied to each."""
+    ways = F.ceil(load / _POSTINGS_PER_TASK)
+    salted = postings.withColumn("salt", F.pmod(F.xxhash64("node"), ways))
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
+    return salted.join(copied, [*on, "salt"])
 
 
 def _could_link(size: Column, other_size: Column, overlap: Column, percent: int) -> Column:
