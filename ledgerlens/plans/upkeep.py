@@ -21,7 +21,7 @@ class TransactionStore:
     """The transaction history with the feed's deliveries merged in by transaction id.
 
     A merge writes only the deliveries that change something, and rewrites none of the history.
-    ``history`` is read in place until the first :meth:`compact` writes the whole table under
+    ``history`` is read in place until the first compaction writes the whole table under
     ``path``. Rows that stem from the history have no ``delivery_id``.
     """
 
@@ -51,20 +51,19 @@ class TransactionStore:
             ],
         )
 
-    def compact(self) -> None:
-        self.table.compact()
 
-
-def merge_feed(history: DataFrame, feed: DataFrame, store_path: str, rewrite: bool = True) -> DataFrame:
+def merge_feed(history: DataFrame, feed: DataFrame, store_path: str, rewrite: bool = False) -> DataFrame:
     """Merge the feed into the stored table and return the table.
 
-    With ``rewrite`` the result is stored as one plain version. Frequent small merges should go
-    without it and leave the folding to readers.
+    A merge writes only the deliveries that change something. The table is stored anew as one plain
+    version once such changes amount to half its size, or at once with ``rewrite``.
     """
     store = TransactionStore(history, store_path)
     store.merge(feed)
     if rewrite:
-        store.compact()
+        store.table.compact()
+    else:
+        store.table.compact_if_due()
     return store.read()
 
 

@@ -34,6 +34,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    files, location = locate(spark, source)
+    if exists(spark, target) or not files.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def beside(path: str, name: str) -> str:
+    """A path with another name in the same folder."""
+    folder, slash, _ = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}{name}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     files, location = locate(spark, folder)
@@ -98,7 +110,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and pin them, partitions included, in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return pinned
 
 
 def intermediate_path(spark: SparkSession) -> str:
@@ -109,13 +124,13 @@ def intermediate_path(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute the rows once into Parquet in the shared folder.
+def materialize(rows: DataFrame, compression: str | None = None, by: str | None = None) -> DataFrame:
+    """Compute the rows once into Parquet in the shared folder, optionally partitioned ``by`` the last column.
 
     Unlike a checkpoint, the result is read column by column and Spark knows its real size.
     """
     path = intermediate_path(rows.sparkSession)
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, partitionBy=by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -133,7 +148,7 @@ def materialize_by(rows: DataFrame, key: str, buckets: int, compression: str | N
 
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the folders that :func:`materialize` made for this thread within it.
+    """At the end of the block, remove the intermediate tables and checkpoints that were made within it.
 
     Only for work whose results are stored by then: a DataFrame that outlives the block may read them.
     """

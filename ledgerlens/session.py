@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -27,8 +28,8 @@ def build_session(
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent actions concurrently, so that one's stages fill the cores another leaves idle.
 
-    The results come in the order of ``actions``. Each inherits the caller's job group and tags.
+    The results come in the order of ``actions``. Each inherits the caller's job group, tags and context.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

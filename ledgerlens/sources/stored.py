@@ -3,9 +3,11 @@
 Each step is a numbered folder, ``commit=<n>``, that counts once Spark has marked it finished. A stop
 in the middle of a write therefore leaves the previous table readable, and repeating a step is
 harmless. A step writes only what changed; readers fold the steps together, and compaction stores
-the folded table under ``_snapshots``. A table has one writer at a time.
+the folded table under ``_snapshots``. A log that is stored by day rewrites only the days that changed.
+A ``_head`` file names the newest step, so that nobody has to list them all. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,16 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.primitives import storage
+from ledgerlens.primitives.layout import estimated_bytes
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.small import small_table
 from ledgerlens.schema import Columns, ddl
-from ledgerlens.sources.tables import replacing
+from ledgerlens.sources.tables import marking, set_aside
 
 # Folds later changes, which carry their ``commit`` number, into the rows stored before them.
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
 COMMIT = "commit"
 COMPACTION_CHECK_EVERY = 16
+HEAD_FILE, DAYS_FILE = "_head", "_days.json"
 
 
 def appending(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -62,17 +66,17 @@ class StoredTable:
     def read(self, until: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after commit ``until``."""
         snapshot, pending = self._parts(until)
-        if snapshot is not None:
-            stored = self._scan(self._snapshots, [snapshot]).drop(COMMIT)
+        if folders := self._snapshot_folders(snapshot):
+            stored = self._scan(self._snapshots, folders).drop(COMMIT)
         elif self.initial is not None:
             stored = self.initial
         else:
             stored = small_table(self.spark, [], self.columns)
-        return (self.fold(stored, self._scan(self.path, pending)) if pending else stored).select(*self.columns)
+        return (self.fold(stored, self._commits(pending)) if pending else stored).select(*self.columns)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan(self.path, [number]).select(*self.columns)
+        return self._commits([number]).select(*self.columns)
 
     def last_commit(self) -> int:
         """The number of the latest finished commit; -1 for a new table."""
@@ -87,8 +91,8 @@ class StoredTable:
         if number > last + 1:
             raise ValueError(f"{self.path} stands at commit {last} and cannot take commit {number}")
         self._write(self.path, number, changes)
-        if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1 and self._worth_compacting():
-            self.compact()
+        if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1:
+            self.compact_if_due()
 
     def append(self, changes: DataFrame) -> bool:
         """Write the changes as the next step. An existing table gets no empty step; the answer is then False."""
@@ -116,9 +120,26 @@ class StoredTable:
 
     def compact(self) -> None:
         """Store the folded table, so that readers no longer need the commits up to now."""
-        _, pending = self._parts(None)
-        if pending:
+        snapshot, pending = self._parts(None)
+        if not pending:
+            return
+        if not self._is_daily_log:
             self._write(self._snapshots, pending[-1], self.read(pending[-1]))
+            return
+        changed, rows = self._changed_days(pending), self._commits(pending)
+        if earlier := self._snapshot_folders(snapshot, changed):
+            rows = rows.unionByName(self._scan(self._snapshots, earlier))
+        self._write(self._snapshots, pending[-1], rows, self._days(snapshot) | dict.fromkeys(changed, pending[-1]))
+
+    def compact_if_due(self) -> None:
+        """Waiting until the changes reach half of what they make it rewrite keeps the cost of compaction linear."""
+        snapshot, pending = self._parts(None)
+        rewritten = self._snapshot_folders(snapshot, self._changed_days(pending) if self._is_daily_log else None)
+        stored_bytes = sum(storage.size_of(self.spark, folder) for folder in rewritten)
+        if snapshot is None and self.initial is not None:
+            stored_bytes = estimated_bytes(self.initial)
+        if 2 * sum(storage.size_of(self.spark, self._folder(self.path, number)) for number in pending) >= stored_bytes:
+            self.compact()
 
     def superseded(self) -> list[str]:
         """The folders that current readers no longer need. Removing them is left to the site's retention policy."""
@@ -126,25 +147,41 @@ class StoredTable:
         if snapshot is None:
             return []
         commits = [self._folder(self.path, number) for number in self._numbers(self.path) if number <= snapshot]
-        older = [number for number in self._numbers(self._snapshots) if number < snapshot]
-        return commits + [self._folder(self._snapshots, number) for number in older]
+        older = [self._folder(self._snapshots, n) for n in self._numbers(self._snapshots) if n < snapshot]
+        if self._is_daily_log:
+            days = [storage.join(folder, day) for folder in older for day in self._day_folders(folder)]
+            older = sorted(set(days) - set(self._snapshot_folders(snapshot)))
+        return commits + older
 
     @property
     def _snapshots(self) -> str:
         return storage.join(self.path, "_snapshots")
 
+    @property
+    def _is_daily_log(self) -> bool:
+        return self.day is not None and self.fold is appending and self.initial is None
+
     def _parts(self, until: int | None) -> tuple[int | None, list[int]]:
         """The newest snapshot up to that commit, and the commits that follow it."""
         last = self.last_commit() if until is None else until
         snapshot = self._newest(self._snapshots, last)
         pending = list(range(0 if snapshot is None else snapshot + 1, last + 1))
-        if absent := set(pending) - set(self._numbers(self.path)):
-            raise FileNotFoundError(f"{self.path} no longer has commit {min(absent)}")
+        for number in pending:
+            if not storage.exists(self.spark, self._folder(self.path, number)):
+                raise FileNotFoundError(f"{self.path} no longer has commit {number}")
         return snapshot, pending
 
     def _newest(self, root: str, until: int | None = None) -> int | None:
-        candidates = [number for number in reversed(self._numbers(root)) if until is None or number <= until]
-        return next((n for n in candidates if storage.is_finished(self.spark, self._folder(root, n))), None)
+        """The head names the step that was begun last. Only if that is unfinished or too new are the steps listed."""
+        head = storage.join(root, HEAD_FILE)
+        named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
+
+        def counts(number: int) -> bool:
+            return (until is None or number <= until) and storage.is_finished(self.spark, self._folder(root, number))
+
+        if named.endswith("\n") and counts(int(named)):
+            return int(named)
+        return next(filter(counts, reversed(self._numbers(root))), None)
 
     def _numbers(self, root: str) -> list[int]:
         names = storage.list_names(self.spark, root)
@@ -154,25 +191,44 @@ class StoredTable:
     def _folder(root: str, number: int) -> str:
         return storage.join(root, f"{COMMIT}={number}")
 
-    def _scan(self, root: str, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.columns, COMMIT: "bigint"})).option("basePath", root)
-        return reader.parquet(*[self._folder(root, number) for number in numbers])
+    def _day_folders(self, folder: str) -> list[str]:
+        return [name for name in storage.list_names(self.spark, folder) if name.startswith(f"{self.day}=")]
+
+    def _changed_days(self, pending: Sequence[int]) -> set[str]:
+        return {day for number in pending for day in self._day_folders(self._folder(self.path, number))}
+
+    def _days(self, snapshot: int | None) -> dict[str, int]:
+        """For each day of a log, the snapshot that holds its folder."""
+        if snapshot is None:
+            return {}
+        listing = storage.join(self._folder(self._snapshots, snapshot), DAYS_FILE)
+        return json.loads(storage.read_text(self.spark, listing))
+
+    def _snapshot_folders(self, snapshot: int | None, only_days: set[str] | None = None) -> list[str]:
+        if not self._is_daily_log:
+            return [] if snapshot is None else [self._folder(self._snapshots, snapshot)]
+        days = [(day, held) for day, held in self._days(snapshot).items() if only_days is None or day in only_days]
+        return [storage.join(self._folder(self._snapshots, held), day) for day, held in days]
 
-    def _write(self, root: str, number: int, rows: DataFrame) -> None:
-        rows = rows.select(*self.columns)
+    def _commits(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan(self.path, [self._folder(self.path, number) for number in numbers])
+
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.columns, COMMIT: "bigint"})).option("basePath", root)
+        return reader.parquet(*folders)
+
+    def _write(self, root: str, number: int, rows: DataFrame, days: dict[str, int] | None = None) -> None:
+        rows, folder = rows.select(*self.columns), self._folder(root, number)
+        if storage.exists(self.spark, folder):
+            set_aside(self.spark, folder, "unfinished")
+        storage.write_text(self.spark, storage.join(root, HEAD_FILE), f"{number}\n")
+        if days is not None:
+            storage.write_text(self.spark, storage.join(folder, DAYS_FILE), json.dumps(days))
         if self.day:
             # Rebalancing gives a quiet day one file, and cuts a busy one into several for as many tasks.
-            replacing(rows.hint("rebalance", self.day)).partitionBy(self.day).parquet(self._folder(root, number))
+            marking(rows.hint("rebalance", self.day)).partitionBy(self.day).parquet(folder)
         else:
-            replacing(rows).parquet(self._folder(root, number))
-
-    def _worth_compacting(self) -> bool:
-        """Waiting until the changes reach half the table's size keeps the cost of rewriting it linear."""
-        snapshot, pending = self._parts(None)
-        if snapshot is None:
-            return self.initial is None
-        pending_bytes = sum(storage.size_of(self.spark, self._folder(self.path, number)) for number in pending)
-        return 2 * pending_bytes >= storage.size_of(self.spark, self._folder(self._snapshots, snapshot))
+            marking(rows).parquet(folder)
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:

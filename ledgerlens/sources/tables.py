@@ -1,5 +1,8 @@
 """Reading and writing Parquet tables."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerlens.primitives import storage
@@ -35,24 +38,47 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), TABLES[name])
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole folder and marks it finished, whatever the session's defaults."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return rows.write.mode("overwrite").options(**options)
+def marking(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder finished, whatever the session's defaults."""
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def set_aside(spark: SparkSession, path: str, reason: str) -> str:
+    """Give a folder a hidden name beside it, under which readers pass it over. Nothing is deleted."""
+    hidden = _hidden(path, reason)
+    storage.rename(spark, path, hidden)
+    return hidden
 
 
 def publish(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
     """Replace an earlier publication with the rows, and return them as read back from the Parquet folder.
 
-    A path that holds anything else, or the rows' own input, is refused, so that a mistyped argument
-    destroys nothing. ``max_files`` is reached by a shuffle, as coalescing would also narrow the work
-    before the write.
+    The new table is written beside the old one and takes its name once it is whole, so a failed write
+    leaves the old one readable. That stays as ``_<name>.replaced-<time>`` until the site expires it. A path
+    that holds anything else, or the rows' own input, is refused. ``max_files`` is reached by a shuffle, as
+    coalescing would also narrow the work before the write.
     """
     spark = rows.sparkSession
+    writer = marking(rows.repartition(max_files) if max_files else rows)
     if held := storage.list_names(spark, path):
         inputs = set(storage.input_names(rows))
         for name in held:
             if name in inputs or not name.startswith(OUTPUT_PREFIXES):
                 raise FileExistsError(f"will not replace {path}, which holds {name}")
-    replacing(rows.repartition(max_files) if max_files else rows).parquet(path)
+        staged = _hidden(path, "staged")
+        try:
+            writer.parquet(staged)
+        except Exception:
+            files, location = storage.locate(spark, staged)
+            files.delete(location, True)
+            raise
+        set_aside(spark, path, "replaced")
+        storage.rename(spark, staged, path)
+    else:
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _hidden(path: str, reason: str) -> str:
+    name = path.rstrip("/").rpartition("/")[2].replace("=", "-")
+    return storage.beside(path, f"_{name}.{reason}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")

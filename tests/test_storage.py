@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.primitives import storage
-from ledgerlens.primitives.small import collect_small, small_table
+from ledgerlens.primitives.small import small_table
 from ledgerlens.sources import stored
 from ledgerlens.sources.stored import StoredTable, adding, upserting
 from ledgerlens.sources.tables import publish
@@ -73,10 +73,19 @@ def test_publishing_refuses_to_replace_its_own_input(spark, tmp_path):
     assert table.count() == 5
 
 
-def test_configuration_that_has_outgrown_its_bound_is_refused(spark):
-    assert len(collect_small(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        collect_small(spark.range(3), 2, "things")
+def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(spark.range(5), path)
+    with pytest.raises(Exception, match="disk full"):
+        publish(spark.range(4, numPartitions=4).where("id < 3 OR raise_error('disk full') IS NULL"), path)
+    assert spark.read.parquet(path).count() == 5 and [folder.name for folder in tmp_path.iterdir()] == ["table"]
+    assert publish(spark.range(2), path).count() == 2
+    assert len(list(tmp_path.glob("_table.replaced-*/_SUCCESS"))) == 1
+
+
+def test_a_bucketed_intermediate_is_grouped_in_place_and_leaves_no_name(spark):
+    table = storage.materialize_by(spark.range(100).withColumn("key", F.col("id") % 7), "key", 8)
+    assert "Exchange" not in executed_plan(table.groupBy("key").count()) and not spark.catalog.listTables()
 
 
 def test_folds_and_earlier_states(spark, tmp_path):
@@ -149,3 +158,20 @@ def test_a_long_run_of_commits_is_compacted_on_the_way(spark, tmp_path, monkeypa
         table.commit(number, small_table(spark, [("a", 1)], COUNTER))
     assert rows_of(table.read()) == [("a", 7)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_compacting_a_log_leaves_untouched_days_alone(spark, tmp_path, monkeypatch):
+    table, entries = StoredTable(spark, str(tmp_path), ENTRY, day="day"), []
+    for days in ([1, 2, None], [2, 3], [3]):
+        batch = [(len(entries) + n, day and date(2024, 1, day)) for n, day in enumerate(days)]
+        table.append(small_table(spark, batch, ENTRY))
+        table.compact()
+        entries += batch
+    assert [folder.name for folder in (tmp_path / "_snapshots" / "commit=2").glob("day=*")] == ["day=2024-01-03"]
+    superseded = table.superseded()
+
+    monkeypatch.setattr(StoredTable, "_numbers", Mock(side_effect=AssertionError("the steps were listed")))
+    table.append(small_table(spark, [(9, None)], ENTRY))
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(rows_of(table.read()), [*entries, (9, None)])

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,9 @@ def test_a_missing_value_fails_a_range_rule_without_counting_as_out_of_range(spa
     present, _, in_range, *_ = quality.STANDARD_RULES
     verdicts = quality.check(amounts, [present, in_range]).select("rule_id", "failed", "missing", "passed")
     assert_same_rows(rows_of(verdicts), [("R001", 2, 2, False), ("R003", 0, 2, False)])
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, sample_dir, tmp_path):
+    feed = load(spark, sample_dir, "transaction_feed").where("delivery_id % 50 = 0")
+    upkeep.merge_feed(load(spark, sample_dir, "bank_transactions"), feed, str(tmp_path))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) <= feed.count()
