@@ -53,8 +53,14 @@ def for_each_batch(
     return _writer(stream, path, interval).foreachBatch(handle_and_tidy).start()
 
 
-def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
-    """Write the rows that each batch changes in an aggregation of few groups to a table that folds them by key."""
+def upsert_aggregates(
+    aggregates: DataFrame, table: StoredTable, interval: str | None = None, state_stores: int = STATE_STORES
+) -> StreamingQuery:
+    """Write the rows that each batch changes in an aggregation to a table that folds them by key.
+
+    The first start fixes the number of ``state_stores`` for the life of the checkpoint. Each costs time in
+    every batch, so the default suits aggregations of few groups.
+    """
 
     def handle(changed: DataFrame, number: int) -> None:
         if number <= table.last_commit():
@@ -62,14 +68,16 @@ def upsert_aggregates(aggregates: DataFrame, table: StoredTable, interval: str |
             changed.write.format("noop").mode("overwrite").save()
         table.commit(number, changed)
 
-    # A stream takes its number of state stores from this setting as it starts, and each costs time in every batch.
-    settings = aggregates.sparkSession.conf
-    width = settings.get(SHUFFLE_SETTING)
-    settings.set(SHUFFLE_SETTING, min(int(width), STATE_STORES))
-    try:
-        return _writer(aggregates, table.path, interval).outputMode("update").foreachBatch(handle).start()
-    finally:
-        settings.set(SHUFFLE_SETTING, width)
+    narrowed = _with_shuffle_width(aggregates, state_stores)
+    return _writer(narrowed, table.path, interval).outputMode("update").foreachBatch(handle).start()
+
+
+def _with_shuffle_width(stream: DataFrame, width: int) -> DataFrame:
+    """The same stream in a copy of its session, so that the caller's own settings never change."""
+    spark = stream.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set(SHUFFLE_SETTING, str(width))
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, stream._jdf.logicalPlan()), spark)
 
 
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:

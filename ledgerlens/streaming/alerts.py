@@ -1,6 +1,6 @@
 """Streams that raise alerts on the live feed: by a model's score, and on bursts of transactions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from ledgerlens.plans.modelling import train_model
 from ledgerlens.primitives.bursts import bursts
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.storage import join, materialize
-from ledgerlens.sources.stored import StoredTable, adding
+from ledgerlens.sources.stored import StoredTable, adding, on_days_of
 from ledgerlens.sources.streams import for_each_batch
 from ledgerlens.streaming.monitors import is_late
 
@@ -25,6 +25,9 @@ PREDICTION = {
 EVENT = {"customer_id": "string", "moment": "timestamp_ntz", "transaction_id": "string", "day": "date"}
 BURST = {"customer_id": "string", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "transactions": "bigint"}
 
+# Bursts that a batch joins into one are known by their customer and their earliest start.
+_CHAIN = ("customer_id", "chain")
+
 
 class LiveScoring:
     """Scores every delivery with one saved model, and copies the suspicious ones to an alert table."""
@@ -54,9 +57,10 @@ class CustomerBursts:
     """Alerts on customers who make several transactions, each within minutes of the one before.
 
     A delivery that is read late can extend a burst or join two, so no burst is ever final. Each
-    batch reopens only those stored bursts of its own customers that it could reach, recomputes them
-    from the stored events, and writes the difference. Spark's session windows would need a
-    watermark, and would hold all ids of the busiest customer's burst in one row of state.
+    batch chains its own bursts with the stored ones that they touch, and writes the difference. A stored
+    burst keeps its count and gains the ids that are new to it; where two join, only the smaller one's
+    events are counted again. Spark's session windows would need a watermark, and would hold all ids of
+    the busiest customer's burst in one row of state.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 300, min_transactions: int = 3):
@@ -83,27 +87,70 @@ class CustomerBursts:
 
     def _changed_runs(self, number: int) -> DataFrame:
         arrived = self.events.changes(number)
+        fresh = bursts(arrived, "customer_id", "moment", "transaction_id", self.gap_seconds)
+        fresh = fresh.withColumnRenamed("items", "transactions").select(*BURST)
         if number == 0:
-            return self._runs_of(arrived)
-
-        since = (F.min("moment") - duration(self.gap_seconds)).alias("since")
-        reach = materialize(arrived.groupBy("customer_id").agg(since))
-        recent = self.runs.read(until=number - 1).where(F.col("ended_at") >= _first_day(reach).cast("timestamp_ntz"))
-        reopened = lookup(recent, reach, ["customer_id"], "inner").where(F.col("ended_at") >= F.col("since"))
-        reopened = materialize(reopened)
-
-        starts = reopened.select("customer_id", F.col("started_at").alias("since"))
-        horizons = materialize(reach.unionByName(starts).groupBy("customer_id").agg(F.min("since").alias("since")))
-        stored = self.events.read(until=number).where(F.col("day") >= _first_day(horizons))
-        members = lookup(stored, horizons, ["customer_id"], "inner").where(F.col("moment") >= F.col("since"))
-        return self.runs.fold(self._runs_of(members), reopened.select(*BURST, (-F.col("weight")).alias("weight")))
-
-    def _runs_of(self, events: DataFrame) -> DataFrame:
-        found = bursts(events, "customer_id", "moment", "transaction_id", self.gap_seconds)
-        return found.withColumnRenamed("items", "transactions").select(*BURST, F.lit(1).cast("bigint").alias("weight"))
-
-
-def _first_day(customers: DataFrame) -> Column:
-    """The earliest ``since`` as a literal date, with which Spark skips older files."""
-    first = customers.agg(F.unix_date(day_of(F.min("since")))).first()[0]
-    return F.date_from_unix_date(F.lit(first).cast("int"))
+            return fresh.withColumn("weight", F.lit(1).cast("bigint"))
+
+        pieces, earlier = self._chained(materialize(fresh), number), self.events.read(until=number - 1)
+        added = materialize(self._ids_to_add(pieces, arrived, earlier))
+        bases = pieces.where("is_base")
+        gained = added.join(self._already_counted(added, bases, earlier), added.columns, "anti")
+        counts = gained.groupBy(*_CHAIN).agg(F.count("*").alias("transactions"))
+        extents = pieces.withColumn("transactions", F.when(F.col("is_base"), F.col("transactions")))
+        merged = extents.unionByName(counts, allowMissingColumns=True).groupBy(*_CHAIN).agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("transactions").alias("transactions"),
+            F.lit(1).cast("bigint").alias("weight"),
+        )
+        withdrawn = pieces.where("is_stored").select(*BURST, F.lit(-1).alias("weight"))
+        return self.runs.fold(merged.drop("chain"), withdrawn)
+
+    def _chained(self, fresh: DataFrame, number: int) -> DataFrame:
+        """The batch's bursts and the stored ones that they touch, with the ``chain`` that they form together.
+
+        The largest stored burst of a chain is its base.
+        """
+        gap = duration(self.gap_seconds)
+        reach = materialize(fresh.groupBy("customer_id").agg((F.min("started_at") - gap).alias("since")))
+        first_day = F.date_from_unix_date(F.lit(reach.agg(F.unix_date(day_of(F.min("since")))).first()[0]).cast("int"))
+        recent = self.runs.read(until=number - 1).where(F.col("ended_at") >= first_day.cast("timestamp_ntz"))
+        stored = lookup(recent, reach, ["customer_id"], "inner").where(F.col("ended_at") >= F.col("since"))
+        stored = stored.select(*BURST, F.lit(True).alias("is_stored"))
+        pieces = stored.union(fresh.withColumn("is_stored", F.lit(False)))
+
+        in_order = Window.partitionBy("customer_id").orderBy("started_at", "is_stored")
+        latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col("started_at") <= latest_end + gap
+        opened = pieces.withColumn("chain", F.when(continues, None).otherwise(F.col("started_at")))
+        chained, chain = opened.withColumn("chain", F.max("chain").over(in_order)), Window.partitionBy(*_CHAIN)
+        largest = F.row_number().over(chain.orderBy(F.desc("is_stored"), F.desc("transactions"), "started_at")) == 1
+        untouched = F.min("is_stored").over(chain)
+        marked = chained.withColumns({"is_base": F.col("is_stored") & largest, "untouched": untouched})
+        return materialize(marked.where(~F.col("untouched")).drop("untouched"))
+
+    def _ids_to_add(self, pieces: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Each chain's distinct ids outside its base: those of the batch, and of the smaller bursts that it joins."""
+        ids = _ids_within(arrived, _by_day(pieces.where(~F.col("is_stored"))))
+        absorbed = _by_day(pieces.where(F.col("is_stored") & ~F.col("is_base")))
+        if not absorbed.isEmpty():
+            ids = ids.union(_ids_within(earlier.where(on_days_of(absorbed, "day")), absorbed))
+        return ids.distinct()
+
+    def _already_counted(self, added: DataFrame, bases: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Those of the ids that their chain's base holds. The ids' range lets Parquet skip the older events."""
+        lowest, highest = added.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        spans = _by_day(bases)
+        possible = earlier.where(on_days_of(spans, "day") & F.col("transaction_id").between(lowest, highest))
+        return _ids_within(lookup(possible, added, ["customer_id", "transaction_id"], "semi"), spans)
+
+
+def _by_day(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("day", F.explode(F.sequence(day_of("started_at"), day_of("ended_at"))))
+
+
+def _ids_within(events: DataFrame, spans: DataFrame) -> DataFrame:
+    """The chain and id of the events that lie in a span. Each meets only its own customer's spans of that day."""
+    met = lookup(events, spans, ["customer_id", "day"], "inner")
+    return met.where(F.col("moment").between(F.col("started_at"), F.col("ended_at"))).select(*_CHAIN, "transaction_id")

@@ -19,7 +19,7 @@ from ledgerlens.operators.rates import rate_pct
 from ledgerlens.primitives.ordered import long_form
 from ledgerlens.primitives.storage import join, materialize
 from ledgerlens.sources.stored import StoredTable, on_days_of, upserting
-from ledgerlens.sources.streams import for_each_batch, upsert_aggregates
+from ledgerlens.sources.streams import STATE_STORES, for_each_batch, upsert_aggregates
 
 HOURLY_RATE = {
     "hour_start": "timestamp_ntz",
@@ -59,7 +59,7 @@ class ChannelRates:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, HOURLY_RATE, upserting("hour_start", "channel"))
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, interval: str | None = None, state_stores: int = STATE_STORES) -> StreamingQuery:
         timed = feed.withColumn("moment", moment()).where(F.col("moment").isNotNull()).withColumn("is_late", is_late())
         outcome = F.when(~F.col("is_late"), F.col("is_fraud"))
         hourly = timed.groupBy(hour_start("moment").alias("hour_start"), "channel").agg(
@@ -68,7 +68,7 @@ class ChannelRates:
             rate_pct(F.sum(outcome), F.count(outcome)).alias("fraud_rate_pct"),
             F.count_if("is_late").alias("late"),
         )
-        return upsert_aggregates(hourly, self.table, interval)
+        return upsert_aggregates(hourly, self.table, interval, state_stores)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -80,7 +80,7 @@ class DetectionRates:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, WEEKLY_DETECTION, upserting("model_name", "window_start"))
 
-    def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, scores: DataFrame, interval: str | None = None, state_stores: int = STATE_STORES) -> StreamingQuery:
         fraud = F.col("is_fraud") == 1
         weekly = evaluable(scores).groupBy("model_name", F.window("scored_at", "7 days", "1 day")).agg(
             F.count("*").alias("total"),
@@ -93,7 +93,7 @@ class DetectionRates:
             "detection_rate": F.try_divide("detected", "fraud"),
             "alert_precision": F.try_divide("detected", "flagged"),
         }
-        return upsert_aggregates(weekly.withColumns(rates), self.table, interval)
+        return upsert_aggregates(weekly.withColumns(rates), self.table, interval, state_stores)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -20,6 +20,7 @@ from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import DELIVERY, SENSITIVE, TABLES
 from ledgerlens.sources.streams import stream_table
 from ledgerlens.sources.tables import load, table_path
+from ledgerlens.streaming import alerts
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
 from ledgerlens.streaming.ingest import CurrentVersions, encrypt_feed, ingest_csv
@@ -91,9 +92,9 @@ def test_figures_survive_disorder_and_a_crash(spark, replay, rough_dir, job, tab
 def test_a_wide_shuffle_does_not_multiply_the_state_stores(spark, rough_dir, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "500"})
     feed = stream_table(spark, table_path(rough_dir, "transaction_feed"), DELIVERY)
-    query = ChannelRates(spark, str(tmp_path)).start(feed)
+    query = ChannelRates(spark, str(tmp_path)).start(feed, state_stores=3)
     query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
@@ -131,6 +132,24 @@ def test_a_late_delivery_joins_two_bursts(spark, tmp_path):
     assert deliver(2, [(9, "e"), (2, "b")]) == [(timedelta(0), timedelta(minutes=15), 5)]
 
 
+def test_an_always_active_customer_costs_the_same_in_every_batch(spark, tmp_path, monkeypatch):
+    job, start, recounted = CustomerBursts(spark, str(tmp_path)), datetime(2025, 1, 1, 20), []
+
+    def counting(events, spans, ids_within=alerts._ids_within):
+        recounted[-1] += events.count()
+        return ids_within(events, spans)
+
+    monkeypatch.setattr(alerts, "_ids_within", counting)
+    for number in range(4):
+        # A transaction a minute, and the very first one sent again in each batch.
+        times = [(start + timedelta(minutes=100 * number + n), f"T{100 * number + n}") for n in range(100)]
+        times.append((times[0][0], "T0"))
+        recounted.append(0)
+        job.update(small_table(spark, [("c", at, name, at.date()) for at, name in times], job.events.columns), number)
+    assert rows_of(job.read()) == [("c", start, start + timedelta(minutes=399), 400)]
+    assert max(recounted) <= 110
+
+
 def test_the_feed_is_stored_encrypted_once(spark, replay, rough_dir):
     output = replay("transaction_feed", lambda stream, path: encrypt_feed(stream, path, 2, sample_key(2)))
     table = spark.read.parquet(output)
