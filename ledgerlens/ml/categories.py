@@ -28,7 +28,7 @@ def index_by_frequency(counts: DataFrame, rows: str) -> DataFrame:
     ``rows`` column never saw, share the first number that is not taken.
     """
     marked = counts.withColumn("seen", (F.col("value").isNotNull() & (F.col(rows) > 0)).cast("int"))
-    ranked = running_sums(marked, ["feature"], [F.desc(rows), "value"], ["seen"])
+    ranked = running_sums(marked, ["feature"], [-F.col(rows), "value"], ["seen"])
     index = F.when(F.col("seen") == 1, F.col("seen_so_far") - 1).otherwise(F.col("seen_in_all"))
     return ranked.select(
         *counts.columns, index.cast("int").alias("category_index"), F.col("seen_in_all").alias("categories")

@@ -7,11 +7,11 @@ from ledgerlens.functions.calendar import SECONDS_PER_DAY, at_second, parse_date
 from ledgerlens.functions.features import is_off_peak
 from ledgerlens.functions.values import present, sum_or_zero
 from ledgerlens.primitives.joins import lookup
-from ledgerlens.primitives.layout import gathered
 from ledgerlens.primitives.storage import materialize
 
 # 2^15 registers estimate a distinct count with a standard error of about 0.6%.
 SKETCH_REGISTERS_LOG2 = 15
+SKETCH_MERGERS = 256
 
 
 def fraud_profiles(transactions: DataFrame) -> DataFrame:
@@ -75,12 +75,14 @@ def velocity(transactions: DataFrame) -> DataFrame:
 def active_customers(transactions: DataFrame) -> DataFrame:
     """Estimated numbers of active and of defrauded customers, per month and channel and per month alone.
 
-    The monthly figure is a union of the channels' sketches, so nobody is counted twice.
+    The monthly figure is a union of the channels' sketches, so nobody is counted twice. Sketches are
+    merged in two steps, as one task could not take in a sketch from every split of a large table.
     """
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     counted = {"customers": customer, "defrauded_customers": F.when(F.col("is_fraud") == 1, customer)}
     month_start = F.trunc(parse_date(), "month").alias("month_start")
-    sketches = gathered(transactions).groupBy(month_start, "channel").agg(
+    share = (F.spark_partition_id() % SKETCH_MERGERS).alias("share")
+    sketches = transactions.select("*", share).groupBy(month_start, "channel", "share").agg(
         F.count("*").alias("total"),
         *[F.hll_sketch_agg(value, SKETCH_REGISTERS_LOG2).alias(name) for name, value in counted.items()],
     )

@@ -5,12 +5,13 @@ group of ``keys``. The exact measures first count the rows per distinct score an
 those counts over many ranges at once, so no model's scores ever meet in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import array_of, sum_or_zero
+from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.layout import gathered
 from ledgerlens.primitives.ordered import running_sums
 
@@ -54,7 +55,7 @@ def evaluate(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     The AUC is the share of (fraud, normal) pairs in which the fraud scores higher, ties counting
     half. It is null if a class is absent.
     """
-    return _cumulative(scores, keys, F.asc).groupBy(*keys).agg(
+    return _cumulative(scores, keys).groupBy(*keys).agg(
         *_class_sizes(),
         _auc().alias("auc"),
         sum_or_zero(F.when(is_alert(), F.col("fraud"))).alias("detected"),
@@ -72,7 +73,7 @@ def auc_interval(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
         return F.try_divide(F.abs(squares), size.cast("double") * (size - 1))
 
     margin = NORMAL_QUANTILE_95 * F.sqrt(variance_from("fraud", "normal") + variance_from("normal", "fraud"))
-    groups = _cumulative(scores, keys, F.asc).groupBy(*keys).agg(
+    groups = _cumulative(scores, keys).groupBy(*keys).agg(
         *_class_sizes(), _auc().alias("auc"), margin.alias("margin")
     )
     low, high = F.col("auc") - F.col("margin"), F.col("auc") + F.col("margin")
@@ -86,6 +87,21 @@ def auc_interval(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
     )
 
 
+def with_placements(rows: DataFrame, keys: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
+    """Add for each score column, under its name in ``scores``, how many rows of the other class lie below it.
+
+    Ties count half. The keys must not be null.
+    """
+    placed = rows
+    for name, score in scores.items():
+        counted = _cumulative(rows.withColumn("score", F.col(score)), keys)
+        by_outcome = F.array(_below("fraud"), _below("normal"))
+        below = counted.select(*keys, F.col("score").alias(score), by_outcome.alias(name))
+        placed = lookup(placed, below, [*keys, score], "inner", sample_from=rows)
+        placed = placed.withColumn(name, F.get(name, F.col("is_fraud").cast("int")))
+    return placed
+
+
 def binned_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = 1000) -> DataFrame:
     """The AUC to within ``1 / bins + 0.0002``, in one scan that shuffles nothing but sketches.
 
@@ -115,7 +131,7 @@ def binned_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = 10
 def average_precision(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """The area under the precision-recall curve: the mean precision at each fraud's own score."""
     precision = F.col("fraud_so_far") / (F.col("fraud_so_far") + F.col("normal_so_far"))
-    return _cumulative(scores, keys, F.desc).groupBy(*keys).agg(
+    return _cumulative(scores, keys, descending=True).groupBy(*keys).agg(
         F.sum(F.col("fraud") + F.col("normal")).alias("total"),
         F.sum("fraud").alias("fraud"),
         F.try_divide(F.sum(F.col("fraud") * precision), F.sum("fraud")).alias("average_precision"),
@@ -127,7 +143,7 @@ def threshold_for_recall(scores: DataFrame, keys: Sequence[str] = BY_MODEL, targ
     detected, needed = F.col("fraud_so_far"), F.col("fraud_in_all") * target_pct
     flagged = detected + F.col("normal_so_far")
     reaches_target = (detected * 100 >= needed) & ((detected - F.col("fraud")) * 100 < needed)
-    return _cumulative(scores, keys, F.desc).where(reaches_target).select(
+    return _cumulative(scores, keys, descending=True).where(reaches_target).select(
         *keys,
         F.col("fraud_in_all").alias("fraud"),
         F.col("score").alias("threshold"),
@@ -185,8 +201,9 @@ def _class_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scores.groupBy(*keys).agg(F.count_if(fraud).alias("fraud"), F.count_if(~fraud).alias("normal"))
 
 
-def _cumulative(scores: DataFrame, keys: Sequence[str], direction) -> DataFrame:
-    return running_sums(_class_counts(scores, [*keys, "score"]), keys, [direction("score")], ["fraud", "normal"])
+def _cumulative(scores: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
+    order = -F.col("score") if descending else F.col("score")
+    return running_sums(_class_counts(scores, [*keys, "score"]), keys, [order], ["fraud", "normal"])
 
 
 def _class_sizes() -> list[Column]:

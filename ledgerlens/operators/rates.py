@@ -129,7 +129,8 @@ def amount_quantiles(transactions: DataFrame, keys: Sequence[str] = ("channel",
 
 
 def _riskiest_first(keys: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(RATE), *[F.asc_nulls_last(key) for key in keys]]
+    """An ascending order that puts the highest rate first, ties by key, and nulls last."""
+    return [part for value in (-F.col(RATE), *map(F.col, keys)) for part in (value.isNull(), value)]
 
 
 def _summed() -> list[Column]:

@@ -1,8 +1,11 @@
 """How rows are laid out over partitions."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_BYTES = 128 * 2**20
+SPLITS_PER_SKETCH = 8
 
 
 def cores(spark: SparkSession) -> int:
@@ -21,8 +24,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def gathered(rows: DataFrame) -> DataFrame:
-    """Fewer, longer tasks ahead of a sketch, since a group's reducer has to merge one sketch from each."""
-    return rows.coalesce(max(shuffle_width(rows.sparkSession), cores(rows.sparkSession)))
+    """A few splits to a task ahead of a sketch, since a group's reducer has to merge one sketch from each task."""
+    splits = rows._jdf.queryExecution().toRdd().getNumPartitions()
+    return rows.coalesce(max(cores(rows.sparkSession), math.ceil(splits / SPLITS_PER_SKETCH)))
 
 
 def spread(rows: DataFrame) -> DataFrame:

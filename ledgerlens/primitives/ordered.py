@@ -1,17 +1,25 @@
 """Running totals, ranks and latest rows within groups of any size.
 
 A window partitioned by a model name or a user puts a whole group into one task. Here the rows are
-range-partitioned on group and order together, so a large group spans many ranges. Each range runs
-its own window and then adds what the ranges before it carry over.
+cut into ranges of group and order together, so a large group spans many ranges. The bounds are fixed
+first, from a sample, so the rows are shuffled once: each range runs its own window and then adds what
+the ranges before it carry over. Orders are ascending, nulls first; negate a number to reverse it.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import ColumnOrName, as_column
-from ledgerlens.primitives.storage import checkpoint
+from ledgerlens.primitives.layout import shuffle_width
+from ledgerlens.primitives.storage import materialize
+
+# Ranges are hashed to tasks, and several to each even out their loads.
+RANGES_PER_TASK = 4
+MIN_RANGE_ROWS = 20_000
+SAMPLED_PER_RANGE = 16
 
 
 def running_sums(
@@ -56,15 +64,14 @@ def _accumulate(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # Range bounds come from a sample, so they are pinned before two branches rely on them. The keys
-    # travel as a struct, under which null is a value like any other in the join.
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged, is_cut = _in_ranges(materialize(rows), [*keys, *order])
+    # The keys travel as a struct, under which null is a value like any other in the join.
     ranged = ranged.withColumn("_group", F.struct(*keys) if keys else F.col("_range").isNotNull())
     piece = Window.partitionBy("_range", "_group")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = ranged.withColumns({f"{name}_so_far": aggregate(name).over(so_far) for name in columns})
 
-    if ranged.rdd.getNumPartitions() <= 1:
+    if not is_cut:
         totals = {f"{name}_in_all": aggregate(name).over(piece) for name in columns}
         return within.withColumns(totals).drop("_range", "_group")
 
@@ -82,3 +89,27 @@ def _accumulate(
         *[combine(F.col(f"_{name}_carried"), F.col(f"{name}_so_far")).alias(f"{name}_so_far") for name in columns],
         *[f"{name}_in_all" for name in columns],
     )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, bool]:
+    """Add ``_range``, which never falls along the order, and say whether there is more than one."""
+    spark, count = rows.sparkSession, rows.count()
+    merges_small_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    ranges = min(
+        RANGES_PER_TASK * shuffle_width(spark), math.ceil(count / (MIN_RANGE_ROWS if merges_small_tasks else 1))
+    )
+    if ranges <= 1:
+        return rows.withColumn("_range", F.lit(0)), False
+
+    position = F.struct(*[as_column(value).alias(f"by_{index}") for index, value in enumerate(order)])
+    sample = rows.sample(min(1.0, SAMPLED_PER_RANGE * ranges / count), seed=0)
+    in_order = F.array_sort(F.collect_list(position))
+    found = sample.agg(F.filter(in_order, lambda _, place: place % SAMPLED_PER_RANGE == SAMPLED_PER_RANGE - 1))
+    bounds = spark.createDataFrame(found.toArrow(), found.schema)
+
+    # A binary search, with one step for each bit of the range's number.
+    searched = rows.withColumns({"_position": position, "_range": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(ranges.bit_length()))):
+        beyond = F.get(bounds.scalar(), F.col("_range") + step - 1) < F.col("_position")
+        searched = searched.withColumn("_range", F.col("_range") + F.when(beyond, step).otherwise(0))
+    return searched.drop("_position"), True

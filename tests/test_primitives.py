@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -102,8 +103,8 @@ def test_running_totals_match_a_sequential_pass(spark, events, request, ranges):
         maxima.append((*event, max(greatest[event[0]], default=None)))
 
     table = small_table(spark, events, EVENT)
-    assert_same_rows(rows_of(running_sums(table, ["group"], [F.desc("place")], ["amount"])), sums)
-    assert_same_rows(rows_of(numbered(table, ["group"], [F.desc("place")], "n")), numbers)
+    assert_same_rows(rows_of(running_sums(table, ["group"], [-F.col("place")], ["amount"])), sums)
+    assert_same_rows(rows_of(numbered(table, ["group"], [-F.col("place")], "n")), numbers)
     assert_same_rows(rows_of(running_max(table, ["group"], ["place"], "mark")), maxima)
 
 
@@ -112,6 +113,13 @@ def test_one_group_is_accumulated_by_many_tasks(spark, as_if_large):
     assert largest_partition_share(running_sums(one_group, ["group"], ["id"], ["id"]).where("id_so_far >= 0")) < 0.45
 
 
+def test_running_totals_shuffle_the_rows_once(spark, as_if_large, capsys):
+    rows = spark.range(1000).withColumns({"group": F.col("id") % 3, "payload": F.col("id").cast("string")})
+    running_sums(rows, ["group"], ["id"], ["id"]).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len([exchange for exchange in exchanges if "payload" in exchange]) == 1
+
+
 def test_latest_keeps_the_winners_nulls(spark):
     rows = [("a", 1, 5, 9), ("a", 2, 4, None), ("a", 2, 3, 1), (None, 1, 1, 1)]
     found = latest(small_table(spark, rows, EVENT), ["group"], ["place", "amount"])
