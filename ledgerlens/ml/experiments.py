@@ -55,16 +55,17 @@ def measure(models: Sequence[FraudModel], prepared: DataFrame) -> list[Result]:
 
 
 def compare_models(
-    train: DataFrame, test: DataFrame, classifiers: Mapping[str, Classifier]
+    train: DataFrame, test: DataFrame, classifiers: Mapping[str, Classifier], side_by_side: bool = False
 ) -> tuple[dict[str, FraudModel], DataFrame]:
     """The fitted models, and a row for each with its test results and training time.
 
-    The preparation is fitted once for all. Boosting is a long chain of short jobs, so the models
-    train side by side; ``train_ms`` is each one's elapsed time on the shared cluster.
+    The preparation is fitted once for all. The models train one after the other, so that each ``train_ms``
+    is that model's own. ``side_by_side`` finishes sooner, but its times then include waiting for cores.
     """
     spark, training = train.sparkSession, TrainingSet.of(train)
     fits = [partial(training.fit, classifier) for classifier in classifiers.values()]
-    *fitted, held_out = in_parallel(spark, [*fits, partial(training.prepare, test)])
+    actions = [*fits, partial(training.prepare, test)]
+    *fitted, held_out = in_parallel(spark, actions, at_once=len(actions) if side_by_side else 1)
     rows = [
         (name, training.rows, r.fraud + r.normal, r.fraud, r.auc, r.detected, r.false_alarms, model.train_ms)
         for name, model, r in zip(classifiers, fitted, measure(fitted, held_out), strict=True)
@@ -121,19 +122,19 @@ def tune_forest(
 
 
 def boosting_curve(train: DataFrame, test: DataFrame, rounds: int = 30) -> DataFrame:
-    """The log loss on both sides after each boosting round, from a single fit."""
+    """The log loss on both sides after each boosting round, from a single fit. Null without training rows."""
     spark, training = train.sparkSession, TrainingSet.of(train)
-    model, held_out = _fit_and_prepare(training, boosted_trees(rounds), test)
+    model, held_out = _fit_and_prepare(training, boosted_trees(rounds), test) if training.rows else (None, test)
     test_rows = held_out.count()
 
     def losses(prepared: DataFrame, rows: int) -> list[float | None]:
-        if not rows:
+        if not rows or model is None:
             return [None] * rounds
         # MLlib reports the deviance, which is twice the negative log likelihood.
         return [deviance / 2 for deviance in model.classifier.evaluateEachIteration(with_vector(prepared))]
 
     train_loss, test_loss = losses(training.prepared, training.rows), losses(held_out, test_rows)
-    best = test_loss.index(min(test_loss)) if test_rows else 0
+    best = test_loss.index(min(test_loss)) if test_loss[0] is not None else 0
     rows = [(n + 1, training.rows, test_rows, train_loss[n], test_loss[n], n == best) for n in range(rounds)]
     columns = {
         "round_no": "int",

@@ -23,23 +23,31 @@ from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import SEED
 from ledgerlens.operators.metrics import is_alert
 from ledgerlens.primitives import storage
-from ledgerlens.primitives.layout import cores, spread
+from ledgerlens.primitives.layout import spread
 from ledgerlens.session import in_parallel
 
 Classifier = RandomForestClassifier | GBTClassifier
 FittedClassifier = RandomForestClassificationModel | GBTClassificationModel
 
 MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
-MODEL_FILE = "model.json"
+MODEL_FILE, IN_SERVICE_FILE = "model.json", "_IN_SERVICE"
 
 # Growing trees takes a job per level, in which every partition ships statistics for every open
-# node. Partitions are therefore kept few and large, though never fewer than there are cores.
+# node. Partitions are therefore kept few and large, and their number follows from the rows alone:
+# MLlib samples by partition, so a layout that followed the cluster would change the model with it.
 PARTITION_ROWS = 2_000_000
+MIN_PARTITIONS = 8
+# Equal rows are dealt out in runs of at most this many.
+RUN_ROWS = 256
 
 # Tells MLlib that there are two classes even if the training rows hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class NothingToTrainOn(ValueError):
+    """There is not one labelled row."""
+
+
 def random_forest(trees: int = 50, depth: int = 8, seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="vector")
 
@@ -75,27 +83,34 @@ class FraudModel:
         shares = zip(self.features, self.classifier.featureImportances.toArray().tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``. Until the save is complete, the path holds no loadable model."""
-        description = storage.join(path, MODEL_FILE)
-        storage.write_text(spark, description, "")
-        self.preparation.save(spark, storage.join(path, "preparation"))
-        self.classifier.write().overwrite().save(storage.join(path, "classifier"))
+    def save(self, spark: SparkSession, path: str, in_service: bool = True) -> str:
+        """Add the model to the versions under ``path``, and return its own folder.
+
+        Earlier versions stay as they are. A marker that is written last puts a version in service, so a
+        stop at any point leaves a whole model there.
+        """
+        folder = storage.join(path, f"version={max(_versions(spark, path), default=0) + 1}")
+        self.preparation.save(spark, storage.join(folder, "preparation"))
+        self.classifier.write().save(storage.join(folder, "classifier"))
         about = {"type": type(self.classifier).__name__, "features": self.features, "train_ms": self.train_ms}
-        storage.write_text(spark, description, json.dumps(about, indent=2))
+        storage.write_text(spark, storage.join(folder, MODEL_FILE), json.dumps(about, indent=2))
+        if in_service:
+            put_in_service(spark, folder)
+        return folder
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        description = storage.join(path, MODEL_FILE)
-        return storage.exists(spark, description) and storage.size_of(spark, description) > 0
+        return _in_service(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        if not cls.is_saved(spark, path):
+        """The version in service under ``path``, or the one whose own folder ``path`` is."""
+        folder = path if storage.exists(spark, storage.join(path, MODEL_FILE)) else _in_service(spark, path)
+        if folder is None:
             raise FileNotFoundError(f"no complete model at {path}")
-        about = json.loads(storage.read_text(spark, storage.join(path, MODEL_FILE)))
-        classifier = MODEL_TYPES[about["type"]].load(storage.join(path, "classifier"))
-        preparation = Preparation.load(spark, storage.join(path, "preparation"))
+        about = json.loads(storage.read_text(spark, storage.join(folder, MODEL_FILE)))
+        classifier = MODEL_TYPES[about["type"]].load(storage.join(folder, "classifier"))
+        preparation = Preparation.load(spark, storage.join(folder, "preparation"))
         return cls(preparation, classifier, tuple(about["features"]), about["train_ms"])
 
 
@@ -115,13 +130,10 @@ class TrainingSet:
     @classmethod
     def of(cls, train: DataFrame) -> Self:
         """Fit the preparation on labelled rows with features, and apply it to them."""
-        inputs = spread(train.select("label", *FEATURES)).persist()
-        try:
-            fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs)]
-            (normal, fraud), preparation = in_parallel(train.sparkSession, fits)
-            return cls(preparation, _pinned(preparation.apply(inputs), FEATURES, normal + fraud), normal, fraud)
-        finally:
-            inputs.unpersist()
+        inputs = storage.materialize(spread(train.select("label", *FEATURES)))
+        fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs)]
+        (normal, fraud), preparation = in_parallel(train.sparkSession, fits)
+        return cls(preparation, _pinned(preparation.apply(inputs), normal + fraud), normal, fraud)
 
     @property
     def rows(self) -> int:
@@ -136,12 +148,12 @@ class TrainingSet:
         if not 2 <= self.fraud < self.normal:
             return self
         synthetic = synthetic_frauds(self.prepared, self.fraud, self.normal - self.fraud, neighbours, seed)
-        balanced = _pinned(balanced_set(self.prepared, synthetic), ["features"], 2 * self.normal)
+        balanced = _pinned(balanced_set(self.prepared, synthetic), 2 * self.normal)
         return replace(self, prepared=balanced, fraud=self.normal)
 
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
         if not self.rows:
-            raise ValueError("there are no labelled transactions to train on")
+            raise NothingToTrainOn("there are no labelled transactions to train on")
         weights = {classifier.weightCol: "weight"} if "weight" in self.prepared.columns else None
         rows = with_vector(self.prepared, features).withMetadata("label", BINARY_LABEL)
         started = time.perf_counter()
@@ -168,10 +180,26 @@ def as_predictions(scored: DataFrame, ids: Sequence[str] = ("transaction_id", "c
     return scored.select(*ids, "label", "prediction", F.array(1 - fraud, fraud).alias("probability"))
 
 
-def _pinned(prepared: DataFrame, content: Sequence[str], rows: int) -> DataFrame:
-    """Checkpoint the rows in even partitions, in an order that their content decides and timing does not."""
-    partitions = max(cores(prepared.sparkSession), math.ceil(rows / PARTITION_ROWS))
-    keyed = prepared.select("label", "features", F.xxhash64("label", *content).alias("order"))
-    # Adding the input partition keeps a crowd of identical rows from landing in one task.
-    dealt = keyed.repartition(partitions, "order", F.spark_partition_id())
-    return storage.checkpoint(dealt.sortWithinPartitions("order").drop("order"))
+def put_in_service(spark: SparkSession, version_folder: str) -> None:
+    """Of the versions that were put in service, the newest serves."""
+    storage.write_text(spark, storage.join(version_folder, IN_SERVICE_FILE), "")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = storage.list_names(spark, path)
+    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+
+
+def _in_service(spark: SparkSession, path: str) -> str | None:
+    folders = (storage.join(path, f"version={number}") for number in reversed(_versions(spark, path)))
+    return next((folder for folder in folders if storage.exists(spark, storage.join(folder, IN_SERVICE_FILE))), None)
+
+
+def _pinned(prepared: DataFrame, rows: int) -> DataFrame:
+    """Checkpoint the rows in even partitions and in an order that nothing but their content decides."""
+    counted = prepared.groupBy("label", "features").count()
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(RUN_ROWS))))
+    keyed = runs.withColumn("order", F.xxhash64("label", "features", "first"))
+    dealt = keyed.repartition(max(MIN_PARTITIONS, math.ceil(rows / PARTITION_ROWS)), "order")
+    copies = F.array_repeat("label", F.least(F.col("count") - F.col("first"), F.lit(RUN_ROWS)).cast("int"))
+    return storage.checkpoint(dealt.sortWithinPartitions("order").select(F.explode(copies).alias("label"), "features"))

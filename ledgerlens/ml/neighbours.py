@@ -1,80 +1,96 @@
 """Approximate nearest neighbours among many vectors, by a forest of random projection trees.
 
 Each tree halves the space again and again at the median of a random direction (Dasgupta and Freund,
-STOC 2008). Its upper levels are fitted on a sample and decide which task a vector is shuffled to;
-the task continues the halving on its own vectors and searches each small leaf exactly. A neighbour
-that one tree cuts off is found by another. Work grows with ``n log n``, and no task sees more than
-a bounded share of the vectors.
+STOC 2008). While a cell is too large for one task, its next levels are fitted on a sample of it, on the
+executors. A task then continues the halving on its own cell and searches each small leaf exactly. A
+neighbour that one tree cuts off is found by another. Work grows with ``n log n``.
 """
 
-import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_TREES = 12
+from ledgerlens.primitives.joins import lookup
+from ledgerlens.primitives.layout import cores, shuffle_width
+from ledgerlens.primitives.shipping import ship_package
+from ledgerlens.primitives.storage import materialize
+
+TREES = 12
 LEAF_POINTS = 512
 CELL_POINTS = 32_768
+LEVELS_PER_ROUND = 6
 SAMPLE_POINTS_PER_CELL = 32
-# Bounds the sample at about half a million vectors and each tree's upper levels at 2.4 MB.
-MAX_SHUFFLED_LEVELS = 14
 
-# The tasks below then run on executors that do not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_PLACED = "cell bigint, id bigint, features array<double>"
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, k: int, seed: int, leaf_points: int = LEAF_POINTS, cell_points: int = CELL_POINTS
+    points: DataFrame,
+    count: int,
+    k: int,
+    seed: int,
+    trees: int = TREES,
+    leaf_points: int = LEAF_POINTS,
+    cell_points: int = CELL_POINTS,
 ) -> DataFrame:
     """``id``, ``neighbour_id`` and ``distance`` for the ``k`` nearest others of each point.
 
-    ``points`` has ``count`` rows with a unique ``id`` and distinct ``features``. The result is exact
-    if they fit into one leaf.
+    ``points`` has ``count`` rows with a unique ``id`` and distinct ``features``. More ``trees`` find more
+    of the true neighbours, at a cost in proportion. No task searches more than ``cell_points`` at once.
     """
     spark = points.sparkSession
-    levels = _levels(count, leaf_points)
-    trees = 1 if levels == 0 else min(2 + levels, MAX_TREES)
-    shuffled_levels = min(_levels(count, cell_points), MAX_SHUFFLED_LEVELS)
-
-    if shuffled_levels:
-        share = min(1.0, (SAMPLE_POINTS_PER_CELL << shuffled_levels) / count)
-        sample = _matrix(points.sample(share, seed).toArrow().sort_by("id")["features"].combine_chunks())
-        fitted = [_fit_splits(sample, shuffled_levels, np.random.default_rng([seed, tree])) for tree in range(trees)]
-        forest = spark.sparkContext.broadcast(fitted)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = _matrix(batch["features"])
-                for tree, splits in enumerate(forest.value):
-                    cells = _descend(vectors, splits, shuffled_levels) * trees + tree
-                    yield batch.append_column("cell", pa.array(cells))
-
-        placed = points.select("id", "features").mapInArrow(route, "id bigint, features array<double>, cell bigint")
-    else:
-        placed = points.select("id", "features", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("cell"))
+    ship_package(spark)
+    roots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(trees - 1))).alias("cell")
+    placed, largest = points.select(roots, "id", "features").withColumn("size", F.lit(count)), count
+    while largest > cell_points:
+        placed = materialize(_split_large_cells(placed, cell_points, seed))
+        sizes = materialize(placed.groupBy("cell").agg(F.count("*").alias("size")))
+        placed, largest = lookup(placed, sizes, ["cell"], "inner"), sizes.agg(F.max("size")).first()[0]
 
     def search(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = pa.Table.from_batches(list(batches)).sort_by("id")
         ids, vectors = members["id"].to_numpy(), _matrix(members["features"].combine_chunks())
-        random = np.random.default_rng([seed, trees + cell[0].as_py()])
-        for leaf in _leaves(vectors, np.arange(len(ids)), leaf_points, random):
+        for leaf in _leaves(vectors, np.arange(len(ids)), leaf_points, _generator(seed, cell[0])):
             yield _nearest_in_leaf(ids[leaf], vectors[leaf], k)
 
     # An explicit partition count keeps adaptive execution from merging cells that are small but costly.
-    by_cell = placed.repartition(2 * trees << shuffled_levels, "cell").groupBy("cell")
+    by_cell = placed.drop("size").repartition(max(shuffle_width(spark), 2 * cores(spark)), "cell").groupBy("cell")
     found = by_cell.applyInArrow(search, "id bigint, neighbour_id bigint, distance double")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     pairs = found.repartition("id").groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _levels(count: int, size: int) -> int:
-    return max(0, math.ceil(math.log2(max(count, 1) / size)))
+def _split_large_cells(placed: DataFrame, cell_points: int, seed: int) -> DataFrame:
+    """Deal each large cell out in shares. Every share gets the cell's whole sample, and so fits the same planes."""
+    large = placed.where(F.col("size") > cell_points)
+    shares = F.ceil(F.col("size") / cell_points)
+    # One level more than is needed on average, so that sampling noise seldom costs another round.
+    levels = F.least(F.ceil(F.log2(shares)) + 1, F.lit(LEVELS_PER_ROUND)).cast("int")
+    draw = F.xxhash64("id", "cell", F.lit(seed))
+    members = large.withColumns({"share": F.pmod(draw, shares), "is_sample": F.lit(False)})
+    drawn = large.where(F.pmod(F.xxhash64(draw), "size") < SAMPLE_POINTS_PER_CELL * F.pow(F.lit(2), levels))
+    sample = drawn.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).withColumn("is_sample", F.lit(True))
+
+    def route(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id").combine_chunks()
+        vectors, is_sample = _matrix(rows["features"].chunk(0)), rows["is_sample"].to_numpy()
+        depth = min(rows["levels"][0].as_py(), max(int(is_sample.sum()).bit_length() - 1, 0))
+        planes = _fit_splits(vectors[is_sample], depth, _generator(seed, key[0]))
+        routed = rows.filter(pa.array(~is_sample)).select(["cell", "id", "features"])
+        return routed.append_column("node", pa.array(_descend(vectors[~is_sample], planes, depth)))
+
+    dealt = members.unionByName(sample).withColumn("levels", levels).groupBy("cell", "share")
+    routed = dealt.applyInArrow(route, f"{_PLACED}, node bigint")
+    children = routed.select(F.xxhash64("cell", "node").alias("cell"), "id", "features")
+    return children.unionByName(placed.where(F.col("size") <= cell_points).drop("size"))
+
+
+def _generator(seed: int, cell: pa.Scalar) -> np.random.Generator:
+    return np.random.default_rng([seed, cell.as_py() % (1 << 64)])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

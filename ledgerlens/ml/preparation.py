@@ -20,6 +20,7 @@ from ledgerlens.session import in_parallel
 from ledgerlens.sources.tables import publish, read_table
 
 STATISTICS_FILE = "statistics.json"
+STEADY_BITS = 34
 
 
 class Scale(NamedTuple):
@@ -27,10 +28,23 @@ class Scale(NamedTuple):
     deviation: float
 
     def apply(self, value: Column) -> Column:
-        """The value in standard deviations from the mean; 0 where there was no spread to measure."""
-        if 0 < self.deviation < math.inf:
-            return (value - self.mean) / self.deviation
-        return F.when(value.isNotNull(), 0.0)
+        """The value in standard deviations from the mean; 0 where there was no spread to measure.
+
+        An infinite value among those that were measured makes the deviation NaN, and so every result.
+        """
+        if self.deviation == 0:
+            return F.when(value.isNotNull(), 0.0)
+        return (value - self.mean) / self.deviation
+
+    def steadied(self) -> Self:
+        """Rounded far below the deviation, but above the noise that the order of summing leaves in the last bits.
+
+        Numbers so large that their squares overflow cannot be scaled, and count as having no spread.
+        """
+        step = math.ldexp(1, math.frexp(self.deviation)[1] - STEADY_BITS)
+        if not (0 < self.deviation < math.inf and step and math.isfinite(self.mean / step)):
+            return Scale(0.0, 0.0)
+        return Scale(round(self.mean / step) * step, round(self.deviation / step) * step)
 
 
 def present_numbers(columns: Sequence[str]) -> dict[str, Column]:
@@ -97,7 +111,8 @@ class Preparation:
         categories, fills = in_parallel(
             train.sparkSession, [lambda: CategoryIndex.fit(train), lambda: fit_medians(train, numbers, exact=True)]
         )
-        return cls(categories, fills, fit_scales(categories.apply(train), _filled_slots(fills)))
+        scales = fit_scales(categories.apply(train), _filled_slots(fills))
+        return cls(categories, fills, {name: scale.steadied() for name, scale in scales.items()})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the filled and scaled slots as an array. The rows' own columns stay as they are."""

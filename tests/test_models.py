@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -14,6 +15,7 @@ from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, random_
 from ledgerlens.ml.split import is_test_row, labelled, train_and_test
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.plans import end_to_end, modelling
+from ledgerlens.primitives import layout
 from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import deliveries_sql, models, streams
 from ledgerlens.queries.common_sql import IS_TEST_ROW, ROW_DATE, rule_verdicts
@@ -127,9 +129,39 @@ def test_one_class_is_enough_to_train_but_gives_no_auc(spark, outcome):
     assert rows_of(comparison.select("test_fraud", "auc", "detected")) == [(9 * outcome, None, 9 * outcome)] * 2
 
 
-def test_nothing_to_train_on_is_an_error(spark, empty_dir):
-    with pytest.raises(ValueError, match="no labelled transactions"):
-        models.random_forest_scores(spark, empty_dir)
+def test_nothing_to_score_gives_no_rows(spark, empty_dir):
+    assert not rows_of(models.random_forest_scores(spark, empty_dir))
+    assert not rows_of(models.model_refresh_job(spark, empty_dir))
+
+
+def test_the_model_depends_on_neither_cores_nor_files(spark, rough_dir, tmp_path, monkeypatch):
+    transactions, found = load(spark, rough_dir, "bank_transactions"), []
+    for cores, files in ((4, 1), (8, 7)):
+        monkeypatch.setattr(layout, "cores", lambda _, cores=cores: cores)
+        transactions.repartition(files).write.parquet(str(tmp_path / str(files)))
+        train, test = train_and_test(labelled(spark.read.parquet(str(tmp_path / str(files)))))
+        scored = TrainingSet.of(train).fit(random_forest(5, 4)).score(test)
+        found.append(Counter(rows_of(scored.select("transaction_id", "fraud_probability"))))
+    assert found[0] == found[1]
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_the_tasks(spark):
+    one = labelled(small_table(spark, [{"is_fraud": 0, "transaction_id": "same"}], TRANSACTION))
+    training = TrainingSet.of(one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000)))))
+    sizes = [row["count"] for row in training.prepared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 50_000 / 4
+
+
+def test_accuracy_with_hundreds_of_test_frauds(spark, large_sample_dir):
+    train, test = train_and_test(labelled(load(spark, large_sample_dir, "bank_transactions")))
+    training = TrainingSet.of(train)
+    fitted = [rows.fit(random_forest()) for rows in (training, training.weighted(), training.oversampled())]
+    plain, weighted, oversampled = results = experiments.measure(fitted, training.prepare(test))
+    assert plain.fraud >= 500 and min(result.auc for result in results) >= 0.85
+    assert weighted.detected >= 0.55 * plain.fraud and oversampled.detected >= 0.5 * plain.fraud
+    assert max(weighted.false_alarms, oversampled.false_alarms) <= 0.25 * plain.normal
+    first_five = {name for name, _ in fitted[0].importances()[:5]}
+    assert "credit_score" in first_five and not first_five & {"day_of_week", "month"}
 
 
 def test_a_comparison_reports_what_its_models_score(rough_sides):
