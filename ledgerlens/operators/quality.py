@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import is_numeric, names_where, present
 from ledgerlens.primitives.joins import lookup, sized
-from ledgerlens.primitives.small import collect_small, small_table
+from ledgerlens.primitives.small import small_table
+from ledgerlens.primitives.storage import materialize
 
-MAX_CATALOG_RULES = 10_000
+# Rules of a catalog that the driver holds and plans at a time.
+RULES_PER_CHUNK = 1000
 # Aggregates per scan; more would outgrow what Spark compiles well.
 RULES_PER_SCAN = 100
 
@@ -168,10 +170,17 @@ def suite_report(rows: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
     )
 
 
-def check_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_catalog(rows: DataFrame, catalog: DataFrame, rules_per_chunk: int = RULES_PER_CHUNK) -> DataFrame:
     """Run the rules kept in a table. One that makes no sense for ``rows`` is reported as not ``runnable``."""
+    chunks = batched(catalog.toLocalIterator(), rules_per_chunk)
+    report = _check_entries(rows, next(chunks, ()))
+    for entries in chunks:
+        report = materialize(report).unionByName(_check_entries(rows, entries))
+    return report
+
+
+def _check_entries(rows: DataFrame, entries: Sequence[Row]) -> DataFrame:
     types = dict(rows.dtypes)
-    entries = collect_small(catalog, MAX_CATALOG_RULES, "quality rules")
     rules = [
         rule
         for rule in map(_rule_from, entries)

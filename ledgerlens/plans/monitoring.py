@@ -12,7 +12,7 @@ from ledgerlens.functions.values import parse_as, sum_or_zero
 from ledgerlens.operators import quality, rates
 from ledgerlens.operators.access import grants_table
 from ledgerlens.primitives import storage
-from ledgerlens.primitives.small import collect_small, small_table
+from ledgerlens.primitives.small import small_table
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
 from ledgerlens.sources.tables import publish
@@ -26,8 +26,6 @@ MONITORED_RULES = (
     quality.InRange("R003_amount_range", "transaction_amount", -quality.AMOUNT_LIMIT, quality.AMOUNT_LIMIT),
 )
 
-MAX_REPORTED_ROLES = 10_000
-
 MONITORING_REPORT = {
     "timestamp": "string",
     "quality_checks": "array<struct<rule_id:string,passed:boolean,failed:bigint>>",
@@ -65,7 +63,7 @@ def monitor(
         (F.avg("is_fraud") * 100).alias("fraud_rate_pct"),
     )
     grants = grants_table(spark) if grants is None else grants
-    found, roles = in_parallel(spark, [totals.first, lambda: collect_small(grants, MAX_REPORTED_ROLES, "roles")])
+    found, roles = in_parallel(spark, [totals.first, grants.collect])
 
     checks = [{"rule_id": v.rule_id, "passed": v.passed, "failed": v.failed} for v in found.verdicts]
     for check in checks:
@@ -96,13 +94,11 @@ def publish_analysis(transactions: DataFrame, report_path: str) -> DataFrame:
 
 def quarantine(transactions: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Replace the clean and the quarantine table, which together hold every row. Returns the quarantine."""
-    flagged = quality.flag_rows(transactions)
-    is_clean = F.size("failed_rules") == 0
-    _, quarantined = in_parallel(
-        transactions.sparkSession,
-        [
-            lambda: publish(flagged.where(is_clean).drop("failed_rules"), clean_path),
-            lambda: publish(flagged.where(~is_clean), quarantine_path),
-        ],
-    )
-    return quarantined
+    spark = transactions.sparkSession
+    with storage.short_lived_intermediates(spark):
+        flagged = quality.flag_rows(transactions)
+        # Flagged once and stored. The marker lets each table's write skip the other's rows.
+        flagged = storage.materialize(flagged.withColumn("_is_clean", F.size("failed_rules") == 0), by="_is_clean")
+        clean, broken = (flagged.where(F.col("_is_clean") == wanted).drop("_is_clean") for wanted in (True, False))
+        writes = [lambda: publish(clean.drop("failed_rules"), clean_path), lambda: publish(broken, quarantine_path)]
+        return in_parallel(spark, writes)[1]

@@ -1,9 +1,9 @@
-"""Moving a bounded number of rows between Python and Spark."""
+"""Moving a few rows from Python into Spark."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,11 +15,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], columns
     layout = StructType.fromDDL(ddl(columns))
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
-
-
-def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that is meant to be configuration; an error if it has outgrown that."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return found

@@ -8,7 +8,7 @@ by many tasks in either form.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,7 +16,6 @@ from ledgerlens.functions.cells import cell_at, is_blank, non_empty, split_cells
 from ledgerlens.functions.values import DECIMAL_TEXT, INTEGER_TEXT, matches, parse_as
 from ledgerlens.primitives.joins import lookup, sized
 from ledgerlens.primitives.layout import spread
-from ledgerlens.primitives.small import collect_small
 from ledgerlens.primitives.storage import materialize
 from ledgerlens.schema import CSV_LINE, TRANSACTION
 from ledgerlens.sources.streams import arrival_options
@@ -26,7 +25,6 @@ from ledgerlens.sources.tables import read_table
 MISSING_TEXTS = ("NA", "N/A", "null", "NaN")
 # The types that inference chooses from, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
-MAX_COLUMNS = 10_000
 
 
 def is_line_archive(source: str) -> bool:
@@ -67,14 +65,8 @@ def infer_schemas(spark: SparkSession, source: str) -> DataFrame:
     """
     headers, records = _headers_and_records(spark, source)
     cells = records.select("file_name", F.posexplode("cells").alias("index", "cell"))
-    value = _unless_missing(F.col("cell"))
-    width = (
-        F.when(~matches(value, DECIMAL_TEXT), 2)
-        .when(matches(value, INTEGER_TEXT) & value.try_cast("bigint").isNotNull(), 0)
-        .when(value.isNotNull(), 1)
-    )
     seen = (
-        cells.select("file_name", "index", width.alias("width"))
+        cells.select("file_name", "index", _width(F.col("cell")).alias("width"))
         .groupBy("file_name", "index")
         .agg(F.max("width").alias("width"), F.count("width").alias("present"), F.count("*").alias("reached"))
     )
@@ -91,22 +83,39 @@ def infer_schemas(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, source: str) -> DataFrame:
+def read_inferred(spark: SparkSession, source: str, tolerance: float = 0.02) -> DataFrame:
     """All records as one table, with names from the headers and types from the values.
 
-    Files may order their columns differently or lack some. Dates and times stay text.
+    Files may order their columns differently or lack some, and a header that is repeated inside a file is
+    no record. A column takes the narrowest type that holds all but ``tolerance`` of its values. The others
+    are null there, and keep their text in ``unparsed``, by column name. Dates and times stay text.
     """
-    width = F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type"))
-    named = infer_schemas(spark, source).where(F.col("column_name").isNotNull())
-    merged = named.groupBy("column_name").agg(
-        F.min("position").alias("position"), F.max_by("inferred_type", width).alias("widest")
-    )
-    columns = sorted(collect_small(merged, MAX_COLUMNS, "CSV columns"), key=lambda c: (c.position, c.column_name))
-    text = read_by_name(spark, source, [column.column_name for column in columns])
-    numbered = text.toDF(*[f"_c{index}" for index in range(len(columns))])
-    return numbered.select(
-        *[parse_as(name, c.widest or "string").alias(c.column_name) for name, c in zip(numbered.columns, columns)]
+    headers, records = _headers_and_records(spark, source)
+    records = lookup(records, headers.select("file_name", "header"), ["file_name"], "inner")
+    cells = F.transform("header", lambda _, place: F.get("cells", place))
+    records = records.where(cells != F.col("header")).select("header", cells.alias("cells"))
+    named = records.select(F.inline(F.arrays_zip("header", "cells")).alias("name", "cell"))
+    widths = named.withColumn("width", _width(F.col("cell"))).groupBy("name").agg(
+        F.count("width").alias("present"),
+        F.count_if(F.col("width") == 1).alias("fractions"),
+        F.count_if(F.col("width") == 2).alias("texts"),
     )
+    places = headers.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
+    described = places.groupBy("name").agg(F.min("position").alias("position")).join(widths, "name", "left").fillna(0)
+
+    def type_of(column: Row) -> str:
+        allowed = tolerance * column.present
+        if not column.present or column.texts > allowed:
+            return "string"
+        return "double" if column.texts + column.fractions > allowed else "bigint"
+
+    columns = sorted(described.collect(), key=lambda column: (column.position, column.name))
+    texts = [_unless_missing(F.get("cells", F.array_position("header", c.name).cast("int") - 1)) for c in columns]
+    text = records.select(*[cell.alias(f"_c{index}") for index, cell in enumerate(texts)])
+    values = {c.name: (F.col(held), parse_as(held, type_of(c))) for held, c in zip(text.columns, columns, strict=True)}
+    misfits = [part for name, (cell, value) in values.items() for part in (F.lit(name), F.when(value.isNull(), cell))]
+    unparsed = F.map_filter(F.create_map(*misfits).cast("map<string,string>"), lambda _, cell: cell.isNotNull())
+    return text.select(*[value.alias(name) for name, (_, value) in values.items()], unparsed.alias("unparsed"))
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -200,5 +209,15 @@ def _source_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
+def _width(cell: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a cell; null if it is missing."""
+    value = _unless_missing(cell)
+    return (
+        F.when(~matches(value, DECIMAL_TEXT), 2)
+        .when(matches(value, INTEGER_TEXT) & value.try_cast("bigint").isNotNull(), 0)
+        .when(value.isNotNull(), 1)
+    )
+
+
 def _unless_missing(cell: Column) -> Column:
     return F.when(~cell.isin("", *MISSING_TEXTS), cell)

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlens.plans import landing, monitoring
 from ledgerlens.queries import deliveries, deliveries_sql
+from ledgerlens.schema import TRANSACTION
 from ledgerlens.sources import csv
 from ledgerlens.sources.tables import table_path
 from tests.support import assert_matches_sql, assert_same_rows, records_of, rows_of, run_sql, sql_rows, write_csv_files
@@ -60,7 +61,7 @@ def test_inferred_table_merges_files_by_column_name(spark, tmp_path):
     (tmp_path / "b.csv").write_text('amount,id,note\n2.5,3,"x,y"\n')
     table = csv.read_inferred(spark, str(tmp_path))
     types = {"id": "bigint", "amount": "double", "day": "string", "note": "string", "un.used": "string"}
-    assert dict(table.dtypes) == types
+    assert dict(table.dtypes) == types | {"unparsed": "map<string,string>"}
     assert_same_rows(
         [tuple(row[name] for name in types) for row in records_of(table)],
         [(1, 2.0, "2024-01-01", None, None), (2, None, "2024-01-02", None, None), (3, 2.5, None, "x,y", None)],
@@ -72,13 +73,37 @@ def test_repeated_and_empty_header_names_do_no_harm(spark, tmp_path):
     assert rows_of(csv.read_by_name(spark, str(tmp_path), ["id", "_metadata", "absent"])) == [("1", "4", None)]
 
 
-def test_inferred_load_keeps_every_record_and_value(spark, sample_dir):
+def test_stray_cells_are_kept_aside_and_repeated_headers_dropped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "\n".join(["id,amount", *(f"{n},{n}" for n in range(8)), "id,amount", '8,"1,5"', "9.0,9"])
+    )
+    table = csv.read_inferred(spark, str(tmp_path), tolerance=0.1)
+    assert dict(table.dtypes) == {"id": "bigint", "amount": "bigint", "unparsed": "map<string,string>"}
+    odd = [(8, None, [("amount", "1,5")]), (None, 9, [("id", "9.0")])]
+    assert_same_rows(rows_of(table), [*((n, n, []) for n in range(8)), *odd])
+    assert dict(csv.read_inferred(spark, str(tmp_path), tolerance=0).drop("unparsed").dtypes) == {
+        "id": "double", "amount": "string"
+    }
+
+
+def test_inferred_load_finds_the_types_and_keeps_every_value(spark, sample_dir):
     columns = sql_rows(deliveries_sql.INFERRED_SCHEMAS, sample_dir)
-    rows = records_of(deliveries.csv_inferred_load(spark, sample_dir))
-    assert len(rows) == sum(column["records"] for column in columns if column["position"] == 1)
+    table = deliveries.csv_inferred_load(spark, sample_dir)
+    assert {name: kind.replace("int", "bigint") for name, kind in TRANSACTION.items()}.items() <= dict(
+        table.dtypes
+    ).items()
+
+    rows, lines = records_of(table), "SELECT * FROM export_lines WHERE trim(line) <> ''"
+    repeats = sql_rows(
+        f"SELECT file_name, count(*) - 1 AS n FROM ({lines}) WHERE line LIKE '%transaction_id%' GROUP BY 1", sample_dir
+    )
+    repeats = {row["file_name"]: row["n"] for row in repeats}
+    assert len(rows) == sum(c["records"] - repeats[c["file_name"]] for c in columns if c["position"] == 1)
     for name in {column["column_name"] for column in columns}:
-        present = sum(column["records"] - column["missing"] for column in columns if column["column_name"] == name)
-        assert sum(row[name] is not None for row in rows) == present
+        present = sum(
+            c["records"] - c["missing"] - repeats[c["file_name"]] for c in columns if c["column_name"] == name
+        )
+        assert sum(row[name] is not None or name in dict(row["unparsed"]) for row in rows) == present
 
 
 def assert_report_has_figures(report, data_dir):
