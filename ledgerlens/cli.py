@@ -2,6 +2,8 @@
 
 Each job below is a subcommand. Its parameters are the arguments, those with a default being options.
 Keys are read from a JSON file that maps key versions to hex, so that none appears in a process list.
+Jobs on keys and models write to the audit trail at ``--trail``, by default ``audit_trail`` beside their
+encrypted table or model.
 """
 
 import argparse
@@ -11,12 +13,15 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schema
+from ledgerlens.operators.access import grants_table, merged_grants
 from ledgerlens.plans import auditing, encryption, landing, modelling, monitoring, upkeep
 from ledgerlens.plans.end_to_end import run_end_to_end
-from ledgerlens.primitives.storage import read_text
+from ledgerlens.plans.trail import AuditTrail
+from ledgerlens.primitives.storage import beside, join, read_text, short_lived_intermediates
 from ledgerlens.queries import access, analytics, deliveries, features, models, protection, quality, scores, streams
 from ledgerlens.session import build_session
 from ledgerlens.sources.streams import stream_table
@@ -81,16 +86,38 @@ def quarantine(spark: SparkSession, transactions: str, clean: str, invalid: str)
 
 
 @job
-def train(spark: SparkSession, transactions: str, model: str) -> None:
-    """Train the boosted model on labelled transactions and save it."""
-    modelling.train_model(_transactions(spark, transactions), model)
+def train(
+    spark: SparkSession, transactions: str, model: str, trail: str | None = None, role: str | None = None
+) -> None:
+    """Train the boosted model on labelled transactions and put it in service."""
+    modelling.train_job(spark, transactions, model, _trail(spark, trail, model, role))
 
 
 @job
-def score(spark: SparkSession, transactions: str, model: str, predictions: str) -> None:
-    """Score transactions with a saved model."""
-    inputs = {name: data_type for name, data_type in schema.TRANSACTION.items() if name != "is_fraud"}
-    modelling.score_transactions(read_checked(spark, transactions, inputs), model, predictions)
+def score(
+    spark: SparkSession,
+    transactions: str,
+    model: str,
+    predictions: str,
+    trail: str | None = None,
+    role: str | None = None,
+) -> None:
+    """Score transactions with the model in service."""
+    modelling.score_job(spark, transactions, model, predictions, _trail(spark, trail, model, role))
+
+
+@job
+def refresh(
+    spark: SparkSession,
+    history: str,
+    feed: str,
+    model: str,
+    output_dir: str,
+    trail: str | None = None,
+    role: str | None = None,
+) -> None:
+    """Retrain with the feed's labels, and replace the model in service only if the new one does better."""
+    modelling.refresh_model(spark, history, feed, model, output_dir, _trail(spark, trail, model, role))
 
 
 @job
@@ -112,23 +139,68 @@ def update_rates(spark: SparkSession, history: str, feed: str, store: str, rates
 
 
 @job
-def encrypt(spark: SparkSession, transactions: str, table: str, key_file: str, key_version: int) -> None:
+def encrypt(
+    spark: SparkSession,
+    transactions: str,
+    table: str,
+    key_file: str,
+    key_version: int,
+    trail: str | None = None,
+    role: str | None = None,
+) -> None:
     """Publish transactions with their sensitive columns encrypted."""
-    encryption.publish_encrypted(_transactions(spark, transactions), _keys(spark, key_file)[key_version], table)
+    key = _keys(spark, key_file)[key_version]
+    encryption.encrypt_table(spark, transactions, table, key_version, key, _trail(spark, trail, table, role))
 
 
 @job
-def rotate_keys(spark: SparkSession, archive: str, rotated: str, key_file: str, new_version: int) -> None:
+def rotate_keys(
+    spark: SparkSession,
+    archive: str,
+    rotated: str,
+    key_file: str,
+    new_version: int,
+    trail: str | None = None,
+    role: str | None = None,
+) -> None:
     """Re-encrypt the archive from the key file's other keys to the new one."""
     old_keys = _keys(spark, key_file)
     new_key = old_keys.pop(new_version)
-    encryption.rotate_archive(spark, archive, rotated, old_keys, new_version, new_key)
+    encryption.rotate_archive(
+        spark, archive, rotated, old_keys, new_version, new_key, _trail(spark, trail, rotated, role)
+    )
 
 
 @job
-def audit_requests(spark: SparkSession, requests: str, grants: str, log: str) -> DataFrame:
-    """Decide access requests, append them to the audit log and summarise it."""
-    return auditing.audit_requests(read_checked(spark, requests, schema.ACCESS_REQUEST), _grants(spark, grants), log)
+def decrypt(
+    spark: SparkSession,
+    table: str,
+    restored: str,
+    key_file: str,
+    role: str,
+    grants: str | None = None,
+    trail: str | None = None,
+) -> None:
+    """Restore an encrypted table's values, if the role may decrypt."""
+    allowed = _grants(spark, grants) if grants else grants_table(spark)
+    encryption.decrypt_table(spark, table, restored, _keys(spark, key_file), allowed, _trail(spark, trail, table, role))
+
+
+@job
+def export(
+    spark: SparkSession, requests: str, archive: str, grants: str, key_file: str, export_dir: str, log: str
+) -> None:
+    """Serve export requests from the archive, in the clear only for roles that may also decrypt."""
+    allowed = merged_grants(*[_grants(spark, path) for path in grants.split(",")])
+    auditing.serve_exports(spark, requests, archive, allowed, _keys(spark, key_file), export_dir, log)
+
+
+@job
+def audit_requests(spark: SparkSession, requests: str, grants: str, log: str) -> None:
+    """Decide access requests, append them to the audit log and store its summary there as _summary."""
+    summary = auditing.audit_requests(read_checked(spark, requests, schema.ACCESS_REQUEST), _grants(spark, grants), log)
+    publish(summary, join(log, "_summary"))
+    logging.getLogger(__name__).info("the summary is in %s", join(log, "_summary"))
 
 
 @job
@@ -196,10 +268,13 @@ def watch_requests(
 
 
 @job
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made query on a folder of tables, and show its first rows or write them all."""
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
+    """Run a ready-made query on a folder of tables, and print all its rows or write them as Parquet."""
     result = QUERIES[name](spark, data_dir)
-    return publish(result, output) if output else result
+    if not output:
+        return result
+    publish(result, output)
+    return None
 
 
 def parser() -> argparse.ArgumentParser:
@@ -223,11 +298,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     name = arguments.pop("job")
-    result = JOBS[name](build_session(f"ledgerlens {name}"), **arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        result.show(truncate=60)
+    spark = build_session(f"ledgerlens {name}")
+    with short_lived_intermediates(spark):
+        result = JOBS[name](spark, **arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif result is not None:
+            _print(result)
+
+
+def _print(rows: DataFrame) -> None:
+    """Every row as a line of JSON, fetched one partition at a time."""
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
+
+
+def _trail(spark: SparkSession, path: str | None, table: str, role: str | None) -> AuditTrail:
+    return AuditTrail(spark, path or beside(table, "audit_trail"), role)
 
 
 def _transactions(spark: SparkSession, path: str) -> DataFrame:

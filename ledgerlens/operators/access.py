@@ -6,6 +6,7 @@ These are decisions about data, not a security boundary around the Spark session
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ def grants_table(spark: SparkSession, grants: Mapping[str, Sequence[str]] = STAN
     return small_table(spark, [(role, list(permissions)) for role, permissions in grants.items()], ROLE_GRANT)
 
 
+def merged_grants(*tables: DataFrame) -> DataFrame:
+    """Each role once, with every permission that any of the tables lists for it."""
+    listed = reduce(DataFrame.unionByName, tables).groupBy("role_name")
+    return listed.agg(F.array_distinct(F.flatten(F.collect_list("permissions"))).alias("permissions"))
+
+
+def is_permitted(grants: DataFrame, role_name: str | None, operation: str) -> bool:
+    return not grants.where((F.col("role_name") == role_name) & F.array_contains("permissions", operation)).isEmpty()
+
+
 def authorize(requests: DataFrame, grants: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
     """One row per request: its id, the ``keep`` columns, role and operation, ``allowed`` and the ``verdict``.
 

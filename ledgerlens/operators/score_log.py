@@ -1,10 +1,13 @@
 """Working with the log of scores that screening models gave to transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import day_of, parse_date
 from ledgerlens.functions.features import label
+from ledgerlens.functions.values import finite, sum_or_zero
 from ledgerlens.operators.metrics import evaluable, evaluate, is_alert, is_usable_score
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.ordered import latest
@@ -55,17 +58,21 @@ def review_queue(scores: DataFrame, size: int = 20) -> DataFrame:
     ).where(F.col("queue_rank") <= size)
 
 
-def disagreement(scores: DataFrame) -> DataFrame:
-    """For every two models, how their alerts compare on the transactions that both scored.
+def model_pairs(opinions: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """The ``shared`` columns with ``a`` and ``b`` (model and score), for every two models that agree on them.
 
-    Rescorings are resolved first, so a transaction's list holds one entry per model and no more.
+    ``opinions`` are latest scores, so a transaction's list holds one entry per model and no more.
     """
-    opinions = latest_scores(scores.select("model_name", "transaction_id", "scored_at", "score_id", "score"))
-    panels = opinions.groupBy("transaction_id").agg(
-        F.array_sort(F.collect_list(F.struct("model_name", "score"))).alias("panel")
-    )
+    panels = opinions.groupBy(*shared).agg(F.array_sort(F.collect_list(F.struct("model_name", "score"))).alias("panel"))
     later = F.slice("panel", F.col("index") + 2, F.size("panel"))
-    pairs = panels.select("panel", F.posexplode("panel").alias("index", "a")).select("a", F.explode(later).alias("b"))
+    firsts = panels.select("*", F.posexplode("panel").alias("index", "a"))
+    return firsts.select(*shared, "a", F.explode(later).alias("b"))
+
+
+def disagreement(scores: DataFrame) -> DataFrame:
+    """For every two models, how their alerts compare on the transactions that both scored."""
+    opinions = latest_scores(scores.select("model_name", "transaction_id", "scored_at", "score_id", "score"))
+    pairs = model_pairs(opinions, ["transaction_id"])
     a_flags, b_flags = is_alert("a.score"), is_alert("b.score")
     return pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
         F.count("*").alias("shared"),
@@ -89,6 +96,27 @@ def quality_by(scores: DataFrame, transactions: DataFrame, attribute: str = "cha
     return groups.select("model_name", attribute, "fraud", "normal", "auc", detection_rate)
 
 
+def value_detected(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The share of fraudulent money that each model's latest scores catch.
+
+    A fraud is worth the largest finite absolute amount under its id, so repeated ids never multiply it.
+    """
+    amounts = transactions.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+    values = amounts.agg(F.max(F.abs(finite("transaction_amount"))).alias("value"))
+    fraud = F.col("is_fraud") == 1
+    # Rescorings are resolved first, so an id has one row per model and cannot be hot in the join.
+    valued = latest_scores(evaluable(scores)).join(values, "transaction_id", "left")
+    lost, caught = F.when(fraud, F.col("value")), F.when(fraud & is_alert(), F.col("value"))
+    return valued.groupBy("model_name").agg(
+        F.count_if(fraud).alias("fraud"),
+        F.count_if(fraud & is_alert()).alias("detected"),
+        F.count(lost).alias("valued"),
+        sum_or_zero(lost).alias("fraud_amount"),
+        sum_or_zero(caught).alias("detected_amount"),
+        F.try_divide(sum_or_zero(caught), F.sum(lost)).alias("value_detection_rate"),
+    )
+
+
 def coverage(scores: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per model and transaction date, how many distinct transactions it scored and how many it missed."""
     days = _per_transaction(transactions, parse_date(), "transaction_date")

@@ -1,5 +1,7 @@
 """Deciding access requests, serving them from the archive, and logging every outcome once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from ledgerlens.operators import access
 from ledgerlens.operators.protection import Keys, decrypt_columns
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.layout import spread
-from ledgerlens.primitives.storage import materialize
-from ledgerlens.schema import SENSITIVE
+from ledgerlens.primitives.storage import join, materialize, short_lived_intermediates
+from ledgerlens.schema import ACCESS_REQUEST, ARCHIVED_RECORD, CELL_NAMES, ENCRYPTED_CELL, SENSITIVE
 from ledgerlens.sources.stored import StoredTable
+from ledgerlens.sources.tables import read_checked
 
 DECISION = {
     "request_id": "bigint",
@@ -23,13 +26,18 @@ DECISION = {
     "request_date": "date",
 }
 
+_DESCRIPTION = ("transaction_id", "customer_id", "transaction_date", "channel", "is_fraud")
+_EXPORTED = {"request_id": "bigint", **{name: ARCHIVED_RECORD[name] for name in _DESCRIPTION}}
+CLEAR_EXPORT = {**_EXPORTED, **SENSITIVE}
+ENCRYPTED_EXPORT = {**_EXPORTED, "key_version": "int", **dict.fromkeys(CELL_NAMES.values(), ENCRYPTED_CELL)}
+
 
 def decision_log(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, DECISION, day="request_date")
 
 
 def read_log(spark: SparkSession, path: str) -> StoredTable:
-    """The log of reads from the archive: decisions with their ``outcome``, and never a clear value."""
+    """The log of reads or exports from the archive: decisions with their ``outcome``, and never a clear value."""
     return StoredTable(spark, path, {"outcome": "string", **DECISION}, day="request_date")
 
 
@@ -65,3 +73,45 @@ def serve_reads(requests: DataFrame, grants: DataFrame, archive: DataFrame, keys
     log.append_new(answers.select(*log.columns), "request_id")
     sealed = answers.select("request_id", "outcome", "transaction_id", "customer_id", "key_version", *SENSITIVE)
     return decrypt_columns(spread(sealed), keys).drop("key_version", "unreadable")
+
+
+def serve_exports(
+    spark: SparkSession,
+    requests_path: str,
+    archive_path: str,
+    grants: DataFrame,
+    keys: Keys,
+    export_dir: str,
+    log_path: str,
+) -> DataFrame:
+    """Answer export requests, and return every logged one with its ``outcome`` and what was exported for it.
+
+    Records go to ``<export_dir>/clear`` for roles that may also decrypt, and to ``<export_dir>/encrypted``
+    as they are stored for the others. The log decides: a request is logged before it is served, and a rerun
+    serves exactly those that are logged but not yet exported. Cells are opened only as the clear export is written.
+    """
+    requests = read_checked(spark, requests_path, ACCESS_REQUEST).where(F.col("operation") == "export")
+    records = read_checked(spark, archive_path, ARCHIVED_RECORD).select(*ARCHIVED_RECORD)
+    log = read_log(spark, log_path)
+    clear = StoredTable(spark, join(export_dir, "clear"), CLEAR_EXPORT)
+    encrypted = StoredTable(spark, join(export_dir, "encrypted"), ENCRYPTED_EXPORT)
+
+    def export(table: StoredTable, outcome: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        logged = log.read().where(F.col("outcome") == outcome).select("request_id", "record_id")
+        due = materialize(logged.join(table.read().select("request_id"), "request_id", "anti"))
+        if not due.isEmpty():
+            table.commit(table.last_commit() + 1, prepare(lookup(due, records, ["record_id"], "inner")))
+        return table.read().withColumn("outcome", F.lit(outcome))
+
+    with short_lived_intermediates(spark):
+        grants = materialize(grants)
+        decided = lookup(materialize(access.decisions(requests, grants)), grants, ["role_name"])
+        found = lookup(decided, records.select("record_id", F.lit(True).alias("found")), ["record_id"])
+        outcome = F.when(~F.col("allowed"), "denied").when(F.col("found").isNull(), "not_found")
+        outcome = outcome.when(F.array_contains("permissions", "decrypt"), "clear").otherwise("encrypted")
+        log.append_new(found.withColumn("outcome", outcome).select(*log.columns), "request_id")
+        opened = export(clear, "clear", lambda rows: decrypt_columns(rows, keys))
+        sealed = export(encrypted, "encrypted", lambda rows: rows.withColumnsRenamed(CELL_NAMES))
+
+    unserved = log.read().where(F.col("outcome").isin("denied", "not_found")).select("request_id", "outcome")
+    return unserved.unionByName(opened, allowMissingColumns=True).unionByName(sealed, allowMissingColumns=True)

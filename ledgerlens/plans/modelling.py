@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES
 from ledgerlens.ml.balance import balanced_set, synthetic_frauds
@@ -15,24 +16,39 @@ from ledgerlens.ml.models import (
     TrainingSet,
     as_predictions,
     boosted_trees,
+    put_in_service,
     standard_classifiers,
 )
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import labelled, train_and_test, with_split
+from ledgerlens.operators.metrics import evaluate
 from ledgerlens.operators.profile import table_size
 from ledgerlens.operators.rates import ranked_fraud_rates
 from ledgerlens.operators.score_log import current_predictions
+from ledgerlens.plans.trail import AuditTrail
+from ledgerlens.plans.upkeep import merge_feed
 from ledgerlens.primitives import storage
 from ledgerlens.primitives.layout import spread
+from ledgerlens.schema import DELIVERY, TRANSACTION
 from ledgerlens.session import in_parallel
 from ledgerlens.sources import csv
-from ledgerlens.sources.tables import publish
+from ledgerlens.sources.tables import publish, read_checked
 
 log = logging.getLogger(__name__)
 
-LOGGED_CHANNELS = 20
+MODEL_INPUTS = {name: data_type for name, data_type in TRANSACTION.items() if name != "is_fraud"}
 UNUSED_BY_MODELS = ("file_name", "transaction_time", "transaction_direction", "loan_type", "transaction_status")
 
+REFRESH_SCORES = {
+    "transaction_id": "string",
+    "customer_id": "string",
+    "delivery_id": "bigint",
+    "label": "double",
+    "current_probability": "double",
+    "candidate_probability": "double",
+    "promoted": "boolean",
+}
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -69,10 +85,11 @@ def run_fraud_model(spark: SparkSession, source: str, output_dir: str) -> ModelR
     )
 
     log.info("read %d records in %d partitions", size.rows, size.partitions)
-    for channel in channel_rates.orderBy("risk_rank").take(LOGGED_CHANNELS):
+    for channel in channel_rates.orderBy("risk_rank").toLocalIterator():
         rate = "unknown" if channel.fraud_rate_pct is None else f"{channel.fraud_rate_pct:.3f}%"
         log.info("channel %r: %d rows, fraud rate %s", channel.channel, channel.total, rate)
     log_comparison(comparison)
+    log.info("channel rates, comparison and predictions are in %s", output_dir)
     return ModelRun(size.rows, channel_rates, comparison, predictions)
 
 
@@ -102,6 +119,67 @@ def score_transactions(
     return publish(scored.select(*ids, "prediction", "fraud_probability"), predictions_path)
 
 
+def train_job(spark: SparkSession, source: str, model_path: str, trail: AuditTrail) -> None:
+    """:func:`train_model` on a stored table, with an entry in the audit trail."""
+    with trail.run("train") as progress:
+        history = read_checked(spark, source, TRANSACTION)
+        train_model(history, model_path)
+        trained_on = F.count_if(F.col("is_fraud").isin(0, 1))
+        progress.rows_read, progress.rows_done = history.agg(F.count("*"), trained_on).first()
+
+
+def score_job(
+    spark: SparkSession,
+    source: str,
+    model_path: str,
+    predictions_path: str,
+    trail: AuditTrail,
+    ids: Sequence[str] = ("transaction_id", "customer_id"),
+) -> DataFrame:
+    """:func:`score_transactions` on a stored table, with an entry in the audit trail."""
+    with trail.run("score") as progress:
+        predictions = score_transactions(read_checked(spark, source, MODEL_INPUTS), model_path, predictions_path, ids)
+        progress.rows_read = progress.rows_done = predictions.count()
+    return predictions
+
+
+def refresh_model(
+    spark: SparkSession, history_path: str, feed_path: str, model_path: str, output_dir: str, trail: AuditTrail
+) -> DataFrame:
+    """Retrain on the history with the feed merged in, and put the candidate in service if its test AUC is higher.
+
+    The candidate is saved as a further version either way, and the model that served so far is kept.
+    ``output_dir`` holds the merged ``transactions`` and the ``scores``, which are returned: both models'
+    probabilities for the merged table's test rows, and whether the candidate was ``promoted``.
+    """
+    with trail.run("refresh") as progress:
+        current = FraudModel.load(spark, model_path)
+        history, feed = read_checked(spark, history_path, TRANSACTION), read_checked(spark, feed_path, DELIVERY)
+        merged = merge_feed(history, feed, storage.join(output_dir, "transactions"))
+        train, test = train_and_test(labelled(merged))
+        training = TrainingSet.of(train)
+        candidate = training.fit(boosted_trees())
+        version = candidate.save(spark, model_path, in_service=False)
+
+        models, scored = {"current_probability": current, "candidate_probability": candidate}, test
+        for name, model in models.items():
+            scored = model.score_prepared(model.preparation.apply(scored))
+            scored = scored.withColumnRenamed("fraud_probability", name).drop("features", "prediction")
+        scored = storage.materialize(scored.select("transaction_id", "customer_id", "delivery_id", "label", *models))
+        by_model = scored.unpivot(F.col("label").alias("is_fraud"), list(models), "model_name", "score")
+        aucs = dict(evaluate(by_model).select("model_name", "auc").collect())
+        before, after = (aucs.get(name) for name in models)
+        promoted = before is not None and after > before
+
+        scores = publish(scored.withColumn("promoted", F.lit(promoted)), storage.join(output_dir, "scores"))
+        if promoted:
+            put_in_service(spark, version)
+        progress.rows_read, progress.rows_done = merged.count(), training.rows
+        decision = "promoted" if promoted else "not promoted"
+        progress.detail = f"test AUC {before} in service, {after} as candidate: {decision}"
+    return scores
+
+
 def publish_predictions(scores: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
     """Replace the prediction table with each model's latest logged score per transaction."""
     return publish(current_predictions(scores), path, max_files)

@@ -6,7 +6,7 @@ from ledgerlens.operators import access
 from ledgerlens.plans import auditing
 from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.queries.protection import sample_archive_keys
-from ledgerlens.sources.tables import load
+from ledgerlens.sources.tables import load, table_path
 
 
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,14 @@ def role_scoped_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return auditing.serve_reads(requests, grants, archive, sample_archive_keys(), scratch_path(spark, "read-log"))
 
 
+def role_scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to export requests by staff and outsiders, in the clear only for roles that may also decrypt."""
+    grants = access.merged_grants(load(spark, data_dir, "role_grants"), load(spark, data_dir, "external_grants"))
+    sources = table_path(data_dir, "access_requests"), table_path(data_dir, "encrypted_archive")
+    outputs = scratch_path(spark, "export"), scratch_path(spark, "export-log")
+    return auditing.serve_exports(spark, *sources, grants, sample_archive_keys(), *outputs)
+
+
 def role_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request against the role that its user held at the time, exposing stale and false claims."""
     requests, grants = load(spark, data_dir, "access_requests"), load(spark, data_dir, "role_grants")

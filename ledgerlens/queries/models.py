@@ -1,17 +1,38 @@
 """Training, comparing and applying the fraud models."""
 
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.ml import experiments
-from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, random_forest, standard_classifiers
+from ledgerlens.ml.models import (
+    FraudModel,
+    NothingToTrainOn,
+    TrainingSet,
+    boosted_trees,
+    random_forest,
+    standard_classifiers,
+)
 from ledgerlens.ml.split import labelled, train_and_test
-from ledgerlens.plans import modelling
+from ledgerlens.plans import encryption, modelling
 from ledgerlens.plans.end_to_end import run_end_to_end
+from ledgerlens.plans.trail import Refused
 from ledgerlens.primitives.layout import spread
-from ledgerlens.primitives.storage import scratch_path
-from ledgerlens.queries.protection import sample_key
+from ledgerlens.primitives.small import small_table
+from ledgerlens.primitives.storage import join, scratch_path
+from ledgerlens.queries.protection import new_trail, sample_archive_keys, sample_key
 from ledgerlens.sources.tables import load, table_path
 
+SCORED = {
+    "transaction_id": "string",
+    "customer_id": "string",
+    "label": "double",
+    "prediction": "double",
+    "fraud_probability": "double",
+}
+
 
 def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch job on the delivered CSV files; shows the boosted model's saved test predictions."""
@@ -32,28 +53,61 @@ def saved_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_transactions(feed, model_path, scratch_path(spark, "predictions"), ids)
 
 
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a model of the history in service, then let one that has seen the feed's labels challenge it."""
+    train, test = _sides(spark, data_dir)
+    if train.isEmpty() and test.isEmpty() and labelled(load(spark, data_dir, "transaction_feed")).isEmpty():
+        return small_table(spark, [], modelling.REFRESH_SCORES)
+    model_path, output_dir = scratch_path(spark, "model"), scratch_path(spark, "refresh")
+    TrainingSet.of(train).fit(boosted_trees()).save(spark, model_path)
+    sources = table_path(data_dir, "bank_transactions"), table_path(data_dir, "transaction_feed")
+    return modelling.refresh_model(spark, *sources, model_path, output_dir, new_trail(spark))
+
+
+def job_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trail of seven runs: encrypt, rotate, a refused and a granted decrypt, score too early, train, score."""
+    trail, grants = new_trail(spark), load(spark, data_dir, "role_grants")
+    history, archive = table_path(data_dir, "bank_transactions"), table_path(data_dir, "encrypted_archive")
+    feed, ids = table_path(data_dir, "transaction_feed"), ("delivery_id", "transaction_id", "customer_id")
+    folder, keys = scratch_path(spark, "jobs"), sample_archive_keys()
+    model, predictions = join(folder, "model"), join(folder, "predictions")
+
+    encryption.encrypt_table(spark, history, join(folder, "protected"), 1, sample_key(1), trail)
+    encryption.rotate_archive(spark, archive, join(folder, "rotated"), keys, 3, sample_key(3), trail)
+    for role_name in ("viewer", "analyst"):
+        as_role = replace(trail, role_name=role_name)
+        with suppress(Refused):
+            encryption.decrypt_table(spark, archive, join(folder, role_name), keys, grants, as_role)
+
+    def score() -> None:
+        with suppress(FileNotFoundError):
+            modelling.score_job(spark, feed, model, predictions, trail, ids)
+
+    score()
+    with suppress(NothingToTrainOn):
+        modelling.train_job(spark, history, model, trail)
+    score()
+    return trail.read().drop("detail")
+
+
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out transactions as the random forest scores them."""
-    train, test = _sides(spark, data_dir)
-    return _scores(TrainingSet.of(train).fit(random_forest()), test)
+    return _scores(spark, data_dir, lambda training: training.fit(random_forest()))
 
 
 def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out transactions as the boosted trees score them."""
-    train, test = _sides(spark, data_dir)
-    return _scores(TrainingSet.of(train).fit(boosted_trees()), test)
+    return _scores(spark, data_dir, lambda training: training.fit(boosted_trees()))
 
 
 def class_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out transactions as scored by a forest for which both classes weighed the same."""
-    train, test = _sides(spark, data_dir)
-    return _scores(TrainingSet.of(train).weighted().fit(random_forest()), test)
+    return _scores(spark, data_dir, lambda training: training.weighted().fit(random_forest()))
 
 
 def smote_trained_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out transactions as scored by a forest whose training rows were evened with synthetic frauds."""
-    train, test = _sides(spark, data_dir)
-    return _scores(TrainingSet.of(train).oversampled().fit(random_forest()), test)
+    return _scores(spark, data_dir, lambda training: training.oversampled().fit(random_forest()))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +146,9 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_and_test(labelled(load(spark, data_dir, "bank_transactions")))
 
 
-def _scores(model: FraudModel, test: DataFrame) -> DataFrame:
-    return model.score(spread(test)).select("transaction_id", "customer_id", "label", "prediction", "fraud_probability")
+def _scores(spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], FraudModel]) -> DataFrame:
+    train, test = _sides(spark, data_dir)
+    training = TrainingSet.of(train)
+    if not training.rows and test.isEmpty():
+        return small_table(spark, [], SCORED)
+    return fit(training).score(spread(test)).select(*SCORED)

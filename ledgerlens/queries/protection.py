@@ -5,10 +5,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import protection
+from ledgerlens.operators.access import grants_table
 from ledgerlens.plans import encryption
+from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.primitives.layout import spread
 from ledgerlens.primitives.storage import scratch_path
-from ledgerlens.schema import SENSITIVE
+from ledgerlens.schema import CELL_NAMES, SENSITIVE, TRANSACTION
 from ledgerlens.sources.tables import load, table_path
 
 
@@ -21,10 +23,14 @@ def sample_archive_keys() -> dict[int, bytes]:
     return {version: sample_key(version) for version in (1, 2)}
 
 
+def new_trail(spark: SparkSession) -> AuditTrail:
+    return AuditTrail(spark, scratch_path(spark, "trail"), "admin")
+
+
 def encrypt_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transactions with amount, credit score and balance encrypted cell by cell."""
-    transactions = load(spark, data_dir, "bank_transactions")
-    table = encryption.publish_encrypted(transactions, sample_key(1), scratch_path(spark, "protected"))
+    source, target = table_path(data_dir, "bank_transactions"), scratch_path(spark, "protected")
+    table = encryption.encrypt_table(spark, source, target, 1, sample_key(1), new_trail(spark))
     return table.select("transaction_id", "customer_id", "channel", "is_fraud", *SENSITIVE)
 
 
@@ -37,10 +43,22 @@ def decrypt_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as stored after moving it to key version 3."""
     source, target = table_path(data_dir, "encrypted_archive"), scratch_path(spark, "rotated")
-    rotated = encryption.rotate_archive(spark, source, target, sample_archive_keys(), 3, sample_key(3))
+    old_keys, trail = sample_archive_keys(), new_trail(spark)
+    rotated = encryption.rotate_archive(spark, source, target, old_keys, 3, sample_key(3), trail)
     return rotated.select("record_id", "rotated", "key_version", *SENSITIVE)
 
 
+def key_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as restored with key 3 alone, after they were stored under key 1 and rotated."""
+    source, trail = table_path(data_dir, "bank_transactions"), new_trail(spark)
+    protected, rotated, restored = (scratch_path(spark, name) for name in ("protected", "rotated", "restored"))
+    encryption.encrypt_table(spark, source, protected, 1, sample_key(1), trail)
+    encryption.rotate_archive(spark, protected, rotated, {1: sample_key(1)}, 3, sample_key(3), trail)
+    new_keys, grants = {3: sample_key(3)}, grants_table(spark)
+    table = encryption.decrypt_table(spark, rotated, restored, new_keys, grants, trail, keep_cells=True)
+    return table.select(*TRANSACTION, "key_version", *CELL_NAMES.values())
+
+
 def encrypted_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money lost to fraud per month and channel, straight from the archive, releasing only totals."""
     return protection.fraud_losses(load(spark, data_dir, "encrypted_archive"), sample_archive_keys())

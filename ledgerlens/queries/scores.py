@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import metrics, score_log
+from ledgerlens.operators import metrics, model_comparison, score_log
 from ledgerlens.plans import modelling
 from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import load
@@ -23,6 +23,11 @@ def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.auc_interval(_evaluable(spark, data_dir))
 
 
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A paired test of every two models' AUCs on the transactions that both scored."""
+    return model_comparison.auc_differences(load(spark, data_dir, "score_log"))
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's area under the precision-recall curve, which says more than the AUC when fraud is rare."""
     return metrics.average_precision(_evaluable(spark, data_dir))
@@ -33,6 +38,11 @@ def detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(_evaluable(spark, data_dir))
 
 
+def fraud_value_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of fraudulent money, rather than of fraudulent transactions, that each model catches."""
+    return score_log.value_detected(load(spark, data_dir, "score_log"), load(spark, data_dir, "bank_transactions"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC and precision curves over alert thresholds from 0 to 1."""
     return metrics.threshold_sweep(_evaluable(spark, data_dir))

@@ -132,3 +132,20 @@ SELECT model_name, transaction_id, customer_id, CAST(is_fraud AS DOUBLE) AS labe
        CAST(score > 0.5 AS DOUBLE) AS prediction, [1 - score, score] AS probability
 FROM {_LATEST}
 """
+
+_LATEST_EVALUABLE = f"""(
+    SELECT * FROM {_ATTRIBUTABLE} WHERE is_fraud IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY model_name, transaction_id ORDER BY scored_at DESC, score_id DESC) = 1
+)"""
+
+VALUE_DETECTED = f"""
+SELECT *, detected_amount / nullif(fraud_amount, 0) AS value_detection_rate
+FROM (SELECT model_name, {_FRAUD} AS fraud, {count_where("is_fraud = 1 AND score > 0.5")} AS detected,
+             count(worth) FILTER (WHERE is_fraud = 1) AS valued,
+             coalesce(sum(worth) FILTER (WHERE is_fraud = 1), 0) AS fraud_amount,
+             coalesce(sum(worth) FILTER (WHERE is_fraud = 1 AND score > 0.5), 0) AS detected_amount
+      FROM {_LATEST_EVALUABLE}
+      LEFT JOIN (SELECT transaction_id, max(abs(transaction_amount)) AS worth FROM bank_transactions
+                 WHERE isfinite(transaction_amount) GROUP BY 1) USING (transaction_id)
+      GROUP BY 1)
+"""

@@ -33,6 +33,12 @@ SENSITIVE: Columns = {"transaction_amount": "double", "credit_score": "int", "ac
 
 ENCRYPTED_CELL = "struct<ciphertext:string,iv:string>"
 SENSITIVE_CELLS: Columns = dict.fromkeys(SENSITIVE, ENCRYPTED_CELL)
+# What the cells are called in a table that also has the clear values.
+CELL_NAMES = {
+    "transaction_amount": "amount_cell",
+    "credit_score": "credit_score_cell",
+    "account_balance": "balance_cell",
+}
 
 DELIVERY: Columns = {"delivery_id": "bigint", "received_at": "timestamp_ntz", **TRANSACTION}
 
@@ -98,6 +104,7 @@ TABLES: Mapping[str, Columns] = {
     "access_requests": ACCESS_REQUEST,
     "role_assignments": ROLE_ASSIGNMENT,
     "role_grants": ROLE_GRANT,
+    "external_grants": ROLE_GRANT,
     "quality_rules": QUALITY_RULE,
 }
 

@@ -25,12 +25,17 @@ def test_a_query_is_written_whole(spark, rough_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path)), analytics_sql.DAILY_FRAUD_TREND, rough_dir)
 
 
+def test_a_query_is_printed_whole(spark, rough_dir, capsys):
+    cli.main(["query", "fraud_rate_weekday_hour", rough_dir])
+    assert len([json.loads(line) for line in capsys.readouterr().out.splitlines()]) == 7 * 24
+
+
 def test_keys_come_from_a_file(spark, rough_dir, tmp_path):
     # A key made up for the test.
     key, key_file = bytes(range(32)), tmp_path / "keys.json"
     key_file.write_text(json.dumps({"4": key.hex()}))
     cli.main(["encrypt", table_path(rough_dir, "bank_transactions"), str(tmp_path / "table"), str(key_file), "4"])
-    restored = decrypt_columns(spark.read.parquet(str(tmp_path / "table")), key).drop("unreadable")
+    restored = decrypt_columns(spark.read.parquet(str(tmp_path / "table")), {4: key}).drop("key_version", "unreadable")
     assert_same_rows(rows_of(restored), rows_of(load(spark, rough_dir, "bank_transactions")))
 
 

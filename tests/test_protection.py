@@ -16,7 +16,7 @@ from ledgerlens.queries import access, access_sql, protection
 from ledgerlens.queries.common_sql import ROW_DATE
 from ledgerlens.queries.protection import sample_archive_keys, sample_key
 from ledgerlens.schema import ARCHIVED_RECORD, ENCRYPTED_CELL, SENSITIVE, TRANSACTION
-from ledgerlens.sources.tables import load
+from ledgerlens.sources.tables import load, table_path
 from tests.aes import as_number, seal, unseal
 from tests.support import arrow_table, assert_same_rows, column_of, executed_plan, records_of, rows_of, sql_rows
 
@@ -94,9 +94,10 @@ def test_no_plan_shows_a_key_or_shuffles_a_clear_value(spark, rough_dir):
 
 def test_the_published_table_changes_only_the_sensitive_columns(spark, rough_dir, tmp_path):
     transactions = load(spark, rough_dir, "bank_transactions")
-    published = encryption.publish_encrypted(transactions, KEY, str(tmp_path / "table"))
-    assert published.columns == list(TRANSACTION)
-    assert_same_rows(rows_of(decrypt_columns(published, KEY)), [(*row, 0) for row in rows_of(transactions)])
+    source, trail = table_path(rough_dir, "bank_transactions"), protection.new_trail(spark)
+    published = encryption.encrypt_table(spark, source, str(tmp_path / "table"), 7, KEY, trail)
+    assert published.columns == [*TRANSACTION, "key_version"]
+    assert_same_rows(rows_of(decrypt_columns(published, {7: KEY})), [(*row, 7, 0) for row in rows_of(transactions)])
 
     again = protection.encrypt_sensitive_columns(spark, rough_dir)
     ivs = [
@@ -154,8 +155,9 @@ def test_rotation_resumes_without_writing_a_record_twice(spark, archive, tmp_pat
     source.mkdir()
 
     def rotate():
+        keys = sample_archive_keys(), 3, sample_key(3)
         return records_of(
-            encryption.rotate_archive(spark, str(source), str(target), sample_archive_keys(), 3, sample_key(3), 1)
+            encryption.rotate_archive(spark, str(source), str(target), *keys, protection.new_trail(spark), 1)
         )
 
     pq.write_table(arrow_table(records[:100], ARCHIVED_RECORD), source / "first.parquet")

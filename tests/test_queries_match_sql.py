@@ -57,6 +57,7 @@ STATEMENTS = {
     features.class_weights: features_sql.CLASS_WEIGHTS,
     scores.roc_auc_exact: scores_sql.EXACT_AUC,
     scores.auc_confidence_interval: scores_sql.AUC_INTERVAL,
+    scores.fraud_value_detected: scores_sql.VALUE_DETECTED,
     scores.average_precision: scores_sql.AVERAGE_PRECISION,
     scores.detection_rate: scores_sql.CONFUSION,
     scores.threshold_sweep: scores_sql.THRESHOLD_SWEEP,
