@@ -78,7 +78,7 @@ commons-clause          sell            the license does not grant to you the ri
 """
 
 # Machine-readable tags and the addresses at which licences are published.
-_REFERENCES = """
+_TAGS = """
 mit                     spdx            spdx license identifier mit
 mit-0                   spdx            spdx license identifier mit 0
 apache-2                spdx            spdx license identifier apache 2 0
@@ -336,7 +336,7 @@ def _rules(table: str, kind: str, priority: int, confidence: float) -> list[Rule
 
 RULES = (
     *_rules(_TEXTS, "text", 5, 1.0),
-    *_rules(_REFERENCES, "reference", 4, 0.95),
+    *_rules(_TAGS, "tag", 4, 0.95),
     *_rules(_BASE, "base", 3, 0.9),
     *_rules(_NOTICES, "notice", 3, 0.9),
     *_rules(_NAMES, "name", 2, 0.7),
