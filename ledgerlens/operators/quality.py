@@ -18,7 +18,7 @@ from ledgerlens.primitives.joins import lookup, sized
 from ledgerlens.primitives.small import small_table
 from ledgerlens.primitives.storage import materialize
 
-# Rules of a catalog that the driver holds and plans at a time.
+# Rules of a catalog that are fetched and planned at a time.
 RULES_PER_CHUNK = 1000
 # Aggregates per scan; more would outgrow what Spark compiles well.
 RULES_PER_SCAN = 100
