@@ -32,9 +32,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+def fit_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A classifier of the folder's documents by those of its quality labels that are not held out."""
     labels = read(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return QualityClassifier.fit(docs, labels)
+    return QualityClassifier.fit(read(spark, data_dir, "documents"), labels)
 
 
 def encoder(spark: SparkSession) -> TextEncoder:
@@ -93,8 +94,7 @@ def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, by a classifier that never saw the held-out labels."""
-    docs = read(spark, data_dir, "documents")
-    scored = fit_quality(spark, docs, data_dir).score(docs)
+    scored = fit_quality(spark, data_dir).score(read(spark, data_dir, "documents"))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
