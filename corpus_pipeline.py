@@ -20,8 +20,8 @@ from ledgerlens.sources.tables import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that was trained on the folder's ``labels``. Without labels, all stay."""
-    return queries.fit_quality(spark, docs, sf_dir).keep(docs, queries.QUALITY_THRESHOLD)
+    """Drop what a classifier rejects that was trained on the folder's labelled documents. Without labels, all stay."""
+    return queries.fit_quality(spark, sf_dir).keep(docs, queries.QUALITY_THRESHOLD)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
