@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs finish before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any result that depends on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
