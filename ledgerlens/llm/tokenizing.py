@@ -22,8 +22,8 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
 _CALL_TEXTS = 8192
-# Bounds what a worker remembers of words' ids at about 100 MB.
-_CACHED_WORDS = 600_000
+# Bounds what a worker remembers of words' ids at about 160 MB.
+_CACHED_WORDS = 1_200_000
 _CACHED_WORD_BYTES = 32
 
 
@@ -71,11 +71,11 @@ class _Engine:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_before_spaces(json.loads(definition))
+        self.cut_bytes = _cut_bytes(json.loads(definition))
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged) -> Ragged:
-        bounds = _word_starts(texts) if self.by_word else texts.offsets
+        bounds = texts.offsets if self.cut_bytes is None else _piece_bounds(texts, self.cut_bytes)
         pieces, codes = Ragged(texts.values, bounds).distinct()
         ids = Ragged.from_binary(pa.array(self._look_up(pieces.to_bytes()), pa.large_binary()).take(codes), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
@@ -103,30 +103,39 @@ def _engine(definition: str) -> _Engine:
     return _Engine(definition)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is byte-level BPE with the usual pattern, which always cuts between a word and a space."""
-    splitter = definition.get("pre_tokenizer") or {}
-    plain_additions = all(
-        " " not in added["content"] and not added["lstrip"] and not added["rstrip"] and not added["single_word"]
-        for added in definition.get("added_tokens") or []
-    )
-    return (
+def _cut_bytes(definition: dict) -> np.ndarray | None:
+    """Which bytes a text may be cut before, as no added token holds them. None if it must be encoded whole.
+
+    Only byte-level BPE with the usual pattern is known to keep words, numbers, punctuation and white space apart.
+    """
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
+    splits_plainly = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and plain_additions
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
+    if not splits_plainly:
+        return None
+    allowed = np.ones(256, bool)
+    allowed[list("".join(token["content"] for token in added).encode())] = False
+    return allowed
 
 
-def _word_starts(texts: Ragged) -> np.ndarray:
-    """The texts' own bounds, and every space that follows a character which is surely not white space."""
+def _piece_bounds(texts: Ragged, allowed: np.ndarray) -> np.ndarray:
+    """The texts' own bounds, and places within them where the pattern starts a new token whatever comes before."""
     data = texts.values
-    solid = (data > 0x20) & (data < 0x7F)
+    graphic, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
+    solid = graphic.copy()
     # No character from U+00C0 to U+07FF is white space; these are the two-byte ones that start so.
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF) & (data[1:] >= 0x80)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & (data[1:] == 0x20)
+    # Before white space that follows anything else, and before digits or punctuation that follow a letter.
+    cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A)) | letter[:-1] & graphic[1:] & ~letter[1:]
+    cuts[:-1] &= allowed[data]
+    # After a line break that stands alone.
+    cuts[1:-1] |= cuts[:-2] & (data[:-1] == 0x0A) & graphic[1:]
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)

@@ -18,7 +18,9 @@ from ledgerlens.llm.tokenizing import TextEncoder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, records_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\u0085", " ", "a", "é", "字", "7", "'s", "'", ".", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", " ", "\u0085", " ", "a", "é", "×", "字", "7", "'s", "'", ".", "\x1c", "<|endoftext|>"
+]
 ROWS = [*odd_rows(), *((100 + n, prose(n, 7 * n)) for n in range(60))]
 
 
