@@ -9,8 +9,10 @@ A ``_head`` file names the newest step, so that nobody has to list them all. A t
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +140,10 @@ class StoredTable:
         stored_bytes = sum(storage.size_of(self.spark, folder) for folder in rewritten)
         if snapshot is None and self.initial is not None:
             stored_bytes = estimated_bytes(self.initial)
-        if 2 * sum(storage.size_of(self.spark, self._folder(self.path, number)) for number in pending) >= stored_bytes:
+        # A few evenly spaced steps stand for all, so that deciding costs the same however many are pending.
+        probed = pending[:: len(pending) // COMPACTION_CHECK_EVERY + 1]
+        probed_bytes = sum(storage.size_of(self.spark, self._folder(self.path, number)) for number in probed)
+        if 2 * probed_bytes * len(pending) >= stored_bytes * len(probed):
             self.compact()
 
     def superseded(self) -> list[str]:
@@ -161,20 +166,18 @@ class StoredTable:
     def _is_daily_log(self) -> bool:
         return self.day is not None and self.fold is appending and self.initial is None
 
-    def _parts(self, until: int | None) -> tuple[int | None, list[int]]:
+    def _parts(self, until: int | None) -> tuple[int | None, range]:
         """The newest snapshot up to that commit, and the commits that follow it."""
         last = self.last_commit() if until is None else until
         snapshot = self._newest(self._snapshots, last)
-        pending = list(range(0 if snapshot is None else snapshot + 1, last + 1))
-        for number in pending:
-            if not storage.exists(self.spark, self._folder(self.path, number)):
-                raise FileNotFoundError(f"{self.path} no longer has commit {number}")
-        return snapshot, pending
+        return snapshot, range(0 if snapshot is None else snapshot + 1, last + 1)
 
     def _newest(self, root: str, until: int | None = None) -> int | None:
         """The head names the step that was begun last. Only if that is unfinished or too new are the steps listed."""
-        head = storage.join(root, HEAD_FILE)
-        named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
+        head, named = storage.join(root, HEAD_FILE), ""
+        # The writer may be replacing the head just now.
+        with suppress(Py4JJavaError):
+            named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
 
         def counts(number: int) -> bool:
             return (until is None or number <= until) and storage.is_finished(self.spark, self._folder(root, number))
@@ -211,6 +214,9 @@ class StoredTable:
         return [storage.join(self._folder(self._snapshots, held), day) for day, held in days]
 
     def _commits(self, numbers: Sequence[int]) -> DataFrame:
+        for number in numbers:
+            if not storage.exists(self.spark, self._folder(self.path, number)):
+                raise FileNotFoundError(f"{self.path} no longer has commit {number}")
         return self._scan(self.path, [self._folder(self.path, number) for number in numbers])
 
     def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
