@@ -53,14 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, keeping every result in the shared folder."""
+    return run_into(spark, sf_dir, scratch_path(spark, "packed"))
 
-    The results go to the shared folder, but for the last if ``output`` names a place for it.
-    """
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Each stage's result is written as Parquet and read back for the next. The last goes to ``output``."""
     docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = output if output and name == STAGES[-1][0] else scratch_path(spark, name)
+    paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), output]
+    for (_, stage), path in zip(STAGES, paths, strict=True):
         with short_lived_intermediates(spark):
             docs = publish(stage(spark, docs, sf_dir), path)
     return docs
@@ -71,4 +73,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="where the packed pieces go")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
+    run_into(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
