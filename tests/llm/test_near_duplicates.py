@@ -103,13 +103,14 @@ def test_links_are_counted_whole_in_crowds_and_among_odd_vectors(spark, as_if_la
     assert_same_rows([row[:3] for row in found], brute_force.similar_vectors(rows, 0.93))
 
 
-def test_pairs_just_above_the_threshold_are_found_among_many(spark):
+@pytest.mark.parametrize("margin", [1e-3, 1e-6], ids=["beyond rounding", "within rounding"])
+def test_pairs_just_above_the_threshold_are_found_among_many(spark, margin):
     draw = np.random.default_rng(1)
     first, side = draw.normal(size=(2, 2000, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     side -= first * (first * side).sum(axis=1, keepdims=True)
     side /= np.linalg.norm(side, axis=1, keepdims=True)
-    cosines = np.where(np.arange(2000) < 1000, 0.931, 0.929)[:, None]
+    cosines = np.where(np.arange(2000) < 1000, 0.93 + margin, 0.93 - margin)[:, None]
     both = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * side])
     found = rows_of(near_duplicate_groups(vectors(spark, [(n, vector, 0) for n, vector in enumerate(both.tolist())])))
     linked = [vec_id % 2000 for vec_id, n_links, *_ in found if n_links]
