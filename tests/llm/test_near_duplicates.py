@@ -103,6 +103,32 @@ def test_links_are_counted_whole_in_crowds_and_among_odd_vectors(spark, as_if_la
     assert_same_rows([row[:3] for row in found], brute_force.similar_vectors(rows, 0.93))
 
 
+def touching_crowds() -> list[tuple]:
+    """Two crowds that a few pairs join, and lone vectors that each link with a small part of the first."""
+    draw = np.random.default_rng(2)
+    axes, noise = np.eye(64), draw.normal(scale=0.01, size=(2, 400, 64))
+
+    def turned(axis: int, angle: float) -> np.ndarray:
+        return math.cos(angle) * axes[0] + math.sin(angle) * axes[axis]
+
+    def units(listed: np.ndarray) -> np.ndarray:
+        return listed / np.linalg.norm(listed, axis=1, keepdims=True)
+
+    first = units(axes[0] + noise[0])
+    approaching = (units(turned(1, angle) + noise[1]) for angle in np.arange(0.5, 0.3, -0.001))
+    second = next(crowd for crowd in approaching if (first @ crowd.T >= 0.93).sum() >= 2)
+    lone = [turned(axis, 0.385) for axis in range(2, 12)]
+    return [(n, vector.tolist(), 1) for n, vector in enumerate([*first, *second, *lone])]
+
+
+@pytest.mark.parametrize("tile", [64, 1024])
+def test_crowds_that_touch_are_one_group_with_all_their_links(spark, tile):
+    rows = touching_crowds()
+    found = rows_of(near_duplicate_groups(vectors(spark, rows), tile=tile))
+    assert_same_rows([row[:3] for row in found], brute_force.similar_vectors(rows, 0.93))
+    assert [vec_id for vec_id, *_, kept in found if kept] == [0]
+
+
 @pytest.mark.parametrize("margin", [1e-3, 1e-6], ids=["beyond rounding", "within rounding"])
 def test_pairs_just_above_the_threshold_are_found_among_many(spark, margin):
     draw = np.random.default_rng(1)
