@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.embedding_dedup import near_duplicate_groups, passes_needed
+from ledgerlens.llm.embedding_dedup import depth_and_passes, near_duplicate_groups, passes_needed
 from ledgerlens.llm.jaccard_join import drop_near_duplicates, is_similar, similarity_groups
 from ledgerlens.primitives.small import small_table
 from tests.llm import brute_force
@@ -143,6 +143,40 @@ def test_pairs_just_above_the_threshold_are_found_among_many(spark, margin):
     assert len(linked) >= 0.99 * 2000 and max(linked) < 1000
 
 
+def leaning(count: int, background: float, draw: np.random.Generator) -> np.ndarray:
+    """Unit vectors with a common direction, any two of which have a cosine of about ``background``."""
+    rest = draw.normal(size=(count, 127))
+    rest *= math.sqrt(1 - background) / np.linalg.norm(rest, axis=1, keepdims=True)
+    return np.column_stack([np.full(count, math.sqrt(background)), rest])
+
+
+def pairs_with_a_common_direction() -> np.ndarray:
+    """8,000 vectors at a background cosine of 0.87, and for the first 500 a partner at 0.931."""
+    draw = np.random.default_rng(3)
+    first, side = leaning(8000, 0.87, draw), leaning(500, 0.87, draw)[:, 1:]
+    own = first[:500, 1:]
+    side -= own * (own * side).sum(axis=1, keepdims=True) / 0.13
+    side *= math.sqrt(0.13) / np.linalg.norm(side, axis=1, keepdims=True)
+    along = (0.931 - 0.87) / 0.13
+    partners = np.column_stack([first[:500, 0], along * own + math.sqrt(1 - along**2) * side])
+    return np.concatenate([first, partners])
+
+
+def test_pairs_are_found_in_a_large_label_with_a_common_direction(spark):
+    units = pairs_with_a_common_direction()
+    links = np.concatenate([(block @ units.T >= 0.93).sum(axis=1) - 1 for block in np.array_split(units, 10)])
+    found = rows_of(near_duplicate_groups(vectors(spark, [(n, vector, 0) for n, vector in enumerate(units.tolist())])))
+    assert links.sum() >= 1000
+    assert_same_rows([row[:2] for row in found], list(enumerate(links.tolist())))
+
+
+def test_a_common_direction_gets_deeper_runs_and_the_passes_that_they_need():
+    draw, agreement = np.random.default_rng(4), 1 - math.acos(0.93) / math.pi
+    plans = [depth_and_passes(leaning(200, background, draw), 10**6, 0.93, 32, 0.9999) for background in (0, 0.3, 0.5)]
+    assert plans[0] < plans[1] < plans[2]
+    assert all(1 - (1 - agreement**depth) ** passes >= 0.9999 for depth, passes in plans)
+
+
 def test_larger_tables_get_more_passes():
     assert passes_needed(10**3, 0.93, 32, 0.99) < passes_needed(10**9, 0.93, 32, 0.99) < 200
 
