@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import ColumnOrName, as_column
+from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.layout import shuffle_width
 from ledgerlens.primitives.storage import materialize
 
@@ -64,7 +65,8 @@ def _accumulate(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    ranged, is_cut = _in_ranges(materialize(rows), [*keys, *order])
+    stored, counts = counting(rows, materialize)
+    ranged, is_cut = _in_ranges(stored, counts["rows"], [*keys, *order])
     # The keys travel as a struct, under which null is a value like any other in the join.
     ranged = ranged.withColumn("_group", F.struct(*keys) if keys else F.col("_range").isNotNull())
     piece = Window.partitionBy("_range", "_group")
@@ -91,9 +93,9 @@ def _accumulate(
     )
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, bool]:
+def _in_ranges(rows: DataFrame, count: int, order: Sequence[ColumnOrName]) -> tuple[DataFrame, bool]:
     """Add ``_range``, which never falls along the order, and say whether there is more than one."""
-    spark, count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
     merges_small_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
     ranges = min(
         RANGES_PER_TASK * shuffle_width(spark), math.ceil(count / (MIN_RANGE_ROWS if merges_small_tasks else 1))
