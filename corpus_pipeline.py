@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences, and return each piece with its ids and its place."""
+    """Cut the documents' tokens into sequences, in the order in which the mix stored them, and return the pieces."""
     return pack(docs, queries.encoder(spark), queries.SEQUENCE_LENGTH)
 
 

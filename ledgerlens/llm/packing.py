@@ -1,60 +1,69 @@
 """Packing documents into sequences of a fixed length, by concatenating and cutting.
 
-The first pass tokenizes, and stores each document with the number of tokens before it in its partition.
-Prefix sums over the partitions' totals then give every document its place in one global stream, and the
-second pass cuts that stream into windows. No token is shuffled, and only the last sequence is padded.
+The documents lie in parts, each an unbroken stretch of their order: a range of a sort, or a split of a file.
+The first pass tokenizes, and stores each document with the number of tokens before it in its part. Prefix
+sums over the parts' totals then give every document its place in one global stream, and the second pass
+cuts that stream into windows. No token is shuffled, and only the last sequence is padded.
 """
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.values import ColumnOrName, as_column
 from ledgerlens.llm import columns, tasks
 from ledgerlens.llm.tokenizing import ID_TYPE, TextEncoder
-from ledgerlens.primitives.layout import spread
 from ledgerlens.primitives.small import small_table
 from ledgerlens.primitives.storage import materialize
 
-_TOKENIZED = "part int, before bigint, doc_id bigint, doc_tokens bigint, ids binary"
+_TOKENIZED = "part string, before bigint, doc_id bigint, doc_tokens bigint, ids binary"
 
 
-def pack(docs: DataFrame, encoder: TextEncoder, sequence_length: int = 1024) -> DataFrame:
+def pack(
+    docs: DataFrame, encoder: TextEncoder, sequence_length: int = 1024, order: Sequence[ColumnOrName] = ()
+) -> DataFrame:
     """One boundary record for each piece of a document that lies in one sequence.
 
     A piece has ``doc_id``; ``start``, the document's ids before it; ``length``; its ``ids`` as little-endian
     32-bit numbers; ``doc_tokens``, with the end id; ``sequence_id``, from 0 without gaps; and ``offset``
     within the sequence. ``doc_position`` is where the document starts in the stream, which tells apart
     rows whose ids are repeated or null: each is packed on its own. A null or empty text is the end id alone.
+    One text has to fit into a task's memory, at some 40 times its size.
 
-    Documents follow the order of the input's partitions, and of the rows within them.
+    Documents follow ``order``, and then their ids and a hash of their texts, so the pieces are the same for
+    any layout. Without one they stay as they are stored, which spares the sort: files by name and rows by
+    place, or by partition if they do not come straight from files.
     """
     if sequence_length < 1:
         raise ValueError("sequences must hold at least one token")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        before = 0
-        for doc_ids, ids in encoder.encode_batches(batches):
-            yield {
-                "part": np.full(len(ids), TaskContext.get().partitionId(), np.int32),
-                "before": before + ids.offsets[:-1],
-                "doc_id": doc_ids,
-                "doc_tokens": ids.lengths,
-                "ids": ids,
-            }
-            before += len(ids.values)
-
-    texts = spread(docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text")))
+        before: Counter[str] = Counter()
+        for part, rows in _by_part(batches):
+            for doc_ids, ids in encoder.encode_batches([rows]):
+                yield {
+                    "part": pa.repeat(part, len(ids)),
+                    "before": before[part] + ids.offsets[:-1],
+                    "doc_id": doc_ids,
+                    "doc_tokens": ids.lengths,
+                    "ids": ids,
+                }
+                before[part] += len(ids.values)
+
+    texts = _in_ranges(docs, order) if order else _in_splits(docs)
     tokenized = materialize(tasks.map_partitions(texts, tokenize, _TOKENIZED), "zstd")
 
-    # One number for each task of the first pass, which is less than the scheduler itself keeps about it.
-    totals = sorted(tokenized.groupBy("part").agg(F.sum("doc_tokens")).collect())
+    # One number for each range or split, which is less than the scheduler itself keeps about it.
+    totals = sorted(tokenized.groupBy("part").agg(F.sum("doc_tokens")).collect(), key=lambda row: _natural(row.part))
     bases = zip([part for part, _ in totals], accumulate([total for _, total in totals], initial=0), strict=False)
-    offsets = small_table(docs.sparkSession, bases, {"part": "int", "base": "bigint"})
+    offsets = small_table(docs.sparkSession, bases, {"part": "string", "base": "bigint"})
     placed = tokenized.join(F.broadcast(offsets), "part").withColumn("doc_position", F.col("base") + F.col("before"))
 
     first, end = F.col("doc_position"), F.col("doc_position") + F.col("doc_tokens")
@@ -82,3 +91,36 @@ def sequences(pieces: DataFrame) -> DataFrame:
     boundaries = F.transform("pieces", lambda piece: piece.dropFields("ids"))
     by_sequence = pieces.groupBy("sequence_id").agg(gathered)
     return by_sequence.select("sequence_id", joined.alias("ids"), boundaries.alias("boundaries"))
+
+
+def _in_ranges(docs: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Rows that tie even on their text are interchangeable, and their partition lets a crowd of them be cut."""
+    stated = [as_column(value).alias(f"by_{place}") for place, value in enumerate(order)]
+    ties = F.xxhash64(columns.text()).alias("text_hash"), F.spark_partition_id().alias("partition")
+    rows = docs.select(*stated, columns.doc_id().alias("doc_id"), *ties, columns.text().alias("text"))
+    keys = rows.columns[:-1]
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ranged.select(F.spark_partition_id().cast("string").alias("part"), "doc_id", "text")
+
+
+def _in_splits(docs: DataFrame) -> DataFrame:
+    rows = docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text"))
+    partition = F.spark_partition_id().cast("string")
+    try:
+        return rows.withColumn("part", F.concat_ws(" ", F.input_file_name(), F.input_file_block_start(), partition))
+    except AnalysisException:
+        # Rows that are made from several tables have no one file.
+        return rows.withColumn("part", partition)
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        parts = pc.run_end_encode(batch["part"])
+        ends = parts.run_ends.to_pylist()
+        for part, first, end in zip(parts.values.to_pylist(), [0, *ends], ends, strict=False):
+            yield part, batch.slice(first, end - first)
+
+
+def _natural(name: str) -> list[str | int]:
+    """Orders names by the value of the numbers in them, so that 100000 comes after 99999."""
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", name))]

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from ledgerlens.llm import columns, tasks
 from ledgerlens.llm.arrays import Ragged, ranges
 from ledgerlens.llm.tokenizing import ID_TYPE, TextEncoder
-from ledgerlens.primitives.layout import spread
 
 POOL_TOKENS = 1 << 22
 MATRIX_ROWS = 256
@@ -49,7 +48,8 @@ def write_matrices(
     segment of its own there. ``segments`` says which part of which document lies where.
 
     Every id of every row is written exactly once, repeated rows and null ids included. A null or empty
-    text is the end id alone, and an empty table gives no matrix.
+    text is the end id alone, and an empty table gives no matrix. Documents share a pool with their neighbours
+    in a partition. One text has to fit into a task's memory, at some 40 times its size.
     """
     if min(sequence_length, pool_tokens, matrix_rows) < 1:
         raise ValueError("rows, pools and matrices must hold at least one token")
@@ -63,7 +63,7 @@ def write_matrices(
                 yield {"matrix_id": [matrix_id], **matrix}
                 matrix_id += 1
 
-    texts = spread(docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text")))
+    texts = docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text"))
     matrices = tasks.map_partitions(texts, pack, MATRICES)
     # Readers take a row group at once, and each row here is a megabyte.
     options = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
