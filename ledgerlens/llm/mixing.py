@@ -3,7 +3,8 @@
 Each source is a queue of its documents in a seeded shuffle, repeated for as many epochs as are allowed.
 A document's virtual finish time is the queue's size up to and including it, divided by the source's
 target. Sorting all queues by that time interleaves them, so every prefix of the mix is itself in
-proportion, and the mix ends where the budget is spent.
+proportion, and the mix ends where the budget is spent. The document that each queue is serving at that
+moment is cut short, so that no source pays for another's long one.
 
 All running totals are taken over range partitions, so neither a dominant source nor millions of sources
 meet in one task. Only ids and sizes are sorted; texts move only if the mixed rows are asked for.
@@ -48,11 +49,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``target`` is the source's share of the budget. It stops at ``max_epochs`` times the source's size, and
-    the excess goes to the others by weight. Documents are taken whole, so a source misses its target by
-    less than one document. ``positions`` are the sizes of the mix before each of the row's appearances.
+    the excess goes to the others by weight. A source gets its target, rounded down, for which its last document
+    may be taken in part. ``positions`` are the sizes of the mix before each of the row's appearances.
 
     A null source is a source like any other, and a document of size 0 is never taken. Repeated rows are
-    queued one after the other. The plan depends on the rows and the seed alone, not on their layout.
+    queued one after the other, and equal finish times go in the order of the shuffle. The plan depends on
+    the rows and the seed alone, not on their layout.
     """
     return _plan(docs, recipe).drop("key", "copy")
 
@@ -60,9 +62,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows that :func:`plan_mix` takes, with all their columns, once per appearance and in the mix's order.
 
-    Rows equal in id, source and text count as copies, and any of them may stand for the others.
+    No text is cut: an appearance that the plan takes in part counts if that is at least half of it. Rows equal
+    in id, source and text count as copies, and any of them may stand for the others.
     """
-    appearances = _plan(docs, recipe).select("key", F.explode("positions").alias("position"))
+    planned = _plan(docs, recipe).select("key", "size", "taken", F.posexplode("positions").alias("epoch", "position"))
+    at_least_half = 2 * F.col("taken") >= (2 * F.col("epoch") + 1) * F.col("size")
+    appearances = planned.where(at_least_half).select("key", "position")
     rows = docs.select(_row_key(recipe.seed).alias("key"), columns.record(docs)).dropDuplicates(["key"])
     # Stored once, since a range sort reads its input twice.
     taken = materialize(rows.join(appearances, "key").drop("key"), "zstd")
@@ -113,20 +118,18 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     epoch = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)))
     start = F.col("before") + F.col("epoch") * F.col("source_size")
-    entries = documents.withColumn("epoch", epoch).where((F.col("size") > 0) & (start < F.col("target")))
-    finishing = entries.select(
-        "key", "copy", "size", "budget", ((start + F.col("size")) / F.col("target")).alias("finish")
-    )
+    length = F.least("size", F.floor("target") - start)
+    entries = documents.withColumn("epoch", epoch).where(length > 0)
+    finish = ((start + length) / F.col("target")).alias("finish")
+    finishing = entries.select("key", "copy", length.alias("size"), "budget", finish)
     served = running_sums(finishing, [], ["finish", "key", "copy"], ["size"])
     within_budget = served.where(F.col("size_so_far") <= F.col("budget"))
     positions = F.array_sort(F.collect_list(F.col("size_so_far") - F.col("size"))).alias("positions")
-    planned = documents.join(within_budget.groupBy("key", "copy").agg(positions), ["key", "copy"], "left")
-
-    appearances = F.coalesce("positions", F.array().cast("array<bigint>"))
-    return planned.select(
+    mixed = within_budget.groupBy("key", "copy").agg(F.sum("size").alias("taken"), positions)
+    return documents.join(mixed, ["key", "copy"], "left").select(
         *["key", "copy", "doc_id", "source", "size", "source_size", "target"],
-        (F.col("size") * F.size(appearances)).alias("taken"),
-        appearances.alias("positions"),
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("positions", F.array().cast("array<bigint>")).alias("positions"),
     )
 
 

@@ -1,3 +1,6 @@
+import hashlib
+import json
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -37,24 +40,59 @@ def test_sources_meet_their_targets_and_every_prefix_is_in_proportion(spark, as_
     budget = 1.5 * sum(row["size"] for row in plan)
     by_source = defaultdict(list)
     for row in plan:
-        assert row["taken"] == row["size"] * len(row["positions"]) <= 2 * row["size"]
+        assert row["taken"] <= row["size"] * len(row["positions"]) <= 2 * row["size"]
         by_source[row["source"]].append(row)
     largest = max(row["size"] for row in plan)
     for rows in by_source.values():
-        target, slack = rows[0]["target"], max(row["size"] for row in rows)
-        assert abs(sum(row["taken"] for row in rows) - target) <= slack
+        target = rows[0]["target"]
+        assert sum(row["taken"] for row in rows) == math.floor(target)
+        assert sum(row["taken"] < row["size"] * len(row["positions"]) for row in rows) <= 1
         first_half = sum(row["size"] for row in rows for position in row["positions"] if position < budget / 2)
         assert abs(first_half - target / 2) <= largest
 
-    stream = sorted((position, row["size"], row["doc_id"]) for row in plan for position in row["positions"])
-    assert [position for position, *_ in stream] == [0, *(position + size for position, size, _ in stream[:-1])]
-    assert budget - largest < stream[-1][0] + stream[-1][1] <= budget
+    stream = sorted(
+        (position, min(row["size"], row["taken"] - epoch * row["size"]), row["size"], row["doc_id"])
+        for row in plan
+        for epoch, position in enumerate(row["positions"])
+    )
+    assert [position for position, *_ in stream] == [0, *(position + taken for position, taken, *_ in stream[:-1])]
+    assert budget - len(by_source) < stream[-1][0] + stream[-1][1] <= budget
 
     mixed = rows_of(mix(docs.repartition(7), RECIPE))
-    assert [row[0] for row in mixed] == [doc_id for *_, doc_id in stream]
+    assert [row[0] for row in mixed] == [doc_id for _, taken, size, doc_id in stream if 2 * taken >= size]
     assert Counter(mixed).keys() <= set(rows_of(docs))
 
 
+def fair_queue(rows, targets, epochs):
+    """Id, words taken and positions, by serving one queue for each source."""
+
+    def shuffle_key(row):
+        identity = json.dumps({"seed": 0, "doc_id": row[0], "col3": row[2]}, separators=(",", ":"))
+        return hashlib.md5((identity + hashlib.md5(row[1].encode()).hexdigest()).encode()).digest()
+
+    entries = []
+    for source, target in targets.items():
+        served = 0
+        for row in sorted((row for row in rows if row[2] == source), key=shuffle_key) * epochs:
+            if length := min(len(row[1].split()), math.floor(target) - served):
+                served += length
+                entries.append((served / target, shuffle_key(row), row[0], length))
+    taken, positions = Counter(), defaultdict(list)
+    for *_, doc_id, length in sorted(entries):
+        positions[doc_id].append(taken.total())
+        taken[doc_id] += length
+    return [(doc_id, taken[doc_id], positions[doc_id]) for doc_id, *_ in rows]
+
+
+def test_the_plan_is_that_of_a_plain_fair_queue_with_ties_and_a_long_document(spark):
+    rows = [*((n, prose(n, 10), "ab"[n % 2]) for n in range(200)), (200, prose(200, 1000), "c")]
+    plan = records_of(plan_mix(documents(spark, rows), Recipe({"a": 9, "b": 9, "c": 4}, budget=1.5, max_epochs=2)))
+    found = {row["source"]: row["target"] for row in plan}
+    assert found == pytest.approx({"a": 4500 * 9 / 22, "b": 4500 * 9 / 22, "c": 4500 * 4 / 22})
+    assert_same_rows([(row["doc_id"], row["taken"], row["positions"]) for row in plan], fair_queue(rows, found, 2))
+    assert [row["taken"] for row in plan if row["source"] == "c"] == [818]
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert not rows_of(mix(documents(spark, []), RECIPE))
 
