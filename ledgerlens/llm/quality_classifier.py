@@ -8,7 +8,6 @@ descent on a bounded sample of labelled documents. Scoring is one pass over all
 import io
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -112,7 +111,10 @@ class QualityClassifier:
         return cls(features, *_descend(examples, sample["label"].to_numpy(), features.buckets, training))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, the probability of label 1, for every row. A null or blank text gets the bias's."""
+        """``doc_id`` and ``score``, the probability of label 1, for every row. A null or blank text gets the bias's.
+
+        One text has to fit into a task's memory, at some 40 times its size.
+        """
         texts = spread(docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text")))
         return texts.select("doc_id", self._scored(docs.sparkSession).alias("score"))
 
@@ -155,16 +157,18 @@ def _mean_margins(features: Features, margins: np.ndarray, texts: Ragged) -> np.
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """``text`` and ``label`` of the first labelled ids in hash order, as far as both bounds allow."""
+    """``text`` and ``label`` of the first labelled ids in hash order. One that no longer fits is passed over."""
     marked = labels.where(F.col("label").isin(0, 1)).groupBy(columns.doc_id().alias("doc_id"))
     marked = marked.agg(F.max("label").cast("int").alias("label"))
     texts = docs.select(columns.doc_id().alias("doc_id"), columns.text().alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
     candidates = sizes.where(F.col("size") <= training.max_bytes).join(marked, "doc_id")
     shuffled = candidates.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-    drawn = shuffled.limit(training.max_documents).collect()
-    totals = accumulate(row.size for row in drawn)
-    chosen = [(row.doc_id, row.label) for row, total in zip(drawn, totals, strict=True) if total <= training.max_bytes]
+    chosen, room = [], training.max_bytes
+    for row in shuffled.limit(training.max_documents).collect():
+        if row.size <= room:
+            chosen.append((row.doc_id, row.label))
+            room -= row.size
     wanted = small_table(docs.sparkSession, chosen, {"doc_id": "bigint", "label": "int"})
     sample = texts.join(F.broadcast(wanted), "doc_id").distinct().toArrow()
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -1,8 +1,15 @@
+import math
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import queries
 from ledgerlens.llm.quality_classifier import QualityClassifier, Training
 from ledgerlens.primitives.small import small_table
+from ledgerlens.sources.tables import table_path
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -37,6 +44,53 @@ def test_unlabelled_texts_are_classified_right(corpus, model):
     assert np.mean([(score >= 0.5) == (n % 4 > 0) for n, score in scores if n in range(300, 500)]) >= 0.98
 
 
+def mixed(first: int, second: int) -> int:
+    value = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+    value = (value ^ value >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+    return value ^ value >> 29
+
+
+def gram_hash(gram: bytes) -> int:
+    return mixed(*gram) if len(gram) == 2 else mixed(gram_hash(gram[:2]), gram_hash(gram[-2:]))
+
+
+def plain_score(model: QualityClassifier, text: str | None) -> float:
+    """The softmax over the average vector of a text's features, which are listed one by one."""
+    words, hashed = (text or "").encode().split(), []
+    for word in words:
+        marked = b"<" + word + b">"
+        hashed += [mixed(gram_hash(marked[at : at + n]), n) for n in (2, 3, 4) for at in range(len(marked) - n + 1)]
+        hashed.append(mixed(xxhash.xxh3_64_intdigest(word), 0))
+    for first, second in pairwise(map(xxhash.xxh3_64_intdigest, words)):
+        hashed += [mixed(0, 1)] * 16 if first == second else [mixed(mixed(first, second), 1)]
+    vectors = model.embeddings[[value % model.features.buckets for value in hashed]].astype(float)
+    logits = vectors.sum(axis=0) / max(len(hashed), 1) @ model.output + model.bias
+    return math.exp(logits[1]) / (math.exp(logits[0]) + math.exp(logits[1]))
+
+
+def test_scores_are_the_softmax_of_the_average_feature_vector(spark, model):
+    texts = [*map(text_of, range(300, 320)), *(text for _, text in odd_rows())]
+    scores = [score for _, score in sorted(rows_of(model.score(documents(spark, enumerate(texts)))))]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], abs=1e-5)
+
+
+def test_held_out_labels_have_no_effect_on_any_score(spark, corpus, tmp_path):
+    truth, found = (F.col("doc_id") % 4 > 0).cast("int"), []
+    for name, quality in {"true": truth, "flipped": F.when(queries.is_held_out(), 1 - truth).otherwise(truth)}.items():
+        corpus[0].write.parquet(table_path(str(tmp_path / name), "documents"))
+        corpus[0].select("doc_id", quality.alias("quality")).write.parquet(table_path(str(tmp_path / name), "labels"))
+        found.append(rows_of(queries.quality_scores(spark, str(tmp_path / name))))
+    assert_same_rows(*found)
+
+
+def test_a_text_that_no_longer_fits_does_not_end_the_sample(spark):
+    rows = [(n, "long " * 300 if n % 2 else f"word{n}") for n in range(40)]
+    marks = labels(spark, [(n, n % 4 // 2) for n in range(40)])
+    fitted = QualityClassifier.fit(documents(spark, rows), marks, Training(steps=200, max_bytes=2000))
+    words = [xxhash.xxh3_64_intdigest(text.encode()) for _, text in rows[::2]]
+    assert all(fitted.embeddings[mixed(word, 0) % fitted.features.buckets].any() for word in words)
+
+
 def test_the_filter_keeps_whole_rows_by_their_score(corpus, model):
     docs, kept = corpus[0], model.keep(corpus[0], 0.3)
     assert kept.columns == docs.columns and set(rows_of(kept)) <= set(rows_of(docs))
