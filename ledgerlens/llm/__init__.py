@@ -2,7 +2,7 @@
 
 Operators take a table of documents with ``doc_id`` (bigint) and ``text``. Unless one says otherwise:
 
-- a null text is an empty text, and texts are read whole, however long;
+- a null text is an empty text, and texts are read whole, so the longest has to fit into a task's memory;
 - every input row is a document of its own, even if its id is null or repeated;
 - other columns are ignored, whatever they are called, and filters pass them through unchanged;
 - an empty table gives an empty result.

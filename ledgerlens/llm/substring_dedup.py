@@ -30,12 +30,13 @@ def remove_repeated_passages(
     """For every row: ``doc_id``, ``n_words``, ``n_removed`` words, the removed byte ``spans`` and the ``text`` left.
 
     A word goes, with the white space after it, if it lies in ``window`` consecutive words that also stand
-    in a document with a smaller id. Words are compared exactly, and windows are judged on the input.
+    in a document with a smaller id. Windows are compared by 128-bit fingerprints, and judged on the input.
     Repeats within one document stay, as do those between rows with the same id. A null id comes after
     all others. A null text is empty, and a text shorter than the window is never changed.
 
     The sketch has ``depth`` rows of ``counters_per_word`` counters per word. With the defaults, about one
-    unique window in twenty reaches the second pass. These settings never change the result.
+    unique window in twenty reaches the second pass. These settings never change the result. One text has to
+    fit into a task's memory, at some 40 times its size.
     """
     if window < 1 or depth < 1:
         raise ValueError("the window and the depth must be at least 1")

@@ -62,7 +62,8 @@ def remove_repeated_bytes(
     play no part. Matches never cross rows. ``kept`` is binary, as a cut may fall inside a character. A null
     text is empty, and a text shorter than ``length`` is never changed.
 
-    The other settings bound the work of a task and never change the result.
+    The other settings bound the work of a task and never change the result. One text has to fit into a task's
+    memory, at some 40 times its size.
     """
     if not 1 <= length <= _SWEEP_WINDOWS:
         raise ValueError(f"the length must be from 1 to {_SWEEP_WINDOWS}")
