@@ -107,10 +107,15 @@ class Words:
 def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which bytes belong to words, and where each word starts and ends."""
     solid = (texts.values != 0x20) & (texts.values - np.uint8(0x09) > 0x0D - 0x09)
+    return solid, *run_bounds(solid, texts.offsets)
+
+
+def run_bounds(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts and ends. No run crosses an offset."""
     gap = np.ones(len(solid) + 1, bool)
     gap[1:-1] = ~(solid[1:] & solid[:-1])
-    gap[texts.offsets] = True
-    return solid, np.flatnonzero(gap[:-1] & solid), np.flatnonzero(gap[1:] & solid) + 1
+    gap[offsets] = True
+    return np.flatnonzero(gap[:-1] & solid), np.flatnonzero(gap[1:] & solid) + 1
 
 
 def lower_ascii(texts: Ragged) -> Ragged:
@@ -130,6 +135,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def places(groups: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, in its run of equal values."""
+    positions = np.arange(len(groups))
+    return positions - np.maximum.accumulate(np.where(changes(groups), positions, 0))
+
+
 def row_hashes(rows: Ragged, seed: int = 0) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(row, seed) for row in rows.to_bytes()), np.uint64, len(rows))
 
