@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import filter_audit
 from ledgerlens.llm.embedding_dedup import near_duplicate_groups
 from ledgerlens.llm.exact_dedup import mark_exact_duplicates
 from ledgerlens.llm.jaccard_join import similarity_groups
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.mixing import Recipe, plan_mix
 from ledgerlens.llm.packing import pack
+from ledgerlens.llm.posting_index import nearest_neighbours
 from ledgerlens.llm.quality_classifier import QualityClassifier
+from ledgerlens.llm.source_divergence import audit_sources
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.llm.suffix_dedup import remove_repeated_bytes
 from ledgerlens.llm.token_matrices import read_segments, write_matrices
@@ -17,6 +20,13 @@ from ledgerlens.llm.tokenizing import TextEncoder
 from ledgerlens.primitives.storage import scratch_path
 from ledgerlens.sources.tables import table_path
 
+# The filters under audit: too short, repetitive, shouting and symbols. The fifth, E, removes copies.
+FILTERS = {
+    "A": filter_audit.fewer_words_than(200),
+    "B": filter_audit.distinct_words_under(50),
+    "C": filter_audit.capitals_over(3),
+    "D": filter_audit.holds("[#$%&*|]"),
+}
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_LENGTH = 1024
@@ -81,8 +91,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies when all are concatenated and cut into 1,024 tokens."""
-    return with_checksums(pack(read(spark, data_dir, "documents"), encoder(spark), SEQUENCE_LENGTH))
+    """Where each piece of each document lies when all are concatenated by id and cut into 1,024 tokens."""
+    return with_checksums(pack(read(spark, data_dir, "documents"), encoder(spark), SEQUENCE_LENGTH, ["doc_id"]))
 
 
 def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +132,23 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that it overuses most."""
+    return audit_sources(read(spark, data_dir, "documents"), min_docs=10, top=10)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all vectors, for each one whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language at every step of every order, good and toxic documents apart."""
+    flags = (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    marks = read(spark, data_dir, "labels").select("doc_id", *flags)
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), FILTERS, "E", marks)
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")

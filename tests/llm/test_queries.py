@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerlens.llm import queries, queries_sql
+from ledgerlens.llm.mixing import mix
 from ledgerlens.primitives.small import small_table
 from ledgerlens.sources.tables import table_path
 from tests.llm import brute_force
@@ -30,12 +31,15 @@ def sample(sample_dir):
     [
         (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCES),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
     ],
-    ids=["exact_duplicates", "repeated_passages"],
+    ids=["exact_duplicates", "repeated_passages", "source_divergence", "filter_interactions"],
 )
 def test_a_query_matches_its_sql_even_after_losing_an_executor(spark, sample_dir, as_if_large, query, statement):
     connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{table_path(sample_dir, 'documents')}')")
+    for name in ("documents", "labels"):
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sample_dir, name)}')")
     wanted, result = connection.sql(statement), query(spark, sample_dir)
     assert result.columns == list(wanted.columns) and result.collect() and lose_an_executor(spark)
     assert_same_rows(result.collect(), wanted.fetchall())
@@ -79,7 +83,7 @@ def test_both_packings_hold_the_same_tokens(spark, sample_dir, sample):
     assert all(doc_tokens == packed for (_, doc_tokens), packed in totals[0].items())
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
+def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, as_if_large, tmp_path):
     docs, kept = queries.read(spark, sample_dir, "documents"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, sample_dir).write.parquet(str(tmp_path / name))
@@ -96,7 +100,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert len(firsts) < len(texts["exact_dedup"])
     appearances = Counter(doc_id for doc_id, _ in texts["mix"])
     assert appearances.keys() < firsts and set(appearances.values()) == {1, 2}
-    assert Counter(piece["doc_id"] for piece in kept["pack"] if piece["start"] == 0) == appearances
+    packed = sorted((piece["doc_position"], piece["doc_id"]) for piece in kept["pack"] if piece["start"] == 0)
+    mixed = mix(spark.read.parquet(str(tmp_path / "near_dedup")), queries.MIX)
+    assert [doc_id for _, doc_id in packed] == [row[0] for row in rows_of(mixed)]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
