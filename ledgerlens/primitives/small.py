@@ -12,6 +12,9 @@ from ledgerlens.schema import Columns, ddl
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], columns: Columns) -> DataFrame:
     """A few local rows as a DataFrame whose size Spark knows and whose values no plan shows."""
-    layout = StructType.fromDDL(ddl(columns))
+    return spark.createDataFrame(arrow_rows(rows, columns), StructType.fromDDL(ddl(columns)))
+
+
+def arrow_rows(rows: Iterable[Sequence | Mapping], columns: Columns) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(ddl(columns))))

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,6 +41,32 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def claim(spark: SparkSession, folder: str, targets: Iterable[str]) -> str:
+    """Rename a hidden folder, which holds a file and has a name of its own, to the first target that is still free.
+
+    Of writers that race for a name exactly one wins, wherever renaming a folder is atomic. The others' renames
+    fail or land inside the winner's folder, depending on the file system, and they go on from there.
+    """
+    name = folder.rpartition("/")[2]
+    for target in targets:
+        if not exists(spark, target):
+            files, location = locate(spark, folder)
+            with suppress(Py4JJavaError):
+                files.rename(location, locate(spark, target)[1])
+            if exists(spark, join(target, name)):
+                folder = join(target, name)
+            elif not exists(spark, target):
+                break
+            elif not exists(spark, folder):
+                return target
+    raise OSError(f"could not give {folder} a name")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = locate(spark, path)
+    files.mkdirs(location)
+
+
 def beside(path: str, name: str) -> str:
     """A path with another name in the same folder."""
     folder, slash, _ = path.rstrip("/").rpartition("/")

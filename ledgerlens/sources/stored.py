@@ -4,14 +4,20 @@ Each step is a numbered folder, ``commit=<n>``, that counts once Spark has marke
 in the middle of a write therefore leaves the previous table readable, and repeating a step is
 harmless. A step writes only what changed; readers fold the steps together, and compaction stores
 the folded table under ``_snapshots``. A log that is stored by day rewrites only the days that changed.
-A ``_head`` file names the newest step, so that nobody has to list them all. A table has one writer at a time.
+A ``_head`` file names the newest step, so that nobody has to list them all. A table has one writer at a time,
+and a shared log any number.
 """
 
+import io
 import json
-from collections.abc import Callable, Sequence
+import logging
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
 
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +25,12 @@ from pyspark.sql import functions as F
 from ledgerlens.primitives import storage
 from ledgerlens.primitives.layout import estimated_bytes
 from ledgerlens.primitives.ordered import latest
-from ledgerlens.primitives.small import small_table
+from ledgerlens.primitives.small import arrow_rows, small_table
 from ledgerlens.schema import Columns, ddl
-from ledgerlens.sources.tables import marking, set_aside
+from ledgerlens.sources.swaps import MARKER, set_aside
+from ledgerlens.sources.tables import marking
+
+log = logging.getLogger(__name__)
 
 # Folds later changes, which carry their ``commit`` number, into the rows stored before them.
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
@@ -120,9 +129,9 @@ class StoredTable:
             known = known.where(on_days_of(rows, self.day))
         return self.append(rows.join(known.select(key), key, "anti"))
 
-    def compact(self) -> None:
-        """Store the folded table, so that readers no longer need the commits up to now."""
-        snapshot, pending = self._parts(None)
+    def compact(self, until: int | None = None) -> None:
+        """Store the folded table, so that readers no longer need the commits up to now, or up to ``until``."""
+        snapshot, pending = self._parts(until)
         if not pending:
             return
         if not self._is_daily_log:
@@ -174,18 +183,24 @@ class StoredTable:
 
     def _newest(self, root: str, until: int | None = None) -> int | None:
         """The head names the step that was begun last. Only if that is unfinished or too new are the steps listed."""
-        head, named = storage.join(root, HEAD_FILE), ""
-        # The writer may be replacing the head just now.
-        with suppress(Py4JJavaError):
-            named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
 
         def counts(number: int) -> bool:
             return (until is None or number <= until) and storage.is_finished(self.spark, self._folder(root, number))
 
-        if named.endswith("\n") and counts(int(named)):
-            return int(named)
+        if (named := self._head(root)) is not None and counts(named):
+            return named
         return next(filter(counts, reversed(self._numbers(root))), None)
 
+    def _head(self, root: str) -> int | None:
+        head, named = storage.join(root, HEAD_FILE), ""
+        # The writer may be replacing the head just now.
+        with suppress(Py4JJavaError):
+            named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
+        return int(named) if named.endswith("\n") else None
+
+    def _move_head(self, root: str, number: int) -> None:
+        storage.write_text(self.spark, storage.join(root, HEAD_FILE), f"{number}\n")
+
     def _numbers(self, root: str) -> list[int]:
         names = storage.list_names(self.spark, root)
         return sorted(int(name.removeprefix(f"{COMMIT}=")) for name in names if name.startswith(f"{COMMIT}="))
@@ -227,7 +242,7 @@ class StoredTable:
         rows, folder = rows.select(*self.columns), self._folder(root, number)
         if storage.exists(self.spark, folder):
             set_aside(self.spark, folder, "unfinished")
-        storage.write_text(self.spark, storage.join(root, HEAD_FILE), f"{number}\n")
+        self._move_head(root, number)
         if days is not None:
             storage.write_text(self.spark, storage.join(folder, DAYS_FILE), json.dumps(days))
         if self.day:
@@ -237,6 +252,36 @@ class StoredTable:
             marking(rows).parquet(folder)
 
 
+class SharedLog(StoredTable):
+    """A table to which many jobs add a few rows each, all at once, without a lock and without losing any.
+
+    A step is written whole under a hidden name, and then claims the first number that is free. Whoever wins
+    every sixteenth number compacts up to it. There is no head, as racing writers could not keep it true.
+    """
+
+    def add(self, rows: Iterable[Mapping]) -> int:
+        """Store the rows as a new step and return its number. This runs no Spark job, so it needs no executor."""
+        content, token = io.BytesIO(), uuid.uuid4().hex
+        pq.write_table(arrow_rows(rows, self.columns), content)
+        staged = storage.join(self.path, f"_staged-{token}")
+        storage.write_bytes(self.spark, storage.join(staged, f"part-{token}.parquet"), content.getvalue())
+        storage.write_text(self.spark, storage.join(staged, MARKER), "")
+        free = (self._folder(self.path, number) for number in count(self.last_commit() + 1))
+        number = int(storage.claim(self.spark, staged, free).rpartition("=")[2])
+        if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1:
+            try:
+                self.compact(number)
+            except Py4JJavaError:
+                log.warning("could not compact %s, whose rows are all stored; a later writer will", self.path)
+        return number
+
+    def _head(self, root: str) -> None:
+        return None
+
+    def _move_head(self, root: str, number: int) -> None:
+        return None
+
+
 def on_days_of(rows: DataFrame, day: str) -> Column:
     """A filter for the days, null included, that occur in ``rows``, as literals that prune partitions."""
     days = [row[0] for row in rows.select(F.unix_date(day)).distinct().collect()]

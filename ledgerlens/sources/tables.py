@@ -1,15 +1,13 @@
 """Reading and writing Parquet tables."""
 
-import uuid
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerlens.primitives import storage
 from ledgerlens.schema import TABLES, Columns, ddl
+from ledgerlens.sources import swaps
 
-# How the names begin that a Spark write leaves in a folder: data files, markers and checksums.
-OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".")
+# How the names in a published folder begin: data files, markers, checksums, and what swaps and rewrites keep there.
+OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".", "_swap.", "_batches")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +16,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """A Parquet file or folder under a declared schema, which spares Spark a job to find it."""
-    return spark.read.schema(ddl(columns)).parquet(path)
+    return spark.read.schema(ddl(columns)).parquet(swaps.readable(spark, path))
 
 
 def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -26,7 +24,7 @@ def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
     Under a declared schema, the wrong table would read as rows of nulls.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(swaps.readable(spark, path))
     lacking = [f"{name} {data_type}" for name, data_type in columns.items() if (name, data_type) not in table.dtypes]
     if lacking:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
@@ -43,42 +41,29 @@ def marking(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def set_aside(spark: SparkSession, path: str, reason: str) -> str:
-    """Give a folder a hidden name beside it, under which readers pass it over. Nothing is deleted."""
-    hidden = _hidden(path, reason)
-    storage.rename(spark, path, hidden)
-    return hidden
-
-
-def publish(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str, max_files: int | None = None, confined: bool = False) -> DataFrame:
     """Replace an earlier publication with the rows, and return them as read back from the Parquet folder.
 
-    The new table is written beside the old one and takes its name once it is whole, so a failed write
-    leaves the old one readable. That stays as ``_<name>.replaced-<time>`` until the site expires it. A path
-    that holds anything else, or the rows' own input, is refused. ``max_files`` is reached by a shuffle, as
-    coalescing would also narrow the work before the write.
+    The new table takes the old one's place only once it is whole, so a stop or a failed write leaves one of
+    them readable. The old one stays beside it as ``_<name>.replaced-<time>`` until the site expires it; rows
+    that must not leave the folder are ``confined``, and are staged and retired within it. ``max_files`` is
+    reached by a shuffle, as coalescing would also narrow the work before the write.
     """
     spark = rows.sparkSession
     writer = marking(rows.repartition(max_files) if max_files else rows)
-    if held := storage.list_names(spark, path):
-        inputs = set(storage.input_names(rows))
-        for name in held:
-            if name in inputs or not name.startswith(OUTPUT_PREFIXES):
-                raise FileExistsError(f"will not replace {path}, which holds {name}")
-        staged = _hidden(path, "staged")
-        try:
-            writer.parquet(staged)
-        except Exception:
-            files, location = storage.locate(spark, staged)
-            files.delete(location, True)
-            raise
-        set_aside(spark, path, "replaced")
-        storage.rename(spark, staged, path)
+    if ensure_replaceable(rows, path):
+        (swaps.ConfinedSwap if confined else swaps.Swap)(spark, path).replace(writer.parquet)
     else:
         writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _hidden(path: str, reason: str) -> str:
-    name = path.rstrip("/").rpartition("/")[2].replace("=", "-")
-    return storage.beside(path, f"_{name}.{reason}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+def ensure_replaceable(rows: DataFrame, path: str) -> bool:
+    """Whether the path holds an earlier publication. Anything else there, or the rows' own input, is refused."""
+    swaps.recover(rows.sparkSession, path)
+    held = storage.list_names(rows.sparkSession, path)
+    inputs = set(storage.input_names(rows) if held else ())
+    for name in held:
+        if name in inputs or not name.startswith(OUTPUT_PREFIXES):
+            raise FileExistsError(f"will not replace {path}, which holds {name}")
+    return bool(held)
