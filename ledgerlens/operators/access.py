@@ -38,8 +38,10 @@ def merged_grants(*tables: DataFrame) -> DataFrame:
     return listed.agg(F.array_distinct(F.flatten(F.collect_list("permissions"))).alias("permissions"))
 
 
-def is_permitted(grants: DataFrame, role_name: str | None, operation: str) -> bool:
-    return not grants.where((F.col("role_name") == role_name) & F.array_contains("permissions", operation)).isEmpty()
+def verdict_on(grants: DataFrame, role_name: str | None, operation: str) -> str:
+    """What :func:`authorize` would say to one request."""
+    listed = grants.where(F.col("role_name") == role_name).select(F.array_contains("permissions", operation)).collect()
+    return "granted" if any(row[0] for row in listed) else "not_permitted" if listed else "unknown_role"
 
 
 def authorize(requests: DataFrame, grants: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:

@@ -1,15 +1,17 @@
 """Keeping the transaction table and its daily fraud rates current as the feed corrects them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.rates import COUNTS, RATE, daily_counts, rate_pct
+from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.primitives.joins import lookup, sized
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.storage import join
 from ledgerlens.schema import DELIVERY, TRANSACTION
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.stored import StoredTable, adding
+from ledgerlens.sources.tables import read_checked
 
 # Of two deliveries of a transaction, the one that is greater in these columns is the newer.
 VERSION = ("received_at", "delivery_id")
@@ -67,6 +69,16 @@ def merge_feed(history: DataFrame, feed: DataFrame, store_path: str, rewrite: bo
     return store.read()
 
 
+def merge_job(
+    spark: SparkSession, history_path: str, feed_path: str, store_path: str, trail: AuditTrail, rewrite: bool = False
+) -> None:
+    """:func:`merge_feed` on stored tables, for a role that may write, with an entry in the audit trail."""
+    with trail.run("merge") as progress:
+        history, feed = read_checked(spark, history_path, TRANSACTION), read_checked(spark, feed_path, DELIVERY)
+        progress.rows_stored = merge_feed(history, feed, store_path, rewrite).count()
+        progress.rows_read, progress.rows_done = feed.agg(F.count("*"), F.count("transaction_id")).first()
+
+
 def update_channel_rates(history: DataFrame, feed: DataFrame, store_path: str, rates_path: str) -> DataFrame:
     """Merge the feed, bring the stored daily rates per channel up to date with it, and return them.
 
