@@ -5,7 +5,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import protection
-from ledgerlens.operators.access import grants_table
 from ledgerlens.plans import encryption
 from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.primitives.layout import spread
@@ -54,8 +53,7 @@ def key_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     protected, rotated, restored = (scratch_path(spark, name) for name in ("protected", "rotated", "restored"))
     encryption.encrypt_table(spark, source, protected, 1, sample_key(1), trail)
     encryption.rotate_archive(spark, protected, rotated, {1: sample_key(1)}, 3, sample_key(3), trail)
-    new_keys, grants = {3: sample_key(3)}, grants_table(spark)
-    table = encryption.decrypt_table(spark, rotated, restored, new_keys, grants, trail, keep_cells=True)
+    table = encryption.decrypt_table(spark, rotated, restored, {3: sample_key(3)}, trail, keep_cells=True)
     return table.select(*TRANSACTION, "key_version", *CELL_NAMES.values())
 
 

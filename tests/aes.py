@@ -1,4 +1,4 @@
-"""AES-CBC cells made and opened through Java's own cipher classes, apart from Spark's functions."""
+"""AES cells made and opened through Java's own cipher classes, apart from Spark's functions."""
 
 import base64
 import binascii
@@ -23,6 +23,20 @@ def unseal(spark, cell: dict | None, key: bytes | None) -> bytes | None:
         return None
 
 
+def unseal_bound(spark, cell: dict | None, key: bytes, context: str) -> bytes | None:
+    """A GCM cell's bytes, or None if it is null or fails authentication."""
+    if cell is None:
+        return None
+    crypto, (ciphertext, iv) = spark._jvm.javax.crypto, (base64.b64decode(cell[f], validate=True) for f in cell)
+    cipher = crypto.Cipher.getInstance("AES/GCM/NoPadding")
+    cipher.init(crypto.Cipher.DECRYPT_MODE, crypto.spec.SecretKeySpec(key, "AES"), crypto.spec.GCMParameterSpec(128, iv))
+    cipher.updateAAD(context.encode())
+    try:
+        return bytes(cipher.doFinal(ciphertext))
+    except Py4JJavaError:
+        return None
+
+
 def as_number(plaintext: bytes | None, data_type: str) -> int | float | None:
     text = (plaintext or b"").decode("latin-1")
     if data_type == "int":

@@ -17,8 +17,9 @@ from ledgerlens.queries.common_sql import ROW_DATE
 from ledgerlens.queries.protection import sample_archive_keys, sample_key
 from ledgerlens.schema import ARCHIVED_RECORD, ENCRYPTED_CELL, SENSITIVE, TRANSACTION
 from ledgerlens.sources.tables import load, table_path
-from tests.aes import as_number, seal, unseal
+from tests.aes import as_number, seal, unseal, unseal_bound
 from tests.support import arrow_table, assert_same_rows, column_of, executed_plan, records_of, rows_of, sql_rows
+from tests.test_swaps import Stop, stopping_at_rename
 
 KEY = bytes(range(32))
 
@@ -162,9 +163,9 @@ def test_rotation_resumes_without_writing_a_record_twice(spark, archive, tmp_pat
 
     pq.write_table(arrow_table(records[:100], ARCHIVED_RECORD), source / "first.parquet")
     before = rotate()
-    (target / "_checkpoint" / "commits" / "0").unlink()
-    (target / "_checkpoint" / "commits" / ".0.crc").unlink(missing_ok=True)
     pq.write_table(arrow_table(records[100:], ARCHIVED_RECORD), source / "second.parquet")
+    with stopping_at_rename(1, for_good=True), pytest.raises(Stop):
+        rotate()
     after = rotate()
 
     assert_rotated(spark, after, archive)
@@ -172,6 +173,22 @@ def test_rotation_resumes_without_writing_a_record_twice(spark, archive, tmp_pat
     assert all(row["channel"] == archive[row["record_id"]]["channel"] for row in after)
 
 
+def test_sealing_keeps_each_readable_text_and_sets_the_other_records_aside(spark, rough_dir, archive, tmp_path):
+    paths = table_path(rough_dir, "encrypted_archive"), str(tmp_path / "sealed"), str(tmp_path / "aside")
+    sealed = encryption.seal_archive(spark, *paths, sample_archive_keys(), 9, KEY, protection.new_trail(spark))
+    assert sealed.columns == [*ARCHIVED_RECORD, "lost_cells", "cipher_mode", "bound_to"]
+    rows, aside = records_of(sealed), []
+    assert sorted(row["record_id"] for row in rows) == sorted(archive)
+    for row in rows:
+        old = archive[row["record_id"]]
+        texts = [None if value is None else old["plain"][n] for n, value in zip(SENSITIVE, old["values"], strict=True)]
+        assert [unseal_bound(spark, row[name], KEY, f"{row['record_id']}:{name}") for name in SENSITIVE] == texts
+        assert row["lost_cells"] == sum(old[name] is not None and row[name] is None for name in SENSITIVE)
+        assert (row["key_version"], row["cipher_mode"], row["channel"]) == (9, "GCM", old["channel"])
+        aside += [tuple(old[name] for name in ARCHIVED_RECORD)] if row["lost_cells"] else []
+    assert_same_rows(rows_of(spark.read.parquet(paths[2])), aside)
+
+
 @pytest.mark.parametrize("size", ["small", "large"])
 def test_only_granted_decryptions_reveal_values(spark, rough_dir, archive, request, size):
     if size == "large":
