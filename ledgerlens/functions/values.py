@@ -13,6 +13,12 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 INTEGER_TEXT = r"[+-]?[0-9]+"
 DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# Year-first days, alone or with a time that needs neither rounding nor a zone.
+DAY_TEXT = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+TEMPORAL_TEXTS = {
+    "date": DAY_TEXT,
+    "timestamp_ntz": DAY_TEXT + r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?",
+}
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -50,6 +56,8 @@ def parse_as(text: ColumnOrName, data_type: str) -> Column:
         return F.when(matches(text, INTEGER_TEXT), text.try_cast(data_type))
     if data_type in FLOATING_TYPES:
         return F.when(matches(text, f"{DECIMAL_TEXT}|NaN"), text.try_cast(data_type))
+    if data_type in TEMPORAL_TEXTS:
+        return F.when(matches(text, TEMPORAL_TEXTS[data_type]), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 

@@ -1,10 +1,13 @@
-"""Loading CSV deliveries into a typed transaction table."""
+"""Loading CSV deliveries into typed tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.trail import AuditTrail, Progress
+from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.joins import sized
 from ledgerlens.primitives.storage import materialize
 from ledgerlens.schema import TRANSACTION
@@ -16,8 +19,27 @@ log = logging.getLogger(__name__)
 
 def land_csv(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Replace the table with every record of the source, and return it. Bad cells become null."""
-    table = publish(csv.read_transactions(spark, source), table_path)
-    log.info("landed %d records in %s", table.count(), table_path)
+    return _store(csv.read_transactions(spark, source), table_path, Progress())
+
+
+def land_job(
+    spark: SparkSession, source: str, table_path: str, trail: AuditTrail, dialect: csv.Dialect = csv.PLAIN
+) -> DataFrame:
+    """:func:`land_csv` for a role that may write, with an entry in the audit trail."""
+    with trail.run("land") as progress:
+        return _store(csv.read_transactions(spark, source, dialect), table_path, progress)
+
+
+def load_inferred(
+    spark: SparkSession, source: str, table_path: str, trail: AuditTrail, dialect: csv.Dialect = csv.PLAIN
+) -> DataFrame:
+    """Replace the table with CSV files of any columns, and return it. The trail gets the row count and the types.
+
+    Each column takes the first of bigint, double, date, timestamp and string that holds all its values in all files.
+    """
+    with trail.run("load") as progress:
+        table = _store(csv.read_inferred(spark, source, 0, dialect, dates=True), table_path, progress)
+        progress.detail = ", ".join(f"{name} {kind}" for name, kind in csv.type_names(table).items())
     return table
 
 
@@ -54,3 +76,10 @@ def load_strictly(spark: SparkSession, source: str, table_path: str, rejections_
     )
     publish(files.where(~F.col("accepted")).select("file_name", reason.alias("reason")), rejections_path)
     return files.select("file_name", "header_ok", "records", "malformed", "first_malformed_line", "accepted")
+
+
+def _store(records: DataFrame, table_path: str, progress: Progress) -> DataFrame:
+    table, counts = counting(records, partial(publish, path=table_path))
+    progress.rows_read = progress.rows_done = progress.rows_stored = counts["rows"]
+    log.info("landed %d records in %s", counts["rows"], table_path)
+    return table

@@ -3,17 +3,18 @@
 A source is a file, folder or pattern of CSV files, or, if its name ends in ``.parquet``, an archive
 that holds such files line by line (``file_name``, ``line_no``, ``line``). Both read alike: a file's
 first non-blank line is its header and every later non-blank line is a record. A large file is read
-by many tasks in either form.
+by many tasks in either form. Files, but not archives, may be in another :class:`Dialect`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions.cells import cell_at, is_blank, non_empty, split_cells
-from ledgerlens.functions.values import DECIMAL_TEXT, INTEGER_TEXT, matches, parse_as
+from ledgerlens.functions.values import DECIMAL_TEXT, INTEGER_TEXT, TEMPORAL_TEXTS, matches, parse_as
 from ledgerlens.primitives.joins import lookup, sized
 from ledgerlens.primitives.layout import spread
 from ledgerlens.primitives.storage import materialize
@@ -25,21 +26,49 @@ from ledgerlens.sources.tables import read_table
 MISSING_TEXTS = ("NA", "N/A", "null", "NaN")
 # The types that inference chooses from, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
+# So many different names mean that the files have no headers.
+MAX_COLUMNS = 100_000
 
 
-def is_line_archive(source: str) -> bool:
-    return source.rstrip("/").endswith(".parquet")
+@dataclass(frozen=True)
+class Dialect:
+    """How CSV files are written. Within a quoted cell, a quote is doubled.
 
+    A file whose cells may hold ``line_breaks``, or whose ``encoding`` has wide characters, cannot be cut at line
+    ends and is parsed by one task. Deliver such data in many files.
+    """
+
+    separator: str = ","
+    encoding: str = "UTF-8"
+    quote: str = '"'
+    line_breaks: bool = False
+
+    @property
+    def options(self) -> dict[str, str | bool]:
+        whole_files = self.line_breaks or "\n".encode(self.encoding) != b"\n"
+        quoting = {"quote": self.quote, "escape": self.quote, "multiLine": whole_files}
+        return {"sep": self.separator, "encoding": self.encoding, **quoting}
+
+
+PLAIN = Dialect()
 
-def read_transactions(spark: SparkSession, source: str) -> DataFrame:
+
+def is_line_archive(source: str, dialect: Dialect = PLAIN) -> bool:
+    archived = source.rstrip("/").endswith(".parquet")
+    if archived and dialect != PLAIN:
+        raise ValueError("a line archive holds plain CSV")
+    return archived
+
+
+def read_transactions(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> DataFrame:
     """``file_name`` and the transaction columns, bound by position whatever the header says.
 
     No record is lost: absent, empty and invalid cells are null, and surplus cells are dropped.
     """
-    if is_line_archive(source):
+    if is_line_archive(source, dialect):
         lines = read_lines(spark, source)
         return as_transactions(records_of(lines, headers_of(lines).select("file_name", "header_line")))
-    return as_transactions(_read_records(spark.read, source, list(TRANSACTION)))
+    return as_transactions(_read_records(spark.read, source, list(TRANSACTION), dialect))
 
 
 def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,9 +77,9 @@ def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int |
     return as_transactions(_read_records(reader, folder, list(TRANSACTION)))
 
 
-def read_by_name(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
+def read_by_name(spark: SparkSession, source: str, names: Sequence[str], dialect: Dialect = PLAIN) -> DataFrame:
     """The named columns as text, found through each file's own header. Missing values are null."""
-    headers, records = _headers_and_records(spark, source)
+    headers, records = _headers_and_records(spark, source, dialect)
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
     placed = lookup(records, headers.select("file_name", places.alias("places")), ["file_name"], "inner")
     return placed.select(
@@ -58,12 +87,12 @@ def read_by_name(spark: SparkSession, source: str, names: Sequence[str]) -> Data
     )
 
 
-def infer_schemas(spark: SparkSession, source: str) -> DataFrame:
+def infer_schemas(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> DataFrame:
     """Each file's columns with the narrowest type that holds all their values, and how many are missing.
 
     Every record is examined, since one stray cell is enough to break a type guessed from a sample.
     """
-    headers, records = _headers_and_records(spark, source)
+    headers, records = _headers_and_records(spark, source, dialect)
     cells = records.select("file_name", F.posexplode("cells").alias("index", "cell"))
     seen = (
         cells.select("file_name", "index", _width(F.col("cell")).alias("width"))
@@ -83,39 +112,48 @@ def infer_schemas(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, source: str, tolerance: float = 0.02) -> DataFrame:
+def read_inferred(
+    spark: SparkSession, source: str, tolerance: float = 0.02, dialect: Dialect = PLAIN, dates: bool = False
+) -> DataFrame:
     """All records as one table, with names from the headers and types from the values.
 
     Files may order their columns differently or lack some, and a header that is repeated inside a file is
     no record. A column takes the narrowest type that holds all but ``tolerance`` of its values. The others
-    are null there, and keep their text in ``unparsed``, by column name. Dates and times stay text.
+    are null there, and keep their text in ``unparsed``, by column name; without a tolerance there is no such
+    column. With ``dates``, date and timestamp are tried after the numbers. Times that name a zone stay text.
     """
-    headers, records = _headers_and_records(spark, source)
+    headers, records = _headers_and_records(spark, source, dialect)
     records = lookup(records, headers.select("file_name", "header"), ["file_name"], "inner")
     cells = F.transform("header", lambda _, place: F.get("cells", place))
     records = records.where(cells != F.col("header")).select("header", cells.alias("cells"))
     named = records.select(F.inline(F.arrays_zip("header", "cells")).alias("name", "cell"))
-    widths = named.withColumn("width", _width(F.col("cell"))).groupBy("name").agg(
-        F.count("width").alias("present"),
-        F.count_if(F.col("width") == 1).alias("fractions"),
-        F.count_if(F.col("width") == 2).alias("texts"),
-    )
+    width, cell = F.col("width"), F.col("cell")
+    fits = {"bigint": width == 0, "double": width <= 1}
+    fits |= {kind: (width == 2) & parse_as(cell, kind).isNotNull() for kind in TEMPORAL_TEXTS if dates}
+    fitting = [F.count_if(holds).alias(kind) for kind, holds in fits.items()]
+    widths = named.withColumn("width", _width(cell)).groupBy("name").agg(F.count(width).alias("present"), *fitting)
     places = headers.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
     described = places.groupBy("name").agg(F.min("position").alias("position")).join(widths, "name", "left").fillna(0)
 
     def type_of(column: Row) -> str:
         allowed = tolerance * column.present
-        if not column.present or column.texts > allowed:
-            return "string"
-        return "double" if column.texts + column.fractions > allowed else "bigint"
+        return next((kind for kind in fits if column.present and column.present - column[kind] <= allowed), "string")
 
-    columns = sorted(described.collect(), key=lambda column: (column.position, column.name))
+    columns = described.orderBy("position", "name").take(MAX_COLUMNS + 1)
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the headers in {source} name more than {MAX_COLUMNS} columns")
     texts = [_unless_missing(F.get("cells", F.array_position("header", c.name).cast("int") - 1)) for c in columns]
     text = records.select(*[cell.alias(f"_c{index}") for index, cell in enumerate(texts)])
     values = {c.name: (F.col(held), parse_as(held, type_of(c))) for held, c in zip(text.columns, columns, strict=True)}
     misfits = [part for name, (cell, value) in values.items() for part in (F.lit(name), F.when(value.isNull(), cell))]
     unparsed = F.map_filter(F.create_map(*misfits).cast("map<string,string>"), lambda _, cell: cell.isNotNull())
-    return text.select(*[value.alias(name) for name, (_, value) in values.items()], unparsed.alias("unparsed"))
+    typed = [value.alias(name) for name, (_, value) in values.items()]
+    return text.select(*typed, unparsed.alias("unparsed")) if tolerance else text.select(*typed)
+
+
+def type_names(table: DataFrame) -> dict[str, str]:
+    """Each column's type as a report names it. All timestamps here are without a zone."""
+    return {name: data_type.removesuffix("_ntz") for name, data_type in table.dtypes}
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -176,11 +214,13 @@ def fits_transaction(cells: str = "cells") -> Column:
     return fits
 
 
-def _headers_and_records(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    if is_line_archive(source):
+def _headers_and_records(spark: SparkSession, source: str, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
+    if is_line_archive(source, dialect):
         lines = read_lines(spark, source)
         headers = sized(headers_of(lines))
         return headers, records_of(lines, headers)
+    if dialect != PLAIN:
+        return _parsed_once(spark, source, dialect)
 
     first_splits = spark.read.text(source).where(F.col("_metadata.file_block_start") == 0)
     in_order = first_splits.select(
@@ -197,13 +237,45 @@ def _headers_and_records(spark: SparkSession, source: str) -> tuple[DataFrame, D
     return headers, _read_records(spark.read, source, names)
 
 
-def _read_records(reader, source: str, names: Sequence[str]) -> DataFrame:
-    """Cells are read as text, because the CSV reader's own number parsing accepts too much."""
-    layout = StructType([StructField(name, StringType()) for name in names])
-    text = reader.schema(layout).csv(source, header=True, escape='"')
+def _parsed_once(spark: SparkSession, source: str, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
+    """Only the CSV reader can find such files' headers, so it reads them as rows, and all rows are stored as cells.
+
+    The later passes then run on any number of tasks. Rows get as many cells as the first file has, and are
+    parsed again with more only if another file's header turns out wider.
+    """
+    width = max(1, len(spark.read.options(**dialect.options).csv(source).columns))
+    while True:
+        names = [f"_c{index}" for index in range(width)]
+        reader = spark.read.schema(_texts([*names, "_misfit"])).options(**dialect.options)
+        text = reader.csv(source, columnNameOfCorruptRecord="_misfit")
+        blank = F.col("_c0").isNotNull() & F.col("_misfit").isNotNull() & is_blank(F.concat_ws("", *names))
+        # A header can only be in a file's first split.
+        line_no = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_no")
+        overflows = (F.col("_misfit").isNotNull() & F.col(names[-1]).isNotNull()).alias("overflows")
+        cells = _source_path().alias("file_name"), line_no, F.array(*names).alias("cells"), overflows
+        rows = materialize(text.where(~blank).select(*cells))
+        first = F.min_by(F.struct("line_no", "cells", "overflows"), "line_no").alias("first")
+        firsts = materialize(rows.groupBy("file_name").agg(first).select("file_name", "first.*"))
+        if firsts.where("overflows").isEmpty():
+            break
+        width *= 2
+
+    named = F.array_max(F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index + 1).otherwise(0)))
+    placed = lookup(rows, firsts.select("file_name", F.col("line_no").alias("header_line")), ["file_name"], "inner")
+    records = placed.where(~F.col("line_no").eqNullSafe(F.col("header_line"))).select("file_name", "cells")
+    return firsts.select("file_name", F.slice("cells", 1, named).alias("header")), records
+
+
+def _read_records(reader, source: str, names: Sequence[str], dialect: Dialect = PLAIN) -> DataFrame:
+    text = reader.schema(_texts(names)).options(**dialect.options).csv(source, header=True)
     return text.select(_source_path().alias("file_name"), F.array(*names).alias("cells"))
 
 
+def _texts(names: Sequence[str]) -> StructType:
+    """Cells are read as text, because the CSV reader's own number parsing accepts too much."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _source_path() -> Column:
     """The path of the file being read. Spark gives it percent-encoded, with plus signs left as they are."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
