@@ -14,17 +14,17 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES, add_features
-from ledgerlens.ml.balance import balanced_set, class_sizes, synthetic_frauds, with_class_weights
+from ledgerlens.ml.balance import balanced_set, synthetic_frauds, with_class_weights
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import SEED
 from ledgerlens.operators.metrics import is_alert
 from ledgerlens.primitives import storage
+from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.layout import spread
-from ledgerlens.session import in_parallel
 
 Classifier = RandomForestClassifier | GBTClassifier
 FittedClassifier = RandomForestClassificationModel | GBTClassificationModel
@@ -102,12 +102,17 @@ class FraudModel:
     def is_saved(spark: SparkSession, path: str) -> bool:
         return _in_service(spark, path) is not None
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The version in service under ``path``, or the one whose own folder ``path`` is."""
+    @staticmethod
+    def folder(spark: SparkSession, path: str) -> str:
+        """That of the version in service under ``path``, or ``path`` itself if it is a version's own."""
         folder = path if storage.exists(spark, storage.join(path, MODEL_FILE)) else _in_service(spark, path)
         if folder is None:
             raise FileNotFoundError(f"no complete model at {path}")
+        return folder
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        folder = cls.folder(spark, path)
         about = json.loads(storage.read_text(spark, storage.join(folder, MODEL_FILE)))
         classifier = MODEL_TYPES[about["type"]].load(storage.join(folder, "classifier"))
         preparation = Preparation.load(spark, storage.join(folder, "preparation"))
@@ -126,14 +131,20 @@ class TrainingSet:
     prepared: DataFrame
     normal: int
     fraud: int
+    offered: int
 
     @classmethod
     def of(cls, train: DataFrame) -> Self:
-        """Fit the preparation on labelled rows with features, and apply it to them."""
-        inputs = storage.materialize(spread(train.select("label", *FEATURES)))
-        fits = [lambda: class_sizes(inputs), lambda: Preparation.fit(inputs)]
-        (normal, fraud), preparation = in_parallel(train.sparkSession, fits)
-        return cls(preparation, _pinned(preparation.apply(inputs), normal + fraud), normal, fraud)
+        """Fit the preparation on rows with features, and apply it to them. Those without a label are left out."""
+
+        def store(rows: DataFrame) -> DataFrame:
+            return storage.materialize(rows.where(F.col("label").isin(0, 1)))
+
+        classes = {"normal": F.count_if(F.col("label") == 0), "fraud": F.count_if(F.col("label") == 1)}
+        inputs, counts = counting(spread(train.select("label", *FEATURES)), store, **classes)
+        preparation, normal, fraud = Preparation.fit(inputs), counts["normal"], counts["fraud"]
+        prepared = pinned(preparation.apply(inputs).select("label", "features"), normal + fraud)
+        return cls(preparation, prepared, normal, fraud, counts["rows"])
 
     @property
     def rows(self) -> int:
@@ -148,7 +159,7 @@ class TrainingSet:
         if not 2 <= self.fraud < self.normal:
             return self
         synthetic = synthetic_frauds(self.prepared, self.fraud, self.normal - self.fraud, neighbours, seed)
-        balanced = _pinned(balanced_set(self.prepared, synthetic), 2 * self.normal)
+        balanced = pinned(balanced_set(self.prepared, synthetic).select("label", "features"), 2 * self.normal)
         return replace(self, prepared=balanced, fraud=self.normal)
 
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
@@ -168,10 +179,23 @@ class TrainingSet:
 
 def with_vector(prepared: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``vector``, the chosen slots of ``features`` in the type that MLlib wants."""
+    return prepared.withColumn("vector", array_to_vector(chosen_slots(features)))
+
+
+def chosen_slots(features: Sequence[str]) -> Column:
     slots = F.col("features")
-    if tuple(features) != FEATURES:
-        slots = F.array(*[slots[FEATURES.index(name)] for name in features])
-    return prepared.withColumn("vector", array_to_vector(slots))
+    return slots if tuple(features) == FEATURES else F.array(*[slots[FEATURES.index(name)] for name in features])
+
+
+def pinned(rows: DataFrame, count: int) -> DataFrame:
+    """Checkpoint ``count`` rows in even partitions and in an order that nothing but their content decides."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(RUN_ROWS))))
+    keyed = runs.withColumn("_order", F.xxhash64(*rows.columns, "_first"))
+    dealt = keyed.repartition(max(MIN_PARTITIONS, math.ceil(count / PARTITION_ROWS)), "_order")
+    copies = F.array_repeat(F.lit(0), F.least(F.col("_copies") - F.col("_first"), F.lit(RUN_ROWS)).cast("int"))
+    in_order = dealt.sortWithinPartitions("_order", *rows.columns)
+    return storage.checkpoint(in_order.withColumn("_copy", F.explode(copies)).select(*rows.columns))
 
 
 def as_predictions(scored: DataFrame, ids: Sequence[str] = ("transaction_id", "customer_id")) -> DataFrame:
@@ -193,13 +217,3 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 def _in_service(spark: SparkSession, path: str) -> str | None:
     folders = (storage.join(path, f"version={number}") for number in reversed(_versions(spark, path)))
     return next((folder for folder in folders if storage.exists(spark, storage.join(folder, IN_SERVICE_FILE))), None)
-
-
-def _pinned(prepared: DataFrame, rows: int) -> DataFrame:
-    """Checkpoint the rows in even partitions and in an order that nothing but their content decides."""
-    counted = prepared.groupBy("label", "features").count()
-    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(RUN_ROWS))))
-    keyed = runs.withColumn("order", F.xxhash64("label", "features", "first"))
-    dealt = keyed.repartition(max(MIN_PARTITIONS, math.ceil(rows / PARTITION_ROWS)), "order")
-    copies = F.array_repeat("label", F.least(F.col("count") - F.col("first"), F.lit(RUN_ROWS)).cast("int"))
-    return storage.checkpoint(dealt.sortWithinPartitions("order").select(F.explode(copies).alias("label"), "features"))

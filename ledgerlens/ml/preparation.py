@@ -118,10 +118,14 @@ class Preparation:
         """Add ``features``, the filled and scaled slots as an array. The rows' own columns stay as they are."""
         return self.categories.apply(rows).select(*rows.columns, self._features)
 
+    def slots(self, names: Sequence[str] = FEATURES, scaled: bool = True) -> Column:
+        """The filled slots as an array, over rows to which the categories have been applied."""
+        filled = _filled_slots(self.fills)
+        return F.array(*[self.scales[name].apply(filled[name]) if scaled else filled[name] for name in names])
+
     @cached_property
     def _features(self) -> Column:
-        slots = _filled_slots(self.fills)
-        return F.array(*[self.scales[name].apply(slots[name]) for name in FEATURES]).alias("features")
+        return self.slots().alias("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The statistics file is written last, so its presence shows that the preparation is whole."""

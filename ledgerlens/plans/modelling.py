@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.features import FEATURES
+from ledgerlens.functions.features import FEATURES, add_features
 from ledgerlens.ml.balance import balanced_set, synthetic_frauds
 from ledgerlens.ml.experiments import compare_models
+from ledgerlens.ml.explanations import Explainer
 from ledgerlens.ml.models import (
     Classifier,
     FraudModel,
@@ -28,6 +30,7 @@ from ledgerlens.operators.score_log import current_predictions
 from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.plans.upkeep import merge_feed
 from ledgerlens.primitives import storage
+from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.layout import spread
 from ledgerlens.schema import DELIVERY, TRANSACTION
 from ledgerlens.session import in_parallel
@@ -115,17 +118,17 @@ def score_transactions(
     ids: Sequence[str] = ("transaction_id", "customer_id"),
 ) -> DataFrame:
     """Score every transaction with a saved model and replace the prediction table."""
-    scored = FraudModel.load(transactions.sparkSession, model_path).score(spread(transactions))
-    return publish(scored.select(*ids, "prediction", "fraud_probability"), predictions_path)
+    return publish(_scored(transactions, model_path, ids), predictions_path)
 
 
-def train_job(spark: SparkSession, source: str, model_path: str, trail: AuditTrail) -> None:
-    """:func:`train_model` on a stored table, with an entry in the audit trail."""
+def train_job(
+    spark: SparkSession, source: str, model_path: str, trail: AuditTrail, classifier: Classifier | None = None
+) -> None:
+    """:func:`train_model` on a stored table, for a role that may write, with an entry in the audit trail."""
     with trail.run("train") as progress:
-        history = read_checked(spark, source, TRANSACTION)
-        train_model(history, model_path)
-        trained_on = F.count_if(F.col("is_fraud").isin(0, 1))
-        progress.rows_read, progress.rows_done = history.agg(F.count("*"), trained_on).first()
+        training = TrainingSet.of(add_features(read_checked(spark, source, TRANSACTION)))
+        training.fit(classifier or boosted_trees()).save(spark, model_path)
+        progress.rows_read, progress.rows_done, progress.rows_stored = training.offered, training.rows, training.rows
 
 
 def score_job(
@@ -136,13 +139,31 @@ def score_job(
     trail: AuditTrail,
     ids: Sequence[str] = ("transaction_id", "customer_id"),
 ) -> DataFrame:
-    """:func:`score_transactions` on a stored table, with an entry in the audit trail."""
+    """:func:`score_transactions` on a stored table, for a role that may write, with an entry in the audit trail."""
     with trail.run("score") as progress:
-        predictions = score_transactions(read_checked(spark, source, MODEL_INPUTS), model_path, predictions_path, ids)
-        progress.rows_read = progress.rows_done = predictions.count()
+        scored = _scored(read_checked(spark, source, MODEL_INPUTS), model_path, ids)
+        predictions, counts = counting(scored, partial(publish, path=predictions_path))
+        progress.rows_read = progress.rows_done = progress.rows_stored = counts["rows"]
     return predictions
 
 
+def explain_job(
+    spark: SparkSession,
+    source: str,
+    model_path: str,
+    explanations_path: str,
+    trail: AuditTrail,
+    ids: Sequence[str] = ("transaction_id", "customer_id"),
+) -> DataFrame:
+    """Replace the table of explanations with what a saved forest makes of each transaction, feature by feature."""
+    with trail.run("explain") as progress:
+        explained = Explainer.load(spark, model_path).explain(spread(read_checked(spark, source, MODEL_INPUTS)))
+        kept = explained.select(*ids, "fraud_probability", "base_rate", "contributions", "reasons")
+        explanations, counts = counting(kept, partial(publish, path=explanations_path))
+        progress.rows_read = progress.rows_done = progress.rows_stored = counts["rows"]
+    return explanations
+
+
 def refresh_model(
     spark: SparkSession, history_path: str, feed_path: str, model_path: str, output_dir: str, trail: AuditTrail
 ) -> DataFrame:
@@ -203,3 +224,8 @@ def write_balanced_set(transactions: DataFrame, path: str) -> DataFrame:
     training = TrainingSet.of(train)
     synthetic = synthetic_frauds(training.prepared, training.fraud, training.normal - training.fraud)
     return publish(balanced_set(training.prepared, synthetic), path)
+
+
+def _scored(transactions: DataFrame, model_path: str, ids: Sequence[str]) -> DataFrame:
+    scored = FraudModel.load(transactions.sparkSession, model_path).score(spread(transactions))
+    return scored.select(*ids, "prediction", "fraud_probability")

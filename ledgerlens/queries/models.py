@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,15 @@ from ledgerlens.ml.models import (
     standard_classifiers,
 )
 from ledgerlens.ml.split import labelled, train_and_test
-from ledgerlens.plans import encryption, modelling
+from ledgerlens.ml.stages import chain
+from ledgerlens.plans import chains, encryption, landing, modelling, upkeep
 from ledgerlens.plans.end_to_end import run_end_to_end
 from ledgerlens.plans.trail import Refused
 from ledgerlens.primitives.layout import spread
 from ledgerlens.primitives.small import small_table
-from ledgerlens.primitives.storage import join, scratch_path
+from ledgerlens.primitives.storage import exists, join, scratch_path
 from ledgerlens.queries.protection import new_trail, sample_archive_keys, sample_key
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.tables import load, table_path
 
 SCORED = {
@@ -66,7 +69,7 @@ def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail of seven runs: encrypt, rotate, a refused and a granted decrypt, score too early, train, score."""
-    trail, grants = new_trail(spark), load(spark, data_dir, "role_grants")
+    trail = replace(new_trail(spark), grants=load(spark, data_dir, "role_grants"))
     history, archive = table_path(data_dir, "bank_transactions"), table_path(data_dir, "encrypted_archive")
     feed, ids = table_path(data_dir, "transaction_feed"), ("delivery_id", "transaction_id", "customer_id")
     folder, keys = scratch_path(spark, "jobs"), sample_archive_keys()
@@ -77,7 +80,7 @@ def job_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     for role_name in ("viewer", "analyst"):
         as_role = replace(trail, role_name=role_name)
         with suppress(Refused):
-            encryption.decrypt_table(spark, archive, join(folder, role_name), keys, grants, as_role)
+            encryption.decrypt_table(spark, archive, join(folder, role_name), keys, as_role)
 
     def score() -> None:
         with suppress(FileNotFoundError):
@@ -87,7 +90,55 @@ def job_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(NothingToTrainOn):
         modelling.train_job(spark, history, model, trail)
     score()
-    return trail.read().drop("detail")
+    return trail.read().drop("detail", "verdict", "rows_stored")
+
+
+def write_permission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What comes of five callers at once trying each of six jobs that write, by the trail that they all share."""
+    trail = replace(new_trail(spark), grants=load(spark, data_dir, "role_grants"))
+    tables = "export_lines", "bank_transactions", "transaction_feed", "encrypted_archive"
+    lines, history, feed, archive = (table_path(data_dir, name) for name in tables)
+    folder, roles = scratch_path(spark, "attempts"), ("admin", "analyst", "viewer", "Admin", None)
+    rotation, ids = (sample_archive_keys(), 3, sample_key(3)), ("delivery_id", "transaction_id", "customer_id")
+
+    def output(job: str, role_name: str | None) -> str:
+        return join(folder, f"{job}-{roles.index(role_name)}")
+
+    jobs = {
+        "land": lambda path, caller: landing.land_job(spark, lines, path, caller),
+        "merge": lambda path, caller: upkeep.merge_job(spark, history, feed, path, caller, rewrite=True),
+        "encrypt": lambda path, caller: encryption.encrypt_table(spark, history, path, 1, sample_key(1), caller),
+        "rotate": lambda path, caller: encryption.rotate_archive(spark, archive, path, *rotation, caller),
+        "train": lambda path, caller: modelling.train_job(spark, history, path, caller),
+        "score": lambda path, caller: modelling.score_job(spark, feed, output("train", "admin"), path, caller, ids),
+    }
+
+    def attempt(job: str, role_name: str | None) -> tuple:
+        with suppress(Refused, NothingToTrainOn, FileNotFoundError):
+            jobs[job](output(job, role_name), replace(trail, role_name=role_name))
+        return job, role_name, exists(spark, output(job, role_name))
+
+    tried = [row for job in jobs for row in in_parallel(spark, [partial(attempt, job, r) for r in roles], len(roles))]
+    outputs = small_table(spark, tried, {"tried": "string", "caller": "string", "output_exists": "boolean"})
+    entries = trail.read()
+    same_run = (entries.job == outputs.tried) & entries.role_name.eqNullSafe(outputs.caller)
+    columns = "job", "role_name", "verdict", "outcome", "output_exists", "rows_stored"
+    return entries.join(outputs, same_run).select(*columns)
+
+
+def staged_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out transactions with every stage's output, from both ensembles as saved and reloaded MLlib chains."""
+    source, folder = table_path(data_dir, "bank_transactions"), scratch_path(spark, "chains")
+    pipelines = {name: chain(classifier) for name, classifier in standard_classifiers().items()}
+    return chains.fit_chains(spark, source, folder, pipelines, new_trail(spark))
+
+
+def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a forest of the history scores each delivery as it does: every feature's part, and three reasons."""
+    history, feed = table_path(data_dir, "bank_transactions"), table_path(data_dir, "transaction_feed")
+    model_path, trail, ids = scratch_path(spark, "model"), new_trail(spark), ("delivery_id", "transaction_id")
+    modelling.train_job(spark, history, model_path, trail, random_forest())
+    return modelling.explain_job(spark, feed, model_path, scratch_path(spark, "explanations"), trail, ids)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
