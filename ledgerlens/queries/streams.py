@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.primitives.storage import scratch_path
+from ledgerlens.primitives.storage import join, scratch_path
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import SENSITIVE, TABLES
 from ledgerlens.sources.streams import stream_table
-from ledgerlens.sources.tables import load, read_table, table_path
+from ledgerlens.sources.tables import load, publish, read_table, table_path
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
+from ledgerlens.streaming.feedback import LabelFeedback
 from ledgerlens.streaming.ingest import PROTECTED_DELIVERY, CurrentVersions, encrypt_feed
 from ledgerlens.streaming.monitors import ChannelRates, DetectionRates, QualityMonitor
 
@@ -83,5 +84,13 @@ def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged score's outcome by the newest label on the feed, whichever of the two came first."""
+    job = LabelFeedback(spark, scratch_path(spark, "feedback"))
+    job.start(*(_arrivals(spark, data_dir, name) for name in ("score_log", "transaction_feed"))).awaitTermination()
+    publish(job.report(), join(job.path, "report"))
+    return job.read()
+
+
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), TABLES[name])

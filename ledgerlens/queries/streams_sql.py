@@ -56,3 +56,17 @@ SELECT user_id, CAST(requested_at AS DATE) AS request_date, count(*) AS requests
        {count_where("allowed AND operation = 'export'")} AS exports
 FROM {DECIDED_REQUESTS} GROUP BY 1, 2
 """
+
+SCORE_OUTCOMES = """
+WITH deciding AS (
+    SELECT transaction_id, delivery_id, is_fraud AS delivered FROM transaction_feed WHERE is_fraud IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, delivery_id DESC) = 1
+)
+SELECT score_id, model_name, transaction_id, score, delivery_id,
+       coalesce(delivered, CASE WHEN is_fraud IN (0, 1) THEN is_fraud END) AS label,
+       CASE WHEN label IS NULL THEN 'open'
+            WHEN score > 0.5 THEN if(label = 1, 'detected', 'false_alarm')
+            ELSE if(label = 1, 'missed', 'cleared') END AS outcome
+FROM score_log LEFT JOIN deciding USING (transaction_id)
+WHERE score BETWEEN 0 AND 1
+"""

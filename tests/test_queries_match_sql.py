@@ -81,6 +81,7 @@ STATEMENTS = {
     streams.stream_feed_upsert: streams_sql.CURRENT_VERSIONS,
     streams.stream_customer_bursts: streams_sql.CUSTOMER_BURSTS,
     streams.stream_audit_log: streams_sql.DAILY_TALLY,
+    streams.stream_label_feedback: streams_sql.SCORE_OUTCOMES,
 }
 
 pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -23,6 +23,7 @@ from ledgerlens.sources.tables import load, table_path
 from ledgerlens.streaming import alerts
 from ledgerlens.streaming.alerts import CustomerBursts, LiveScoring
 from ledgerlens.streaming.audit import LiveAudit
+from ledgerlens.streaming.feedback import OUTCOMES, LabelFeedback
 from ledgerlens.streaming.ingest import CurrentVersions, encrypt_feed, ingest_csv
 from ledgerlens.streaming.monitors import ChannelRates, DetectionRates, QualityMonitor
 from tests.support import (
@@ -119,6 +120,29 @@ def test_requests_are_logged_and_tallied_once(spark, replay, rough_dir):
     assert_stores(job.log.read(), access_sql.AUTHORIZED_REQUESTS, rough_dir)
 
 
+def test_labels_meet_their_scores_whichever_come_first(spark, rough_tables, rough_dir, tmp_path):
+    job, names = LabelFeedback(spark, str(tmp_path / "output")), ("score_log", "transaction_feed")
+    for name in names:
+        (tmp_path / name).mkdir()
+    # A third of the labels come before any score, and a third after the last.
+    arrivals = [{"transaction_feed": 0}, {"score_log": 0}, {"score_log": 1, "transaction_feed": 1}]
+    arrivals += [{"score_log": 2}, {"transaction_feed": 2}]
+    for number, thirds in enumerate(arrivals):
+        for name, third in thirds.items():
+            piece = arrow_table(rough_tables[name][third::3], TABLES[name])
+            pq.write_table(piece, tmp_path / name / f"{third}.parquet")
+        job.start(*(stream_table(spark, str(tmp_path / name), TABLES[name]) for name in names)).awaitTermination()
+        if number == 2:
+            job.labels.compact()
+            forget_last_batch(tmp_path / "output", "outcomes")
+    assert_stores(job.read(), streams_sql.SCORE_OUTCOMES, rough_dir)
+
+    counts = ", ".join(f"count(*) FILTER (outcome = '{name}') AS \"{name}\"" for name in (*OUTCOMES, "open"))
+    rate = "avg((score > 0.5)::INT) FILTER (label = 1) AS detection_rate"
+    report = f"SELECT model_name, {counts}, {rate} FROM ({streams_sql.SCORE_OUTCOMES}) GROUP BY 1"
+    assert_stores(job.report(), report, rough_dir)
+
+
 def test_a_late_delivery_joins_two_bursts(spark, tmp_path):
     job, start = CustomerBursts(spark, str(tmp_path)), datetime(2025, 1, 1, 23, 50)
 
