@@ -2,8 +2,8 @@
 
 Each job below is a subcommand. Its parameters are the arguments, those with a default being options.
 Keys are read from a JSON file that maps key versions to hex, so that none appears in a process list.
-Jobs on keys and models write to the audit trail at ``--trail``, by default ``audit_trail`` beside their
-encrypted table or model.
+A job runs only if ``--role`` has the permission that it needs in ``--grants``, by default the standard ones.
+Every attempt goes to the audit trail at ``--trail``, by default ``audit_trail`` beside the job's table or model.
 """
 
 import argparse
@@ -11,24 +11,39 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schema
-from ledgerlens.operators.access import grants_table, merged_grants
-from ledgerlens.plans import auditing, encryption, landing, modelling, monitoring, upkeep
+from ledgerlens.ml.models import random_forest, standard_classifiers
+from ledgerlens.ml.stages import chain
+from ledgerlens.operators.access import merged_grants
+from ledgerlens.operators.protection import Scheme
+from ledgerlens.plans import auditing, chains, encryption, landing, modelling, monitoring, upkeep
 from ledgerlens.plans.end_to_end import run_end_to_end
 from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.primitives.storage import beside, join, read_text, short_lived_intermediates
 from ledgerlens.queries import access, analytics, deliveries, features, models, protection, quality, scores, streams
 from ledgerlens.session import build_session
+from ledgerlens.sources.csv import Dialect
 from ledgerlens.sources.streams import stream_table
 from ledgerlens.sources.tables import publish, read_checked
-from ledgerlens.streaming import alerts, audit, ingest, monitors
+from ledgerlens.streaming import alerts, audit, feedback, ingest, monitors
+
+
+class Gate(NamedTuple):
+    """The argument beside whose path a job's trail lies, and the permission that the job needs."""
+
+    path_argument: str
+    permission: str
+
 
 JOBS: dict[str, Callable] = {}
+GATES: dict[str, Gate] = {}
 
 QUERIES = {
     name: function
@@ -38,164 +53,192 @@ QUERIES = {
 }
 
 
-def job(function: Callable) -> Callable:
-    JOBS[function.__name__.replace("_", "-")] = function
-    return function
+def job(trail_beside: str | None, needs: str = "write") -> Callable[[Callable], Callable]:
+    """Make a function a subcommand. One with a ``trail`` parameter passes the gate itself; the others run within it."""
+
+    def register(function: Callable) -> Callable:
+        name = function.__name__.replace("_", "-")
+        JOBS[name] = function
+        if trail_beside:
+            GATES[name] = Gate(trail_beside, needs)
+        return function
+
+    return register
 
 
-@job
-def land(spark: SparkSession, source: str, table: str) -> None:
+@job("table")
+def land(spark: SparkSession, source: str, table: str, trail: AuditTrail) -> None:
     """Load CSV deliveries into a typed table; bad cells become null."""
-    landing.land_csv(spark, source, table)
+    landing.land_job(spark, source, table, trail)
 
 
-@job
+@job("table")
 def strict_load(spark: SparkSession, source: str, table: str, rejections: str) -> DataFrame:
     """Load only the CSV files that fit the schema, and list the others with the reason."""
     return landing.load_strictly(spark, source, table, rejections)
 
 
-@job
+@job("table")
+def load_csv(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    trail: AuditTrail,
+    separator: str = ",",
+    encoding: str = "UTF-8",
+    quote: str = '"',
+    line_breaks: bool = False,
+) -> None:
+    """Load CSV files of any columns and dialect, inferring every type, dates and timestamps included."""
+    landing.load_inferred(spark, source, table, trail, Dialect(separator, encoding, quote, line_breaks))
+
+
+@job("report", needs="read")
 def monitor(spark: SparkSession, source: str, report: str, grants: str | None = None) -> None:
     """Check CSV deliveries, total their fraud and write the JSON monitoring report."""
     monitoring.monitor_csv(spark, source, report, _grants(spark, grants) if grants else None)
 
 
-@job
+@job("output_dir")
 def model_job(spark: SparkSession, source: str, output_dir: str) -> None:
     """From CSV deliveries to channel rates, a comparison of both models, and test predictions."""
     modelling.run_fraud_model(spark, source, output_dir)
 
 
-@job
+@job("run_dir")
 def end_to_end(spark: SparkSession, source: str, run_dir: str, key_file: str, key_version: int) -> None:
     """Store, train, score, encrypt, check and publish in one run that resumes after a stop."""
     run_end_to_end(spark, source, run_dir, _keys(spark, key_file)[key_version])
 
 
-@job
+@job("report", needs="read")
 def analyse(spark: SparkSession, transactions: str, report: str) -> DataFrame:
     """Write the fraud totals and the rates by channel and by time of day."""
     return monitoring.publish_analysis(_transactions(spark, transactions), report)
 
 
-@job
+@job("clean")
 def quarantine(spark: SparkSession, transactions: str, clean: str, invalid: str) -> None:
     """Separate the rows that break a quality rule from the valid ones."""
     monitoring.quarantine(_transactions(spark, transactions), clean, invalid)
 
 
-@job
-def train(
-    spark: SparkSession, transactions: str, model: str, trail: str | None = None, role: str | None = None
-) -> None:
-    """Train the boosted model on labelled transactions and put it in service."""
-    modelling.train_job(spark, transactions, model, _trail(spark, trail, model, role))
+@job("model")
+def train(spark: SparkSession, transactions: str, model: str, trail: AuditTrail, forest: bool = False) -> None:
+    """Train the boosted model, or the forest, on labelled transactions and put it in service."""
+    modelling.train_job(spark, transactions, model, trail, random_forest() if forest else None)
 
 
-@job
-def score(
-    spark: SparkSession,
-    transactions: str,
-    model: str,
-    predictions: str,
-    trail: str | None = None,
-    role: str | None = None,
-) -> None:
+@job("model")
+def score(spark: SparkSession, transactions: str, model: str, predictions: str, trail: AuditTrail) -> None:
     """Score transactions with the model in service."""
-    modelling.score_job(spark, transactions, model, predictions, _trail(spark, trail, model, role))
+    modelling.score_job(spark, transactions, model, predictions, trail)
 
 
-@job
-def refresh(
-    spark: SparkSession,
-    history: str,
-    feed: str,
-    model: str,
-    output_dir: str,
-    trail: str | None = None,
-    role: str | None = None,
-) -> None:
+@job("model")
+def explain(spark: SparkSession, transactions: str, model: str, explanations: str, trail: AuditTrail) -> None:
+    """Store each feature's part in the score that the forest in service gives each transaction."""
+    modelling.explain_job(spark, transactions, model, explanations, trail)
+
+
+@job("model")
+def refresh(spark: SparkSession, history: str, feed: str, model: str, output_dir: str, trail: AuditTrail) -> None:
     """Retrain with the feed's labels, and replace the model in service only if the new one does better."""
-    modelling.refresh_model(spark, history, feed, model, output_dir, _trail(spark, trail, model, role))
+    modelling.refresh_model(spark, history, feed, model, output_dir, trail)
+
+
+@job("output_dir")
+def fit_chains(spark: SparkSession, transactions: str, output_dir: str, trail: AuditTrail) -> None:
+    """Fit both ensembles as standard MLlib pipelines, save them, and store their test scores and AUCs."""
+    pipelines = {name: chain(classifier) for name, classifier in standard_classifiers().items()}
+    chains.fit_chains(spark, transactions, output_dir, pipelines, trail)
 
 
-@job
+@job("table")
 def publish_predictions(spark: SparkSession, score_log: str, table: str, max_files: int | None = None) -> None:
     """Publish each model's latest logged prediction per transaction."""
     modelling.publish_predictions(read_checked(spark, score_log, schema.LOGGED_SCORE), table, max_files)
 
 
-@job
-def merge_feed(spark: SparkSession, history: str, feed: str, store: str) -> None:
+@job("store")
+def merge_feed(spark: SparkSession, history: str, feed: str, store: str, trail: AuditTrail) -> None:
     """Merge new and corrected transactions into the stored table."""
-    upkeep.merge_feed(_transactions(spark, history), read_checked(spark, feed, schema.DELIVERY), store)
+    upkeep.merge_job(spark, history, feed, store, trail)
 
 
-@job
+@job("store")
 def update_rates(spark: SparkSession, history: str, feed: str, store: str, rates: str) -> None:
     """Merge the feed and update the stored daily fraud rates per channel."""
     upkeep.update_channel_rates(_transactions(spark, history), read_checked(spark, feed, schema.DELIVERY), store, rates)
 
 
-@job
+@job("table")
 def encrypt(
     spark: SparkSession,
     transactions: str,
     table: str,
     key_file: str,
     key_version: int,
-    trail: str | None = None,
-    role: str | None = None,
+    trail: AuditTrail,
+    bound_to: str | None = None,
 ) -> None:
-    """Publish transactions with their sensitive columns encrypted."""
+    """Publish transactions with their sensitive columns encrypted; under GCM if they are bound to a column."""
+    scheme = Scheme("GCM", bound_to) if bound_to else Scheme()
     key = _keys(spark, key_file)[key_version]
-    encryption.encrypt_table(spark, transactions, table, key_version, key, _trail(spark, trail, table, role))
+    encryption.encrypt_table(spark, transactions, table, key_version, key, trail, scheme)
 
 
-@job
+@job("rotated")
 def rotate_keys(
-    spark: SparkSession,
-    archive: str,
-    rotated: str,
-    key_file: str,
-    new_version: int,
-    trail: str | None = None,
-    role: str | None = None,
+    spark: SparkSession, archive: str, rotated: str, key_file: str, new_version: int, trail: AuditTrail
 ) -> None:
     """Re-encrypt the archive from the key file's other keys to the new one."""
     old_keys = _keys(spark, key_file)
     new_key = old_keys.pop(new_version)
-    encryption.rotate_archive(
-        spark, archive, rotated, old_keys, new_version, new_key, _trail(spark, trail, rotated, role)
-    )
+    encryption.rotate_archive(spark, archive, rotated, old_keys, new_version, new_key, trail)
 
 
-@job
-def decrypt(
+@job("sealed")
+def seal(
     spark: SparkSession,
-    table: str,
-    restored: str,
+    archive: str,
+    sealed: str,
+    unreadable: str,
     key_file: str,
-    role: str,
-    grants: str | None = None,
-    trail: str | None = None,
+    new_version: int,
+    trail: AuditTrail,
+    bound_to: str = "record_id",
+) -> None:
+    """Move the archive to authenticated encryption that binds each cell to its record and column."""
+    keys = _keys(spark, key_file)
+    encryption.seal_archive(spark, archive, sealed, unreadable, keys, new_version, keys[new_version], trail, bound_to)
+
+
+@job("sealed", needs="decrypt")
+def verify(spark: SparkSession, sealed: str, key_file: str, trail: AuditTrail) -> DataFrame:
+    """List the records of a sealed table whose cells were altered or moved, without any sensitive value."""
+    opened = encryption.read_sealed(spark, sealed, _keys(spark, key_file), trail)
+    return opened.where(F.size("tampered") > 0).drop(*schema.SENSITIVE)
+
+
+@job("table", needs="decrypt")
+def decrypt(
+    spark: SparkSession, table: str, restored: str, key_file: str, trail: AuditTrail, only_new: bool = False
 ) -> None:
-    """Restore an encrypted table's values, if the role may decrypt."""
-    allowed = _grants(spark, grants) if grants else grants_table(spark)
-    encryption.decrypt_table(spark, table, restored, _keys(spark, key_file), allowed, _trail(spark, trail, table, role))
+    """Restore an encrypted table's values. With --only-new, a path that holds an earlier table is refused."""
+    encryption.decrypt_table(spark, table, restored, _keys(spark, key_file), trail, replace=not only_new)
 
 
-@job
+@job(None)
 def export(
     spark: SparkSession, requests: str, archive: str, grants: str, key_file: str, export_dir: str, log: str
 ) -> None:
-    """Serve export requests from the archive, in the clear only for roles that may also decrypt."""
+    """Serve export requests from the archive, each by its own role, and in the clear only if that may also decrypt."""
     allowed = merged_grants(*[_grants(spark, path) for path in grants.split(",")])
     auditing.serve_exports(spark, requests, archive, allowed, _keys(spark, key_file), export_dir, log)
 
 
-@job
+@job("log")
 def audit_requests(spark: SparkSession, requests: str, grants: str, log: str) -> None:
     """Decide access requests, append them to the audit log and store its summary there as _summary."""
     summary = auditing.audit_requests(read_checked(spark, requests, schema.ACCESS_REQUEST), _grants(spark, grants), log)
@@ -203,19 +246,19 @@ def audit_requests(spark: SparkSession, requests: str, grants: str, log: str) ->
     logging.getLogger(__name__).info("the summary is in %s", join(log, "_summary"))
 
 
-@job
+@job("table")
 def watch_csv(spark: SparkSession, landing_dir: str, table: str, interval: str | None = None) -> StreamingQuery:
     """Append each CSV file that arrives in a folder to the typed table."""
     return ingest.ingest_csv(spark, landing_dir, table, interval=interval)
 
 
-@job
+@job("output_dir")
 def watch_versions(spark: SparkSession, feed: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the current version of each transaction in the feed."""
     return ingest.CurrentVersions(spark, output_dir).start(_feed(spark, feed), interval)
 
 
-@job
+@job("table")
 def watch_encrypt(
     spark: SparkSession, feed: str, table: str, key_file: str, key_version: int, interval: str | None = None
 ) -> StreamingQuery:
@@ -223,19 +266,19 @@ def watch_encrypt(
     return ingest.encrypt_feed(_feed(spark, feed), table, key_version, _keys(spark, key_file)[key_version], interval)
 
 
-@job
+@job("output_dir")
 def watch_rates(spark: SparkSession, feed: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep hourly fraud rates per channel."""
     return monitors.ChannelRates(spark, output_dir).start(_feed(spark, feed), interval)
 
 
-@job
+@job("output_dir")
 def watch_quality(spark: SparkSession, feed: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the quality rules' verdicts on each hour's arrivals."""
     return monitors.QualityMonitor(spark, output_dir).start(_feed(spark, feed), interval)
 
 
-@job
+@job("output_dir")
 def watch_detection(
     spark: SparkSession, score_log: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -244,7 +287,22 @@ def watch_detection(
     return monitors.DetectionRates(spark, output_dir).start(arrivals, interval)
 
 
-@job
+@job("output_dir")
+def watch_labels(
+    spark: SparkSession, score_log: str, feed: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each logged score's outcome current as labels arrive on the feed."""
+    arrivals = stream_table(spark, score_log, schema.LOGGED_SCORE)
+    return feedback.LabelFeedback(spark, output_dir).start(arrivals, _feed(spark, feed), interval)
+
+
+@job("labels_dir", needs="read")
+def outcomes(spark: SparkSession, labels_dir: str) -> DataFrame:
+    """Print each model's confusion counts and detection rate from the folder that watch-labels keeps."""
+    return feedback.LabelFeedback(spark, labels_dir).report()
+
+
+@job("output_dir")
 def watch_scores(
     spark: SparkSession, feed: str, history: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -252,13 +310,13 @@ def watch_scores(
     return alerts.LiveScoring(spark, output_dir).start(_feed(spark, feed), _transactions(spark, history), interval)
 
 
-@job
+@job("output_dir")
 def watch_bursts(spark: SparkSession, feed: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Alert on customers who make several transactions within minutes."""
     return alerts.CustomerBursts(spark, output_dir).start(_feed(spark, feed), interval)
 
 
-@job
+@job("output_dir")
 def watch_requests(
     spark: SparkSession, requests: str, grants: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -267,7 +325,7 @@ def watch_requests(
     return audit.LiveAudit(spark, output_dir).start(arrivals, _grants(spark, grants), interval)
 
 
-@job
+@job(None)
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
     """Run a ready-made query on a folder of tables, and print all its rows or write them as Parquet."""
     result = QUERIES[name](spark, data_dir)
@@ -282,14 +340,22 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in JOBS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            required = parameter.default is inspect.Parameter.empty
-            command.add_argument(
-                parameter.name if required else f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation in (int, int | None) else str,
-                choices=sorted(QUERIES) if function is query and parameter.name == "name" else None,
-                metavar=parameter.name,
-            )
+        parameters = inspect.signature(function).parameters
+        for parameter in (parameters[argument] for argument in parameters if argument not in ("spark", "trail")):
+            option = f"--{parameter.name.replace('_', '-')}"
+            kind = int if parameter.annotation in (int, int | None) else str
+            if parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
+            elif parameter.default is not inspect.Parameter.empty:
+                command.add_argument(option, type=kind, default=parameter.default, metavar=parameter.name)
+            else:
+                choices = sorted(QUERIES) if function is query and parameter.name == "name" else None
+                command.add_argument(parameter.name, type=kind, choices=choices, metavar=parameter.name)
+        if name in GATES:
+            command.add_argument("--role", metavar="role", help=f"your role, which needs {GATES[name].permission!r}")
+            command.add_argument("--trail", metavar="trail", help="the audit trail")
+            if "grants" not in parameters:
+                command.add_argument("--grants", metavar="grants", help="a table of roles and their permissions")
     return top
 
 
@@ -299,7 +365,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     name = arguments.pop("job")
     spark = build_session(f"ledgerlens {name}")
-    with short_lived_intermediates(spark):
+    gate, arguments = _gated(spark, name, **arguments) if name in GATES else (nullcontext(), arguments)
+    with gate, short_lived_intermediates(spark):
         result = JOBS[name](spark, **arguments)
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
@@ -307,16 +374,23 @@ def main(argv: Sequence[str] | None = None) -> None:
             _print(result)
 
 
+def _gated(
+    spark: SparkSession, name: str, role: str | None, trail: str | None, **arguments
+) -> tuple[AbstractContextManager, dict]:
+    """The context in which to run the job, and the arguments that it takes."""
+    gate, parameters = GATES[name], inspect.signature(JOBS[name]).parameters
+    grants = _grants(spark, arguments["grants"]) if arguments["grants"] else None
+    caller = AuditTrail(spark, trail or beside(arguments[gate.path_argument], "audit_trail"), role, grants)
+    taken = {argument: value for argument, value in {**arguments, "trail": caller}.items() if argument in parameters}
+    return nullcontext() if "trail" in taken else caller.run(JOBS[name].__name__, gate.permission), taken
+
+
 def _print(rows: DataFrame) -> None:
     """Every row as a line of JSON, fetched one partition at a time."""
     for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
         print(line)
 
 
-def _trail(spark: SparkSession, path: str | None, table: str, role: str | None) -> AuditTrail:
-    return AuditTrail(spark, path or beside(table, "audit_trail"), role)
-
-
 def _transactions(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schema.TRANSACTION)
 

@@ -7,11 +7,13 @@ from ledgerlens import cli
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.queries import analytics_sql, streams_sql
 from ledgerlens.queries.protection import sample_key
-from ledgerlens.schema import TABLES
+from ledgerlens.schema import SENSITIVE, TABLES
 from ledgerlens.sources.tables import load, table_path
 from ledgerlens.streaming.monitors import DetectionRates
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
+AS_ADMIN = ("--role", "admin")
+
 
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
@@ -34,14 +36,15 @@ def test_keys_come_from_a_file(spark, rough_dir, tmp_path):
     # A key made up for the test.
     key, key_file = bytes(range(32)), tmp_path / "keys.json"
     key_file.write_text(json.dumps({"4": key.hex()}))
-    cli.main(["encrypt", table_path(rough_dir, "bank_transactions"), str(tmp_path / "table"), str(key_file), "4"])
+    source = table_path(rough_dir, "bank_transactions")
+    cli.main(["encrypt", source, str(tmp_path / "table"), str(key_file), "4", *AS_ADMIN])
     restored = decrypt_columns(spark.read.parquet(str(tmp_path / "table")), {4: key}).drop("key_version", "unreadable")
     assert_same_rows(rows_of(restored), rows_of(load(spark, rough_dir, "bank_transactions")))
 
 
 def test_the_wrong_table_is_refused(spark, rough_dir, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns transaction_date string"):
-        cli.main(["analyse", table_path(rough_dir, "score_log"), str(tmp_path)])
+        cli.main(["analyse", table_path(rough_dir, "score_log"), str(tmp_path / "report"), "--role", "viewer"])
 
 
 def test_keys_can_be_rotated_twice(spark, rough_dir, tmp_path):
@@ -51,13 +54,24 @@ def test_keys_can_be_rotated_twice(spark, rough_dir, tmp_path):
     archive.write.parquet(str(tmp_path / "4"))
     for version in (5, 6):
         paths = [str(tmp_path / name) for name in (str(version - 1), str(version), "keys.json")]
-        cli.main(["rotate-keys", *paths, str(version)])
+        cli.main(["rotate-keys", *paths, str(version), *AS_ADMIN])
     rotated = spark.read.parquet(str(tmp_path / "6"))
     assert rows_of(rotated.where("rotated").select("key_version").distinct()) == [(6,)]
     opened = [decrypt_columns(table.select(*archive.columns), keys).drop("key_version") for table in (rotated, archive)]
     assert_same_rows(*map(rows_of, opened))
 
 
+def test_verifying_lists_altered_records_without_their_values(spark, rough_dir, tmp_path, capsys):
+    sealed, aside, altered, keys = (str(tmp_path / name) for name in ("sealed", "aside", "altered", "keys.json"))
+    (tmp_path / "keys.json").write_text(json.dumps({version: sample_key(version).hex() for version in (1, 2, 3)}))
+    cli.main(["seal", table_path(rough_dir, "encrypted_archive"), sealed, aside, keys, "3", *AS_ADMIN])
+    table = spark.read.parquet(sealed)
+    table.union(table.dropna().limit(1).withColumn("record_id", F.lit(-99))).write.parquet(altered)
+    cli.main(["verify", altered, keys, "--role", "analyst"])
+    (listed,) = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (listed["record_id"], listed["tampered"]) == (-99, list(SENSITIVE)) and not listed.keys() & SENSITIVE
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -74,16 +88,18 @@ def test_keys_can_be_rotated_twice(spark, rough_dir, tmp_path):
         "watch-rates transaction_feed out",
         "watch-quality transaction_feed out",
         "watch-bursts transaction_feed out",
+        "watch-labels score_log transaction_feed out",
         "watch-requests access_requests role_grants out",
     ],
     ids=lambda command: command.split()[0],
 )
 def test_a_job_runs_from_its_arguments(spark, rough_dir, tmp_path, command):
     paths = {name: table_path(rough_dir, name) for name in TABLES} | {n: str(tmp_path / n) for n in ("out", "other")}
-    cli.main([paths.get(word, word) for word in command.split()])
+    cli.main([*(paths.get(word, word) for word in command.split()), *AS_ADMIN])
     assert (tmp_path / "out").is_file() or any((tmp_path / "out").rglob("part-*.parquet"))
 
 
 def test_a_stream_without_an_interval_catches_up_and_ends(spark, rough_dir, tmp_path):
-    cli.main(["watch-detection", table_path(rough_dir, "score_log"), str(tmp_path)])
-    assert_matches_sql(DetectionRates(spark, str(tmp_path)).read(), streams_sql.WEEKLY_DETECTION_RATES, rough_dir)
+    output = str(tmp_path / "rates")
+    cli.main(["watch-detection", table_path(rough_dir, "score_log"), output, *AS_ADMIN])
+    assert_matches_sql(DetectionRates(spark, output).read(), streams_sql.WEEKLY_DETECTION_RATES, rough_dir)

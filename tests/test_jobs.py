@@ -34,18 +34,18 @@ def test_a_table_is_encrypted_rotated_and_restored_from_the_command_line(spark,
     (tmp_path / "both.json").write_text(json.dumps(keys))
     (tmp_path / "new.json").write_text(json.dumps({"2": keys["2"]}))
     run("encrypt", table_path(rough_dir, "bank_transactions"), "@first", "@both.json", "1", "--role", "admin")
-    run("rotate-keys", "@first", "@second", "@both.json", "2")
+    run("rotate-keys", "@first", "@second", "@both.json", "2", "--role", "admin")
     with pytest.raises(Refused):
-        run("decrypt", "@second", "@clear", "@new.json", "viewer")
+        run("decrypt", "@second", "@clear", "@new.json", "--role", "viewer")
     assert not (tmp_path / "clear").exists()
-    run("decrypt", "@second", "@clear", "@new.json", "analyst")
+    run("decrypt", "@second", "@clear", "@new.json", "--role", "analyst")
 
     original = rows_of(load(spark, rough_dir, "bank_transactions"))
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "clear")).select(*TRANSACTION)), original)
     trail = AuditTrail(spark, str(tmp_path / "audit_trail")).read().orderBy("run_no")
     assert rows_of(trail.select("job", "role_name", "outcome", "rows_done", "detail")) == [
         ("encrypt", "admin", "succeeded", len(original), None),
-        ("rotate", None, "succeeded", len(original), None),
+        ("rotate", "admin", "succeeded", len(original), None),
         ("decrypt", "viewer", "denied", None, "Refused"),
         ("decrypt", "analyst", "succeeded", len(original), "0 unreadable cells"),
     ]
@@ -125,7 +125,7 @@ def test_a_rerun_exports_only_what_a_stop_left_undone(spark, rough_dir, tmp_path
 @pytest.mark.parametrize("promoted", [True, False])
 def test_a_candidate_serves_only_if_it_does_better(spark, rough_dir, few_trees, tmp_path, promoted):
     sources = table_path(rough_dir, "bank_transactions"), table_path(rough_dir, "transaction_feed")
-    model_path, trail = str(tmp_path / "model"), AuditTrail(spark, str(tmp_path / "trail"))
+    model_path, trail = str(tmp_path / "model"), AuditTrail(spark, str(tmp_path / "trail"), "admin")
     rows = labelled(load(spark, rough_dir, "bank_transactions"))
     # The model in service has either learned the opposite, or has seen the test rows' labels as well.
     seen = rows.union(labelled(load(spark, rough_dir, "transaction_feed").select(*TRANSACTION)))
@@ -149,6 +149,6 @@ def test_a_finished_job_leaves_none_of_its_intermediates(spark, rough_dir, few_t
     checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
     before, transactions = files_under(checkpoints), table_path(rough_dir, "bank_transactions")
-    cli.main(["train", transactions, str(tmp_path / "model")])
-    cli.main(["quarantine", transactions, str(tmp_path / "clean"), str(tmp_path / "bad")])
+    cli.main(["train", transactions, str(tmp_path / "model"), "--role", "admin"])
+    cli.main(["quarantine", transactions, str(tmp_path / "clean"), str(tmp_path / "bad"), "--role", "admin"])
     assert not list((tmp_path / "shared").iterdir()) and files_under(checkpoints).keys() <= before.keys()
