@@ -37,14 +37,17 @@ class TransactionStore:
         return self.table.read()
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply the deliveries, in any order and any number of times. Those without an id are set aside."""
+        """Apply the deliveries, in any order, any number of times or at once. Those without an id are set aside."""
         feed, has_id = feed.select(*DELIVERY), F.col("transaction_id").isNotNull()
         offered = latest(feed.where(has_id), ["transaction_id"], VERSION)
-        held = self.read().where(F.col("delivery_id").isNotNull())
-        versions = held.select("transaction_id", F.struct(*VERSION).alias("held"))
-        newer = offered.join(versions, "transaction_id", "left").where(
-            F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))
-        )
+
+        def newer(last: int) -> DataFrame:
+            held = self.table.read(last).where(F.col("delivery_id").isNotNull())
+            versions = held.select("transaction_id", F.struct(*VERSION).alias("held"))
+            return offered.join(versions, "transaction_id", "left").where(
+                F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))
+            )
+
         in_parallel(
             feed.sparkSession,
             [

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
@@ -21,7 +21,7 @@ def join(path: str, *parts: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as it knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -41,25 +41,33 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def claim(spark: SparkSession, folder: str, targets: Iterable[str]) -> str:
-    """Rename a hidden folder, which holds a file and has a name of its own, to the first target that is still free.
+@contextmanager
+def staging(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new path that begins so. Whatever the block has not moved away from it is removed at the end."""
+    staged = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        files, location = locate(spark, staged)
+        files.delete(location, True)
+
+
+def claim(spark: SparkSession, folder: str, target: str) -> bool:
+    """Rename a filled folder with a hidden and unique name, unless the target is taken. It then stays as it was.
 
     Of writers that race for a name exactly one wins, wherever renaming a folder is atomic. The others' renames
-    fail or land inside the winner's folder, depending on the file system, and they go on from there.
+    fail or land inside the winner's folder, depending on the file system.
     """
-    name = folder.rpartition("/")[2]
-    for target in targets:
-        if not exists(spark, target):
-            files, location = locate(spark, folder)
-            with suppress(Py4JJavaError):
-                files.rename(location, locate(spark, target)[1])
-            if exists(spark, join(target, name)):
-                folder = join(target, name)
-            elif not exists(spark, target):
-                break
-            elif not exists(spark, folder):
-                return target
-    raise OSError(f"could not give {folder} a name")
+    if exists(spark, target):
+        return False
+    files, location = locate(spark, folder)
+    with suppress(Py4JJavaError):
+        files.rename(location, locate(spark, target)[1])
+    if not exists(spark, target):
+        raise OSError(f"could not rename {folder} to {target}")
+    if exists(spark, inside := join(target, location.getName())):
+        rename(spark, inside, folder)
+    return not exists(spark, folder)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -78,7 +86,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = locate(spark, folder)
     if not files.exists(location):
         return []
-    return _last_parts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location)))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    return _last_parts(spark, paths)
 
 
 def input_names(rows: DataFrame) -> list[str]:
@@ -86,8 +95,12 @@ def input_names(rows: DataFrame) -> list[str]:
     return _last_parts(rows.sparkSession, rows._jdf.inputFiles())
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
+def size_of(spark: SparkSession, folder: str, attempts: int = 5) -> int:
+    """The loser of a :func:`claim` may leave the folder while it is being measured, which then starts again."""
     files, location = locate(spark, folder)
+    for _ in range(attempts - 1):
+        with suppress(Py4JJavaError):
+            return files.getContentSummary(location).getLength()
     return files.getContentSummary(location).getLength()
 
 

@@ -1,20 +1,19 @@
 """Parquet tables that change in whole steps, for jobs that must survive a stop.
 
-Each step is a numbered folder, ``commit=<n>``, that counts once Spark has marked it finished. A stop
-in the middle of a write therefore leaves the previous table readable, and repeating a step is
-harmless. A step writes only what changed; readers fold the steps together, and compaction stores
-the folded table under ``_snapshots``. A log that is stored by day rewrites only the days that changed.
-A ``_head`` file names the newest step, so that nobody has to list them all. A table has one writer at a time,
-and a shared log any number.
+Each step is written whole under a hidden name, and then claims its number as the folder ``commit=<n>``. A stop
+in the middle of a write therefore leaves the previous table readable, repeating a step is harmless, and of jobs
+that append at once, one wins each number while the others try again. A step writes only what changed; readers
+fold the steps together, and compaction stores the folded table under ``_snapshots``. A log that is stored by day
+rewrites only the days that changed. A ``_head`` file names a recent step, so that nobody has to list them all.
 """
 
 import io
 import json
-import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.primitives import storage
+from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.layout import estimated_bytes
 from ledgerlens.primitives.ordered import latest
 from ledgerlens.primitives.small import arrow_rows, small_table
@@ -30,8 +30,6 @@ from ledgerlens.schema import Columns, ddl
 from ledgerlens.sources.swaps import MARKER, set_aside
 from ledgerlens.sources.tables import marking
 
-log = logging.getLogger(__name__)
-
 # Folds later changes, which carry their ``commit`` number, into the rows stored before them.
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -101,19 +99,25 @@ class StoredTable:
             return
         if number > last + 1:
             raise ValueError(f"{self.path} stands at commit {last} and cannot take commit {number}")
-        self._write(self.path, number, changes)
-        if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1:
-            self.compact_if_due()
+        if self._write(self.path, number, changes):
+            self._after_commit(number)
 
-    def append(self, changes: DataFrame) -> bool:
-        """Write the changes as the next step. An existing table gets no empty step; the answer is then False."""
-        last = self.last_commit()
-        if last >= 0:
-            changes = storage.checkpoint(changes.select(*self.columns))
-            if changes.isEmpty():
-                return False
-        self.commit(last + 1, changes)
-        return True
+    def append(self, changes: DataFrame | Callable[[int], DataFrame]) -> bool:
+        """Write the changes as the next step. An existing table gets no empty step; the answer is then False.
+
+        Changes that depend on what is stored are given as a function of the last commit's number. If another
+        writer gets in between, they are worked out again.
+        """
+        while True:
+            last = self.last_commit()
+            rows = self._laid_out(changes(last) if callable(changes) else changes)
+            with self._staging(self.path) as staged:
+                _, counts = counting(rows, partial(self._store, staged))
+                if last >= 0 and not counts["rows"]:
+                    return False
+                if self._claim(staged, self.path, last + 1):
+                    self._after_commit(last + 1)
+                    return True
 
     def append_new(self, rows: DataFrame, key: str) -> bool:
         """Append those rows whose key is not stored yet. Keys must be unique among ``rows``.
@@ -121,17 +125,31 @@ class StoredTable:
         A repeated row falls on the same day, so a table stored by day is searched only on the days
         that ``rows`` touch.
         """
-        if self.last_commit() < 0:
-            return self.append(rows)
-        known = self.read()
-        if self.day:
-            rows = storage.checkpoint(rows)
-            known = known.where(on_days_of(rows, self.day))
-        return self.append(rows.join(known.select(key), key, "anti"))
-
-    def compact(self, until: int | None = None) -> None:
-        """Store the folded table, so that readers no longer need the commits up to now, or up to ``until``."""
-        snapshot, pending = self._parts(until)
+
+        def unknown(last: int) -> DataFrame:
+            if last < 0:
+                return rows
+            offered, known = rows, self.read(last)
+            if self.day:
+                offered = storage.checkpoint(rows)
+                known = known.where(on_days_of(offered, self.day))
+            return offered.join(known.select(key), key, "anti")
+
+        return self.append(unknown)
+
+    def append_few(self, rows: Iterable[Mapping]) -> None:
+        """Store a few local rows in a table without days. That takes no Spark job, and so no free executor."""
+        content = io.BytesIO()
+        pq.write_table(arrow_rows(rows, self.columns), content)
+        with self._staging(self.path) as staged:
+            storage.write_bytes(self.spark, storage.join(staged, f"part-{uuid.uuid4()}.parquet"), content.getvalue())
+            storage.write_text(self.spark, storage.join(staged, MARKER), "")
+            number = next(filter(partial(self._claim, staged, self.path), count(self.last_commit() + 1)))
+        self._after_commit(number)
+
+    def compact(self) -> None:
+        """Store the folded table, so that readers no longer need the commits up to now."""
+        snapshot, pending = self._parts(None)
         if not pending:
             return
         if not self._is_daily_log:
@@ -182,25 +200,19 @@ class StoredTable:
         return snapshot, range(0 if snapshot is None else snapshot + 1, last + 1)
 
     def _newest(self, root: str, until: int | None = None) -> int | None:
-        """The head names the step that was begun last. Only if that is unfinished or too new are the steps listed."""
+        """The search starts at the head. Only if that is unreadable, unfinished or too new are the steps listed."""
+        head, named = storage.join(root, HEAD_FILE), ""
+        # A writer may be replacing the head just now.
+        with suppress(Py4JJavaError):
+            named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
 
         def counts(number: int) -> bool:
             return (until is None or number <= until) and storage.is_finished(self.spark, self._folder(root, number))
 
-        if (named := self._head(root)) is not None and counts(named):
-            return named
+        if named.endswith("\n") and named[:-1].isdigit() and counts(int(named)):
+            return next(number for number in count(int(named)) if not counts(number + 1))
         return next(filter(counts, reversed(self._numbers(root))), None)
 
-    def _head(self, root: str) -> int | None:
-        head, named = storage.join(root, HEAD_FILE), ""
-        # The writer may be replacing the head just now.
-        with suppress(Py4JJavaError):
-            named = storage.read_text(self.spark, head) if storage.exists(self.spark, head) else ""
-        return int(named) if named.endswith("\n") else None
-
-    def _move_head(self, root: str, number: int) -> None:
-        storage.write_text(self.spark, storage.join(root, HEAD_FILE), f"{number}\n")
-
     def _numbers(self, root: str) -> list[int]:
         names = storage.list_names(self.spark, root)
         return sorted(int(name.removeprefix(f"{COMMIT}=")) for name in names if name.startswith(f"{COMMIT}="))
@@ -238,48 +250,39 @@ class StoredTable:
         reader = self.spark.read.schema(ddl({**self.columns, COMMIT: "bigint"})).option("basePath", root)
         return reader.parquet(*folders)
 
-    def _write(self, root: str, number: int, rows: DataFrame, days: dict[str, int] | None = None) -> None:
-        rows, folder = rows.select(*self.columns), self._folder(root, number)
-        if storage.exists(self.spark, folder):
+    def _write(self, root: str, number: int, rows: DataFrame, days: dict[str, int] | None = None) -> bool:
+        """Whether the rows became that step, rather than those of another writer."""
+        with self._staging(root) as staged:
+            self._store(staged, self._laid_out(rows))
+            if days is not None:
+                storage.write_text(self.spark, storage.join(staged, DAYS_FILE), json.dumps(days))
+            return self._claim(staged, root, number)
+
+    def _staging(self, root: str) -> AbstractContextManager[str]:
+        return storage.staging(self.spark, storage.join(root, "_staged"))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file, and cuts a busy one into several for as many tasks."""
+        rows = rows.select(*self.columns)
+        return rows.hint("rebalance", self.day) if self.day else rows
+
+    def _store(self, folder: str, rows: DataFrame) -> None:
+        marking(rows).parquet(folder, partitionBy=self.day)
+
+    def _claim(self, staged: str, root: str, number: int) -> bool:
+        folder = self._folder(root, number)
+        # A store that moves a folder file by file may have stopped midway.
+        if storage.exists(self.spark, folder) and not storage.is_finished(self.spark, folder):
             set_aside(self.spark, folder, "unfinished")
-        self._move_head(root, number)
-        if days is not None:
-            storage.write_text(self.spark, storage.join(folder, DAYS_FILE), json.dumps(days))
-        if self.day:
-            # Rebalancing gives a quiet day one file, and cuts a busy one into several for as many tasks.
-            marking(rows.hint("rebalance", self.day)).partitionBy(self.day).parquet(folder)
-        else:
-            marking(rows).parquet(folder)
+        if won := storage.claim(self.spark, staged, folder):
+            # The head is only a hint, and another writer may be holding it.
+            with suppress(Py4JJavaError):
+                storage.write_text(self.spark, storage.join(root, HEAD_FILE), f"{number}\n")
+        return won
 
-
-class SharedLog(StoredTable):
-    """A table to which many jobs add a few rows each, all at once, without a lock and without losing any.
-
-    A step is written whole under a hidden name, and then claims the first number that is free. Whoever wins
-    every sixteenth number compacts up to it. There is no head, as racing writers could not keep it true.
-    """
-
-    def add(self, rows: Iterable[Mapping]) -> int:
-        """Store the rows as a new step and return its number. This runs no Spark job, so it needs no executor."""
-        content, token = io.BytesIO(), uuid.uuid4().hex
-        pq.write_table(arrow_rows(rows, self.columns), content)
-        staged = storage.join(self.path, f"_staged-{token}")
-        storage.write_bytes(self.spark, storage.join(staged, f"part-{token}.parquet"), content.getvalue())
-        storage.write_text(self.spark, storage.join(staged, MARKER), "")
-        free = (self._folder(self.path, number) for number in count(self.last_commit() + 1))
-        number = int(storage.claim(self.spark, staged, free).rpartition("=")[2])
+    def _after_commit(self, number: int) -> None:
         if number % COMPACTION_CHECK_EVERY == COMPACTION_CHECK_EVERY - 1:
-            try:
-                self.compact(number)
-            except Py4JJavaError:
-                log.warning("could not compact %s, whose rows are all stored; a later writer will", self.path)
-        return number
-
-    def _head(self, root: str) -> None:
-        return None
-
-    def _move_head(self, root: str, number: int) -> None:
-        return None
+            self.compact_if_due()
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:

@@ -30,14 +30,9 @@ class Swap:
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder, and install it. If that fails, the new folder is removed again."""
-        staged = self.aside(dated("staged"))
-        try:
+        with storage.staging(self.spark, self.aside("staged")) as staged:
             write(staged)
             self.install(staged)
-        except Exception:
-            files, location = storage.locate(self.spark, staged)
-            files.delete(location, True)
-            raise
 
     def install(self, staged: str) -> None:
         """Put a whole table in place. After an error, both tables are back where they were."""

@@ -4,6 +4,7 @@ import inspect
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from threading import Barrier
 
 import pytest
@@ -11,12 +12,13 @@ import pytest
 from ledgerlens import cli
 from ledgerlens.ml.models import boosted_trees
 from ledgerlens.operators.access import grants_table
-from ledgerlens.plans import encryption, landing, modelling
+from ledgerlens.plans import auditing, encryption, landing, modelling
 from ledgerlens.plans.trail import AuditTrail, Refused
 from ledgerlens.primitives import storage
 from ledgerlens.queries import analytics_sql, deliveries_sql, models
 from ledgerlens.queries.protection import sample_archive_keys, sample_key
-from ledgerlens.sources.tables import publish, table_path
+from ledgerlens.session import in_parallel
+from ledgerlens.sources.tables import load, publish, table_path
 from tests.support import assert_same_rows, files_under, rows_of, run_sql
 
 VERDICTS = {"analyst": "not_permitted", "viewer": "not_permitted", "Admin": "unknown_role", None: "unknown_role"}
@@ -86,16 +88,24 @@ def test_jobs_that_end_together_all_leave_their_entries(spark, tmp_path):
     assert any("_snapshots" in file for file in trail.read().inputFiles())
 
 
-def test_a_writer_that_loses_a_name_takes_the_next(spark, tmp_path, monkeypatch):
-    exists = storage.exists
+def test_a_writer_that_loses_a_name_at_the_last_moment_keeps_its_folder(spark, tmp_path, monkeypatch):
+    staged, target, exists = f"{tmp_path}/_staged", f"{tmp_path}/0", storage.exists
 
     def overtaken(session, path: str) -> bool:
         found = exists(session, path)
-        if path in (f"{tmp_path}/0", f"{tmp_path}/1"):
-            storage.write_text(session, f"{path}/theirs", "")
+        storage.write_text(session, f"{target}/theirs", "")
         return found
 
-    storage.write_text(spark, f"{tmp_path}/_staged/ours", "")
+    storage.write_text(spark, f"{staged}/ours", "")
     monkeypatch.setattr(storage, "exists", overtaken)
-    assert storage.claim(spark, f"{tmp_path}/_staged", (f"{tmp_path}/{n}" for n in range(9))) == f"{tmp_path}/2"
-    assert [storage.list_names(spark, f"{tmp_path}/{n}") for n in range(3)] == [["theirs"], ["theirs"], ["ours"]]
+    assert not storage.claim(spark, staged, target)
+    assert [storage.list_names(spark, folder) for folder in (staged, target)] == [["ours"], ["theirs"]]
+
+
+def test_overlapping_audits_log_every_request_once(spark, rough_dir, tmp_path):
+    requests, grants = (load(spark, rough_dir, name) for name in ("access_requests", "role_grants"))
+    # Each job has two thirds of the requests, so every request is offered twice.
+    shares = [requests.where(f"pmod(request_id, 3) != {third}") for third in range(3)]
+    in_parallel(spark, [partial(auditing.audit_requests, share, grants, str(tmp_path)) for share in shares])
+    logged = auditing.decision_log(spark, str(tmp_path)).read().select("request_id")
+    assert sorted(rows_of(logged)) == sorted(set(rows_of(requests.select("request_id"))))
