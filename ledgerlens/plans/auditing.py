@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import access
-from ledgerlens.operators.protection import Keys, decrypt_columns
+from ledgerlens.operators.protection import Keys, Scheme, decrypt_columns
 from ledgerlens.primitives.joins import lookup
 from ledgerlens.primitives.layout import spread
 from ledgerlens.primitives.storage import join, materialize, short_lived_intermediates
@@ -71,8 +71,9 @@ def serve_reads(requests: DataFrame, grants: DataFrame, archive: DataFrame, keys
 
     log = read_log(requests.sparkSession, log_path)
     log.append_new(answers.select(*log.columns), "request_id")
-    sealed = answers.select("request_id", "outcome", "transaction_id", "customer_id", "key_version", *SENSITIVE)
-    return decrypt_columns(spread(sealed), keys).drop("key_version", "unreadable")
+    shown = "request_id", "outcome", "transaction_id", "customer_id", *SENSITIVE
+    sealed = spread(answers.select(*shown, "record_id", "key_version"))
+    return decrypt_columns(sealed, keys, SENSITIVE, *Scheme.of(archive)).select(*shown)
 
 
 def serve_exports(
@@ -91,16 +92,20 @@ def serve_exports(
     serves exactly those that are logged but not yet exported. Cells are opened only as the clear export is written.
     """
     requests = read_checked(spark, requests_path, ACCESS_REQUEST).where(F.col("operation") == "export")
-    records = read_checked(spark, archive_path, ARCHIVED_RECORD).select(*ARCHIVED_RECORD)
+    archive = read_checked(spark, archive_path, ARCHIVED_RECORD)
+    records, scheme = archive.select(*ARCHIVED_RECORD), Scheme.of(archive)
     log = read_log(spark, log_path)
     clear = StoredTable(spark, join(export_dir, "clear"), CLEAR_EXPORT)
     encrypted = StoredTable(spark, join(export_dir, "encrypted"), ENCRYPTED_EXPORT)
 
     def export(table: StoredTable, outcome: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         logged = log.read().where(F.col("outcome") == outcome).select("request_id", "record_id")
-        due = materialize(logged.join(table.read().select("request_id"), "request_id", "anti"))
-        if not due.isEmpty():
-            table.commit(table.last_commit() + 1, prepare(lookup(due, records, ["record_id"], "inner")))
+
+        def unserved(last: int) -> DataFrame:
+            due = materialize(logged.join(table.read(last).select("request_id"), "request_id", "anti"))
+            return prepare(lookup(due, records.limit(0) if due.isEmpty() else records, ["record_id"], "inner"))
+
+        table.append(unserved)
         return table.read().withColumn("outcome", F.lit(outcome))
 
     with short_lived_intermediates(spark):
@@ -110,8 +115,8 @@ def serve_exports(
         outcome = F.when(~F.col("allowed"), "denied").when(F.col("found").isNull(), "not_found")
         outcome = outcome.when(F.array_contains("permissions", "decrypt"), "clear").otherwise("encrypted")
         log.append_new(found.withColumn("outcome", outcome).select(*log.columns), "request_id")
-        opened = export(clear, "clear", lambda rows: decrypt_columns(rows, keys))
+        opened = export(clear, "clear", lambda rows: decrypt_columns(rows, keys, SENSITIVE, *scheme))
         sealed = export(encrypted, "encrypted", lambda rows: rows.withColumnsRenamed(CELL_NAMES))
 
-    unserved = log.read().where(F.col("outcome").isin("denied", "not_found")).select("request_id", "outcome")
-    return unserved.unionByName(opened, allowMissingColumns=True).unionByName(sealed, allowMissingColumns=True)
+    refused = log.read().where(F.col("outcome").isin("denied", "not_found")).select("request_id", "outcome")
+    return refused.unionByName(opened, allowMissingColumns=True).unionByName(sealed, allowMissingColumns=True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cipher import decrypt
-from ledgerlens.operators.protection import decrypt_columns, encrypt_columns
+from ledgerlens.operators.protection import decrypt_columns, encrypt_columns, fraud_losses
 from ledgerlens.plans import auditing, encryption
 from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access, access_sql, protection
@@ -188,6 +188,13 @@ def test_sealing_keeps_each_readable_text_and_sets_the_other_records_aside(spark
         aside += [tuple(old[name] for name in ARCHIVED_RECORD)] if row["lost_cells"] else []
     assert_same_rows(rows_of(spark.read.parquet(paths[2])), aside)
 
+    # Whatever reads the archive reads the sealed table too, by the mode that is stored with it.
+    losses = protection.encrypted_fraud_losses(spark, rough_dir)
+    assert_same_rows(rows_of(fraud_losses(sealed, {9: KEY})), rows_of(losses))
+    asked = [load(spark, rough_dir, name) for name in ("access_requests", "role_grants")]
+    served = auditing.serve_reads(*asked, sealed, {9: KEY}, str(tmp_path / "log"))
+    assert_same_rows(rows_of(served), rows_of(access.role_scoped_reads(spark, rough_dir)))
+
 
 @pytest.mark.parametrize("size", ["small", "large"])
 def test_only_granted_decryptions_reveal_values(spark, rough_dir, archive, request, size):
