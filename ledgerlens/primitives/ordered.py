@@ -101,7 +101,8 @@ def _in_ranges(rows: DataFrame, count: int, order: Sequence[ColumnOrName]) -> tu
         RANGES_PER_TASK * shuffle_width(spark), math.ceil(count / (MIN_RANGE_ROWS if merges_small_tasks else 1))
     )
     if ranges <= 1:
-        return rows.withColumn("_range", F.lit(0)), False
+        # So few rows need no shuffle for their window.
+        return rows.coalesce(1).withColumn("_range", F.lit(0)), False
 
     position = F.struct(*[as_column(value).alias(f"by_{index}") for index, value in enumerate(order)])
     sample = rows.sample(min(1.0, SAMPLED_PER_RANGE * ranges / count), seed=0)
