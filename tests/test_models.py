@@ -17,7 +17,7 @@ from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.plans import end_to_end, modelling
 from ledgerlens.primitives import layout
 from ledgerlens.primitives.small import small_table
-from ledgerlens.queries import deliveries_sql, models, streams
+from ledgerlens.queries import analytics_sql, deliveries_sql, models, streams
 from ledgerlens.queries.common_sql import IS_TEST_ROW, ROW_DATE, rule_verdicts
 from ledgerlens.queries.protection import sample_key
 from ledgerlens.schema import SENSITIVE, TRANSACTION
@@ -94,6 +94,15 @@ def test_the_whole_feed_is_scored(spark, sample_dir, query):
     assert auc_of([row for row in rows if row["label"] is not None]) >= LEAST_AUC
 
 
+def test_both_models_of_a_refresh_learn_and_the_better_one_is_chosen(spark, sample_dir):
+    rows = records_of(models.model_refresh_job(spark, sample_dir))
+    merged = held_out_rows(f"({analytics_sql.MERGED_TRANSACTIONS})", sample_dir, ", delivery_id")
+    assert_same_rows([(r["transaction_id"], r["customer_id"], r["label"], r["delivery_id"]) for r in rows], merged)
+    labels = [row["label"] for row in rows]
+    before, after = (pairwise_auc([row[f"{n}_probability"] for row in rows], labels) for n in ("current", "candidate"))
+    assert min(before, after) >= LEAST_AUC and {row["promoted"] for row in rows} == {after > before}
+
+
 def test_test_labels_never_influence_the_scores(spark, rough_dir):
     transactions = load(spark, rough_dir, "bank_transactions")
     flipped = transactions.withColumn(

@@ -16,6 +16,27 @@ from ledgerlens.streaming.ingest import ingest_summary
 from tests.support import assert_same_rows, column_of, is_held_out, records_of, rows_of, sql_rows, write_tables
 
 
+def test_fraudulent_money_counts_once_at_its_largest_finite_amount(spark, tmp_path):
+    amounts = [("a", 10.0), ("a", -70.0), ("a", math.inf), ("b", 30.0), ("b", 30.0), ("c", math.nan), ("n", 500.0)]
+    logged = [
+        # Of a's scores the latest usable one decides, and of b's two at the same time the higher id.
+        *(("m", 1, "a", 0.1, 1), ("m", 2, "a", 0.9, 1), ("m", 3, "a", 1.5, 1), ("m", 1, "b", 0.8, 1)),
+        *(("m", 1, "b", 0.5, 1), ("m", 1, "c", 0.7, 1), ("m", 1, None, 0.7, 1), ("m", 1, "n", 0.9, 0)),
+        ("no fraud", 1, "n", 0.9, 0),
+    ]
+    names = "model_name", "scored_at", "transaction_id", "score", "is_fraud"
+    rows = [dict(zip(names, row, strict=True)) for row in logged]
+    data_dir = write_tables(
+        tmp_path,
+        bank_transactions=[{"transaction_id": name, "transaction_amount": amount} for name, amount in amounts],
+        score_log=[r | {"score_id": n, "scored_at": datetime(2024, 1, r["scored_at"])} for n, r in enumerate(rows)],
+    )
+    assert sorted(rows_of(scores.fraud_value_detected(spark, data_dir))) == [
+        ("m", 3, 2, 2, 100.0, 70.0, 0.7),
+        ("no fraud", 0, 0, 0, 0.0, 0.0, None),
+    ]
+
+
 def test_velocity_counts_the_last_24_hours(spark, tmp_path):
     moments = [("2024-03-01", "10:00:00"), ("2024-03-01", "10:00:30"), ("2024-03-02", "10:00:10")]
     rows = [
