@@ -35,27 +35,31 @@ def balanced_centroids(sample: np.ndarray, count: int, random: np.random.Generat
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid is tied to its nearest few and they to it. A ring through all keeps the graph in one piece."""
+    """Each centroid is tied both ways to its nearest few, and to the nearest of the ``entries`` where walks start.
+
+    That last tie leads into a tight group of centroids, which would have only each other for neighbours.
+    """
 
     centroids: np.ndarray
+    entries: np.ndarray
     edges: Ragged
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int = 12) -> Self:
-        count, nodes = len(centroids), np.arange(len(centroids))
-        reach = min(degree + 1, count)
-        nearest = np.empty((count, reach), np.int64)
+        count, reach = len(centroids), min(degree + 1, len(centroids))
+        entries, tied = np.arange(0, count, max(1, math.isqrt(count) // 2)), []
         for first in range(0, count, _GRAPH_BLOCK):
             distances = _squared_distances(centroids[first : first + _GRAPH_BLOCK], centroids)
-            nearest[first : first + _GRAPH_BLOCK] = np.argpartition(distances, reach - 1)[:, :reach]
-        heads, tails = np.repeat(nodes, reach + 1), np.column_stack([nearest, (nodes + 1) % count]).ravel()
+            nearest = np.argpartition(distances, reach - 1)[:, :reach]
+            tied.append(np.column_stack([nearest, entries[distances[:, entries].argmin(axis=1)]]))
+        heads, tails = np.repeat(np.arange(count), reach + 1), np.vstack(tied).ravel()
         heads, tails = np.divmod(np.unique([heads * count + tails, tails * count + heads]), count)
-        return cls(centroids, Ragged.from_lengths(tails, np.bincount(heads, minlength=count)))
+        return cls(centroids, entries, Ragged.from_lengths(tails, np.bincount(heads, minlength=count)))
 
     def near(self, vectors: np.ndarray, ratio: float, anchor: int = 1, beam: int = 12) -> Ragged:
         """For each vector, nearest first, the centroids within ``ratio`` times the distance of its ``anchor``-th.
 
-        The walk starts at a few spread-out centroids. It goes on from all that are among the ``beam`` nearest so
+        The walk starts at the entries. It goes on from all centroids that are among the ``beam`` nearest so
         far or within the ratio, and ends when these have no neighbour left unseen. An infinite ratio reaches all.
         """
         step = max(1, _SEARCH_CELLS // len(self.centroids))
@@ -65,8 +69,7 @@ class CentroidGraph:
     def _walk(self, vectors: np.ndarray, ratio: float, anchor: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """A cell is a vector's number times the number of centroids, plus a centroid's number."""
         count = len(self.centroids)
-        entries = np.arange(0, count, max(1, math.isqrt(count) // 2))
-        fresh = (np.arange(len(vectors))[:, None] * count + entries).ravel()
+        fresh = (np.arange(len(vectors))[:, None] * count + self.entries).ravel()
         seen, reach = np.zeros(len(vectors) * count, bool), np.full(len(vectors), np.inf)
         cells, distances = np.empty(0, np.int64), np.empty(0)
         while len(fresh):

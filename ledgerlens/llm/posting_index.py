@@ -3,7 +3,7 @@
 Centroids are fitted on a bounded sample so that their lists come out about equally long. Every vector is
 posted to its nearest centroid, and one on a boundary to the next few as well. Tasks find centroids by walking
 a graph that they hold in memory. A query reads the lists whose centroids are within some ratio of the distance
-of its nearest, and that ratio is chosen by measuring recall against brute force.
+of its nearest few, and that ratio is chosen by measuring recall against brute force.
 
 Distances are taken after lifting all vectors onto a sphere with one more dimension, where the nearest vector
 is the one with the largest inner product (Bachrach et al., RecSys 2014). Scores come from the vectors as given.
@@ -40,6 +40,8 @@ NEIGHBOURS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score":
 _FOUND = "query bigint, points array<bigint>, ids array<bigint>, scores array<double>"
 # Bounds the numbers in one block of products.
 _BLOCK_CELLS = 1 << 21
+# A query's ratio applies to its distance from the centroid of this rank, since it may sit right on the first.
+_ANCHOR = 4
 # Ratios are sought between 1 + 2 ** -40 and 1 + 2 ** 8, in so many halvings of the exponent's range.
 _EXPONENTS, _HALVINGS = (-40.0, 8.0), 9
 
@@ -112,12 +114,9 @@ class Router:
         return Ragged.from_lengths(near.values[places(near.rows()) < replicas], np.minimum(near.lengths, replicas))
 
     def probe(self, queries: np.ndarray, ratio: float, residents: np.ndarray, least: int) -> Ragged:
-        """Each query's lists. They are widened where their ``residents`` add up to less than ``least``.
-
-        The ratio starts from the second centroid, since a query may sit right on the first.
-        """
+        """Each query's lists. They are widened where their ``residents`` add up to less than ``least``."""
         directions = np.column_stack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))])
-        rows, lists, short, anchor = [], [], np.arange(len(queries)), 2
+        rows, lists, short, anchor = [], [], np.arange(len(queries)), _ANCHOR
         while len(short):
             near = self.graph.near(directions[short], ratio, anchor)
             enough = Ragged(residents[near.values], near.offsets).sums() >= min(least, residents.sum())
@@ -352,7 +351,9 @@ class _Best:
         self.found, self.pending = [best], 0
 
 
-def _first(k: int, query: np.ndarray, points: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+def _first(
+    k: int, query: np.ndarray, points: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Each query's ``k`` best distinct points, in order."""
     order = np.lexsort([points, ids, -scores, query])
     order = order[changes(query[order], points[order])]

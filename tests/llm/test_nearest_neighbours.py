@@ -116,3 +116,14 @@ def test_the_graph_finds_the_centroids_within_the_ratio():
     near = CentroidGraph.of(centroids).near(sample[:300], 1.2)
     assert within[near.rows(), near.values].sum() >= 0.98 * within.sum()
     assert np.mean(near.values[near.offsets[:-1]] == distances.argmin(axis=1)) >= 0.98
+
+
+def test_the_graph_leads_into_a_tight_group_that_has_no_entry():
+    draw = np.random.default_rng(5)
+    centroids = draw.normal(scale=0.05, size=(2500, 64))
+    # Each group is far from all other centroids, and lies between two entries.
+    firsts = np.arange(1, 2500, 100)
+    for first in firsts:
+        centroids[first : first + 20] = draw.normal(scale=0.125, size=64) + draw.normal(scale=0.002, size=(20, 64))
+    near = CentroidGraph.of(centroids).near(centroids[firsts + 9], 1.1)
+    assert near.values.tolist() == (firsts + 9).tolist()
