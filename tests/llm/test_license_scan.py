@@ -41,6 +41,13 @@ def all_matches(text: str | None) -> list[tuple[int, int, int]]:
     )
 
 
+def unsuppressed(matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Every match held against every other, first for containment and then for priority."""
+    outermost = [m for m in matches if not any(o[0] <= m[0] and m[1] <= o[1] and o[:2] != m[:2] for o in matches)]
+    rank = {match: (RULES[match[2]].priority, -match[2]) for match in outermost}
+    return [m for m in outermost if not any(o[0] < m[1] and m[0] < o[1] and rank[o] > rank[m] for o in outermost)]
+
+
 def scan(spark, texts, **options) -> list[dict]:
     found = records_of(scan_licenses(documents(spark, enumerate(texts)), **options))
     return sorted(found, key=lambda row: row["doc_id"])
@@ -60,11 +67,12 @@ def test_the_most_specific_statement_remains(spark):
     assert [row["score"] > 0 for row in found] == [bool(labels) for labels in NOTICES.values()]
 
 
-def test_the_prefilter_loses_no_match(spark):
+def test_the_prefilter_loses_no_match_and_suppression_sees_every_overlap(spark):
     texts = [*NOTICES, "\n".join(NOTICES), "-- cc_by_nc\tCC\x01BY\x02NC --", *(text for _, text in odd_rows())]
     for text, row in zip(texts, scan(spark, texts), strict=True):
         assert row["n_words"] == len(words_of(text))
-        assert [(match["start"], match["end"], match["rule"]) for match in row["matches"]] == all_matches(text)
+        matches, detections = ([(m["start"], m["end"], m["rule"]) for m in row[n]] for n in ("matches", "detections"))
+        assert matches == all_matches(text) and detections == unsuppressed(matches)
 
 
 def test_containment_comes_before_priority_and_order_breaks_ties(spark):
