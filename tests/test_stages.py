@@ -16,7 +16,7 @@ from ledgerlens.functions.features import FEATURES, add_features
 from ledgerlens.ml.explanations import Explainer
 from ledgerlens.ml.models import NothingToTrainOn, TrainingSet, boosted_trees, random_forest
 from ledgerlens.ml.split import labelled, train_and_test
-from ledgerlens.ml.stages import TransactionPreparer, chain, load_chain, save_chain
+from ledgerlens.ml.stages import TransactionPreparer, as_chain, chain, load_chain, save_chain
 from ledgerlens.plans import chains
 from ledgerlens.queries import features_sql, models
 from ledgerlens.queries.protection import new_trail
@@ -72,6 +72,13 @@ def test_the_preparer_is_tuned_and_saved_with_stages_of_the_callers_own(spark, s
         save_chain(spark, best, str(tmp_path))
 
 
+def test_a_trained_model_gives_the_same_scores_as_a_chain(spark, sample_dir):
+    training = TrainingSet.of(labelled(load(spark, sample_dir, "bank_transactions")))
+    model, feed = training.fit(boosted_trees(1, 4), FEATURES[::-2]), load(spark, sample_dir, "transaction_feed")
+    chained = as_chain(model).transform(feed).select("delivery_id", vector_to_array("probability")[1])
+    assert sorted(rows_of(chained)) == sorted(rows_of(model.score(feed).select("delivery_id", "fraud_probability")))
+
+
 def test_a_chain_needs_known_features_and_labelled_rows(spark, empty_dir):
     with pytest.raises(ValueError, match="no features called colour"):
         TransactionPreparer(inputCols=["colour"]).fit(load(spark, empty_dir, "bank_transactions"))
