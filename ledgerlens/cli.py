@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import fields
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from ledgerlens.plans.trail import AuditTrail
 from ledgerlens.primitives.storage import beside, join, read_text, short_lived_intermediates
 from ledgerlens.queries import access, analytics, deliveries, features, models, protection, quality, scores, streams
 from ledgerlens.session import build_session
-from ledgerlens.sources.csv import Dialect
+from ledgerlens.sources.csv import PLAIN, Dialect
 from ledgerlens.sources.streams import stream_table
 from ledgerlens.sources.tables import publish, read_checked
 from ledgerlens.streaming import alerts, audit, feedback, ingest, monitors
@@ -67,9 +68,9 @@ def job(trail_beside: str | None, needs: str = "write") -> Callable[[Callable],
 
 
 @job("table")
-def land(spark: SparkSession, source: str, table: str, trail: AuditTrail) -> None:
+def land(spark: SparkSession, source: str, table: str, trail: AuditTrail, dialect: Dialect = PLAIN) -> None:
     """Load CSV deliveries into a typed table; bad cells become null."""
-    landing.land_job(spark, source, table, trail)
+    landing.land_job(spark, source, table, trail, dialect)
 
 
 @job("table")
@@ -79,24 +80,15 @@ def strict_load(spark: SparkSession, source: str, table: str, rejections: str) -
 
 
 @job("table")
-def load_csv(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    trail: AuditTrail,
-    separator: str = ",",
-    encoding: str = "UTF-8",
-    quote: str = '"',
-    line_breaks: bool = False,
-) -> None:
+def load_csv(spark: SparkSession, source: str, table: str, trail: AuditTrail, dialect: Dialect = PLAIN) -> None:
     """Load CSV files of any columns and dialect, inferring every type, dates and timestamps included."""
-    landing.load_inferred(spark, source, table, trail, Dialect(separator, encoding, quote, line_breaks))
+    landing.load_inferred(spark, source, table, trail, dialect)
 
 
 @job("report", needs="read")
-def monitor(spark: SparkSession, source: str, report: str, grants: str | None = None) -> None:
+def monitor(spark: SparkSession, source: str, report: str, grants: str | None = None, dialect: Dialect = PLAIN) -> None:
     """Check CSV deliveries, total their fraud and write the JSON monitoring report."""
-    monitoring.monitor_csv(spark, source, report, _grants(spark, grants) if grants else None)
+    monitoring.monitor_csv(spark, source, report, _grants(spark, grants) if grants else None, dialect)
 
 
 @job("output_dir")
@@ -340,21 +332,11 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in JOBS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        parameters = inspect.signature(function).parameters
-        for parameter in (parameters[argument] for argument in parameters if argument not in ("spark", "trail")):
-            option = f"--{parameter.name.replace('_', '-')}"
-            kind = int if parameter.annotation in (int, int | None) else str
-            if parameter.annotation is bool:
-                command.add_argument(option, action="store_true")
-            elif parameter.default is not inspect.Parameter.empty:
-                command.add_argument(option, type=kind, default=parameter.default, metavar=parameter.name)
-            else:
-                choices = sorted(QUERIES) if function is query and parameter.name == "name" else None
-                command.add_argument(parameter.name, type=kind, choices=choices, metavar=parameter.name)
+        _add_arguments(command, function)
         if name in GATES:
             command.add_argument("--role", metavar="role", help=f"your role, which needs {GATES[name].permission!r}")
             command.add_argument("--trail", metavar="trail", help="the audit trail")
-            if "grants" not in parameters:
+            if "grants" not in inspect.signature(function).parameters:
                 command.add_argument("--grants", metavar="grants", help="a table of roles and their permissions")
     return top
 
@@ -364,6 +346,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     name = arguments.pop("job")
+    if "dialect" in inspect.signature(JOBS[name]).parameters:
+        arguments["dialect"] = Dialect(*(arguments.pop(field.name) for field in fields(Dialect)))
     spark = build_session(f"ledgerlens {name}")
     gate, arguments = _gated(spark, name, **arguments) if name in GATES else (nullcontext(), arguments)
     with gate, short_lived_intermediates(spark):
@@ -374,6 +358,20 @@ def main(argv: Sequence[str] | None = None) -> None:
             _print(result)
 
 
+def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        option, kind = f"--{name.replace('_', '-')}", int if parameter.annotation in (int, int | None) else str
+        if parameter.annotation is Dialect:
+            _add_arguments(command, Dialect)
+        elif parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+        elif parameter.default is not parameter.empty:
+            command.add_argument(option, type=kind, default=parameter.default, metavar=name)
+        elif parameter.annotation not in (SparkSession, AuditTrail):
+            choices = sorted(QUERIES) if function is query and name == "name" else None
+            command.add_argument(name, type=kind, choices=choices, metavar=name)
+
+
 def _gated(
     spark: SparkSession, name: str, role: str | None, trail: str | None, **arguments
 ) -> tuple[AbstractContextManager, dict]:

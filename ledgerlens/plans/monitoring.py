@@ -37,9 +37,15 @@ MONITORING_REPORT = {
 }
 
 
-def monitor_csv(spark: SparkSession, source: str, report_path: str, grants: DataFrame | None = None) -> DataFrame:
+def monitor_csv(
+    spark: SparkSession,
+    source: str,
+    report_path: str,
+    grants: DataFrame | None = None,
+    dialect: csv.Dialect = csv.PLAIN,
+) -> DataFrame:
     """:func:`monitor` for CSV deliveries without a declared schema: columns are found by each file's header."""
-    text = csv.read_by_name(spark, source, ["transaction_id", "transaction_amount", "is_fraud"])
+    text = csv.read_by_name(spark, source, ["transaction_id", "transaction_amount", "is_fraud"], dialect)
     records = text.withColumns({name: parse_as(name, "double") for name in ("transaction_amount", "is_fraud")})
     return monitor(records, report_path, grants)
 

@@ -1,5 +1,6 @@
 """CSV files with other separators, encodings and quoting, and dates among the inferred types."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -77,6 +78,16 @@ def test_a_large_file_in_a_narrow_encoding_is_read_in_splits(spark, configure, t
     assert [column["records"] for column in records_of(csv.infer_schemas(spark, str(tmp_path), dialect))] == [900, 900]
 
 
+def test_deliveries_in_a_dialect_are_landed_and_monitored(spark, tmp_path):
+    source, table, report = (tmp_path / name for name in ("delivery.csv", "table", "report.json"))
+    source.write_text('transaction_id;is_fraud\n"a;\nb";1\nc;0\n', "utf-16")
+    options = ["--separator", ";", "--encoding", "UTF-16", "--role", "admin"]
+    cli.main(["land", str(source), str(table), *options])
+    cli.main(["monitor", str(source), str(report), *options])
+    assert sorted(rows_of(spark.read.parquet(str(table)).select("transaction_id"))) == [("a;\nb",), ("c",)]
+    assert json.loads(report.read_text())["fraud_stats"] == {"total": 2, "fraud": 1, "normal": 1, "fraud_rate_pct": 50}
+
+
 def test_a_line_archive_has_no_dialect(spark):
     with pytest.raises(ValueError, match="plain CSV"):
         csv.read_inferred(spark, "lines.parquet", dialect=csv.Dialect(";"))
