@@ -145,7 +145,9 @@ class StoredTable:
             storage.write_bytes(self.spark, storage.join(staged, f"part-{uuid.uuid4()}.parquet"), content.getvalue())
             storage.write_text(self.spark, storage.join(staged, MARKER), "")
             number = next(filter(partial(self._claim, staged, self.path), count(self.last_commit() + 1)))
-        self._after_commit(number)
+        # The rows are safe by now. If the cluster cannot compact them, a later writer will.
+        with suppress(Py4JJavaError):
+            self._after_commit(number)
 
     def compact(self) -> None:
         """Store the folded table, so that readers no longer need the commits up to now."""

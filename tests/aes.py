@@ -29,7 +29,8 @@ def unseal_bound(spark, cell: dict | None, key: bytes, context: str) -> bytes |
         return None
     crypto, (ciphertext, iv) = spark._jvm.javax.crypto, (base64.b64decode(cell[f], validate=True) for f in cell)
     cipher = crypto.Cipher.getInstance("AES/GCM/NoPadding")
-    cipher.init(crypto.Cipher.DECRYPT_MODE, crypto.spec.SecretKeySpec(key, "AES"), crypto.spec.GCMParameterSpec(128, iv))
+    parameters = crypto.spec.SecretKeySpec(key, "AES"), crypto.spec.GCMParameterSpec(128, iv)
+    cipher.init(crypto.Cipher.DECRYPT_MODE, *parameters)
     cipher.updateAAD(context.encode())
     try:
         return bytes(cipher.doFinal(ciphertext))
