@@ -1,11 +1,14 @@
 """How rows are laid out over partitions."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SPLIT_BYTES = 128 * 2**20
 SPLITS_PER_SKETCH = 8
+MAX_READERS, BYTES_PER_READER = 8, 2**19
 
 
 def cores(spark: SparkSession) -> int:
@@ -39,3 +42,16 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) > count * SPLIT_BYTES:
         return rows
     return rows.repartition(count) if 0 < len(rows._jdf.inputFiles()) < count else rows
+
+
+def spread_unshuffled(table: DataFrame) -> DataFrame:
+    """Like :func:`spread`, for a Parquet table whose values must not reach a shuffle file.
+
+    Cores that would be idle read the same files again, and each keeps its own share of their rows.
+    """
+    size = estimated_bytes(table)
+    tasks = max(len(table._jdf.inputFiles()), size // SPLIT_BYTES, 1)
+    ways = min(cores(table.sparkSession) // tasks, size // tasks // BYTES_PER_READER, MAX_READERS)
+    if ways < 2:
+        return table
+    return reduce(DataFrame.union, [table.where(F.col("_metadata.row_index") % ways == way) for way in range(ways)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cipher import decrypt
 from ledgerlens.operators.protection import decrypt_columns, encrypt_columns, fraud_losses
 from ledgerlens.plans import auditing, encryption
+from ledgerlens.primitives.layout import spread_unshuffled
 from ledgerlens.primitives.small import small_table
 from ledgerlens.queries import access, access_sql, protection
 from ledgerlens.queries.common_sql import ROW_DATE
@@ -93,6 +94,15 @@ def test_no_plan_shows_a_key_or_shuffles_a_clear_value(spark, rough_dir):
         assert not any(key.hex()[:16] in plans for key in sample_archive_keys().values())
 
 
+def test_one_file_of_clear_values_is_shared_among_the_cores_without_a_shuffle(spark, large_sample_dir):
+    table = load(spark, large_sample_dir, "bank_transactions")
+    shared = spread_unshuffled(table)
+    assert "Exchange" not in executed_plan(shared.where("credit_score < 0"))
+    assert shared.select(F.spark_partition_id()).distinct().count() == 8
+    digest = F.count("*"), F.sum(F.hash(*TRANSACTION))
+    assert shared.agg(*digest).first() == table.agg(*digest).first()
+
+
 def test_the_published_table_changes_only_the_sensitive_columns(spark, rough_dir, tmp_path):
     transactions = load(spark, rough_dir, "bank_transactions")
     source, trail = table_path(rough_dir, "bank_transactions"), protection.new_trail(spark)
