@@ -173,7 +173,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield {"a": batch["a"].filter(similar), "b": batch["b"].filter(similar)}
 
     both = lookup(lookup(pairs, side("a"), ["a"], "inner"), side("b"), ["b"], "inner", sample_from=pairs)
-    return tasks.map_partitions(both, verify, "a bigint, b bigint")
+    # Stored, because a task with two Python steps takes two workers, and both stay for good.
+    return materialize(tasks.map_partitions(both, verify, "a bigint, b bigint"))
 
 
 def is_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:

@@ -1,5 +1,7 @@
 """Running NumPy code over Arrow batches and groups, with results given as plain columns."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -24,8 +26,9 @@ def map_partitions(
     layout, table = _prepare(rows, schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in function(batches):
-            yield from table(result).to_batches()
+        _use_system_allocator()
+        yield from (batch for result in function(batches) for batch in table(result).to_batches())
+        release_memory()
 
     return rows.mapInArrow(task, layout)
 
@@ -35,7 +38,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     layout, table = _prepare(rows, schema)
     # Groups are small in bytes for the work they cause, so adaptive execution must not merge them.
     dealt = rows.repartition(task_count(rows), key)
-    return dealt.groupBy(key).applyInArrow(lambda group: table(function(group)), layout)
+    return dealt.groupBy(key).applyInArrow(lambda group: table(_leanly(function, group)), layout)
 
 
 def map_cogroups(
@@ -45,7 +48,7 @@ def map_cogroups(
     # The alias gives the right side a key of its own, even where it descends from the left.
     right = right.withColumn(key, F.col(key).alias(key))
     paired = left.groupBy(key).cogroup(right.groupBy(key))
-    return paired.applyInArrow(lambda ours, theirs: table(function(ours, theirs)), layout)
+    return paired.applyInArrow(lambda ours, theirs: table(_leanly(function, ours, theirs)), layout)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -60,6 +63,26 @@ def by_size(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.R
         yield batch.slice(first, end - first)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, each of which would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _use_system_allocator() -> None:
+    """Arrow then reuses what NumPy has freed, and the other way round, where each would hoard its own."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _leanly(function: Callable[..., Columns], *groups: pa.Table) -> Columns:
+    """Any group may be the last that a worker sees."""
+    _use_system_allocator()
+    result = function(*groups)
+    release_memory()
+    return result
+
+
 def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.Table]]:
     ship_package(rows.sparkSession)
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,6 +3,7 @@
 import functools
 import json
 import os
+import threading
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,11 +11,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import tasks
-from ledgerlens.llm.arrays import Ragged
+from ledgerlens.llm.arrays import Ragged, row_hashes
 from ledgerlens.primitives import storage
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -22,9 +24,11 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
 _CALL_TEXTS = 8192
-# Bounds what a worker remembers of words' ids at about 160 MB.
+# Bounds what a worker remembers of words' ids at about 50 MB.
 _CACHED_WORDS = 1_200_000
 _CACHED_WORD_BYTES = 32
+# A worker keeps its tokenizer for the next task of the stage, and lets go of it if none comes.
+_IDLE_SECONDS = 2
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,11 @@ class TextEncoder:
 
     def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
         """The ``doc_id`` and the encoded ``text`` of a partition, a few megabytes at a time."""
+        _engine(self.definition).expiry.cancel()
         for batch in batches:
             for rows in tasks.by_size(batch, "text", _SLICE_BYTES):
                 yield rows["doc_id"], self.encode(Ragged.from_binary(rows["text"]))
+        _engine(self.definition).expire_soon()
 
 
 class _Engine:
@@ -72,30 +78,63 @@ class _Engine:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cut_bytes = _cut_bytes(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        self.known = _WordCache()
+        self.expiry = threading.Timer(_IDLE_SECONDS, _drop_engine)
 
     def encode(self, texts: Ragged) -> Ragged:
         bounds = texts.offsets if self.cut_bytes is None else _piece_bounds(texts, self.cut_bytes)
         pieces, codes = Ragged(texts.values, bounds).distinct()
-        ids = Ragged.from_binary(pa.array(self._look_up(pieces.to_bytes()), pa.large_binary()).take(codes), ID_TYPE)
+        hashes = row_hashes(pieces)
+        is_known, known = self.known.find(pieces, hashes)
+        missing = pieces.take(np.flatnonzero(~is_known))
+        fresh = self._tokenize(missing.to_bytes())
+        self.known.add(missing, hashes[~is_known], fresh)
+        place = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        ids = Ragged.from_binary(pa.concat_arrays([known, fresh]).take(place[codes]), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > _CACHED_WORDS:
-            # Frequent words were met first, so the newer half goes.
-            for _ in range(len(self.known) // 2):
-                self.known.popitem()
-        for first in range(0, len(missing), _CALL_TEXTS):
-            places = missing[first : first + _CALL_TEXTS]
-            texts = [pieces[place].decode(errors="replace") for place in places]
+    def expire_soon(self) -> None:
+        self.expiry = threading.Timer(_IDLE_SECONDS, _drop_engine)
+        self.expiry.daemon = True
+        self.expiry.start()
+
+    def _tokenize(self, pieces: list[bytes]) -> pa.Array:
+        found = []
+        for first in range(0, len(pieces), _CALL_TEXTS):
+            texts = [piece.decode(errors="replace") for piece in pieces[first : first + _CALL_TEXTS]]
             encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(pieces[place]) <= _CACHED_WORD_BYTES:
-                    self.known[pieces[place]] = found[place]
-        return found
+            found += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return pa.array(found, pa.binary())
+
+
+class _WordCache:
+    """Short words and their ids in flat arrays, which take a third of a dictionary's memory and free it whole."""
+
+    def __init__(self) -> None:
+        self.words = self.ids = pa.array([], pa.binary())
+        self.hashes, self.entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, words: Ragged, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are held, and the ids of those."""
+        if not len(self.words):
+            return np.zeros(len(words), bool), self.ids
+        entries = self.entries.take(np.searchsorted(self.hashes, hashes), mode="clip")
+        held = pc.equal(self.words.take(entries), words.to_binary().cast(pa.binary())).to_numpy(zero_copy_only=False)
+        return held, self.ids.take(entries[held])
+
+    def add(self, words: Ragged, hashes: np.ndarray, ids: pa.Array) -> None:
+        short = np.flatnonzero(words.lengths <= _CACHED_WORD_BYTES)
+        short = short[np.argsort(hashes[short])]
+        if len(self.words) + len(short) > _CACHED_WORDS:
+            # Frequent words were met first, so the newer half goes.
+            self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.words) // 2]
+            older = self.entries < len(self.words)
+            self.hashes, self.entries = self.hashes[older], self.entries[older]
+        places = np.searchsorted(self.hashes, hashes[short])
+        self.hashes = np.insert(self.hashes, places, hashes[short])
+        self.entries = np.insert(self.entries, places, len(self.words) + np.arange(len(short)))
+        self.words = pa.concat_arrays([self.words, words.to_binary().cast(pa.binary()).take(short)])
+        self.ids = pa.concat_arrays([self.ids, ids.take(short)])
 
 
 @functools.lru_cache(maxsize=2)
@@ -103,6 +142,11 @@ def _engine(definition: str) -> _Engine:
     return _Engine(definition)
 
 
+def _drop_engine() -> None:
+    _engine.cache_clear()
+    tasks.release_memory()
+
+
 def _cut_bytes(definition: dict) -> np.ndarray | None:
     """Which bytes a text may be cut before, as no added token holds them. None if it must be encoded whole.
 

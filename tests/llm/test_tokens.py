@@ -1,6 +1,7 @@
 """Tokenizing, and the two ways of packing."""
 
 import json
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -8,15 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import queries, tokenizing
 from ledgerlens.llm.arrays import Ragged
 from ledgerlens.llm.packing import pack, sequences
 from ledgerlens.llm.token_matrices import best_fit_decreasing, load_array, read_segments, write_matrices
 from ledgerlens.llm.tokenizing import TextEncoder
+from ledgerlens.sources.tables import table_path
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_same_rows, records_of
+from tests.support import assert_same_rows, records_of, rows_of
 
 FRAGMENTS = [
     " ", "  ", "\n", "\t", " ", "\u0085", " ", "a", "é", "×", "字", "7", "'s", "'", ".", "\x1c", "<|endoftext|>"
@@ -46,6 +49,20 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, plain_ids,
     assert [encoded[row].tolist() for row in range(len(texts))] == [plain_ids(text) for text in texts]
 
 
+def test_ids_stay_right_while_the_word_cache_overflows(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 300)
+    for text in (prose(seed, 200) for seed in range(20)):
+        assert encoder.encode(Ragged.from_binary(pa.array([text])))[0].tolist() == plain_ids(text)
+
+
+def test_an_idle_worker_lets_go_of_its_tokenizer(encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_IDLE_SECONDS", 0.1)
+    engine = tokenizing._engine(encoder.definition)
+    assert list(encoder.encode_batches([pa.record_batch({"doc_id": [1], "text": ["a few words"]})]))
+    engine.expiry.join()
+    assert not tokenizing._engine.cache_info().currsize
+
+
 def test_other_tokenizers_get_whole_texts(encoder):
     definition = json.loads(encoder.definition)
     definition["normalizer"] = {"type": "Strip", "strip_left": True, "strip_right": True}
@@ -72,6 +89,40 @@ def test_cutting_fills_every_sequence_but_the_last_and_loses_nothing(spark, enco
     assert ids_of(b"".join(row["ids"] for row in joined)) == stream
 
 
+def test_pieces_are_the_same_from_one_file_and_from_seven(spark, tmp_path):
+    found = []
+    for files in (1, 7):
+        documents(spark, ROWS).repartition(files).write.parquet(table_path(str(tmp_path / str(files)), "documents"))
+        found.append(rows_of(queries.packed_pieces(spark, str(tmp_path / str(files))).orderBy("sequence_id", "offset")))
+    assert found[0] == found[1]
+    named = [doc_id for doc_id, *_ in found[0] if doc_id is not None]
+    assert named == sorted(named)
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.packed_matrices], ids=["pieces", "matrices"])
+def test_checksums_are_those_of_the_tokenizers_own_ids(spark, plain_ids, tmp_path, query):
+    texts = dict(ROWS)
+    documents(spark, texts.items()).write.parquet(table_path(str(tmp_path), "documents"))
+    encoded = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in texts.items()}
+    pieces = records_of(query(spark, str(tmp_path)))
+    assert sum(piece["length"] for piece in pieces) == sum(map(len, encoded.values()))
+    for piece in pieces:
+        assert piece["ids_crc32"] == zlib.crc32(encoded[piece["doc_id"]][piece["start"] :][: piece["length"]])
+
+
+def test_without_an_order_documents_stay_as_they_are_stored(spark, encoder, configure, tmp_path):
+    # The files grow, so a scan starts with the last, and each is read in several splits.
+    ordered = documents(spark, [(-n, prose(n, n)) for n in range(900)]).repartitionByRange(4, -F.col("doc_id"))
+    ordered = ordered.sortWithinPartitions(-F.col("doc_id"))
+    ordered.write.option("parquet.block.size", 50_000).parquet(str(tmp_path / "docs"))
+    configure({"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.files.openCostInBytes": "0"})
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    joined = stored.join(stored.select("doc_id"), "doc_id").orderBy(-F.col("doc_id"))
+    for docs in (stored, ordered, joined):
+        firsts = pack(docs, encoder).where("start = 0").orderBy("doc_position")
+        assert [row[0] for row in rows_of(firsts.select("doc_id"))] == [-n for n in range(900)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 37)))
 def test_the_tree_finds_the_tightest_row(sizes):
