@@ -1,8 +1,9 @@
 """Exact grouping of documents by the Jaccard similarity of their word shingles, with prefix filtering.
 
 The filters are those of PPJoin+ (Xiao, Wang, Lin and Yu, WWW 2008). With shingles ordered rarest first,
-two similar sets share one of their first few, so only these prefixes are joined. Length and position
-prune the matches in the join, the suffix filter prunes the pairs, and what is left is verified once.
+two similar sets share one of their first few, so only these prefixes are joined. Length, position and a
+summary of the suffix prune the matches in the join, before any set moves. The full suffix filter prunes
+the pairs, and what is left is verified once.
 
 Three things keep the work in proportion to the corpus, and none of them loses a link:
 
@@ -37,10 +38,14 @@ _MAX_RARITY = 63
 _CELLS_PER_WORD = 32
 _POSTINGS_PER_TASK = 1024
 _SUFFIX_PARTS = 16
+# A summary has a bit for each of so many classes of hashes: whether the set has an odd number of tokens there.
+_SUMMARY_BITS = 512
 
 _SETS = (
-    "address bigint, doc_id bigint, original bigint, size bigint, shared bigint, tokens binary, prefix array<bigint>"
+    "address bigint, doc_id bigint, original bigint, size bigint, shared bigint, tokens binary, "
+    "prefix array<bigint>, summary array<bigint>"
 )
+_POSTING = ("node", "size", "rest", "shared", "summary")
 
 
 def similarity_groups(
@@ -53,7 +58,8 @@ def similarity_groups(
     ``component_id`` is the smallest id that links reach, and exactly one row of a component is ``kept``.
 
     A null or blank text has an empty set and links with nothing. Repeated rows link like any equal texts.
-    A null id names a component only if it has no other. Shingles are compared by 57-bit hashes.
+    A null id names a component only if it has no other. Shingles are compared by 57-bit hashes. One text has
+    to fit into a task's memory, at some 40 times its size.
     """
     grouped = _groups(Blocks.store(docs, block_bytes), shingle_words, percent)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
@@ -84,7 +90,7 @@ def _groups(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
 
 def _join(sets: DataFrame, percent: int) -> DataFrame:
     """The components of the similar sets, as :func:`connected_components` gives them."""
-    prefixes = sets.select(F.col("address").alias("node"), "size", "shared", "prefix")
+    prefixes = sets.select(F.col("address").alias("node"), "size", "shared", "prefix", "summary")
     first_pairs = materialize(_pairs_with_leaders(prefixes, percent))
     forest = connected_components(_verified(first_pairs, sets, percent))
 
@@ -98,7 +104,7 @@ def _join(sets: DataFrame, percent: int) -> DataFrame:
 def _postings(prefixes: DataFrame) -> DataFrame:
     """A row for each prefix token. ``rest`` counts the set's tokens from that one on."""
     listed = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
-    return listed.withColumn("rest", F.col("shared") - F.col("place")).drop("prefix", "shared", "place")
+    return listed.withColumn("rest", F.col("shared") - F.col("place")).drop("prefix", "place")
 
 
 def _is_indexed(percent: int) -> Column:
@@ -108,7 +114,7 @@ def _is_indexed(percent: int) -> Column:
 
 def _pairs_with_leaders(prefixes: DataFrame, percent: int) -> DataFrame:
     """A token's leader is the set that has it earliest, and so the one likeliest to resemble the others."""
-    postings = _postings(prefixes).withColumn("own", F.struct("node", "size", "rest"))
+    postings = _postings(prefixes).withColumn("own", F.struct(*_POSTING))
     leader = F.min_by("own", F.struct(-F.col("rest") / F.col("size"), "node")).alias("leader")
     leaders = postings.where(_is_indexed(percent)).groupBy("token").agg(leader)
     led = _meet(postings, leaders, _most_documents())
@@ -125,7 +131,7 @@ def _pairs_across(prefixes: DataFrame, percent: int) -> DataFrame:
         ((F.count("*") > 1) & F.max("indexed")).alias("contested"),
     )
     contested = _meet(postings, tokens.where("contested"), _most_documents())
-    posting = F.struct("node", "size", "rest", "root")
+    posting = F.struct(*_POSTING, "root")
     outside = (F.col("root") != F.col("largest")).alias("outside")
     contested = materialize(contested.select("token", "postings", "indexed", "node", posting.alias("one"), outside))
 
@@ -155,11 +161,15 @@ def _could_link(size: Column, other_size: Column, overlap: Column, percent: int)
 
 
 def _candidates(matches: DataFrame, one: Column, other: Column, percent: int) -> DataFrame:
-    """The distinct pairs among postings of one token that pass the length and the positional filter."""
+    """The distinct pairs among postings of one token that pass on length, position and summary."""
     alike = 100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"])
     early = _could_link(one["size"], other["size"], F.least(one["rest"], other["rest"]), percent)
+    # Each bit in which the summaries differ stands for a token that only one of the sets has.
+    differing = [one["summary"][word].bitwiseXOR(other["summary"][word]) for word in range(_SUMMARY_BITS // 64)]
+    common = F.shiftright(one["shared"] + other["shared"] - sum(map(F.bit_count, differing)), 1)
+    close = _could_link(one["size"], other["size"], common, percent)
     pair = F.least(one["node"], other["node"]).alias("a"), F.greatest(one["node"], other["node"]).alias("b")
-    return matches.where((one["node"] != other["node"]) & alike & early).select(*pair).distinct()
+    return matches.where((one["node"] != other["node"]) & alike & early & close).select(*pair).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -245,11 +255,14 @@ class _Shingler:
 
         sizes, unique = distinct.lengths, Ragged(count == 1, distinct.offsets).sums()
         prefix_sizes = sizes + (-self.percent * sizes // 100) + 1
-        whole, prefixes, shared = [None] * len(sets), [None] * len(sets), np.zeros(len(sets), np.int64)
+        whole, prefixes, summaries = ([None] * len(sets) for _ in range(3))
+        shared = np.zeros(len(sets), np.int64)
         shared[own] = sizes - unique
         for place in np.flatnonzero((unique < prefix_sizes) & (sizes > 0)):
             ordered = np.sort(tokens[place])
             whole[own[place]], prefixes[own[place]] = ordered.tobytes(), ordered[unique[place] : prefix_sizes[place]]
+            by_class = np.bincount(ordered[unique[place] :] % _SUMMARY_BITS, minlength=_SUMMARY_BITS)
+            summaries[own[place]] = np.packbits(by_class % 2).view(np.int64)
         return {
             "address": block.addresses,
             "doc_id": block.doc_ids,
@@ -258,6 +271,7 @@ class _Shingler:
             "shared": shared,
             "tokens": whole,
             "prefix": prefixes,
+            "summary": summaries,
         }
 
     def _cells(self, sets: Ragged) -> Keys:
