@@ -69,17 +69,17 @@ def _contracted(hooks: DataFrame, chunk_edges: int) -> DataFrame:
         for batch in batches:
             pending = np.concatenate([pending, [batch["node"].to_numpy(), batch["root"].to_numpy()]], axis=1)
             while pending.shape[1] > chunk_edges:
-                stars = _stars(pending[:, : chunk_edges + 1])
+                stars = stars_of(pending[:, : chunk_edges + 1])
                 # The last node's edges may go on in the next chunk, so it is merged there once more.
                 carried = stars[0] == pending[0, chunk_edges]
                 yield {"node": stars[0, ~carried], "root": stars[1, ~carried]}
                 pending = np.concatenate([stars[:, carried], pending[:, chunk_edges + 1 :]], axis=1)
-        yield dict(zip(("node", "root"), _stars(pending), strict=True))
+        yield dict(zip(("node", "root"), stars_of(pending), strict=True))
 
     return tasks.map_partitions(hooks, contract, "node bigint, root bigint")
 
 
-def _stars(edges: np.ndarray) -> np.ndarray:
+def stars_of(edges: np.ndarray) -> np.ndarray:
     """Edges that tie every node straight to the smallest that the given edges connect it with."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))

@@ -2,14 +2,16 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlens.llm import embedding_dedup, jaccard_join
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.embedding_dedup import depth_and_passes, near_duplicate_groups, passes_needed
+from ledgerlens.llm.embedding_dedup import near_duplicate_groups, plan_passes
 from ledgerlens.llm.jaccard_join import drop_near_duplicates, is_similar, similarity_groups
 from ledgerlens.primitives.small import small_table
 from tests.llm import brute_force
@@ -66,6 +68,21 @@ def test_a_dense_graph_of_short_texts_loses_no_link(spark):
     assert_same_rows([row[:3] for row in found], brute_force.similar_groups(rows, 55, 1))
 
 
+def test_texts_from_one_pool_of_sentences_are_told_apart_before_their_sets_move(spark, monkeypatch):
+    draw, sentences, shipped = random.Random(2), [prose(n, 25) for n in range(40)], []
+    rows = [(n, " ".join(draw.sample(sentences, 8))) for n in range(500)]
+    rows += [(500 + n, edited(rows[n][1], n, 2)) for n in range(20)]
+
+    def counting(pairs, sets, percent, verified=jaccard_join._verified):
+        shipped.append(pairs.count())
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    found = rows_of(similarity_groups(documents(spark, rows)))
+    assert_same_rows([row[:3] for row in found], brute_force.similar_groups(rows))
+    assert 20 <= sum(shipped) < 100
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
@@ -170,15 +187,32 @@ def test_pairs_are_found_in_a_large_label_with_a_common_direction(spark):
     assert_same_rows([row[:2] for row in found], list(enumerate(links.tolist())))
 
 
-def test_a_common_direction_gets_deeper_runs_and_the_passes_that_they_need():
-    draw, agreement = np.random.default_rng(4), 1 - math.acos(0.93) / math.pi
-    plans = [depth_and_passes(leaning(200, background, draw), 10**6, 0.93, 32, 0.9999) for background in (0, 0.3, 0.5)]
-    assert plans[0] < plans[1] < plans[2]
-    assert all(1 - (1 - agreement**depth) ** passes >= 0.9999 for depth, passes in plans)
+def test_the_passes_alone_reach_their_recall_among_clusters(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_crowd_links", Mock(side_effect=AssertionError("there is no crowd")))
+    draw = np.random.default_rng(5)
+    first = np.concatenate([np.roll(leaning(1000, 0.7, draw), axis, 1) for axis in range(3)])
+    side = draw.normal(size=first.shape)
+    side -= first * (first * side).sum(axis=1, keepdims=True)
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    units = np.concatenate([first, 0.931 * first + math.sqrt(1 - 0.931**2) * side])
+    groups = near_duplicate_groups(vectors(spark, [(n, vector, 0) for n, vector in enumerate(units.tolist())]))
+    found = np.array(rows_of(groups.where("vec_id % 20 = 0").orderBy("vec_id").select("n_links")))[:, 0]
+    true = (units[::20] @ units.T >= 0.93).sum(axis=1) - 1
+    assert (found <= true).all() and found.sum() >= 0.99 * true.sum() > 290
+
+
+@pytest.mark.parametrize("background", [0, 0.3, 0.7])
+def test_windows_widen_before_passes_are_added(background):
+    sample = leaning(300, background, np.random.default_rng(4))
+    small, medium, large, huge = (plan_passes(sample, size, 0.93, 32, 0.9999) for size in (300, 20_000, 80_000, 10**7))
+    assert small.window < large.window <= huge.window == 1024 and small.recall >= 0.9999
+    assert max(medium.passes, large.passes) <= 24 and large.recall >= 0.98
+    assert huge.passes < 128 and huge.recall >= 0.95
 
 
-def test_larger_tables_get_more_passes():
-    assert passes_needed(10**3, 0.93, 32, 0.99) < passes_needed(10**9, 0.93, 32, 0.99) < 200
+def test_a_billion_evenly_spread_vectors_need_few_passes():
+    plan = plan_passes(leaning(300, 0, np.random.default_rng(4)), 10**9, 0.93, 32, 0.9999)
+    assert plan.passes < 64 and plan.recall >= 0.95
 
 
 @pytest.mark.parametrize(
