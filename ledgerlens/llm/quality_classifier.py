@@ -101,14 +101,9 @@ class QualityClassifier:
         Other labels and null ids are ignored, and an id that is marked both ways counts as 1. The model
         does not depend on the rows' layout. Without any labelled document, every text scores 0.5.
         """
-        sample = _sample(docs, labels, training)
-        examples = [
-            example
-            for batch in sample.to_batches()
-            for rows in tasks.by_size(batch, "text", _SLICE_BYTES)
-            for example in _examples(features, Ragged.from_binary(rows["text"]))
-        ]
-        return cls(features, *_descend(examples, sample["label"].to_numpy(), features.buckets, training))
+        weights = _learn(_sample(docs, labels, training), features, training)
+        tasks.release_memory()
+        return cls(features, *weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of label 1, for every row. A null or blank text gets the bias's.
@@ -174,15 +169,30 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _learn(sample: pa.Table, features: Features, training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    examples = [
+        example
+        for batch in sample.to_batches()
+        for rows in tasks.by_size(batch, "text", _SLICE_BYTES // 4)
+        for example in _examples(features, Ragged.from_binary(rows["text"]))
+    ]
+    return _descend(examples, sample["label"].to_numpy(), features.buckets, training)
+
+
 def _examples(features: Features, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets, and their shares of its features."""
+    """Each text's distinct buckets, and in as few bytes as possible, how many of its features are in each."""
     words, subwords, pairs = features.of(texts)
     spelled = subwords.take(words.values)
     by_text = Ragged(spelled.values, spelled.offsets[words.offsets])
     for row in range(len(texts)):
         found = np.sort(np.concatenate([by_text[row], pairs[row]]))
         firsts = np.flatnonzero(changes(found))
-        yield found[firsts], (np.diff(firsts, append=len(found)) / max(len(found), 1)).astype(np.float32)
+        counts = np.diff(firsts, append=len(found))
+        yield found[firsts], counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts / max(int(counts.sum()), 1)).astype(np.float32)
 
 
 def _descend(
@@ -198,13 +208,14 @@ def _descend(
     output /= np.linalg.norm(output[:, 1] - output[:, 0])
     bias, truths = np.zeros(2, np.float32), np.eye(2, dtype=np.float32)
     # A document's shares are small, and so is the effect of a step on its average. This evens that out.
-    boost = 1 / float(np.median([shares @ shares for _, shares in examples if len(shares)] or [1]))
+    filled = (_shares(counts) for _, counts in examples if len(counts))
+    boost = 1 / float(np.median([shares @ shares for shares in filled] or [1]))
 
     epochs = -(-training.steps // max(len(examples), 1))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])[: training.steps]
     for step, chosen in enumerate(order):
-        (found, shares), rate = examples[chosen], training.learning_rate * (1 - step / len(order))
-        vectors = embeddings.take(found, axis=0)
+        (found, counts), rate = examples[chosen], training.learning_rate * (1 - step / len(order))
+        vectors, shares = embeddings.take(found, axis=0), _shares(counts)
         average = shares @ vectors
         logits = average @ output + bias
         odds = np.exp(logits - logits.max())
