@@ -69,9 +69,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     at_least_half = 2 * F.col("taken") >= (2 * F.col("epoch") + 1) * F.col("size")
     appearances = planned.where(at_least_half).select("key", "position")
     rows = docs.select(_row_key(recipe.seed).alias("key"), columns.record(docs)).dropDuplicates(["key"])
-    # Stored once, since a range sort reads its input twice.
-    taken = materialize(rows.join(appearances, "key").drop("key"), "zstd")
-    return columns.records(taken.orderBy("position"))
+    # The range sort reads the join twice, both times from its shuffle files, which spares a stored copy of all texts.
+    return columns.records(rows.join(appearances, "key").drop("key").orderBy("position"))
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
