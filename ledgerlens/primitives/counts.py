@@ -1,8 +1,10 @@
 """Counting rows while they are written, in place of scanning them again."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +14,19 @@ def counting[T](rows: DataFrame, write: Callable[[DataFrame], T], **totals: Colu
     ``write`` must take the rows through one action without a shuffle. They are then counted in its last
     stage, where Spark takes each task's figures once, however often the task had to run.
     """
-    seen, totals = Observation(), {"rows": F.count(F.lit(1)), **totals}
-    result = write(rows.observe(seen, *[total.alias(name) for name, total in totals.items()]))
-    return result, {name: value or 0 for name, value in (dict.fromkeys(totals) | seen.get).items()}
+    spark, totals = rows.sparkSession, {"rows": F.count(F.lit(1)), **totals}
+    seen = getattr(spark._jvm, "org.apache.spark.sql.Observation")()
+    _observations(spark._jsparkSession).register(seen, rows._jdf)
+    result = write(rows.observe(seen.name(), *[total.alias(name) for name, total in totals.items()]))
+    found = seen.getAsJava()
+    return result, {name: found.get(name) or 0 for name in totals}
+
+
+@lru_cache
+def _observations(java_session):
+    """A registry of observations that is kept apart from the session.
+
+    In Spark 4.1 a session can no longer be serialised once it has made its own. Every MLlib model with a training
+    summary, such as a forest or a logistic regression, holds the session, and would then fail to score.
+    """
+    return getattr(SparkContext._jvm, "org.apache.spark.sql.classic.ObservationManager")(java_session)
