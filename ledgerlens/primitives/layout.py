@@ -26,6 +26,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the sources that the rows are read from, as far as it is known. Joins do not inflate it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task of a file scan reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """A few splits to a task ahead of a sketch, since a group's reducer has to merge one sketch from each task."""
     splits = rows._jdf.queryExecution().toRdd().getNumPartitions()
