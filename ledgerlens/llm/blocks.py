@@ -1,6 +1,7 @@
 """A corpus stored in blocks, for operators that make several passes over all texts.
 
-The texts are written once, without a shuffle, to a table that is bucketed by block. Later passes send
+A block is what a task holds in memory at a time, and a shelf of consecutive blocks makes one file. The
+texts are written once, without a shuffle, to a table that is bucketed by shelf. Later passes send
 each block its small share of what the previous pass found out, and the texts themselves never move.
 Because the table is stored, a row's place in it is an address that survives lost executors and tells
 apart rows whose ids are null or repeated.
@@ -9,18 +10,19 @@ apart rows whose ids are null or repeated.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.llm import columns, tasks
 from ledgerlens.llm.arrays import Ragged, word_bounds
-from ledgerlens.primitives.storage import materialize_by
+from ledgerlens.primitives.layout import source_bytes, split_bytes
+from ledgerlens.primitives.storage import MAX_BUCKETS_SETTING, materialize_by
 
 BLOCK_BYTES = 4 << 20
 ROW_BITS = 13
@@ -48,11 +50,31 @@ class Block:
         return (self.id << ROW_BITS) + np.arange(len(self.rows))
 
 
+class Shelving(NamedTuple):
+    """How many ``blocks`` share a shelf, and over how many ``buckets``, each one task's work, the shelves are dealt."""
+
+    blocks: int
+    buckets: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, block_bytes: int) -> Self:
+        """Shelves grow with the corpus up to a file split, and then the buckets multiply. No result depends on it."""
+        size, split = source_bytes(docs), split_bytes(docs.sparkSession)
+        buckets = min(tasks.task_count(docs, size // split), int(docs.sparkSession.conf.get(MAX_BUCKETS_SETTING)))
+        shelf_bytes = min(split, size // (buckets * tasks.GROUPS_PER_TASK))
+        return cls(max(1, round(shelf_bytes / block_bytes)), buckets)
+
+    @property
+    def shelf(self) -> Column:
+        return F.call_function("div", F.col("block"), F.lit(self.blocks)).alias("shelf")
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """``table`` has ``block``, ``row``, ``doc_id``, ``text``, ``n_words`` and, if asked for, the whole ``record``."""
+    """``table`` has ``shelf``, ``block``, ``row``, ``doc_id``, ``text``, its sizes and, if asked for, ``record``."""
 
     table: DataFrame
+    shelving: Shelving
     n_rows: int
     n_words: int
     n_bytes: int
@@ -73,27 +95,38 @@ class Blocks:
 
         added = StructType.fromDDL("block bigint, row int, n_words bigint, n_bytes bigint")
         numbered = tasks.map_partitions(rows, cut, StructType([*added, *rows.schema]))
-        table = materialize_by(numbered, "block", tasks.task_count(docs), "zstd")
+        shelving = Shelving.of(docs, block_bytes)
+        table = materialize_by(numbered.select(shelving.shelf, "*"), "shelf", shelving.buckets, "zstd")
         n_rows, n_words, n_bytes = table.agg(F.count("*"), F.sum("n_words"), F.sum("n_bytes")).first()
-        return cls(table, n_rows, n_words or 0, n_bytes or 0)
+        return cls(table, shelving, n_rows, n_words or 0, n_bytes or 0)
 
     def map(self, function: Callable[[Block], tasks.Columns], schema: str, notes: DataFrame | None = None) -> DataFrame:
         """Apply ``function`` to every block, together with the rows of ``notes`` that name it in ``block``."""
-
-        def task(rows: pa.Table, addressed: pa.Table) -> tasks.Columns:
-            return function(Block(rows["block"][0].as_py(), rows.sort_by("row"), addressed))
-
-        texts = self.table.select("block", "row", "doc_id", "text")
-        if notes is None:
-            notes = self.table.sparkSession.range(0).select(F.col("id").alias("block"))
-        return tasks.map_cogroups(texts, notes, "block", task, schema)
+        own = ["row", "doc_id", "text"]
+        noted = {} if notes is None else {f"note_{name}": name for name in notes.columns if name != "block"}
+
+        def task(group: pa.Table) -> tasks.Columns:
+            rows = group.select(own).filter(group["row"].is_valid()).sort_by("row")
+            addressed = group.select(["block", *noted]).filter(group["row"].is_null()).rename_columns(noted)
+            return function(Block(group["block"][0].as_py(), rows, addressed))
+
+        # A union keeps the partitioning that its sides share, where a cogroup by block would shuffle the texts.
+        # Spark sees that they share it only once the key is renamed, and no longer qualified by its table.
+        met = self.table.select(F.col("shelf").alias("place"), "block", *own)
+        if notes is not None:
+            renamed = [F.col(name).alias(new) for new, name in noted.items()]
+            placed = notes.select(self.shelving.shelf.alias("place"), "block", *renamed)
+            met = met.unionByName(placed.repartition(self.shelving.buckets, "place"), allowMissingColumns=True)
+        return tasks.map_dealt_groups(met, ["place", "block"], task, schema)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The original rows, but for those whose ``address`` is listed."""
         block, row = F.shiftright("address", ROW_BITS), F.col("address") % (1 << ROW_BITS)
         by_block = dropped.groupBy(block.alias("block")).agg(F.collect_list(row.cast("int")).alias("dropped"))
-        listed = F.coalesce(F.array_contains("dropped", F.col("row")), F.lit(False))
-        return columns.records_with_text(self.table.join(by_block, "block", "left").where(~listed))
+        entries = F.map_from_entries(F.collect_list(F.struct("block", "dropped")))
+        by_shelf = by_block.groupBy(self.shelving.shelf).agg(entries.alias("dropped"))
+        listed = F.coalesce(F.array_contains(F.try_element_at("dropped", "block"), F.col("row")), F.lit(False))
+        return columns.records_with_text(self.table.join(by_shelf, "shelf", "left").where(~listed))
 
 
 def _numbered(rows: pa.RecordBatch, block: int) -> tasks.Columns:

@@ -79,7 +79,9 @@ def remove_repeated_bytes(
     shards = max(1, math.ceil((stretches.agg(F.sum("n_bytes")).first()[0] or 0) / shard_bytes))
     distinct = stretches.groupBy("region", "digest", "text").agg(F.sum(F.size("starts")).alias("copies"))
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("region"), F.lit(shards)))
-    matches = materialize(tasks.map_groups(sharded, "shard", lambda shard: _long_matches(shard, length), _MATCHES))
+    matches = materialize(
+        tasks.map_groups(sharded, "shard", lambda shard: _long_matches(shard, length), _MATCHES, shards)
+    )
 
     marks = lookup(stretches.select("region", "digest", "block", "starts"), matches, ["region", "digest"], "inner")
     return blocks.map(_cut, RESULT, marks.drop("region", "digest"))

@@ -56,10 +56,14 @@ class Tally:
     expected_keys: int
     space: int = 1 << 64
 
+    @property
+    def shards(self) -> int:
+        return max(2, math.ceil(self.expected_keys / SHARD_KEYS))
+
     def take(self, blocks: Blocks, keys_of: Callable[[Block], Keys], notes: DataFrame | None = None) -> DataFrame:
         """Count ``keys_of`` every block. The result is stored, and serves later passes as their notes."""
         runs = blocks.map(lambda block: self._runs(block.id, keys_of(block)), _RUNS, notes)
-        answers = materialize(tasks.map_groups(runs, "shard", _answer, _ANSWERS), "zstd")
+        answers = materialize(tasks.map_groups(runs, "shard", _answer, _ANSWERS, self.shards), "zstd")
         return answers.withColumn("tally", F.lit(self.name))
 
     def totals(self, block: Block, keys: Keys) -> Totals:
@@ -77,7 +81,7 @@ class Tally:
 
     def _runs(self, block: int, keys: Keys) -> tasks.Columns:
         groups = _Groups(keys)
-        shard_width = -(-self.space // max(2, math.ceil(self.expected_keys / SHARD_KEYS)))
+        shard_width = -(-self.space // self.shards)
         shard, place = np.divmod(groups.first(keys.key), np.uint64(shard_width))
         opens = changes(shard)
         offsets = np.append(np.flatnonzero(opens), len(shard))

@@ -1,6 +1,7 @@
 """Running NumPy code over Arrow batches and groups, with results given as plain columns."""
 
 import ctypes
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -18,6 +19,11 @@ from ledgerlens.primitives.shipping import ship_package
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | Ragged | list]
 
+# Groups are hashed to tasks, and several to each even out their loads.
+GROUPS_PER_TASK = 4
+# Beyond this many, tasks take more groups. They still hold only one at a time.
+MAX_TASKS = 100_000
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
@@ -33,12 +39,20 @@ def map_partitions(
     return rows.mapInArrow(task, layout)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Apply ``function`` to each group. The caller sees to it that groups are of bounded size."""
-    layout, table = _prepare(rows, schema)
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str, groups: int = 0
+) -> DataFrame:
+    """Apply ``function`` to each group. The caller bounds their size, and gives their number if it is known."""
     # Groups are small in bytes for the work they cause, so adaptive execution must not merge them.
-    dealt = rows.repartition(task_count(rows), key)
-    return dealt.groupBy(key).applyInArrow(lambda group: table(_leanly(function, group)), layout)
+    return map_dealt_groups(rows.repartition(task_count(rows, groups), key), [key], function, schema)
+
+
+def map_dealt_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for rows that are partitioned by some of the keys already and stay in place."""
+    layout, table = _prepare(rows, schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: table(_leanly(function, group)), layout)
 
 
 def map_cogroups(
@@ -51,8 +65,10 @@ def map_cogroups(
     return paired.applyInArrow(lambda ours, theirs: table(_leanly(function, ours, theirs)), layout)
 
 
-def task_count(rows: DataFrame) -> int:
-    return max(shuffle_width(rows.sparkSession), cores(rows.sparkSession))
+def task_count(rows: DataFrame, groups: int = 0) -> int:
+    """Enough tasks to fill the cluster, and to leave each with a few of the ``groups``."""
+    wanted = min(math.ceil(groups / GROUPS_PER_TASK), MAX_TASKS)
+    return max(shuffle_width(rows.sparkSession), cores(rows.sparkSession), wanted)
 
 
 def by_size(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
