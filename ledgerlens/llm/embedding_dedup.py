@@ -4,7 +4,8 @@ Each pass gives every vector a signature of concatenated random-hyperplane bits,
 label and signature, and compares each with the next few. Verified pairs are united over all passes.
 The sort is a range sort, and the sorted order is compared in tiles, so a dominant label or signature is
 spread like any other rows. The hyperplanes pass through each label's mean, so that their bits tell
-vectors apart even if all lean one way. A label's window and passes follow from the angles in a sample of it.
+vectors apart even if all lean one way. A label's window and passes follow from the angles among its vectors:
+all are dealt into shares of a few hundred, each share is planned for, and the most demanding sets the effort.
 
 No window holds all links of a crowd of near copies. A vector that links with many in its window is therefore
 tied to all there that come close to it. The ties mark out crowds, and the links within each crowd are counted
@@ -39,7 +40,8 @@ USUAL_PASSES, MAX_PASSES, LEAST_RECALL = 24, 256, 0.95
 _SIGNATURE_BITS = 64
 _ROUNDING_STEPS = np.iinfo(np.int16).max
 _ROWS_PER_PARTITION_BITS = 33
-_SAMPLED_VECTORS = 512
+_SHARE_VECTORS = 512
+_SUMMING_STEPS = 2**24
 _BLOCK_VECTORS = 128
 # A crowd takes in what comes within this multiple of the linking angle.
 _TIE_ANGLE = 1.25
@@ -92,17 +94,18 @@ def near_duplicate_groups(
 
 
 def plan_passes(
-    sample: np.ndarray, n_vectors: int, threshold: float, window: int, recall: float, widest: int = TILE_VECTORS
+    share: np.ndarray, n_vectors: int, threshold: float, window: int, recall: float, widest: int = TILE_VECTORS
 ) -> Plan:
     """The narrowest window, from ``window`` to ``widest``, with which the usual passes or fewer reach ``recall``.
 
-    Two vectors share a bit with a probability that their angle around the mean gives. So a sample of the unit
-    vectors tells how many leading bits leave each with only a window's worth of strangers, and how likely a partner
-    at the threshold is to agree on them all. Vectors in crowds are left out, as their links are counted exactly.
+    Two vectors share a bit with a probability that their angle around the mean gives. So an evenly dealt ``share``
+    of the ``n_vectors`` tells how many leading bits leave each of its own with only a window's worth of strangers,
+    and how likely a partner at the threshold is to agree on them all. Vectors in crowds are left out, as their links
+    are counted exactly.
     """
-    centred, scale = sample - sample.mean(axis=0), (n_vectors - 1) / max(len(sample) - 1, 1)
+    centred, scale = share - share.mean(axis=0), (n_vectors - 1) / max(len(share) - 1, 1)
     lengths = np.maximum(np.linalg.norm(centred, axis=1), np.finfo(float).eps)
-    linked = sample @ sample.T >= threshold
+    linked = share @ share.T >= threshold
     lone = (linked.sum(axis=1) - 2) * scale < window
     angles = np.arccos(np.clip(centred[lone] @ centred.T / np.outer(lengths[lone], lengths), -1, 1))
     with_stranger = np.where(linked[lone], 0, 1 - angles / np.pi)
@@ -161,20 +164,26 @@ def _matrix(units: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
 
 
 def _plans(points: DataFrame, threshold: float, window: int, recall: float, tile: int) -> DataFrame:
-    """The ``centre``, ``window`` and ``passes`` of every space."""
+    """The ``centre``, ``window`` and ``passes`` of every space, from all of its points."""
 
     def plan(rows: pa.Table) -> tasks.Columns:
-        sample = _matrix(rows.sort_by("digest")["unit"])
-        chosen = plan_passes(sample, rows["size"][0].as_py(), threshold, window, recall, tile)
+        units = _matrix(rows.sort_by("digest")["unit"])
+        chosen = plan_passes(units, rows["size"][0].as_py(), threshold, window, recall, tile)
         described = {name: [value] for name, value in chosen._asdict().items()}
-        return {"space": rows["space"][:1], "centre": [sample.mean(axis=0).tobytes()], **described}
-
-    # A space's first point is always drawn, so that none goes without a plan.
-    sizes = materialize(points.groupBy("space").agg(F.count("*").alias("size"), F.min("digest").alias("first")))
-    drawn = (F.pmod(F.xxhash64("digest"), "size") < _SAMPLED_VECTORS) | (F.col("digest") == F.col("first"))
-    sample = lookup(points, sizes, ["space"], "inner").where(drawn).select("space", "size", "digest", "unit")
-    schema = "space string, centre binary, window int, passes int, recall double"
-    plans = materialize(tasks.map_groups(sample, "space", plan, schema))
+        # Whole numbers add up alike in any order, so a rerun gets the same hyperplanes.
+        sums = np.rint(units.sum(axis=0) * _SUMMING_STEPS).astype(np.int64)
+        return {"space": rows["space"][:1], "size": rows["size"][:1], "sums": [sums], **described}
+
+    sizes = materialize(points.groupBy("space").agg(F.count("*").alias("size")))
+    share = F.concat_ws(":", F.pmod(F.xxhash64("digest"), F.ceil(F.col("size") / _SHARE_VECTORS)), "space")
+    dealt = lookup(points, sizes, ["space"], "inner").select("space", "size", "digest", "unit", share.alias("share"))
+    schema = "space string, size bigint, sums array<bigint>, window int, passes int, recall double"
+    parts = tasks.map_groups(dealt, "share", plan, schema).select("*", F.posexplode("sums").alias("place", "part"))
+
+    effort = F.max("window").alias("window"), F.max("passes").alias("passes"), F.min("recall").alias("recall")
+    mean = (F.sum("part") / _SUMMING_STEPS / F.max("size")).alias("mean")
+    centre = F.array_sort(F.collect_list(F.struct("place", "mean")))["mean"].alias("centre")
+    plans = materialize(parts.groupBy("space", "place").agg(mean, *effort).groupBy("space").agg(centre, *effort))
     if worst := plans.where(F.col("recall") < min(recall, LEAST_RECALL)).orderBy("recall").first():
         log.warning("label %s may miss %.0f%% of its pairs", worst.space.partition(":")[2], 100 - 100 * worst.recall)
     return plans.drop("recall")
@@ -187,7 +196,8 @@ def _ranked(points: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             for size in pc.unique(pc.binary_length(batch["unit"])):
                 alike = batch.filter(pc.equal(pc.binary_length(batch["unit"]), size))
-                centred, passes = _matrix(alike["unit"]) - _matrix(alike["centre"]), alike["passes"].to_numpy()
+                centres = alike["centre"].flatten().to_numpy().reshape(len(alike), -1)
+                centred, passes = _matrix(alike["unit"]) - centres, alike["passes"].to_numpy()
                 for turn in range(passes.max()):
                     planes = np.random.default_rng([seed, turn]).normal(size=(centred.shape[1], _SIGNATURE_BITS))
                     bits = np.packbits(centred[passes > turn] @ planes > 0, axis=1)

@@ -201,6 +201,14 @@ def test_the_passes_alone_reach_their_recall_among_clusters(spark, monkeypatch):
     assert (found <= true).all() and found.sum() >= 0.99 * true.sum() > 290
 
 
+def test_every_vector_of_a_label_enters_its_plan(spark):
+    units = leaning(3000, 0.3, np.random.default_rng(6))
+    rows = [("0", n.to_bytes(2), unit.tobytes()) for n, unit in enumerate(units)]
+    points = small_table(spark, rows, {"space": "string", "digest": "binary", "unit": "binary"})
+    (plan,) = embedding_dedup._plans(points, 0.93, 32, 0.9999, 1024).collect()
+    assert np.array(plan.centre, float) == pytest.approx(units.mean(axis=0), abs=1e-7)
+
+
 @pytest.mark.parametrize("background", [0, 0.3, 0.7])
 def test_windows_widen_before_passes_are_added(background):
     sample = leaning(300, background, np.random.default_rng(4))
