@@ -32,10 +32,11 @@ FittedClassifier = RandomForestClassificationModel | GBTClassificationModel
 MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 MODEL_FILE, IN_SERVICE_FILE = "model.json", "_IN_SERVICE"
 
-# Growing trees takes a job per level, in which every partition ships statistics for every open
-# node. Partitions are therefore kept few and large, and their number follows from the rows alone:
+# Growing trees takes a job per level, in which every task reads its partition from MLlib's cache, at some
+# 400 bytes a row, and ships statistics for every open node. At this size a partition is about 100 MB there
+# and still outweighs its statistics. The number of partitions follows from the rows alone:
 # MLlib samples by partition, so a layout that followed the cluster would change the model with it.
-PARTITION_ROWS = 2_000_000
+PARTITION_ROWS = 250_000
 MIN_PARTITIONS = 8
 # Equal rows are dealt out in runs of at most this many.
 RUN_ROWS = 256
@@ -187,12 +188,17 @@ def chosen_slots(features: Sequence[str]) -> Column:
     return slots if tuple(features) == FEATURES else F.array(*[slots[FEATURES.index(name)] for name in features])
 
 
+def partition_count(rows: int) -> int:
+    """A multiple of ``MIN_PARTITIONS``, so that a level seldom ends with one task running alone."""
+    return MIN_PARTITIONS * max(1, math.ceil(rows / (MIN_PARTITIONS * PARTITION_ROWS)))
+
+
 def pinned(rows: DataFrame, count: int) -> DataFrame:
     """Checkpoint ``count`` rows in even partitions and in an order that nothing but their content decides."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(RUN_ROWS))))
     keyed = runs.withColumn("_order", F.xxhash64(*rows.columns, "_first"))
-    dealt = keyed.repartition(max(MIN_PARTITIONS, math.ceil(count / PARTITION_ROWS)), "_order")
+    dealt = keyed.repartition(partition_count(count), "_order")
     copies = F.array_repeat(F.lit(0), F.least(F.col("_copies") - F.col("_first"), F.lit(RUN_ROWS)).cast("int"))
     in_order = dealt.sortWithinPartitions("_order", *rows.columns)
     return storage.checkpoint(in_order.withColumn("_copy", F.explode(copies)).select(*rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES
 from ledgerlens.ml import experiments
-from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, random_forest
+from ledgerlens.ml.models import FraudModel, TrainingSet, boosted_trees, pinned, random_forest
 from ledgerlens.ml.split import is_test_row, labelled, train_and_test
 from ledgerlens.operators.protection import decrypt_columns
 from ledgerlens.plans import end_to_end, modelling
@@ -161,6 +161,13 @@ def test_a_crowd_of_equal_rows_is_spread_over_the_tasks(spark):
     assert sum(sizes) == 50_000 and max(sizes) < 50_000 / 4
 
 
+@pytest.mark.parametrize("count", [2_400_000, 4_800_000])
+def test_more_training_rows_make_more_tasks_and_not_larger_ones(spark, count):
+    laid_out = pinned(spark.range(count).select((F.col("id") % 5000).alias("value")), count)
+    sizes = [row["count"] for row in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == count and max(sizes) < 260_000
+
+
 def test_accuracy_with_hundreds_of_test_frauds(spark, large_sample_dir):
     train, test = train_and_test(labelled(load(spark, large_sample_dir, "bank_transactions")))
     training = TrainingSet.of(train)
