@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES
-from ledgerlens.ml.models import Classifier, FraudModel, TrainingSet, boosted_trees, random_forest, with_vector
+from ledgerlens.ml.models import (
+    Classifier,
+    FraudModel,
+    TrainingSet,
+    boosted_trees,
+    fits_at_once,
+    random_forest,
+    with_vector,
+)
 from ledgerlens.ml.split import fold_number
 from ledgerlens.operators.metrics import evaluate
 from ledgerlens.primitives.small import small_table
@@ -90,6 +98,7 @@ def tune_forest(
     Each fold has its own preparation, which all settings share. Ties go to the smaller forest.
     """
     spark, settings = train.sparkSession, sorted(product(trees, depths))
+    at_once = fits_at_once(spark, train.count())
 
     def validate(fold: int) -> list[float | None]:
         in_fold = fold_number(folds) == fold
@@ -97,11 +106,11 @@ def tune_forest(
         if not training.rows:
             return [None] * len(settings)
         fits = [partial(training.fit, random_forest(*setting)) for setting in settings]
-        *models, held_out = in_parallel(spark, [*fits, partial(training.prepare, train.where(in_fold))])
+        *models, held_out = in_parallel(spark, [*fits, partial(training.prepare, train.where(in_fold))], at_once)
         return [result.auc for result in measure(models, held_out)]
 
     validations = [partial(validate, fold) for fold in range(folds)]
-    *by_fold, training = in_parallel(spark, [*validations, partial(TrainingSet.of, train)])
+    *by_fold, training = in_parallel(spark, [*validations, partial(TrainingSet.of, train)], at_once)
     aucs = dict(zip(settings, map(list, zip(*by_fold, strict=True)), strict=True))
     known = {setting: [auc for auc in aucs[setting] if auc is not None] for setting in settings}
     means = {setting: fmean(known[setting]) if known[setting] else None for setting in settings}

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from ledgerlens.ml import models
+from ledgerlens.ml import experiments, models
+from ledgerlens.ml.split import labelled
 from ledgerlens.ml.stages import chain
 from ledgerlens.plans.chains import fit_chains
 from ledgerlens.primitives.small import small_table
@@ -44,3 +45,8 @@ def test_large_chains_are_fitted_in_turn(spark, transactions, others_running, tm
     chains = {name: chain(models.random_forest(2, 2)) for name in ("first", "second")}
     fit_chains(spark, source, str(tmp_path / "output"), chains, new_trail(spark))
     assert others_running == [0, 0]
+
+
+def test_large_folds_and_settings_are_fitted_in_turn(transactions, others_running):
+    experiments.tune_forest(labelled(transactions), labelled(transactions), trees=(2, 3), depths=(2,), folds=2)
+    assert others_running == [0] * 5
