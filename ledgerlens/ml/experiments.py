@@ -174,7 +174,8 @@ def backtest_by_quarter(labelled: DataFrame) -> DataFrame:
             auc = _fit_and_measure(training, random_forest(), labelled.where(quarter == tested.start)).auc
         return tested.start, train_rows, tested.rows, tested.fraud, auc
 
-    rows = in_parallel(spark, [partial(replay, index) for index in range(1, len(quarters))])
+    at_once = fits_at_once(spark, sum(q.rows for q in quarters[:-1]))
+    rows = in_parallel(spark, [partial(replay, index) for index in range(1, len(quarters))], at_once)
     columns = {
         "quarter_start": "int",
         "train_rows": "bigint",

@@ -50,3 +50,8 @@ def test_large_chains_are_fitted_in_turn(spark, transactions, others_running, tm
 def test_large_folds_and_settings_are_fitted_in_turn(transactions, others_running):
     experiments.tune_forest(labelled(transactions), labelled(transactions), trees=(2, 3), depths=(2,), folds=2)
     assert others_running == [0] * 5
+
+
+def test_large_quarters_are_replayed_in_turn(transactions, others_running):
+    experiments.backtest_by_quarter(labelled(transactions))
+    assert others_running == [0, 0]
