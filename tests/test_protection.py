@@ -45,6 +45,15 @@ def test_the_nist_vector_decrypts(spark):
     assert column_of(spark, ENCRYPTED_CELL, [cell], decrypt("v", F.lit(key))) == [plaintext]
 
 
+def test_a_cell_is_checked_once_and_only_then_decoded(spark):
+    good = seal(spark, b"12.5", KEY, bytes(range(16)))
+    damaged = [good | {field: text} for field in good for text in ("A", "A===", "=AAA", "AA=A", "!" * 24, "")]
+    cells = small_table(spark, [(cell,) for cell in (good, *damaged)], {"v": ENCRYPTED_CELL})
+    opened = cells.repartition(1).select(decrypt("v", F.lit(KEY)).alias("plain"))
+    assert_same_rows(rows_of(opened.select(F.col("plain").cast("string"))), [("12.5",), *[(None,)] * len(damaged)])
+    assert "tryeval(unbase64" not in executed_plan(opened)
+
+
 def test_cells_are_standard_base64_that_another_cipher_opens(spark):
     texts = ["", "a" * 15, "a" * 16, "é" * 100]
     cells = [row[0] for row in rows_of(encrypt_columns(small_table(spark, zip(texts), {"v": "string"}), KEY, ["v"]))]
