@@ -4,9 +4,12 @@ import json
 import math
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from threading import Lock
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import FEATURES, add_features
 from ledgerlens.ml.balance import balanced_set, synthetic_frauds, with_class_weights
+from ledgerlens.ml.bins import BinnedRows, coded, fit_cuts
+from ledgerlens.ml.ensembles import Classifier, FittedClassifier, can_grow, fit_binned
 from ledgerlens.ml.preparation import Preparation
 from ledgerlens.ml.split import SEED
 from ledgerlens.operators.metrics import is_alert
@@ -26,9 +31,6 @@ from ledgerlens.primitives import storage
 from ledgerlens.primitives.counts import counting
 from ledgerlens.primitives.layout import cores, spread
 
-Classifier = RandomForestClassifier | GBTClassifier
-FittedClassifier = RandomForestClassificationModel | GBTClassificationModel
-
 MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 MODEL_FILE, IN_SERVICE_FILE = "model.json", "_IN_SERVICE"
 
@@ -41,6 +43,8 @@ MIN_PARTITIONS = 8
 # Equal rows are dealt out in runs of at most this many.
 RUN_ROWS = 256
 SMALL_FITS_AT_ONCE = 4
+# More rows than this are binned before trees grow on them. On fewer, MLlib's shorter jobs make up for its slower rows.
+MAX_UNBINNED_ROWS = 500_000
 
 # Tells MLlib that there are two classes even if the training rows hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -125,8 +129,8 @@ class FraudModel:
 class TrainingSet:
     """Prepared training rows (``label``, ``features``), fitted once and shared by any number of models.
 
-    The rows are checkpointed. Tree training draws its samples by position in a partition, so a lost
-    executor must get back the very same partitions; it also spares hundreds of jobs the long lineage.
+    Tree training draws its samples by position in a partition, so a lost executor must get back the very same
+    partitions. A small set is therefore checkpointed, and of a large one its bins, which take a byte a slot.
     """
 
     preparation: Preparation
@@ -134,6 +138,7 @@ class TrainingSet:
     normal: int
     fraud: int
     offered: int
+    _binning: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, train: DataFrame) -> Self:
@@ -145,7 +150,9 @@ class TrainingSet:
         classes = {"normal": F.count_if(F.col("label") == 0), "fraud": F.count_if(F.col("label") == 1)}
         inputs, counts = counting(spread(train.select("label", *FEATURES)), store, **classes)
         preparation, normal, fraud = Preparation.fit(inputs), counts["normal"], counts["fraud"]
-        prepared = pinned(preparation.apply(inputs).select("label", "features"), normal + fraud)
+        prepared = preparation.apply(inputs).select("label", "features")
+        if normal + fraud <= MAX_UNBINNED_ROWS:
+            prepared = pinned(prepared, normal + fraud)
         return cls(preparation, prepared, normal, fraud, counts["rows"])
 
     @property
@@ -167,12 +174,27 @@ class TrainingSet:
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
         if not self.rows:
             raise NothingToTrainOn("there are no labelled transactions to train on")
-        weights = {classifier.weightCol: "weight"} if "weight" in self.prepared.columns else None
-        rows = with_vector(self.prepared, features).withMetadata("label", BINARY_LABEL)
+        is_large = self.rows > MAX_UNBINNED_ROWS
+        if is_large and can_grow(classifier):
+            with self._binning:
+                train = partial(fit_binned, classifier, self._binned, [FEATURES.index(name) for name in features])
+        else:
+            weights = {classifier.weightCol: "weight"} if "weight" in self.prepared.columns else None
+            rows = with_vector(pinned(self.prepared, self.rows) if is_large else self.prepared, features)
+            train = partial(classifier.fit, rows.withMetadata("label", BINARY_LABEL), weights)
         started = time.perf_counter()
-        fitted = classifier.fit(rows, weights)
+        fitted = train()
         return FraudModel(self.preparation, fitted, tuple(features), math.ceil((time.perf_counter() - started) * 1000))
 
+    @cached_property
+    def _binned(self) -> BinnedRows:
+        class_weights = np.ones(2)
+        if "weight" in self.prepared.columns:
+            for label, weight in self.prepared.groupBy("label").agg(F.max("weight")).collect():
+                class_weights[int(label)] = weight
+        cuts = fit_cuts(self.prepared, self.rows, class_weights)
+        return BinnedRows.of(cuts, class_weights, laid_out(coded(self.prepared, cuts), self.rows), self.rows)
+
     def prepare(self, held_out: DataFrame) -> DataFrame:
         """Other labelled rows as ``label`` and ``features``, computed once for scoring by several models."""
         inputs = spread(held_out.select("label", *FEATURES))
@@ -204,14 +226,19 @@ def fits_at_once(spark: SparkSession, rows: int) -> int:
 
 
 def pinned(rows: DataFrame, count: int) -> DataFrame:
-    """Checkpoint ``count`` rows in even partitions and in an order that nothing but their content decides."""
+    """Checkpoint the rows as they are :func:`laid_out`."""
+    return storage.checkpoint(laid_out(rows, count))
+
+
+def laid_out(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` rows in even partitions and in an order that nothing but their content decides."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(RUN_ROWS))))
     keyed = runs.withColumn("_order", F.xxhash64(*rows.columns, "_first"))
     dealt = keyed.repartition(partition_count(count), "_order")
     copies = F.array_repeat(F.lit(0), F.least(F.col("_copies") - F.col("_first"), F.lit(RUN_ROWS)).cast("int"))
     in_order = dealt.sortWithinPartitions("_order", *rows.columns)
-    return storage.checkpoint(in_order.withColumn("_copy", F.explode(copies)).select(*rows.columns))
+    return in_order.withColumn("_copy", F.explode(copies)).select(*rows.columns)
 
 
 def as_predictions(scored: DataFrame, ids: Sequence[str] = ("transaction_id", "customer_id")) -> DataFrame:
