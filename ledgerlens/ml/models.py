@@ -168,7 +168,11 @@ class TrainingSet:
         if not 2 <= self.fraud < self.normal:
             return self
         synthetic = synthetic_frauds(self.prepared, self.fraud, self.normal - self.fraud, neighbours, seed)
-        balanced = pinned(balanced_set(self.prepared, synthetic).select("label", "features"), 2 * self.normal)
+        if 2 * self.normal <= MAX_UNBINNED_ROWS:
+            balanced = pinned(balanced_set(self.prepared, synthetic).select("label", "features"), 2 * self.normal)
+        else:
+            made = storage.materialize(synthetic.select("label", "features"))
+            balanced = balanced_set(self.prepared.select("label", "features"), made)
         return replace(self, prepared=balanced, fraud=self.normal)
 
     def fit(self, classifier: Classifier, features: Sequence[str] = FEATURES) -> FraudModel:
