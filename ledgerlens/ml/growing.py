@@ -8,10 +8,10 @@ The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from typing import NamedTuple
+from functools import cache, partial, reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -26,6 +26,7 @@ MERGED_AT_ONCE = 64
 # How often a bootstrap holds a row, by Poisson's law with a mean of 1, for each 16-bit random number.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
 TIMES_DRAWN = np.searchsorted(_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+NEVER_DRAWN = int(np.count_nonzero(TIMES_DRAWN == 0))
 
 
 class Split(NamedTuple):
@@ -58,18 +59,18 @@ def grow_forest(
     """Each tree learns from a bootstrap of all rows, and each node chooses among a random few of the slots."""
     asked = math.ceil(math.sqrt(slots)) if trees > 1 else slots
     forest, growing = [Tree() for _ in range(trees)], {number: [1] for number in range(trees)}
+    histograms = [{} for _ in forest]
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for level in range(depth):
-            plans = {}
-            for number, nodes in growing.items():
-                shuffled = _generator(seed, 0, number, level).random((len(nodes), slots)).argsort(axis=1)
-                plans[number] = forest[number].splits, nodes, shuffled[:, :asked]
+            plans = {n: (forest[n].splits, _smaller_siblings(forest[n], nodes)) for n, nodes in growing.items()}
             counted = blocks.mapPartitions(partial(_count_classes, plans, seed if bootstrap else None))
-            by_tree = counted.reduceByKey(np.add, min(len(plans), blocks.getNumPartitions()))
-            growing = {}
-            for number, best in by_tree.mapValues(partial(_best_splits, class_weights)).collect():
-                tree, (_, nodes, choices) = forest[number], plans[number]
+            for number, total in counted.reduceByKey(np.add, min(len(plans), blocks.getNumPartitions())).collect():
+                tree, nodes, (_, summed) = forest[number], growing.pop(number), plans[number]
+                known = histograms[number] = _with_siblings(summed, total, histograms[number])
+                choices = _generator(seed, 0, number, level).random((len(nodes), slots)).argsort(axis=1)[:, :asked]
+                offered = [known[node][choice] for node, choice in zip(nodes, choices, strict=True)]
+                best = _best_splits(class_weights, np.stack(offered))
                 for node, choice, (split, *sides) in zip(nodes, choices, best, strict=True):
                     for child in tree.add(node, split._replace(slot=int(choice[split.slot])), *sides):
                         if tree.sums[child].all():
@@ -88,15 +89,13 @@ def grow_boosted(blocks: RDD[Block], class_weights: np.ndarray, steps: Sequence[
         for step in steps:
             tree, histograms, nodes = Tree(), {}, [1]
             for _ in range(depth):
-                # Of two children only the smaller is summed up, and the other is what remains of the parent.
-                summed = [n for n in nodes if n == 1 or _size(tree, n) < _size(tree, n ^ 1)]
+                summed = _smaller_siblings(tree, nodes)
                 partial_sums = cached[-1].mapPartitions(partial(_sum_residuals, tree.splits, summed))
                 levels = math.ceil(math.log(max(2, blocks.getNumPartitions()), MERGED_AT_ONCE))
                 total = partial_sums.treeReduce(np.add, levels) if levels > 1 else partial_sums.reduce(np.add)
                 while len(cached) > 1:
                     cached.pop(0).unpersist()
-                found = dict(zip(summed, total, strict=True))
-                histograms = found | {n ^ 1: histograms[n // 2] - own for n, own in found.items() if n > 1}
+                histograms = _with_siblings(summed, total, histograms)
                 best = _best_splits(class_weights, np.stack([histograms[node] for node in nodes]))
                 nodes = [child for node, choice in zip(nodes, best, strict=True) for child in tree.add(node, *choice)]
                 if not nodes:
@@ -128,20 +127,76 @@ def _best_splits(class_weights: np.ndarray, histograms: np.ndarray) -> list[tupl
     return [(Split(*at[1:], float(gains[at])), left[at], right[at]) for at in best]
 
 
+def _smaller_siblings(tree: Tree, nodes: Sequence[int]) -> list[int]:
+    """Of two children only the smaller is summed up, and the other is what remains of the parent."""
+    return sorted({1 if node == 1 else min(node, node ^ 1, key=partial(_size, tree)) for node in nodes})
+
+
+def _with_siblings(summed: Sequence[int], total: np.ndarray, parents: Mapping[int, np.ndarray]) -> dict:
+    found = dict(zip(summed, total, strict=True))
+    return found | {node ^ 1: parents[node // 2] - own for node, own in found.items() if node > 1}
+
+
 def _count_classes(plans: Mapping[int, tuple], seed: int | None, blocks: Iterable[Block]) -> Iterator[tuple]:
     """Each tree's histograms. A block's number decides its bootstrap, which is so the same at every level."""
-    totals = {number: np.zeros((*choices.shape, 2 * BINS), np.int64) for number, (_, _, choices) in plans.items()}
+    totals = {}
     for block in blocks:
-        rows = block.codes.shape[1]
-        for number, (splits, nodes, choices) in plans.items():
-            drawn = np.ones(rows, np.uint8)
-            if seed is not None:
-                drawn = TIMES_DRAWN.take(_generator(seed, 1, number, block.number).integers(0, 1 << 16, rows, "u2"))
-            for place, members in _members(block.codes, splits, nodes, drawn > 0):
-                times = drawn.take(members).astype(float)
-                counts = [np.bincount(block.codes[slot].take(members), times, 2 * BINS) for slot in choices[place]]
-                totals[number][place] += np.array(counts, np.int64)
-    return ((number, total.reshape(*total.shape[:2], BINS, 2, 1)) for number, total in totals.items())
+        rows, goes_right = block.codes.shape[1], cache(partial(_goes_right, block.codes))
+        for number, (splits, nodes) in plans.items():
+            reached, whereabouts = _routes(goes_right, rows, splits, nodes)
+            if seed is None:
+                members, times = np.flatnonzero(reached), None
+            else:
+                members, times = _drawn(_generator(seed, 1, number, block.number), reached)
+            counts = _class_histograms(block.codes, nodes, members, whereabouts.take(members), times)
+            totals[number] = np.add(counts, totals.get(number, 0), out=counts)
+    return iter(totals.items())
+
+
+def _drawn(generator: np.random.Generator, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the marked rows that a bootstrap of all rows holds, and how often it holds each."""
+    words = generator.bit_generator.random_raw(math.ceil(len(among) / 4))
+    draws = words.astype("<u8", copy=False).view("<u2")[: len(among)]
+    members = np.flatnonzero(among & (draws >= NEVER_DRAWN))
+    return members, TIMES_DRAWN.take(draws.take(members)).astype(float)
+
+
+def _class_histograms(
+    codes: np.ndarray, nodes: Sequence[int], members: np.ndarray, whereabouts: np.ndarray, times: np.ndarray | None
+) -> np.ndarray:
+    """The members by node, slot, bin and class. One pass over a slot serves all nodes, however many they are."""
+    first_cells = np.zeros(max(nodes) + 1, np.intp)
+    first_cells[nodes] = np.arange(len(nodes)) * 2 * BINS
+    starts, counts = first_cells.take(whereabouts), np.empty((len(nodes), len(codes), BINS, 2, 1), np.int64)
+    for slot, column in enumerate(codes):
+        cells = np.bincount(starts + column.take(members), times, len(nodes) * 2 * BINS)
+        counts[:, slot] = cells.reshape(-1, BINS, 2, 1)
+    return counts
+
+
+def _goes_right(codes: np.ndarray, slot: int, cut: int) -> np.ndarray:
+    return np.packbits(codes[slot] > 2 * cut + 1)
+
+
+def _routes(
+    goes_right: Callable[[int, int], np.ndarray], rows: int, splits: Mapping[int, Split], nodes: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row reaches one of the nodes, which share a level, and if so which.
+
+    Rows go down the tree as one bit each, and their turns are the binary digits of their node.
+    """
+    on_the_way = {node >> up for node in nodes for up in range(node.bit_length())}
+    level, whereabouts = {1: np.packbits(np.ones(rows, bool))}, np.ones(rows, np.min_scalar_type(max(nodes)))
+    for _ in range(nodes[0].bit_length() - 1):
+        below, turned = {}, np.zeros(math.ceil(rows / 8), np.uint8)
+        for node, reached in level.items():
+            right = reached & goes_right(splits[node].slot, splits[node].cut)
+            below[2 * node], below[2 * node + 1] = reached ^ right, right
+            turned |= right
+        level = {node: reached for node, reached in below.items() if node in on_the_way}
+        whereabouts += whereabouts
+        whereabouts += np.unpackbits(turned, count=rows)
+    return np.unpackbits(reduce(np.bitwise_or, level.values()), count=rows).view(bool), whereabouts
 
 
 def _sum_residuals(splits: Mapping[int, Split], nodes: Sequence[int], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
