@@ -149,7 +149,8 @@ class TrainingSet:
 
         classes = {"normal": F.count_if(F.col("label") == 0), "fraud": F.count_if(F.col("label") == 1)}
         inputs, counts = counting(spread(train.select("label", *FEATURES)), store, **classes)
-        preparation, normal, fraud = Preparation.fit(inputs), counts["normal"], counts["fraud"]
+        normal, fraud = counts["normal"], counts["fraud"]
+        preparation = Preparation.fit(inputs, normal + fraud)
         prepared = preparation.apply(inputs).select("label", "features")
         if normal + fraud <= MAX_UNBINNED_ROWS:
             prepared = pinned(prepared, normal + fraud)

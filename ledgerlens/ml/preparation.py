@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,12 +51,14 @@ def present_numbers(columns: Sequence[str]) -> dict[str, Column]:
     return {name: present(F.col(name).cast("double")) for name in columns}
 
 
-def fit_medians(rows: DataFrame, values: Mapping[str, Column], exact: bool = False) -> dict[str, float]:
+def fit_medians(
+    rows: DataFrame, values: Mapping[str, Column], exact: bool = False, row_count: int = 0
+) -> dict[str, float]:
     """Each expression's lower median, or 0 if it has no values. It is always one of the values.
 
     The approximate median takes one scan and is off by at most 0.05% of the rows; the exact one takes two.
     """
-    quantiles = exact_quantiles if exact else approximate_quantiles
+    quantiles = partial(exact_quantiles, row_count=row_count) if exact else approximate_quantiles
     return {name: found[0] if found else 0.0 for name, found in quantiles(rows, values, [MEDIAN]).items()}
 
 
@@ -102,15 +104,15 @@ class Preparation:
     scales: dict[str, Scale]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Self:
+    def fit(cls, train: DataFrame, row_count: int = 0) -> Self:
         """Scans ``train`` several times, so it should be cheap to read.
 
         The medians are exact. Sketched ones vary with the order of merging, and so would the model.
+        A known ``row_count`` finds them sooner, and changes no result.
         """
         numbers = {name: finite(name) for name in NUMERIC_FEATURES}
-        categories, fills = in_parallel(
-            train.sparkSession, [lambda: CategoryIndex.fit(train), lambda: fit_medians(train, numbers, exact=True)]
-        )
+        fits = [partial(CategoryIndex.fit, train), partial(fit_medians, train, numbers, True, row_count)]
+        categories, fills = in_parallel(train.sparkSession, fits)
         scales = fit_scales(categories.apply(train), _filled_slots(fills))
         return cls(categories, fills, {name: scale.steadied() for name, scale in scales.items()})
 

@@ -1,5 +1,6 @@
 """Quantiles of whole columns, without sorting or shuffling the columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -13,6 +14,8 @@ from ledgerlens.primitives.ordered import long_form, running_sums
 RANK_ERROR = 0.0005
 # Three times that on either side of a quantile is certain to enclose it, rounding of ranks included.
 MARGIN = 3 * RANK_ERROR
+# A large table's brackets are first guessed from so many of its rows.
+GUESSING_ROWS = 250_000
 
 MEDIAN = Fraction(1, 2)
 DECILES = tuple(Fraction(tenths, 10) for tenths in range(1, 10))
@@ -30,18 +33,51 @@ def approximate_quantiles(
 
 
 def exact_quantiles(
-    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction]
+    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction], row_count: int = 0
 ) -> dict[str, list[float]]:
     """For each named expression and share, the value at sorted position ``ceil(share * n)``.
 
     The expressions must give null for NaN, and ``n`` counts the rest. One scan sketches a narrow
     bracket around each quantile. A second counts the values inside the brackets one by one and lumps
     all others together, so only about 0.3% of the rows per quantile are ever ranked.
+
+    Sketching costs far more than counting. Given a large ``row_count``, brackets of about 1% are therefore
+    guessed from a sample. The count over all rows shows where a guess missed, and only there are all sketched.
     """
-    edges = [min(1, max(0, share + side * MARGIN)) for share in shares for side in (-1, 1)]
-    brackets = {name: found for name, found in approximate_quantiles(rows, values, edges).items() if found}
+    found = {}
+    if row_count > 2 * GUESSING_ROWS:
+        # Four standard errors of a sample's median.
+        margin = MARGIN + 2 / math.sqrt(GUESSING_ROWS)
+        sampled = _brackets(rows.sample(GUESSING_ROWS / row_count, seed=0), values, shares, margin)
+        # Values outside are lumped onto the edges, so each edge steps aside from the value that it was found at.
+        outwards = [-math.inf, math.inf] * len(shares)
+        guesses = {name: list(map(math.nextafter, edges, outwards)) for name, edges in sampled.items()}
+        counted = _quantiles_within(rows, values, shares, guesses)
+        found = {name: quantiles for name, quantiles in counted.items() if set(quantiles).isdisjoint(guesses[name])}
+    if rest := {name: value for name, value in values.items() if name not in found}:
+        found |= _quantiles_within(rows, rest, shares, _brackets(rows, rest, shares, MARGIN))
+    return {name: found.get(name, []) for name in values}
+
+
+def bin_number(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the cuts lie strictly below the value; null for null."""
+    return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
+
+
+def _brackets(
+    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction], margin: float
+) -> dict[str, list[float]]:
+    """For each expression that has values, a lower and an upper edge for one share after the other."""
+    edges = [min(1, max(0, share + side * margin)) for share in shares for side in (-1, 1)]
+    return {name: found for name, found in approximate_quantiles(rows, values, edges).items() if found}
+
+
+def _quantiles_within(
+    rows: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction], brackets: Mapping[str, list[float]]
+) -> dict[str, list[float]]:
+    """Each quantile exactly if it lies in a bracket, and otherwise one of the edges."""
     if not brackets:
-        return {name: [] for name in values}
+        return {}
 
     numbers = rows.select(*[values[name].cast("double").alias(name) for name in brackets])
     coarse = long_form(numbers, {name: _coarsened(F.col(name), found) for name, found in brackets.items()})
@@ -54,12 +90,7 @@ def exact_quantiles(
         position.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far"))
     )
     found = {(row.feature, row["index"]): row.value for row in holders.collect()}
-    return {name: [found[name, index] for index in range(len(shares))] if name in brackets else [] for name in values}
-
-
-def bin_number(value: Column, cuts: Sequence[float]) -> Column:
-    """How many of the cuts lie strictly below the value; null for null."""
-    return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
+    return {name: [found[name, index] for index in range(len(shares))] for name in brackets}
 
 
 def _coarsened(value: Column, edges: Sequence[float]) -> Column:
