@@ -15,6 +15,7 @@ from ledgerlens.operators import quality
 from ledgerlens.operators.protection import encrypt_columns
 from ledgerlens.plans.landing import land_csv
 from ledgerlens.plans.modelling import log_comparison
+from ledgerlens.primitives.layout import compiled_apart
 from ledgerlens.primitives.small import small_table
 from ledgerlens.primitives.storage import join
 from ledgerlens.schema import SENSITIVE, TRANSACTION
@@ -68,7 +69,7 @@ class FraudRun:
         _, test = train_and_test(labelled(self._transactions()))
         scored = FraudModel.load(self.spark, self.path("models", "gbt")).score(test)
         columns = ("transaction_id", "customer_id", "label", "prediction", "fraud_probability", *SENSITIVE)
-        protected = publish(encrypt_columns(scored.select(*columns), self._key), self.path("scored"))
+        protected = publish(encrypt_columns(compiled_apart(scored.select(*columns)), self._key), self.path("scored"))
         publish(as_predictions(protected), self.path("predictions"))
 
     def check_quality(self) -> None:
